@@ -1,9 +1,14 @@
 """The two feeds that the shop delivers: orders and order lines."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType
 
+from tillhouse.operators.rows import union_all
+
 
 @dataclass(frozen=True, eq=False)
 class Feed:
@@ -84,3 +89,8 @@ ORDER_ITEMS = Feed(
 )
 
 FEEDS = (ORDERS, ORDER_ITEMS)
+
+
+def stack_feeds(rows_of: Callable[[Feed], DataFrame]) -> DataFrame:
+    """The given rows of both feeds, told apart by a leading ``feed`` column."""
+    return union_all(rows_of(feed).select(F.lit(feed.name).alias("feed"), "*") for feed in FEEDS)

@@ -66,9 +66,12 @@ def ordered_totals(
     return totals.withColumnRenamed("running__row", "position").drop("_range", "_row", "total__row")
 
 
-def value_counts(rows: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
-    """Each group's distinct numbers with ``rows``, ``running_rows`` upwards and ``total_rows``."""
-    counts = rows.dropna(subset=value).groupBy(*by, value).agg(F.count("*").alias("rows"))
+def value_counts(rows: DataFrame, value: str, by: Sequence[str] = (), *more: Column) -> DataFrame:
+    """Each group's distinct numbers with ``rows``, ``running_rows`` upwards and ``total_rows``.
+
+    ``more`` are further aggregates over the rows that share a number.
+    """
+    counts = rows.dropna(subset=value).groupBy(*by, value).agg(F.count("*").alias("rows"), *more)
     return running_totals(counts, ["rows"], order=[value], chunk=_magnitude(value), by=by)
 
 

@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 
@@ -12,15 +12,42 @@ def require_keys(rows: DataFrame, *keys: str) -> DataFrame:
     return reduce(DataFrame.where, [F.col(key) != "" for key in keys], rows)
 
 
-def keep_latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Keep each key's row with the greatest values of the order columns, null being least.
+def keep_latest(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], count: int = 1
+) -> DataFrame:
+    """Keep each key's ``count`` rows with the greatest order columns, null being least.
 
-    Spark applies a limit on ``row_number`` before the shuffle too, so a hot key sends one row per
-    input partition.
+    Spark applies a limit on ``row_number`` before the shuffle too, so a hot key sends only that
+    many rows per input partition.
     """
     newest_first = Window.partitionBy(*keys).orderBy(*map(F.desc, order))
     placed = rows.withColumn("_place", F.row_number().over(newest_first))
-    return placed.where("_place = 1").drop("_place")
+    return placed.where(f"_place <= {count}").drop("_place")
+
+
+def mark_latest(
+    rows: DataFrame, keys: Sequence[Column | str], order: Sequence[str], flag: str
+) -> DataFrame:
+    """Keep all rows, and flag the one per key that :func:`keep_latest` would keep.
+
+    Rows first compete within their input partition and only those winners meet, so a hot key's
+    other rows stay spread over many tasks.
+    """
+    in_heat = Window.partitionBy(*keys, "_heat").orderBy(*map(F.desc, order))
+    wins = F.row_number().over(in_heat) == 1
+    return (
+        rows.withColumn("_heat", F.spark_partition_id())
+        .withColumn("_heat", F.when(~wins, F.col("_heat")))
+        .withColumn(flag, F.isnull("_heat") & wins)
+        .drop("_heat")
+    )
+
+
+def keep_changes(rows: DataFrame, in_order: WindowSpec, *columns: str) -> DataFrame:
+    """Keep the first row of each run of equal values, null being equal to null."""
+    values = F.struct(*columns)
+    marked = rows.withColumn("_changed", ~values.eqNullSafe(F.lag(values).over(in_order)))
+    return marked.where("_changed").drop("_changed")
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.sources.filesystem import Folder
+from tillhouse.sources.scratch import scratch_folder
 
 WHOLE = "all"
 
@@ -124,3 +125,8 @@ class Store:
         )
         written = Folder(self.spark, folder).glob("part=*")
         return {name.removeprefix("part="): f"{folder}/{name}" for name in written}
+
+
+def scratch_store(spark: SparkSession, purpose: str) -> Store:
+    """An empty store in the shared scratch space."""
+    return Store(spark, scratch_folder(spark, purpose))

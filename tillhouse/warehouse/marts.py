@@ -133,3 +133,9 @@ def customer_kpis(
     valid_lines = flag_valid_sale(fact, rules).where("is_valid_sale = 1")
     active = customers.join(customer_activity(orders), "customer_id")
     return customer_value(valid_lines, active).select(*CUSTOMER_KPIS_COLUMNS)
+
+
+def _additive_sums(lines: DataFrame, *by: Column | str) -> DataFrame:
+    return lines.groupBy(*by).agg(
+        F.sum("quantity").alias("quantity"), money_sum("net_revenue").alias("net_revenue")
+    )
