@@ -1,0 +1,97 @@
+"""What a delivery changes, worked out from only the records that it concerns.
+
+Those records' staged versions form a small warehouse of their own. Running the ordinary batch
+definitions over it, without and with the delivery, gives every table's changes. So there are no
+separate merge rules that could drift from a rebuild, and stale or repeated rows change nothing.
+"""
+
+from collections.abc import Callable, Mapping
+from functools import cached_property
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tillhouse.feeds import FEEDS, ORDER_ITEMS, ORDERS, Feed
+from tillhouse.functions.numbers import AMOUNT
+from tillhouse.operators.joins import matching
+from tillhouse.operators.rows import require_keys, signed_changes, union_all
+from tillhouse.session import for_each
+from tillhouse.sources.scratch import materialize
+from tillhouse.warehouse.cleaning import keyed_versions, latest_versions
+from tillhouse.warehouse.model import SalesModel
+
+
+class Delta:
+    """A delivery of staged rows, set against the model of everything delivered before.
+
+    With both feeds it covers the affected orders with all their lines, so that figures per order
+    can be compared too. ``keep`` stores an intermediate result.
+    """
+
+    def __init__(
+        self,
+        model: SalesModel,
+        delivery: Mapping[Feed, DataFrame],
+        keep: Callable[[DataFrame], DataFrame] = materialize,
+    ):
+        self.delivery = delivery
+        self._model = model
+        self._keep = keep
+
+    @cached_property
+    def before(self) -> SalesModel:
+        """The affected records as they were."""
+        keys = self._affected_keys()
+
+        def versions(feed: Feed) -> DataFrame:
+            history = matching(keyed_versions(self._model.staged(feed), feed), keys[feed])
+            return self._keep(latest_versions(history, feed))
+
+        spark = next(iter(keys.values())).sparkSession
+        return SalesModel(dict(zip(keys, for_each(spark, keys, versions))).get, self._model.rules)
+
+    @cached_property
+    def after(self) -> SalesModel:
+        """The affected records with the delivery applied."""
+        before = self.before
+        return SalesModel(
+            lambda feed: before.staged(feed).unionByName(self.delivery[feed]), before.rules
+        )
+
+    def changes(self, rows_of: Callable[[SalesModel], DataFrame]) -> DataFrame:
+        """The rows that go (``sign`` -1) and come (+1) in a table of orders or of lines."""
+        return signed_changes(rows_of(self.before), rows_of(self.after))
+
+    def _affected_keys(self) -> dict[Feed, DataFrame]:
+        keys = {feed: _ids(rows, feed.key) for feed, rows in self.delivery.items()}
+        if len(keys) < len(FEEDS):
+            return keys
+        staged_lines = _ids(self._model.staged(ORDER_ITEMS), "order_item_id", "order_id")
+        former_orders = matching(staged_lines, keys[ORDER_ITEMS]).select("order_id")
+        named_orders = _ids(self.delivery[ORDER_ITEMS], "order_id")
+        orders = self._keep(union_all([keys[ORDERS], named_orders, former_orders]).distinct())
+        their_lines = matching(staged_lines, orders).select("order_item_id")
+        return {ORDERS: orders, ORDER_ITEMS: keys[ORDER_ITEMS].union(their_lines)}
+
+
+def fact_changes(delta: Delta) -> DataFrame:
+    """Each fact row that is inserted, updated or deleted, with its effect on valid revenue."""
+    sides = {"old": F.col("sign") < 0, "new": F.col("sign") > 0}
+    values = [
+        F.max(F.when(on_side, F.col(name))).alias(f"{side}_{name}")
+        for name in ("order_date", "status", "net_revenue")
+        for side, on_side in sides.items()
+    ]
+    balance = F.sum("sign")
+    change_type = F.when(balance > 0, "insert").when(balance < 0, "delete").otherwise("update")
+    effect = F.sum(F.expr("int(sign * is_valid_sale) * net_revenue")).cast(AMOUNT)
+    return (
+        delta.changes(lambda model: model.lines)
+        .groupBy("order_item_id")
+        .agg(change_type.alias("change_type"), *values, effect.alias("valid_revenue_delta"))
+    )
+
+
+def _ids(staged: DataFrame, *columns: str) -> DataFrame:
+    trimmed = staged.select([F.trim(column).alias(column) for column in columns])
+    return require_keys(trimmed, *columns)

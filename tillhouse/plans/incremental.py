@@ -1,0 +1,127 @@
+"""Merging a delivery into a stored warehouse without rebuilding it.
+
+All tables change in one commit. A merge that stops earlier leaves no trace and can be run again,
+and the result is the same however the rows are split into deliveries and in whatever order.
+"""
+
+import logging
+from collections.abc import Callable, Mapping
+from functools import partial
+
+from pyspark.sql import DataFrame
+
+from tillhouse.feeds import FEEDS, Feed
+from tillhouse.operators.constraints import enforce, primary_key_violations
+from tillhouse.operators.joins import matching, not_matching
+from tillhouse.operators.rows import union_all
+from tillhouse.plans.deltas import Delta
+from tillhouse.session import for_each
+from tillhouse.sources.merges import apply_changes, replace_matching
+from tillhouse.sources.store import Store, Table
+from tillhouse.warehouse import marts, star, tables
+from tillhouse.warehouse.model import SalesModel
+
+log = logging.getLogger(__name__)
+
+Updater = Callable[[Store, Delta], None]
+
+
+def merge_delivery(store: Store, name: str, delivery: Mapping[Feed, DataFrame]) -> bool:
+    """Stage a delivery and bring whichever warehouse tables are stored up to date.
+
+    Returns False, and does nothing, if a delivery of this name has been merged before.
+    """
+    updaters = [update for table, update in UPDATERS.items() if table in store]
+    return stage_and_update(store, name, delivery, *updaters)
+
+
+def stage_and_update(
+    store: Store, name: str, delivery: Mapping[Feed, DataFrame], *updaters: Updater
+) -> bool:
+    """Append a delivery to staging, run the updaters and commit, at most once per ``name``."""
+    partition = f"delivery {name}"
+    feeds = [feed for feed in FEEDS if tables.STAGING[feed] in store]
+    if any(partition in store.folders(tables.STAGING[feed]) for feed in feeds):
+        log.warning("Skipping delivery %s, which is merged already", name)
+        return False
+
+    earlier = {feed: store.read(tables.STAGING[feed]) for feed in feeds}
+    for_each(
+        store.spark,
+        delivery,
+        lambda feed: store.append(tables.STAGING[feed], delivery[feed], partition),
+    )
+    staged = {feed: store.read(tables.STAGING[feed], [partition]) for feed in feeds}
+    delta = Delta(SalesModel(earlier.get, SalesModel.from_store(store).rules), staged, store.keep)
+    for update in updaters:
+        update(store, delta)
+    store.commit()
+    return True
+
+
+def _update_records(table: Table, store: Store, delta: Delta) -> None:
+    """Update a table that has one row per order or per line, and check the keys that came in."""
+    changes = apply_changes(store, table, delta.changes(lambda model: model.derive(table)))
+    merged = matching(store.read(table), changes.where("sign > 0").select(*table.key))
+    enforce({f"{table.name} primary key": primary_key_violations(merged, table.key)})
+
+
+def _update_dimension(
+    table: Table,
+    dimension: star.Dimension,
+    rows_of: Callable[[SalesModel], DataFrame],
+    store: Store,
+    delta: Delta,
+) -> None:
+    """Let new mentions of a key compete with its stored row.
+
+    A key's whole history is searched only when the very row that it came from has changed.
+    """
+    changes = store.keep(delta.changes(lambda model: dimension.mentions(rows_of(model))))
+    affected = changes.select(dimension.key)
+    withdrawn = changes.where("sign < 0").select(*dimension.source)
+    current = matching(store.read(table), affected)
+    uprooted = matching(current, withdrawn).select(dimension.key)
+    candidates = [
+        not_matching(current, withdrawn),
+        changes.where("sign > 0"),
+        matching(rows_of(SalesModel.from_store(store)), uprooted),
+    ]
+    latest = dimension.latest(union_all(map(dimension.mentions, candidates)))
+    replace_matching(store, table, affected, latest)
+
+
+def _update_calendar(store: Store, delta: Delta) -> None:
+    store.replace(tables.DIM_DATE, SalesModel.from_store(store).derive(tables.DIM_DATE))
+
+
+def _update_customer_kpis(store: Store, delta: Delta) -> None:
+    """Recompute the customers whose orders or lines really changed, old and new owners alike."""
+    owners = [
+        delta.changes(lambda model: model.orders).select("customer_id"),
+        delta.changes(lambda model: model.fact).select("customer_id"),
+    ]
+    affected = store.keep(union_all(owners).distinct())
+    model = SalesModel.from_store(store)
+    orders, fact = matching(model.orders, affected), matching(model.fact, affected)
+    rows = marts.customer_kpis(fact, star.dim_customers(orders), orders, model.rules)
+    replace_matching(store, tables.CUSTOMER_KPIS, affected, rows)
+
+
+# In dependency order: a later updater may read the tables of earlier ones.
+UPDATERS: dict[Table, Updater] = {
+    tables.CLEAN_ORDERS: partial(_update_records, tables.CLEAN_ORDERS),
+    tables.CLEAN_ORDER_ITEMS: partial(_update_records, tables.CLEAN_ORDER_ITEMS),
+    tables.FACT_SALES: partial(_update_records, tables.FACT_SALES),
+    tables.DIM_CUSTOMERS: partial(
+        _update_dimension, tables.DIM_CUSTOMERS, star.CUSTOMERS, lambda model: model.orders
+    ),
+    tables.DIM_PRODUCTS: partial(
+        _update_dimension,
+        tables.DIM_PRODUCTS,
+        star.PRODUCTS,
+        lambda model: star.dated_items(model.items, model.orders),
+    ),
+    tables.DIM_DATE: _update_calendar,
+    tables.CUSTOMER_KPIS: _update_customer_kpis,
+}

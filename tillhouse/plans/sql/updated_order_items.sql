@@ -1,0 +1 @@
+SELECT * FROM stg_order_items UNION ALL SELECT * FROM order_item_updates

@@ -1,0 +1,2 @@
+WITH raw_orders AS (FROM updated_orders)
+SELECT * FROM {clean_orders}

@@ -11,6 +11,8 @@ from tillhouse.functions.numbers import money_sum
 from tillhouse.operators.ranking import dense_rank
 from tillhouse.reporting.measures import measures, net_revenue
 
+MONTH_COLUMNS = {month: f"month_{month:02d}" for month in range(1, 13)}
+
 
 def executive_cards(sales: DataFrame) -> DataFrame:
     """The four headline measures in one row."""
@@ -37,8 +39,8 @@ def revenue_by_segment(sales: DataFrame) -> DataFrame:
 def category_month_matrix(sales: DataFrame) -> DataFrame:
     """Net revenue with a row per ``category`` and a column per ``month`` of the year."""
     cells = [
-        money_sum(F.when(F.col("month") == month, F.col("net_revenue"))).alias(f"month_{month:02d}")
-        for month in range(1, 13)
+        money_sum(F.when(F.col("month") == month, F.col("net_revenue"))).alias(name)
+        for month, name in MONTH_COLUMNS.items()
     ]
     return sales.groupBy("category").agg(*cells)
 

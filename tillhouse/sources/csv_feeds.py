@@ -31,7 +31,9 @@ def read_feed(
     return rows if loaded_at is None else stamp_load(rows, loaded_at)
 
 
-def watch_feed(spark: SparkSession, folder: str, feed: Feed, files_per_batch: int) -> DataFrame:
+def watch_feed(
+    spark: SparkSession, folder: str, feed: Feed, files_per_batch: int = 1000
+) -> DataFrame:
     """Stream the files that appear below a folder, however old their modification times are."""
     reader = spark.readStream.options(
         **LINE_OPTIONS, maxFilesPerTrigger=files_per_batch, maxFileAge="36500d"
@@ -44,17 +46,18 @@ def stamp_load(rows: DataFrame, loaded_at: datetime) -> DataFrame:
     return rows.withColumn("loaded_at", F.lit(loaded_at.isoformat()).cast("timestamp_ntz"))
 
 
-def unpack_archive(archive: DataFrame, folder: str) -> None:
+def unpack_archive(archive: DataFrame, folder: str, *subfolders: str) -> None:
     """Add an archive's files to a feed folder, each below a folder that names its load time.
 
-    The writer closes each file with one more line end, which adds no row.
+    ``subfolders`` are columns to sort the files by first. The writer closes each file with one more
+    line end, which adds no row.
     """
     stamp = F.translate(F.col("loaded_at").cast("string"), " :", "T_")
     (
         archive.repartition(archive.sparkSession.sparkContext.defaultParallelism, "file_id")
-        .select(stamp.alias("loaded_at"), "csv_text")
+        .select(*subfolders, stamp.alias("loaded_at"), "csv_text")
         .write.mode("append")
-        .partitionBy("loaded_at")
+        .partitionBy(*subfolders, "loaded_at")
         .option("maxRecordsPerFile", 1)
         .text(folder, lineSep="\r\n")
     )

@@ -33,21 +33,31 @@ class Folder:
 
     def create_text(self, name: str, text: str) -> None:
         """Make a new file appear with all its contents at once; fail if the name is taken."""
-        target, draft = self._child(name), self._child(f"{name}.{uuid4().hex}.draft")
-        stream = self._files.create(draft, False)
+        draft = f"{name}.{uuid4().hex}.draft"
+        stream = self._files.create(self._child(draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self._files.exists(target) or not self._files.rename(draft, target):
-            raise FileExistsError(f"{self.path}/{name}")
+        self.move(draft, name)
+
+    def create_folder(self, name: str) -> str:
+        """Make a subfolder unless it exists, and give its path."""
+        self._files.mkdirs(self._child(name))
+        return f"{self.path}/{name}"
+
+    def move(self, name: str, new_name: str) -> None:
+        """Give a file or subfolder another name; fail if that name is taken."""
+        target = self._child(new_name)
+        if self._files.exists(target) or not self._files.rename(self._child(name), target):
+            raise FileExistsError(f"{self.path}/{new_name}")
 
     def create_temporary(self, prefix: str) -> str:
         """Make a uniquely named subfolder that goes away when the Spark application ends."""
         name = f"{prefix}-{uuid4().hex}"
-        self._files.mkdirs(self._child(name))
+        path = self.create_folder(name)
         self._files.deleteOnExit(self._child(name))
-        return f"{self.path}/{name}"
+        return path
 
     def _child(self, name: str):
         return self._path_of(self._root, name)

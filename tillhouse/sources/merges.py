@@ -1,0 +1,49 @@
+"""Changing some rows of a stored table by rewriting only the partitions that hold them."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tillhouse.operators.joins import matching, not_matching
+from tillhouse.operators.rows import signed_changes
+from tillhouse.sources.store import Store, Table
+
+
+def apply_changes(store: Store, table: Table, changes: DataFrame) -> DataFrame:
+    """Take out the rows with ``sign`` -1 and put in those with +1; return the changes as stored."""
+    changes = store.keep(changes)
+    if touched := _partitions(table, changes):
+        gone = changes.where("sign < 0").select(*table.key)
+        kept = not_matching(store.read(table, touched), gone)
+        rows = kept.unionByName(changes.where("sign > 0").drop("sign"))
+        store.replace_partitions(table, rows, touched)
+    return changes
+
+
+def replace_matching(store: Store, table: Table, scope: DataFrame, rows: DataFrame) -> DataFrame:
+    """Put ``rows`` in the place of the stored rows that match ``scope``; return the changes."""
+    return apply_changes(store, table, signed_changes(matching(store.read(table), scope), rows))
+
+
+def add_to_totals(store: Store, table: Table, increments: DataFrame, count: str) -> None:
+    """Add increments to a table whose columns, apart from the key, are all sums.
+
+    A row is deleted when its ``count`` column falls to 0.
+    """
+    stored = store.read(table).schema
+    sums = [field for field in stored if field.name not in table.key]
+
+    def summed(rows: DataFrame) -> DataFrame:
+        totals = [F.sum(field.name).cast(field.dataType).alias(field.name) for field in sums]
+        return rows.groupBy(*table.key).agg(*totals).select(stored.names)
+
+    effective = " OR ".join(f"{field.name} != 0" for field in sums)
+    increments = store.keep(summed(increments).where(effective))
+    if touched := _partitions(table, increments):
+        rows = summed(store.read(table, touched).union(increments)).where(F.col(count) != 0)
+        store.replace_partitions(table, rows, touched)
+
+
+def _partitions(table: Table, rows: DataFrame) -> set[str]:
+    """The partitions that the rows fall into; a table has a bounded number of them."""
+    names = rows.select(F.expr(table.partition_by).cast("string")).distinct()
+    return {name for (name,) in names.collect()}

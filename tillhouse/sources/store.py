@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.sources.filesystem import Folder
-from tillhouse.sources.scratch import scratch_folder
+from tillhouse.sources.scratch import materialize, scratch_folder
 
 WHOLE = "all"
 
@@ -87,10 +87,18 @@ class Store:
         """Make existing folders the table's partitions, without copying them."""
         self._tables[table.name] = {"schema": schema.jsonValue(), "folders": folders}
 
+    def clear(self) -> None:
+        """Unpublish all tables and notes. Their files stay, for readers that are still running."""
+        self._tables, self.notes = {}, {}
+
     def new_folder(self, name: str) -> str:
         """An unused path for one write."""
         return f"{self.root}/data/{name}/{uuid4().hex}"
 
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """Write an intermediate result beside the tables, unpublished, and read it back."""
+        return materialize(rows, self.new_folder("work"))
+
     def commit(self) -> None:
         """Publish all writes and notes at once; fail if another job has committed meanwhile."""
         manifest = {"version": self.version + 1, "notes": self.notes, "tables": self._tables}

@@ -1,0 +1,81 @@
+"""Live sales figures. Both are sums, so a delivery adds what it brings and takes off what it ends."""
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tillhouse.functions.numbers import money_sum, money_sum_if, ratio
+from tillhouse.operators.ranking import dense_rank
+from tillhouse.plans.deltas import Delta
+from tillhouse.reporting.measures import net_revenue
+from tillhouse.sources.merges import add_to_totals
+from tillhouse.sources.store import Store, Table
+from tillhouse.streaming.runner import LiveTable
+from tillhouse.warehouse.model import SalesModel
+from tillhouse.warehouse.tables import CLEAN_ORDER_ITEMS, by_month
+
+WINDOW_DAYS = 7
+
+
+def daily_totals(model: SalesModel) -> DataFrame:
+    """Per order date, all and valid net revenue, and all and invalid orders."""
+    valid = F.col("is_valid_sale") == 1
+    orders = net_revenue(model.lines, "order_date", "order_id", "is_valid_sale")
+    return orders.groupBy("order_date").agg(
+        money_sum("net_revenue").alias("net_revenue"),
+        money_sum_if(valid, "net_revenue").alias("valid_net_revenue"),
+        F.count("*").alias("total_orders"),
+        F.count_if(~valid).alias("invalid_orders"),
+    )
+
+
+def window_units(model: SalesModel) -> DataFrame:
+    """Units per product in seven-day windows of load time, one starting every midnight.
+
+    A line counts once, when its winning version was loaded. Lines are summed per day first, so only
+    those sums are spread over their seven windows.
+    """
+    days = model.table(CLEAN_ORDER_ITEMS).groupBy(
+        "product_id", F.col("loaded_at").cast("date").alias("day")
+    )
+    starts = F.explode(F.sequence(F.date_sub("day", WINDOW_DAYS - 1), "day"))
+    return (
+        days.agg(F.sum("quantity").alias("units"))
+        .withColumn("window_start", starts)
+        .groupBy("window_start", "product_id")
+        .agg(F.sum("units").alias("units"))
+    )
+
+
+def _running_sums(table: Table, build: Callable[[SalesModel], DataFrame], count: str) -> LiveTable:
+    def update(store: Store, delta: Delta) -> None:
+        before = build(delta.before)
+        negated = {name: -F.col(name) for name in before.columns if name not in table.key}
+        add_to_totals(store, table, build(delta.after).union(before.withColumns(negated)), count)
+
+    return LiveTable(table, build, update)
+
+
+DAILY_TOTALS = _running_sums(
+    Table("daily_totals", key=("order_date",), partition_by="year(order_date)"),
+    daily_totals,
+    count="total_orders",
+)
+WINDOW_UNITS = _running_sums(
+    Table("window_units", key=("window_start", "product_id"), partition_by=by_month("window_start")),
+    window_units,
+    count="units",
+)
+
+
+def daily_cards(store: Store) -> DataFrame:
+    """The stored daily totals with each day's average ticket."""
+    ticket = ratio(F.col("net_revenue"), F.col("total_orders"))
+    return store.read(DAILY_TOTALS.table).withColumn("average_ticket", ticket)
+
+
+def trending_products(store: Store, ranks: int = 5) -> DataFrame:
+    """The products in the highest ranks by units of each stored window, ties included."""
+    totals = store.read(WINDOW_UNITS.table)
+    return dense_rank(totals, "units", "units_rank", by=["window_start"], top=ranks)

@@ -1,0 +1,99 @@
+"""Live checks on the feeds themselves: daily load figures, and lines whose order is overdue."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tillhouse.feeds import ORDER_ITEMS, ORDERS, stack_feeds
+from tillhouse.operators.joins import matching, skew_join
+from tillhouse.operators.rows import require_keys
+from tillhouse.plans.deltas import Delta
+from tillhouse.sources.merges import replace_matching
+from tillhouse.sources.store import Store, Table
+from tillhouse.streaming.runner import LiveTable
+from tillhouse.warehouse.cleaning import keyed_versions
+from tillhouse.warehouse.model import SalesModel
+
+PATIENCE = "INTERVAL 24 HOURS"
+
+LOAD_FIGURES = Table("load_figures", key=("feed", "load_date"), partition_by="feed")
+LINE_ALERTS = Table(
+    "line_alerts", key=("order_item_id", "order_id", "loaded_at"), partition_by="year(loaded_at)"
+)
+
+
+def load_figures(model: SalesModel) -> DataFrame:
+    """Per feed and load date: loads, rows, rows without a key, distinct keys and repeats."""
+    return _figures(_loaded_keys(model))
+
+
+def line_alerts(model: SalesModel) -> DataFrame:
+    """Each delivery of a line whose order came more than a day later, or has not come at all."""
+    return _alerts(_line_deliveries(model), _order_deliveries(model))
+
+
+def _update_load_figures(store: Store, delta: Delta) -> None:
+    """Recount the days that the delivery adds rows to.
+
+    Staged files are in rough load order, so the lower bound skips most of them unread.
+    """
+    days = store.keep(_loaded_keys(SalesModel(delta.delivery.get)).select(*LOAD_FIGURES.key).distinct())
+    since = F.col("loaded_at") >= _midnight(days.agg(F.min("load_date")).first()[0])
+    staged = _loaded_keys(SalesModel.from_store(store)).where(since)
+    replace_matching(store, LOAD_FIGURES, days, _figures(matching(staged, days)))
+
+
+def _update_line_alerts(store: Store, delta: Delta) -> None:
+    """Judge the new lines, and again the stored alerts of the orders that the delivery names.
+
+    An order's first load can only move earlier, so a line without an alert never gains one.
+    """
+    delivered = SalesModel(delta.delivery.get)
+    new_lines = _line_deliveries(delivered)
+    named = new_lines.select("order_id").union(_order_deliveries(delivered).select("order_id"))
+    alerted = matching(store.read(LINE_ALERTS), named).select(*LINE_ALERTS.key)
+    orders = matching(_order_deliveries(SalesModel.from_store(store)), named)
+    replace_matching(store, LINE_ALERTS, named, _alerts(new_lines.union(alerted), orders))
+
+
+def _midnight(day) -> Column:
+    return F.lit(day).cast("timestamp_ntz")
+
+
+def _loaded_keys(model: SalesModel) -> DataFrame:
+    """Every staged row's feed, load time and trimmed ``key``, which is null where blank."""
+    keys = stack_feeds(
+        lambda feed: model.staged(feed).selectExpr(f"nullif(trim({feed.key}), '') key", "loaded_at")
+    )
+    return keys.withColumn("load_date", F.col("loaded_at").cast("date"))
+
+
+def _figures(keys: DataFrame) -> DataFrame:
+    return keys.groupBy("feed", "load_date").agg(
+        F.count_distinct("loaded_at").alias("loads"),
+        F.count("*").alias("staged_rows"),
+        F.count_if(F.isnull("key")).alias("missing_key_rows"),
+        F.count_distinct("key").alias("distinct_keys"),
+        (F.count("key") - F.count_distinct("key")).alias("repeated_rows"),
+    )
+
+
+def _line_deliveries(model: SalesModel) -> DataFrame:
+    lines = keyed_versions(model.staged(ORDER_ITEMS), ORDER_ITEMS)
+    trimmed = lines.withColumn("order_id", F.trim("order_id"))
+    return require_keys(trimmed, "order_id").select(*LINE_ALERTS.key)
+
+
+def _order_deliveries(model: SalesModel) -> DataFrame:
+    return keyed_versions(model.staged(ORDERS), ORDERS).select("order_id", "loaded_at")
+
+
+def _alerts(lines: DataFrame, orders: DataFrame) -> DataFrame:
+    first_loads = orders.groupBy("order_id").agg(F.min("loaded_at").alias("order_loaded_at"))
+    overdue = F.col("order_loaded_at") > F.col("loaded_at") + F.expr(PATIENCE)
+    alert = F.when(F.isnull("order_loaded_at"), "missing").when(overdue, "late")
+    judged = skew_join(lines, first_loads, "order_id", how="left").withColumn("alert", alert)
+    return judged.dropna(subset="alert").distinct()
+
+
+LOAD_MONITOR = LiveTable(LOAD_FIGURES, load_figures, _update_load_figures)
+UNMATCHED_LINES = LiveTable(LINE_ALERTS, line_alerts, _update_line_alerts)

@@ -17,8 +17,8 @@ DEFINITIONS: dict[Table, Callable[["SalesModel"], DataFrame]] = {
     tables.CLEAN_ORDER_ITEMS: lambda m: cleaning.clean_order_items(
         m.staged(ORDER_ITEMS), m.rules, keep_load_time=True
     ),
-    tables.DIM_CUSTOMERS: lambda m: star.dim_customers(m.orders),
-    tables.DIM_PRODUCTS: lambda m: star.dim_products(m.items, m.orders),
+    tables.DIM_CUSTOMERS: lambda m: star.CUSTOMERS.latest(m.orders),
+    tables.DIM_PRODUCTS: lambda m: star.PRODUCTS.latest(star.dated_items(m.items, m.orders)),
     tables.DIM_DATE: lambda m: star.dim_date(m.orders),
     tables.FACT_SALES: lambda m: star.fact_sales(m.items, m.orders),
     tables.CUSTOMER_KPIS: lambda m: marts.customer_kpis(m.fact, m.customers, m.orders, m.rules),
@@ -70,12 +70,12 @@ class SalesModel:
     @cached_property
     def customers(self) -> DataFrame:
         """The customer dimension."""
-        return self.table(tables.DIM_CUSTOMERS)
+        return self.table(tables.DIM_CUSTOMERS).drop(*star.CUSTOMERS.source)
 
     @cached_property
     def products(self) -> DataFrame:
         """The product dimension."""
-        return self.table(tables.DIM_PRODUCTS)
+        return self.table(tables.DIM_PRODUCTS).drop(*star.PRODUCTS.source)
 
     @cached_property
     def calendar(self) -> DataFrame:

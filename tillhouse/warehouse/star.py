@@ -3,6 +3,7 @@
 Keys are the shop's own ids, compared as text. Dimensions hold current values only.
 """
 
+from dataclasses import dataclass
 from decimal import Decimal
 
 from pyspark.sql import DataFrame
@@ -13,29 +14,52 @@ from tillhouse.functions.numbers import AMOUNT
 from tillhouse.operators.joins import skew_join
 from tillhouse.operators.rows import keep_latest
 
-CUSTOMER_ATTRIBUTES = (
-    "first_name",
-    "last_name",
-    "email",
-    "city",
-    "country",
-    "signup_date",
-    "segment",
+
+@dataclass(frozen=True)
+class Dimension:
+    """A dimension that takes all its attributes from the latest row that mentions a key.
+
+    ``source`` both orders those rows and identifies the one that won.
+    """
+
+    key: str
+    attributes: tuple[str, ...]
+    source: tuple[str, ...]
+
+    def mentions(self, rows: DataFrame) -> DataFrame:
+        """The columns of the rows that matter to this dimension."""
+        return rows.select(self.key, *self.attributes, *self.source)
+
+    def latest(self, rows: DataFrame) -> DataFrame:
+        """One row per key, still with its source."""
+        return keep_latest(self.mentions(rows), [self.key], self.source)
+
+
+CUSTOMERS = Dimension(
+    key="customer_id",
+    attributes=("first_name", "last_name", "email", "city", "country", "signup_date", "segment"),
+    source=("order_date", "order_id"),
+)
+PRODUCTS = Dimension(
+    key="product_id",
+    attributes=("product_name", "category", "unit_price"),
+    source=("order_date", "order_item_id"),
 )
-PRODUCT_ATTRIBUTES = ("product_name", "category", "unit_price")
+
+
+def dated_items(items: DataFrame, orders: DataFrame) -> DataFrame:
+    """The lines that have an order, with its ``order_date``."""
+    return skew_join(items, orders.select("order_id", "order_date"), "order_id")
 
 
 def dim_customers(orders: DataFrame) -> DataFrame:
     """Each customer's attributes from their latest order, whatever its status."""
-    latest = keep_latest(orders, ["customer_id"], ["order_date", "order_id"])
-    return latest.select("customer_id", *CUSTOMER_ATTRIBUTES)
+    return CUSTOMERS.latest(orders).drop(*CUSTOMERS.source)
 
 
 def dim_products(items: DataFrame, orders: DataFrame) -> DataFrame:
     """Each product's name, category and price from its latest line that has an order."""
-    dated = skew_join(items, orders.select("order_id", "order_date"), "order_id")
-    latest = keep_latest(dated, ["product_id"], ["order_date", "order_item_id"])
-    return latest.select("product_id", *PRODUCT_ATTRIBUTES)
+    return PRODUCTS.latest(dated_items(items, orders)).drop(*PRODUCTS.source)
 
 
 def dim_date(orders: DataFrame) -> DataFrame:

@@ -39,6 +39,7 @@ CLEAN_ORDER_ITEMS = Table(
 )
 CLEAN = {ORDERS: CLEAN_ORDERS, ORDER_ITEMS: CLEAN_ORDER_ITEMS}
 
+# These two also store which order or line each row came from, so that merges need no history.
 DIM_CUSTOMERS = Table(
     "dim_customers",
     key=("customer_id",),
