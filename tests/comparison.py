@@ -4,6 +4,7 @@ import math
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -19,9 +20,14 @@ def run_sql(data_dir: str, statement: str) -> pa.Table:
         return pa.table(connection.sql(statement))
 
 
-def defined_rows(data_dir: str, name: str) -> list[dict]:
-    """The rows of a SQL definition."""
-    return run_sql(data_dir, sql_definition(name)).to_pylist()
+def defined_table(data_dir: str, name: str) -> pd.DataFrame:
+    """The result of a SQL definition in pandas, with exact decimals and 64-bit integers."""
+    return pd.DataFrame(run_sql(data_dir, sql_definition(name)).to_pydict())
+
+
+def table_of(frame: DataFrame) -> pd.DataFrame:
+    """A DataFrame in pandas, with exact decimals and 64-bit integers."""
+    return pd.DataFrame(frame.toArrow().to_pydict())
 
 
 def rows_of(frame: DataFrame) -> list[dict]:
@@ -37,9 +43,9 @@ def assert_same_rows(actual: list[dict], expected: list[dict]) -> None:
         assert all(_same(got[name], wanted[name]) for name in got), f"{got} != {wanted}"
 
 
-def assert_matches_definition(frame: DataFrame, data_dir: str, name: str) -> None:
+def assert_matches_definition(actual: pa.Table, data_dir: str, name: str) -> None:
     """The same column names, types and rows as the SQL definition of that name."""
-    actual, expected = frame.toArrow(), run_sql(data_dir, sql_definition(name))
+    expected = run_sql(data_dir, sql_definition(name))
     assert _signature(actual) == _signature(expected), (_signature(actual), _signature(expected))
     assert_same_rows(actual.to_pylist(), expected.to_pylist())
 

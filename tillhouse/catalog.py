@@ -8,7 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-PACKAGES = ("warehouse", "reporting", "plans", "quality", "analytics", "learning", "streaming")
+PACKAGES = (
+    "warehouse",
+    "reporting",
+    "plans",
+    "incremental",
+    "streaming",
+    "quality",
+    "analytics",
+    "learning",
+)
 
 
 def queries_of(package: str) -> dict[str, Query]:

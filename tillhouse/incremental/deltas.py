@@ -6,6 +6,7 @@ separate merge rules that could drift from a rebuild, and stale or repeated rows
 """
 
 from collections.abc import Callable, Mapping
+from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -17,6 +18,7 @@ from tillhouse.operators.joins import matching
 from tillhouse.operators.rows import require_keys, signed_changes, union_all
 from tillhouse.session import for_each
 from tillhouse.sources.scratch import materialize
+from tillhouse.sources.store import Store, Table
 from tillhouse.warehouse.cleaning import keyed_versions, latest_versions
 from tillhouse.warehouse.model import SalesModel
 
@@ -74,6 +76,15 @@ class Delta:
         return {ORDERS: orders, ORDER_ITEMS: keys[ORDER_ITEMS].union(their_lines)}
 
 
+@dataclass(frozen=True)
+class LiveTable:
+    """A stored table with its batch definition and the way in which a delivery updates it."""
+
+    table: Table
+    build: Callable[[SalesModel], DataFrame]
+    update: Callable[[Store, Delta], None]
+
+
 def fact_changes(delta: Delta) -> DataFrame:
     """Each fact row that is inserted, updated or deleted, with its effect on valid revenue."""
     sides = {"old": F.col("sign") < 0, "new": F.col("sign") > 0}

@@ -6,17 +6,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import money_sum, money_sum_if, ratio
+from tillhouse.incremental.deltas import Delta, LiveTable
+from tillhouse.incremental.rewrites import add_to_totals
 from tillhouse.operators.ranking import dense_rank
-from tillhouse.plans.deltas import Delta
 from tillhouse.reporting.measures import net_revenue
-from tillhouse.sources.merges import add_to_totals
 from tillhouse.sources.store import Store, Table
-from tillhouse.streaming.runner import LiveTable
 from tillhouse.warehouse.model import SalesModel
 from tillhouse.warehouse.tables import CLEAN_ORDER_ITEMS, by_month
 
 WINDOW_DAYS = 7
 
+DAILY_TOTALS = Table("daily_totals", key=("order_date",), partition_by="year(order_date)")
+WINDOW_UNITS = Table(
+    "window_units", key=("window_start", "product_id"), partition_by=by_month("window_start")
+)
+
 
 def daily_totals(model: SalesModel) -> DataFrame:
     """Per order date, all and valid net revenue, and all and invalid orders."""
@@ -48,6 +52,18 @@ def window_units(model: SalesModel) -> DataFrame:
     )
 
 
+def daily_cards(store: Store) -> DataFrame:
+    """The stored daily totals with each day's average ticket."""
+    ticket = ratio(F.col("net_revenue"), F.col("total_orders"))
+    return store.read(DAILY_TOTALS).withColumn("average_ticket", ticket)
+
+
+def trending_products(store: Store, ranks: int = 5) -> DataFrame:
+    """The products in the highest ranks by units of each stored window, ties included."""
+    totals = store.read(WINDOW_UNITS)
+    return dense_rank(totals, "units", "units_rank", by=["window_start"], top=ranks)
+
+
 def _running_sums(table: Table, build: Callable[[SalesModel], DataFrame], count: str) -> LiveTable:
     def update(store: Store, delta: Delta) -> None:
         before = build(delta.before)
@@ -57,25 +73,7 @@ def _running_sums(table: Table, build: Callable[[SalesModel], DataFrame], count:
     return LiveTable(table, build, update)
 
 
-DAILY_TOTALS = _running_sums(
-    Table("daily_totals", key=("order_date",), partition_by="year(order_date)"),
-    daily_totals,
-    count="total_orders",
+LIVE_TABLES = (
+    _running_sums(DAILY_TOTALS, daily_totals, count="total_orders"),
+    _running_sums(WINDOW_UNITS, window_units, count="units"),
 )
-WINDOW_UNITS = _running_sums(
-    Table("window_units", key=("window_start", "product_id"), partition_by=by_month("window_start")),
-    window_units,
-    count="units",
-)
-
-
-def daily_cards(store: Store) -> DataFrame:
-    """The stored daily totals with each day's average ticket."""
-    ticket = ratio(F.col("net_revenue"), F.col("total_orders"))
-    return store.read(DAILY_TOTALS.table).withColumn("average_ticket", ticket)
-
-
-def trending_products(store: Store, ranks: int = 5) -> DataFrame:
-    """The products in the highest ranks by units of each stored window, ties included."""
-    totals = store.read(WINDOW_UNITS.table)
-    return dense_rank(totals, "units", "units_rank", by=["window_start"], top=ranks)

@@ -1,15 +1,14 @@
 """Live checks on the feeds themselves: daily load figures, and lines whose order is overdue."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.feeds import ORDER_ITEMS, ORDERS, stack_feeds
+from tillhouse.incremental.deltas import Delta, LiveTable
+from tillhouse.incremental.rewrites import replace_matching
 from tillhouse.operators.joins import matching, skew_join
 from tillhouse.operators.rows import require_keys
-from tillhouse.plans.deltas import Delta
-from tillhouse.sources.merges import replace_matching
 from tillhouse.sources.store import Store, Table
-from tillhouse.streaming.runner import LiveTable
 from tillhouse.warehouse.cleaning import keyed_versions
 from tillhouse.warehouse.model import SalesModel
 
@@ -36,8 +35,10 @@ def _update_load_figures(store: Store, delta: Delta) -> None:
 
     Staged files are in rough load order, so the lower bound skips most of them unread.
     """
-    days = store.keep(_loaded_keys(SalesModel(delta.delivery.get)).select(*LOAD_FIGURES.key).distinct())
-    since = F.col("loaded_at") >= _midnight(days.agg(F.min("load_date")).first()[0])
+    delivered = _loaded_keys(SalesModel(delta.delivery.get))
+    days = store.keep(delivered.select(*LOAD_FIGURES.key).distinct())
+    first_day = days.agg(F.min("load_date")).first()[0]
+    since = F.col("loaded_at") >= F.lit(first_day).cast("timestamp_ntz")
     staged = _loaded_keys(SalesModel.from_store(store)).where(since)
     replace_matching(store, LOAD_FIGURES, days, _figures(matching(staged, days)))
 
@@ -55,10 +56,6 @@ def _update_line_alerts(store: Store, delta: Delta) -> None:
     replace_matching(store, LINE_ALERTS, named, _alerts(new_lines.union(alerted), orders))
 
 
-def _midnight(day) -> Column:
-    return F.lit(day).cast("timestamp_ntz")
-
-
 def _loaded_keys(model: SalesModel) -> DataFrame:
     """Every staged row's feed, load time and trimmed ``key``, which is null where blank."""
     keys = stack_feeds(
@@ -95,5 +92,7 @@ def _alerts(lines: DataFrame, orders: DataFrame) -> DataFrame:
     return judged.dropna(subset="alert").distinct()
 
 
-LOAD_MONITOR = LiveTable(LOAD_FIGURES, load_figures, _update_load_figures)
-UNMATCHED_LINES = LiveTable(LINE_ALERTS, line_alerts, _update_line_alerts)
+LIVE_TABLES = (
+    LiveTable(LOAD_FIGURES, load_figures, _update_load_figures),
+    LiveTable(LINE_ALERTS, line_alerts, _update_line_alerts),
+)

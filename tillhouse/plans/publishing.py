@@ -7,6 +7,7 @@ from operator import attrgetter
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.feeds import FEEDS
 from tillhouse.functions.numbers import money_sum
 from tillhouse.operators.rows import union_all
 from tillhouse.reporting import dashboard
@@ -15,7 +16,7 @@ from tillhouse.session import for_each
 from tillhouse.sources.csv_exports import read_export, write_export
 from tillhouse.sources.store import WHOLE, Store, Table
 from tillhouse.warehouse.marts import CUSTOMER_KPIS_COLUMNS, SALES_ANALYSIS_COLUMNS
-from tillhouse.warehouse.model import SalesModel
+from tillhouse.warehouse.model import DEFINITIONS, SalesModel
 
 
 @dataclass(frozen=True, eq=False)
@@ -71,6 +72,14 @@ def publish_views(model: SalesModel) -> None:
         mart.rows(model).createOrReplaceTempView(mart.view)
 
 
+def publish_tables(model: SalesModel) -> None:
+    """Let SQL in this session select from the staging, clean and star tables by name."""
+    for feed in FEEDS:
+        model.staged(feed).createOrReplaceTempView(feed.staging_table)
+    for table in DEFINITIONS:
+        model.table(table).createOrReplaceTempView(table.name)
+
+
 def deliver_kpis(model: SalesModel, store: Store) -> dict[str, DataFrame]:
     """Store the six KPI results in full, each as a table of its name, and read them back."""
     results = all_kpis(model)

@@ -13,12 +13,10 @@ from pyspark.sql import functions as F
 from tillhouse.feeds import FEEDS, ORDER_ITEMS, ORDERS, Feed
 from tillhouse.operators.rows import union_all
 from tillhouse.plans import layers, lookups, publishing
-from tillhouse.plans.deltas import Delta, fact_changes
-from tillhouse.plans.incremental import merge_delivery
 from tillhouse.plans.rebuild import RebuildStopped, rebuild
 from tillhouse.session import for_each
 from tillhouse.sources.csv_feeds import unpack_archive
-from tillhouse.sources.datasets import read_archive, read_updates
+from tillhouse.sources.datasets import read_archive
 from tillhouse.sources.scratch import scratch_folder
 from tillhouse.sources.store import Store, Table, scratch_store
 from tillhouse.warehouse import tables
@@ -134,42 +132,6 @@ def fact_sales_lookup(
     )
 
 
-def upsert_clean_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the clean orders, then merge the next delivery into them."""
-    return _merged(spark, data_dir, [tables.CLEAN_ORDERS], [ORDERS]).orders
-
-
-def upsert_clean_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the clean lines, then merge the next delivery into them, removing voided lines."""
-    return _merged(spark, data_dir, [tables.CLEAN_ORDER_ITEMS], [ORDER_ITEMS]).items
-
-
-def upsert_dim_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the customer dimension, then overwrite the customers that the next delivery changes."""
-    return _merged(spark, data_dir, [tables.DIM_CUSTOMERS], [ORDERS]).customers
-
-
-def upsert_dim_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the product dimension, then overwrite the products that the next delivery changes."""
-    return _merged(spark, data_dir, [tables.DIM_PRODUCTS]).products
-
-
-def upsert_fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the fact and calendar, then apply the next delivery to the months that it touches."""
-    return _merged(spark, data_dir, [tables.FACT_SALES, tables.DIM_DATE]).fact
-
-
-def refresh_customer_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the customer mart, then recompute only the customers that the next delivery touches."""
-    return _merged(spark, data_dir, [tables.CUSTOMER_KPIS]).customer_kpis
-
-
-def fact_sales_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Preview the fact rows that the next delivery inserts, changes or deletes."""
-    delivery = {feed: read_updates(spark, data_dir, feed) for feed in FEEDS}
-    return fact_changes(Delta(open_model(spark, data_dir), delivery))
-
-
 def _unpack(spark: SparkSession, data_dir: str, feeds: Sequence[Feed] = FEEDS) -> dict[Feed, str]:
     folders = {feed: scratch_folder(spark, feed.archive_table) for feed in feeds}
     for_each(
@@ -185,12 +147,10 @@ def _stage(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     return store.read(tables.STAGING[feed])
 
 
-def _warehouse(
-    spark: SparkSession, data_dir: str, stored: Sequence[Table] = (), feeds: Sequence[Feed] = FEEDS
-) -> Store:
+def _warehouse(spark: SparkSession, data_dir: str, stored: Sequence[Table] = ()) -> Store:
     """A new store on the folder's staging tables, in which the given tables are built."""
     store = scratch_store(spark, "warehouse")
-    layers.link_staging(store, data_dir, feeds)
+    layers.link_staging(store, data_dir)
     layers.build_tables(store, stored)
     store.commit()
     return store
@@ -201,11 +161,3 @@ def _exported(spark: SparkSession, data_dir: str) -> Store:
     publishing.export_marts(open_model(spark, data_dir), store)
     store.commit()
     return store
-
-
-def _merged(
-    spark: SparkSession, data_dir: str, stored: Sequence[Table], feeds: Sequence[Feed] = FEEDS
-) -> SalesModel:
-    store = _warehouse(spark, data_dir, stored, feeds)
-    merge_delivery(store, "updates", {feed: read_updates(spark, data_dir, feed) for feed in feeds})
-    return SalesModel.from_store(store)

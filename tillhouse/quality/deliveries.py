@@ -70,7 +70,9 @@ def _moves(statuses: DataFrame) -> DataFrame:
     )
     order = Window.partitionBy("order_id").orderBy("loaded_at")
     across_days = (
-        keep_changes(runs.where("NOT settled OR closes_day"), order, "status")
+        runs.where("NOT settled OR closes_day")
+        .withColumn("continues", F.equal_null("status", F.lag("status").over(order)))
+        .where("settled OR NOT continues")
         .withColumn("previous", F.lag(start).over(order))
         .where("NOT settled AND previous IS NOT NULL")
     )

@@ -7,7 +7,7 @@ from tillhouse.feeds import Feed
 from tillhouse.functions.text import is_white_space
 from tillhouse.operators.joins import skew_join
 
-BYTE_ORDER_MARK = "﻿"
+BYTE_ORDER_MARK = "\ufeff"
 
 
 def audit_files(archive: DataFrame, feed: Feed) -> DataFrame:

@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from tillhouse.feeds import Feed
 from tillhouse.functions.text import is_white_space
 
-LINE_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
+# By default a stream ignores files whose modification time is a week behind the newest.
+WATCH_OPTIONS = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
 FIELD_OPTIONS = {"quote": '"', "escape": '"', "mode": "PERMISSIVE"}
 
 
@@ -27,7 +28,7 @@ def read_feed(
     spark: SparkSession, folder: str, feed: Feed, loaded_at: datetime | None = None
 ) -> DataFrame:
     """Read all files below a folder; ``loaded_at`` overrides the files' own load times."""
-    rows = _parse(spark.read.options(**LINE_OPTIONS).text(folder), feed)
+    rows = _parse(spark.read.text(folder, lineSep="\n", recursiveFileLookup=True), feed)
     return rows if loaded_at is None else stamp_load(rows, loaded_at)
 
 
@@ -35,10 +36,8 @@ def watch_feed(
     spark: SparkSession, folder: str, feed: Feed, files_per_batch: int = 1000
 ) -> DataFrame:
     """Stream the files that appear below a folder, however old their modification times are."""
-    reader = spark.readStream.options(
-        **LINE_OPTIONS, maxFilesPerTrigger=files_per_batch, maxFileAge="36500d"
-    )
-    return _parse(reader.text(folder), feed)
+    reader = spark.readStream.options(**WATCH_OPTIONS, maxFilesPerTrigger=files_per_batch)
+    return _parse(reader.text(folder, lineSep="\n"), feed)
 
 
 def stamp_load(rows: DataFrame, loaded_at: datetime) -> DataFrame:

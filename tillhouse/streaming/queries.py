@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.feeds import FEEDS, ORDER_ITEMS, ORDERS, Feed, stack_feeds
+from tillhouse.incremental import figures
+from tillhouse.incremental.monitors import LINE_ALERTS, LOAD_FIGURES
 from tillhouse.sources.datasets import read_archive
 from tillhouse.sources.scratch import scratch_folder
-from tillhouse.sources.store import Store
-from tillhouse.streaming import figures, monitors
+from tillhouse.sources.store import Store, Table
 from tillhouse.streaming.replay import replay_files, replay_rows
-from tillhouse.streaming.runner import LiveTable
 from tillhouse.warehouse.model import open_model
 from tillhouse.warehouse.tables import CLEAN_ORDERS, FACT_SALES, STAGING
 
@@ -32,12 +32,12 @@ def stream_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_clean_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the clean orders current from a stream of order versions in any order."""
-    return _replayed(spark, data_dir, LiveTable.of(CLEAN_ORDERS), [ORDERS]).read(CLEAN_ORDERS)
+    return _replayed(spark, data_dir, CLEAN_ORDERS, [ORDERS]).read(CLEAN_ORDERS)
 
 
 def stream_fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the sales fact current from both streams, whether a line or its order comes first."""
-    return _replayed(spark, data_dir, LiveTable.of(FACT_SALES)).read(FACT_SALES)
+    return _replayed(spark, data_dir, FACT_SALES).read(FACT_SALES)
 
 
 def stream_daily_cards(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,16 +53,16 @@ def stream_trending_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_load_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch each feed's daily volume, missing keys and repeated keys as rows are staged."""
-    return _replayed(spark, data_dir, monitors.LOAD_MONITOR).read(monitors.LOAD_FIGURES)
+    return _replayed(spark, data_dir, LOAD_FIGURES).read(LOAD_FIGURES)
 
 
 def stream_unmatched_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep an alert for each delivered line whose order had not arrived a day later."""
-    return _replayed(spark, data_dir, monitors.UNMATCHED_LINES).read(monitors.LINE_ALERTS)
+    return _replayed(spark, data_dir, LINE_ALERTS).read(LINE_ALERTS)
 
 
 def _replayed(
-    spark: SparkSession, data_dir: str, live: LiveTable, feeds: Sequence[Feed] = FEEDS
+    spark: SparkSession, data_dir: str, live: Table, feeds: Sequence[Feed] = FEEDS
 ) -> Store:
     root, model = scratch_folder(spark, "stream"), open_model(spark, data_dir)
     replay_rows(root, {feed: model.staged(feed) for feed in feeds}, [live])

@@ -14,6 +14,7 @@ from tillhouse.session import for_each
 from tillhouse.sources.csv_feeds import unpack_archive, watch_feed
 from tillhouse.sources.filesystem import Folder
 from tillhouse.sources.scratch import scratch_folder
+from tillhouse.sources.store import Table
 from tillhouse.streaming import runner
 
 WAVES = 3
@@ -22,7 +23,7 @@ WAVES = 3
 def replay_rows(
     root: str,
     staged: Mapping[Feed, DataFrame],
-    live_tables: Sequence[runner.LiveTable],
+    live_tables: Sequence[Table],
     waves: int = WAVES,
 ) -> None:
     """Stream staged rows into a new store."""
@@ -52,7 +53,7 @@ def _replay(
     history: Mapping[Feed, DataFrame],
     deal: Callable[[Feed, str], None],
     watch: Callable[[SparkSession, str, Feed], DataFrame],
-    live_tables: Sequence[runner.LiveTable],
+    live_tables: Sequence[Table],
     waves: int,
 ) -> None:
     spark = next(iter(history.values())).sparkSession
@@ -64,4 +65,4 @@ def _replay(
     for wave in range(waves):
         for pending in work.glob(f"pending/*/wave={wave}"):
             work.move(pending, pending.replace("pending", "landed", 1))
-        runner.start(root, streams, live_tables, name="replay").awaitTermination()
+        runner.start(spark, root, streams, live_tables, name="replay").awaitTermination()

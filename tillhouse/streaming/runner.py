@@ -1,74 +1,53 @@
-"""Running a stream of staged rows into a store.
+"""Running streams of staged rows into a store.
 
 Each micro-batch is merged as one delivery, named after its batch id. Its staged rows and all its
 effects are published by one commit, so a batch that Spark repeats after a restart is recognised and
 skipped. The state is the stored tables themselves: there is no watermark and no row is too late.
 """
 
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.feeds import Feed
-from tillhouse.plans.incremental import UPDATERS, Updater, stage_and_update
+from tillhouse.incremental.merge import add_live_tables, merge_delivery
+from tillhouse.sources.csv_feeds import WATCH_OPTIONS
 from tillhouse.sources.store import Store, Table
-from tillhouse.warehouse.model import DEFINITIONS, SalesModel
-from tillhouse.warehouse.tables import STAGING
-
-
-@dataclass(frozen=True)
-class LiveTable:
-    """A stored table with its batch definition and the way a delivery updates it."""
-
-    table: Table
-    build: Callable[[SalesModel], DataFrame]
-    update: Updater
-
-    @classmethod
-    def of(cls, table: Table) -> "LiveTable":
-        """One of the warehouse's own tables."""
-        return cls(table, DEFINITIONS[table], UPDATERS[table])
 
 
 def watch_staged(
     spark: SparkSession, folder: str, feed: Feed, files_per_batch: int = 1000
 ) -> DataFrame:
     """Stream the Parquet files of staged rows that appear below a folder."""
-    reader = spark.readStream.schema(feed.staged_schema).options(
-        recursiveFileLookup="true", maxFilesPerTrigger=files_per_batch, maxFileAge="36500d"
-    )
-    return reader.parquet(folder)
+    reader = spark.readStream.options(**WATCH_OPTIONS, maxFilesPerTrigger=files_per_batch)
+    return reader.schema(feed.staged_schema).parquet(folder)
 
 
 def start(
+    spark: SparkSession,
     root: str,
     streams: Mapping[Feed, DataFrame],
-    live_tables: Sequence[LiveTable] = (),
+    live_tables: Iterable[Table] = (),
     *,
     name: str = "stream",
     every: str | None = None,
 ) -> StreamingQuery:
     """Append the streams to the staging tables under ``root``, and keep its tables current.
 
-    Live tables that the store lacks are first built from what is staged already. Warehouse tables
-    that it holds are always kept current. The query looks for new data ``every`` so often, such as
-    "1 minute", or else handles what is there and stops. Starting it again resumes it.
+    ``live_tables`` are added to those that the store holds already. The query looks for new data
+    ``every`` so often, such as "1 minute", or else handles what is there and stops. Starting it
+    again under the same name resumes it.
     """
-    spark = next(iter(streams.values())).sparkSession
-    store = Store(spark, root)
-    _create_missing(store, list(streams), live_tables)
-    updaters = {table: update for table, update in UPDATERS.items() if table in store}
-    updaters |= {live.table: live.update for live in live_tables}
+    add_live_tables(Store(spark, root), live_tables, streams)
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
         delivery = {
             feed: batch.where(F.col("feed") == feed.name).select(feed.staged_schema.names)
             for feed in streams
         }
-        stage_and_update(Store(spark, root), f"{name} {batch_id}", delivery, *updaters.values())
+        merge_delivery(Store(spark, root), f"{name} {batch_id}", delivery)
 
     tagged, *others = [rows.withColumn("feed", F.lit(feed.name)) for feed, rows in streams.items()]
     for other in others:
@@ -76,23 +55,7 @@ def start(
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
         tagged.writeStream.foreachBatch(merge_batch)
-        .option("checkpointLocation", f"{store.root}/checkpoints/{name}")
+        .option("checkpointLocation", f"{root}/checkpoints/{name}")
         .trigger(**trigger)
         .start()
     )
-
-
-def _create_missing(store: Store, feeds: Sequence[Feed], live_tables: Sequence[LiveTable]) -> None:
-    for feed in feeds:
-        if STAGING[feed] not in store:
-            store.register(STAGING[feed], feed.staged_schema, {})
-    anything_staged = any(store.folders(table) for table in STAGING.values())
-    for live in live_tables:
-        if live.table in store:
-            continue
-        rows = live.build(SalesModel.from_store(store))
-        if anything_staged:
-            store.replace(live.table, rows)
-        else:
-            store.register(live.table, rows.schema, {})
-    store.commit()
