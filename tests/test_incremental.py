@@ -32,11 +32,16 @@ def test_all_live_tables_end_like_a_rebuild_however_updates_are_split(spark, tmp
     orders, lines = data["stg_orders"], data["stg_order_items"]
     new_orders, new_lines = data["order_updates"], data["order_item_updates"]
     store = store_of(spark, tmp_path, LIVE_TABLES, orders, lines)
-    merge(store, "lines only", lines=new_lines[100:])
-    merge(store, "overlapping", new_orders[40:], new_lines[:150])
-    merge(store, "orders only", new_orders[:70])
-
-    rebuilt = model_of(spark, orders + new_orders, lines + new_lines)
+    deliveries = {
+        "lines only": ([], new_lines[100:]),
+        "overlapping": (new_orders[40:], new_lines[:150]),
+        "orders only": (new_orders[:70], []),
+    }
+    for name, (more_orders, more_lines) in deliveries.items():
+        merge(store, name, more_orders, more_lines)
+        orders, lines = orders + more_orders, lines + more_lines
+
+    rebuilt = model_of(spark, orders, lines)
     committed = Store(spark, tmp_path)
     for_each(
         spark,

@@ -29,8 +29,9 @@ def known_sales(data_dir: str) -> pd.DataFrame:
 @pytest.fixture(scope="module")
 def tiny_dir(tmp_path_factory) -> str:
     """Too little history to learn anything from."""
-    orders = [order("1", order_date="2026-03-31"), order("2", order_date="2026-04-01", country=None)]
-    lines = [line("1", "1"), line("2", "2")]
+    orders = [order(n, customer_id=n, order_date="2026-03-31") for n in "12"]
+    orders.append(order("3", order_date="2026-04-01", country=None))
+    lines = [line(n, n, product_id=n) for n in "123"]
     return write_tables(tmp_path_factory.mktemp("tiny"), stg_orders=orders, stg_order_items=lines)
 
 

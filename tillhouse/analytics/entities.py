@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.analytics.identity import PLACE, shared_emails, with_group
 from tillhouse.functions.numbers import money_sum
-from tillhouse.functions.text import fold
+from tillhouse.functions.text import fold, is_blank
 from tillhouse.operators.joins import skew_join
 from tillhouse.operators.rows import keep_latest, require_keys
 from tillhouse.operators.similarity import MAX_EDITS, similar_texts
@@ -38,7 +38,8 @@ def resolve_entities(model: SalesModel) -> DataFrame:
     links = _email_links(profiles, model).union(_namesake_links(profiles))
     accounts = require_keys(model.customer_kpis, "customer_id")
     members = materialize(with_group(accounts, links, "entity_id"))
-    latest = F.struct("last_order_date", "customer_id")
+    has_name = ~is_blank("first_name") & ~is_blank("last_name")
+    latest = F.struct(has_name, "last_order_date", "customer_id")
     entities = members.groupBy("entity_id").agg(
         *[F.max_by(part, latest).alias(part) for part in NAME],
         F.count("*").alias("entity_accounts"),

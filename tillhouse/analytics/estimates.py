@@ -104,8 +104,9 @@ def _trailing_distinct(days: DataFrame, span: int) -> DataFrame:
     With the calendar cut into blocks of ``span`` days, any span is the end of one block and the
     start of the next. Running unions in both directions give these, so the work per day is constant.
     """
+    first_days = days.select(F.date_sub("full_date", span - 1).alias("full_date"))
     block = Window.partitionBy(F.floor(F.unix_date("full_date") / span))
-    unions = days.select(
+    unions = days.unionByName(first_days, allowMissingColumns=True).select(
         "full_date",
         F.hll_union_agg("sketch").over(block.orderBy("full_date")).alias("up_to_here"),
         F.hll_union_agg("sketch").over(block.orderBy(F.desc("full_date"))).alias("from_here"),

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import month_label
 from tillhouse.functions.numbers import money_sum, ratio
 from tillhouse.operators.ranking import dense_rank, ordered_totals
+from tillhouse.sources.scratch import materialize
 from tillhouse.warehouse.marts import sales_per_product
 
 
@@ -33,7 +34,7 @@ def abc_classes(valid_lines: DataFrame, a_percent: int = 80, b_percent: int = 95
 def top_by_category_month(valid_lines: DataFrame, products: DataFrame, ranks: int = 5) -> DataFrame:
     """The best ranks by units in each category and month, with the rank a calendar month before."""
     sold = sales_per_product(valid_lines, products, F.trunc("order_date", "month").alias("month"))
-    ranked = dense_rank(sold, "quantity", "sales_rank", by=["category", "month"])
+    ranked = dense_rank(materialize(sold), "quantity", "sales_rank", by=["category", "month"])
     in_order = Window.partitionBy("product_id").orderBy("month")
     sold_last_month = F.lag("month").over(in_order) == F.add_months("month", -1)
     return ranked.select(

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import month_label
 from tillhouse.functions.numbers import TOTAL, divide_to_cents, money_sum, money_sum_if, or_zero
+from tillhouse.sources.scratch import materialize
 from tillhouse.warehouse.marts import sales_per_product
 from tillhouse.warehouse.model import SalesModel
 
@@ -78,8 +79,10 @@ def monthly_bridge(valid_lines: DataFrame) -> DataFrame:
 
     A product's volume effect is its change in units at the earlier month's net price per unit.
     """
-    sold = valid_lines.groupBy("product_id", F.trunc("order_date", "month").alias("month")).agg(
-        F.sum("quantity").alias("units"), money_sum("net_revenue").alias("revenue")
+    sold = materialize(
+        valid_lines.groupBy("product_id", F.trunc("order_date", "month").alias("month")).agg(
+            F.sum("quantity").alias("units"), money_sum("net_revenue").alias("revenue")
+        )
     )
     in_order = Window.orderBy("month")
     months = (

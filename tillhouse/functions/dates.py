@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tillhouse.session import reusable
+
 # Year-month-day, with a year from 1000 to 9999. So no table has more than 3.3 million distinct
 # days or 108,000 months, which bounds every window that runs over a calendar.
 DATE_PATTERN = r"\A[1-9][0-9]{3}-[0-9]{1,2}-[0-9]{1,2}\z"
@@ -14,7 +16,8 @@ def parse_date(text: Column | str) -> Column:
     return F.when(trimmed.rlike(DATE_PATTERN), trimmed.try_cast("date"))
 
 
-def date_key(day: Column | str) -> Column:
+@reusable
+def date_key(day: str) -> Column:
     """The day as the number yyyymmdd."""
     return (F.year(day) * 10000 + F.month(day) * 100 + F.day(day)).cast("bigint")
 

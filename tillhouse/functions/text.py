@@ -47,6 +47,7 @@ def fold(text: Column | str) -> Column:
 
     @F.pandas_udf("string")
     def fold_labels(labels: pd.Series) -> pd.Series:
-        return labels.map({label: fold_label(label) for label in labels.dropna().unique()})
+        folded = {label: fold_label(label) for label in labels.dropna().unique()}
+        return labels.map(folded.get)
 
     return fold_labels(text)

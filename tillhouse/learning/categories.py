@@ -18,6 +18,8 @@ SMOOTHING = 5.0
 # Stands in every name and carries no evidence. It enters the two largest categories, one of which
 # is the answer when no word tells anything.
 ANY_NAME = ""
+# Beyond this many places, a floating-point sum depends on the order of its terms.
+STABLE_DIGITS = 9
 
 
 def infer_categories(products: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -35,9 +37,11 @@ def infer_categories(products: DataFrame, rules: Rules = DEFAULT_RULES) -> DataF
     scored = _scores(named).withColumn("best", F.max("score").over(product))
     # The categories that share no word with the name keep their prior as their score.
     unscored = F.greatest(1 - F.sum("prior"), F.lit(0.0)) * F.exp(-F.max("best"))
+    confidence = 1 / (F.sum(F.exp(F.col("score") - F.col("best"))) + unscored)
+    best_first = F.struct(-F.round("score", STABLE_DIGITS), "candidate")
     predictions = scored.groupBy("product_id").agg(
-        F.min_by("candidate", F.struct(-F.col("score"), "candidate")).alias("predicted_category"),
-        (1 / (F.sum(F.exp(F.col("score") - F.col("best"))) + unscored)).alias("confidence"),
+        F.min_by("candidate", best_first).alias("predicted_category"),
+        F.round(confidence, STABLE_DIGITS).alias("confidence"),
     )
     return named.select("product_id", "category").join(predictions, "product_id", "left")
 
@@ -62,5 +66,5 @@ def _scores(named: DataFrame) -> DataFrame:
         .where("size > 0 AND uses IS DISTINCT FROM 0")
         .withColumn("prior", F.col("size") / others)
         .groupBy("product_id", "candidate", "prior")
-        .agg(F.round(score, 9).alias("score"))
+        .agg(score.alias("score"))
     )

@@ -16,8 +16,8 @@ def skew_join(left: DataFrame, right: DataFrame, *keys: str, how: str = "inner")
     ``how`` is "inner", "left", "left_semi" or "left_anti"; the key columns are the left side's.
     """
     renamed = {key: f"_right_{key}" for key in keys}
-    equal = [F.greatest(key, key) == F.greatest(other, other) for key, other in renamed.items()]
-    return left.join(right.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())
+    equal = " AND ".join(f"greatest({a}, {a}) = greatest({b}, {b})" for a, b in renamed.items())
+    return left.join(right.withColumnsRenamed(renamed), F.expr(equal), how).drop(*renamed.values())
 
 
 def matching(rows: DataFrame, keys: DataFrame) -> DataFrame:

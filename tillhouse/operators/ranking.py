@@ -95,7 +95,7 @@ def dense_rank(
     """Rank rows from the greatest number down; ties share a rank and no rank is skipped.
 
     Only the distinct values are ranked, so any number of rows can tie. With ``top``, the rows of
-    the first ``top`` ranks are kept.
+    the first ``top`` ranks are kept. ``rows`` is read twice, so it should be stored.
     """
     levels = rows.select(*by, value).distinct()
     if top is None:

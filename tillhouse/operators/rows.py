@@ -20,9 +20,9 @@ def keep_latest(
     Spark applies a limit on ``row_number`` before the shuffle too, so a hot key sends only that
     many rows per input partition.
     """
-    newest_first = Window.partitionBy(*keys).orderBy(*map(F.desc, order))
-    placed = rows.withColumn("_place", F.row_number().over(newest_first))
-    return placed.where(f"_place <= {count}").drop("_place")
+    newest_first = ", ".join(f"{column} DESC" for column in order)
+    place = F.expr(f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {newest_first})")
+    return rows.withColumn("_place", place).where(f"_place <= {count}").drop("_place")
 
 
 def mark_latest(

@@ -1,7 +1,7 @@
 """Building the stored layers: staging, clean tables and star schema.
 
-Each step writes its tables, checks them and returns one row of counts. None commits: the caller
-does, so a layer that breaks a constraint is never published.
+Each step writes its tables and checks them. None commits: the caller does, so a layer that breaks a
+constraint is never published.
 """
 
 from collections.abc import Callable, Iterable, Mapping
@@ -9,16 +9,14 @@ from dataclasses import asdict
 
 from pyspark.sql import DataFrame
 
-from tillhouse.feeds import FEEDS, ORDER_ITEMS, ORDERS, Feed
+from tillhouse.feeds import FEEDS, Feed
 from tillhouse.operators import constraints
-from tillhouse.operators.constraints import enforce, row_counts
 from tillhouse.rules import DEFAULT_RULES, Rules
 from tillhouse.session import for_each
 from tillhouse.sources.csv_feeds import read_feed
 from tillhouse.sources.datasets import table_path
 from tillhouse.sources.store import WHOLE, Store, Table
 from tillhouse.warehouse import tables
-from tillhouse.warehouse.cleaning import is_imputed_email
 from tillhouse.warehouse.model import SalesModel
 
 LAYERS = {
@@ -40,7 +38,7 @@ def load_staging(
     folders: Mapping[Feed, str],
     rules: Rules = DEFAULT_RULES,
     before_write: BeforeWrite = proceed,
-) -> DataFrame:
+) -> None:
     """Start the warehouse afresh from each feed's folder of CSV files."""
 
     def load(feed: Feed) -> None:
@@ -49,7 +47,6 @@ def load_staging(
 
     _start_afresh(store, rules)
     for_each(store.spark, folders, load)
-    return _totals(store, [tables.STAGING[feed] for feed in folders])
 
 
 def link_staging(
@@ -62,27 +59,16 @@ def link_staging(
         store.register(tables.STAGING[feed], feed.staged_schema, location)
 
 
-def build_clean(store: Store, before_write: BeforeWrite = proceed) -> DataFrame:
-    """Replace both clean tables, and count staged rows, survivors and imputed emails."""
+def build_clean(store: Store, before_write: BeforeWrite = proceed) -> None:
+    """Replace both clean tables, and check their keys and required columns."""
     build_tables(store, LAYERS["clean"], before_write)
-    enforce(_own_violations(store, LAYERS["clean"]))
-    model = SalesModel.from_store(store)
-    return row_counts(
-        {
-            "total_stg_orders": model.staged(ORDERS),
-            "total_clean_orders": model.orders,
-            "total_stg_items": model.staged(ORDER_ITEMS),
-            "total_clean_items": model.items,
-            "imputed_emails": model.orders.where(is_imputed_email(model.rules)),
-        }
-    )
-
-
-def build_star(store: Store, before_write: BeforeWrite = proceed) -> DataFrame:
-    """Replace the three dimensions and the fact, and count their rows."""
+    constraints.enforce(_own_violations(store, LAYERS["clean"]))
+
+
+def build_star(store: Store, before_write: BeforeWrite = proceed) -> None:
+    """Replace the three dimensions and the fact, and check their primary and foreign keys."""
     build_tables(store, LAYERS["star"], before_write)
-    enforce(_own_violations(store, LAYERS["star"]) | _foreign_key_violations(store))
-    return _totals(store, LAYERS["star"])
+    constraints.enforce(_own_violations(store, LAYERS["star"]) | _foreign_key_violations(store))
 
 
 def build_tables(store: Store, layer: Iterable[Table], before_write: BeforeWrite = proceed) -> None:
@@ -119,7 +105,3 @@ def _foreign_key_violations(store: Store) -> dict[str, DataFrame]:
         )
         for dimension in tables.DIMENSIONS
     }
-
-
-def _totals(store: Store, layer: Iterable[Table]) -> DataFrame:
-    return row_counts({f"total_{table.name}": store.read(table) for table in layer})

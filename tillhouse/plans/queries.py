@@ -14,6 +14,7 @@ from tillhouse.feeds import FEEDS, ORDER_ITEMS, ORDERS, Feed
 from tillhouse.operators.rows import union_all
 from tillhouse.plans import layers, lookups, publishing
 from tillhouse.plans.rebuild import RebuildStopped, rebuild
+from tillhouse.quality import counts
 from tillhouse.session import for_each
 from tillhouse.sources.csv_feeds import unpack_archive
 from tillhouse.sources.datasets import read_archive
@@ -38,25 +39,25 @@ def stage_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_staging_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the files of both feeds into staging, and count the rows stored."""
     store = scratch_store(spark, "warehouse")
-    counts = layers.load_staging(store, _unpack(spark, data_dir))
+    layers.load_staging(store, _unpack(spark, data_dir))
     store.commit()
-    return counts
+    return counts.staging_counts(SalesModel.from_store(store))
 
 
 def build_clean_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and check both clean tables, and count how many staged rows survived."""
     store = _warehouse(spark, data_dir)
-    counts = layers.build_clean(store)
+    layers.build_clean(store)
     store.commit()
-    return counts
+    return counts.cleaning_counts(SalesModel.from_store(store))
 
 
 def build_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the three dimensions and the fact, enforce their keys, and count their rows."""
     store = _warehouse(spark, data_dir)
-    counts = layers.build_star(store)
+    layers.build_star(store)
     store.commit()
-    return counts
+    return counts.star_counts(SalesModel.from_store(store))
 
 
 def publish_marts_and_kpis(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.numbers import money_sum
 from tillhouse.operators.ranking import dense_rank
 from tillhouse.reporting.measures import measures, net_revenue
+from tillhouse.sources.scratch import materialize
 
 MONTH_COLUMNS = {month: f"month_{month:02d}" for month in range(1, 13)}
 
@@ -48,7 +49,7 @@ def category_month_matrix(sales: DataFrame) -> DataFrame:
 def product_units(sales: DataFrame) -> DataFrame:
     """Every product with its summed ``quantity`` and its rank by that."""
     units = sales.groupBy("product_id", "product_name").agg(F.sum("quantity").alias("units_sold"))
-    return dense_rank(units, "units_sold", "units_rank")
+    return dense_rank(materialize(units), "units_sold", "units_rank")
 
 
 def revenue_by_geography(sales: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import month_label
 from tillhouse.functions.numbers import PERCENT, TOTAL, divide_to_cents, money_sum, money_sum_if
 from tillhouse.operators.ranking import dense_rank
+from tillhouse.sources.scratch import materialize
 from tillhouse.warehouse.model import SalesModel
 
 
@@ -55,7 +56,7 @@ def top_products(valid_lines: DataFrame, products: DataFrame, ranks: int = 5) ->
         money_sum("net_revenue").alias("total_net_revenue"),
     )
     return (
-        dense_rank(sold, "total_units_sold", "sales_rank", top=ranks)
+        dense_rank(materialize(sold), "total_units_sold", "sales_rank", top=ranks)
         .join(products, "product_id")
         .select(
             "sales_rank",

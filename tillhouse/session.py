@@ -1,10 +1,11 @@
-"""Starting a Spark session, and running independent jobs side by side in it."""
+"""Starting a Spark session, and making good use of it."""
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from functools import lru_cache, wraps
 from typing import TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 Item = TypeVar("Item")
@@ -36,3 +37,13 @@ def for_each(
     with ThreadPoolExecutor() as pool:
         running = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
         return [future.result() for future in running]
+
+
+def reusable(build: Callable[..., Result]) -> Callable[..., Result]:
+    """Build column expressions once per application and arguments.
+
+    Each node of an expression costs several calls into the JVM, and a merge applies the cleaning
+    rules many times over. Expressions are immutable and hold no data.
+    """
+    remembered = lru_cache(maxsize=32)(lambda context, *arguments: build(*arguments))
+    return wraps(build)(lambda *arguments: remembered(SparkContext.getOrCreate(), *arguments))

@@ -11,8 +11,8 @@ other file was loaded when it was last modified, in UTC.
 from collections.abc import Iterator
 from datetime import datetime
 
-import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +21,7 @@ from tillhouse.functions.text import is_white_space
 
 # By default a stream ignores files whose modification time is a week behind the newest.
 WATCH_OPTIONS = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
-FIELD_OPTIONS = {"quote": '"', "escape": '"', "mode": "PERMISSIVE"}
+FIELD_OPTIONS = {"quote": '"', "escape": '"', "mode": "PERMISSIVE", "maxColumns": "1000000"}
 
 
 def read_feed(
@@ -67,7 +67,7 @@ def _parse(text: DataFrame, feed: Feed) -> DataFrame:
     lines = text.select(
         F.col("value").alias("line"),
         _load_time().alias("loaded_at"),
-        F.when(starts_file, F.xxhash64("_metadata.file_path")).otherwise(0).alias("head_of"),
+        F.when(starts_file, F.xxhash64("_metadata.file_path")).alias("head_of"),
     )
     schema = ", ".join(f"{name} string" for name in feed.columns)
     fields = F.from_csv(F.regexp_replace("line", r"\r\z", ""), schema, FIELD_OPTIONS)
@@ -82,11 +82,10 @@ def _parse(text: DataFrame, feed: Feed) -> DataFrame:
 
 def _load_time() -> Column:
     stamp = F.regexp_extract("_metadata.file_path", r"/loaded_at=([0-9T_.-]+)/", 1)
-    modified = F.col("_metadata.file_modification_time").cast("timestamp_ntz")
-    return F.coalesce(
-        F.translate(stamp, "_", ":").try_cast("timestamp_ntz"),
-        F.convert_timezone(None, F.lit("UTC"), modified),
-    )
+    # Counting from the epoch avoids the session's time zone and its repeated hours.
+    elapsed = F.expr("unix_micros(_metadata.file_modification_time) * INTERVAL 1 MICROSECOND")
+    modified = F.expr("TIMESTAMP_NTZ '1970-01-01'") + elapsed
+    return F.coalesce(F.translate(stamp, "_", ":").try_cast("timestamp_ntz"), modified)
 
 
 def _drop_first_lines(lines: DataFrame) -> DataFrame:
@@ -94,14 +93,16 @@ def _drop_first_lines(lines: DataFrame) -> DataFrame:
 
     The CSV reader's ``header`` option skips the first line that is not blank, which loses a row
     when a file starts with an empty line. Here ``head_of`` names the file on the lines of its first
-    split and is 0 on later splits, so a file opens wherever it takes a new value other than 0.
+    split and is null on later splits, so a file opens wherever it takes a new value.
     """
 
     def drop(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        previous = 0
-        for batch in filter(len, batches):
-            files = batch["head_of"].to_numpy()
-            yield batch.filter((files == 0) | (files == np.append(previous, files[:-1])))
-            previous = files[-1]
+        previous = None
+        for batch in batches:
+            runs, start = pc.run_end_encode(batch["head_of"]), 0
+            for file, end in zip(runs.values.to_pylist(), runs.run_ends.to_pylist()):
+                opens = file not in (None, previous)
+                yield batch[start + 1 if opens else start : end]
+                previous, start = file, end
 
     return lines.mapInArrow(drop, lines.schema)

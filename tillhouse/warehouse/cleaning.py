@@ -13,6 +13,7 @@ from tillhouse.functions.numbers import or_zero, parse_percent, parse_price, par
 from tillhouse.functions.text import capitalize, fill_blank, is_blank, trim_to_empty
 from tillhouse.operators.rows import keep_latest, require_keys
 from tillhouse.rules import DEFAULT_RULES, Rules
+from tillhouse.session import reusable
 
 
 def keyed_versions(staged: DataFrame, feed: Feed) -> DataFrame:
@@ -25,6 +26,7 @@ def latest_versions(staged: DataFrame, feed: Feed) -> DataFrame:
     return keep_latest(keyed_versions(staged, feed), [feed.key], feed.version_order)
 
 
+@reusable
 def defect(feed: Feed) -> Column:
     """Why a raw version cannot be used, or null if it can."""
     if feed is ORDERS:
@@ -63,7 +65,23 @@ def clean_orders(staged: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
 
     A missing customer id becomes empty text, so that the order's revenue survives later joins.
     """
-    return surviving_versions(staged, ORDERS).select(
+    return surviving_versions(staged, ORDERS).select(*_order_columns(rules))
+
+
+def clean_order_items(
+    staged: DataFrame, rules: Rules = DEFAULT_RULES, *, keep_load_time: bool = False
+) -> DataFrame:
+    """One typed row per line whose newest version has an order id and a positive quantity.
+
+    An unreadable price becomes 0. Zero and negative prices stay, as do lines of unknown orders.
+    """
+    load_time = ["loaded_at"] if keep_load_time else []
+    return surviving_versions(staged, ORDER_ITEMS).select(*_item_columns(rules), *load_time)
+
+
+@reusable
+def _order_columns(rules: Rules) -> tuple[Column | str, ...]:
+    return (
         "order_id",
         trim_to_empty("customer_id").alias("customer_id"),
         capitalize("first_name").alias("first_name"),
@@ -79,14 +97,9 @@ def clean_orders(staged: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     )
 
 
-def clean_order_items(
-    staged: DataFrame, rules: Rules = DEFAULT_RULES, *, keep_load_time: bool = False
-) -> DataFrame:
-    """One typed row per line whose newest version has an order id and a positive quantity.
-
-    An unreadable price becomes 0. Zero and negative prices stay, as do lines of unknown orders.
-    """
-    items = surviving_versions(staged, ORDER_ITEMS).select(
+@reusable
+def _item_columns(rules: Rules) -> tuple[Column | str, ...]:
+    return (
         "order_item_id",
         F.trim("order_id").alias("order_id"),
         trim_to_empty("product_id").alias("product_id"),
@@ -94,6 +107,4 @@ def clean_order_items(
         fill_blank("category", F.lit(rules.default_category)).alias("category"),
         parse_quantity("quantity").alias("quantity"),
         or_zero(parse_price("unit_price")).alias("unit_price"),
-        "loaded_at",
     )
-    return items if keep_load_time else items.drop("loaded_at")

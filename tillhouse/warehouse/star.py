@@ -6,13 +6,14 @@ Keys are the shop's own ids, compared as text. Dimensions hold current values on
 from dataclasses import dataclass
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import calendar_fields, date_key
 from tillhouse.functions.numbers import AMOUNT
 from tillhouse.operators.joins import skew_join
 from tillhouse.operators.rows import keep_latest
+from tillhouse.session import reusable
 
 
 @dataclass(frozen=True)
@@ -70,26 +71,25 @@ def dim_date(orders: DataFrame) -> DataFrame:
     return keyed.withColumns(calendar_fields("full_date"))
 
 
-def line_revenue(lines: DataFrame) -> DataFrame:
-    """Add gross revenue, discount amount and net revenue.
+@reusable
+def line_revenue() -> tuple[Column, Column, Column]:
+    """Gross revenue, discount amount and net revenue from quantity, unit price and discount.
 
     Each is computed exactly and rounded on its own, half away from zero, so net can differ from
     gross minus discount by a cent: 10.10 at 5% gives 0.51 and 9.60.
     """
     gross = F.col("quantity") * F.col("unit_price")
     share_off = F.col("discount_pct") * F.lit(Decimal("0.01"))
-    return lines.withColumns(
-        {
-            "gross_revenue": gross.cast(AMOUNT),
-            "discount_amount": (gross * share_off).cast(AMOUNT),
-            "net_revenue": (gross * (1 - share_off)).cast(AMOUNT),
-        }
+    return (
+        gross.cast(AMOUNT).alias("gross_revenue"),
+        (gross * share_off).cast(AMOUNT).alias("discount_amount"),
+        (gross * (1 - share_off)).cast(AMOUNT).alias("net_revenue"),
     )
 
 
 def fact_sales(items: DataFrame, orders: DataFrame) -> DataFrame:
     """One priced row per line that has an order, whatever the order's status."""
-    return line_revenue(skew_join(items, orders, "order_id")).select(
+    return skew_join(items, orders, "order_id").select(
         "order_item_id",
         "order_id",
         "customer_id",
@@ -99,8 +99,6 @@ def fact_sales(items: DataFrame, orders: DataFrame) -> DataFrame:
         "quantity",
         "unit_price",
         "discount_pct",
-        "gross_revenue",
-        "discount_amount",
-        "net_revenue",
+        *line_revenue(),
         "status",
     )

@@ -1,25 +1,18 @@
 """The keys and file layout of the warehouse's stored tables.
 
-Tables that grow with sales are partitioned by month, because a delivery mostly concerns recent
-months. Tables with a row per customer or product are partitioned by a hash of the key.
+A delivery mostly concerns recent orders. So tables that grow with sales are partitioned by month,
+and those with a row per customer or product by the year of its last order.
 """
 
 from tillhouse.feeds import FEEDS, ORDER_ITEMS, ORDERS
 from tillhouse.sources.store import Table
 
-HASH_PARTITIONS = 16
-
 
 def by_month(column: str) -> str:
     """A partition per calendar month of a date or time column."""
     return f"date_format({column}, 'yyyy-MM')"
 
 
-def by_hash(column: str) -> str:
-    """A fixed number of evenly filled partitions."""
-    return f"pmod(xxhash64({column}), {HASH_PARTITIONS})"
-
-
 STAGING = {feed: Table(feed.staging_table) for feed in FEEDS}
 
 CLEAN_ORDERS = Table(
@@ -43,11 +36,14 @@ CLEAN = {ORDERS: CLEAN_ORDERS, ORDER_ITEMS: CLEAN_ORDER_ITEMS}
 DIM_CUSTOMERS = Table(
     "dim_customers",
     key=("customer_id",),
-    partition_by=by_hash("customer_id"),
+    partition_by="year(order_date)",
     sort_by=("customer_id",),
 )
 DIM_PRODUCTS = Table(
-    "dim_products", key=("product_id",), partition_by=by_hash("product_id"), sort_by=("product_id",)
+    "dim_products",
+    key=("product_id",),
+    partition_by="year(order_date)",
+    sort_by=("product_id",),
 )
 DIM_DATE = Table("dim_date", key=("date_id",))
 DIMENSIONS = (DIM_CUSTOMERS, DIM_PRODUCTS, DIM_DATE)
@@ -63,6 +59,6 @@ FACT_SALES = Table(
 CUSTOMER_KPIS = Table(
     "customer_kpis",
     key=("customer_id",),
-    partition_by=by_hash("customer_id"),
+    partition_by="year(last_order_date)",
     sort_by=("customer_id",),
 )
