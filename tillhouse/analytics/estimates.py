@@ -47,12 +47,20 @@ def active_customers(
 ) -> DataFrame:
     """For every day, its orders and the different customers of the trailing spans of days."""
     visits = require_keys(orders, "customer_id").selectExpr("order_date full_date", "customer_id")
+    # Every day that ends or starts a span needs a sketch, even an empty one before the calendar.
+    anchors = calendar.withColumn("back", F.explode(F.lit([0, *(span - 1 for span in spans)])))
     days = (
-        visits.unionByName(calendar.select("full_date"), allowMissingColumns=True)
+        anchors.selectExpr("full_date - back AS full_date", "back = 0 AS in_calendar")
+        .unionByName(visits, allowMissingColumns=True)
         .groupBy("full_date")
-        .agg(F.count("customer_id").alias("day_orders"), _sketch("customer_id").alias("sketch"))
+        .agg(
+            F.bool_or("in_calendar").alias("in_calendar"),
+            F.count("customer_id").alias("day_orders"),
+            _sketch("customer_id").alias("sketch"),
+        )
     )
-    result = days.select("full_date", "day_orders")
+    days = materialize(days)
+    result = days.where("in_calendar").select("full_date", "day_orders")
     for span in spans:
         estimates = _trailing_distinct(days, span).toDF("full_date", f"approx_customers_{span}d")
         result = result.join(estimates, "full_date")
@@ -104,9 +112,8 @@ def _trailing_distinct(days: DataFrame, span: int) -> DataFrame:
     With the calendar cut into blocks of ``span`` days, any span is the end of one block and the
     start of the next. Running unions in both directions give these, so the work per day is constant.
     """
-    first_days = days.select(F.date_sub("full_date", span - 1).alias("full_date"))
     block = Window.partitionBy(F.floor(F.unix_date("full_date") / span))
-    unions = days.unionByName(first_days, allowMissingColumns=True).select(
+    unions = days.select(
         "full_date",
         F.hll_union_agg("sketch").over(block.orderBy("full_date")).alias("up_to_here"),
         F.hll_union_agg("sketch").over(block.orderBy(F.desc("full_date"))).alias("from_here"),

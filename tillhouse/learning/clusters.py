@@ -9,6 +9,7 @@ from tillhouse.session import for_each
 
 MEASURES = ("recency_days", "valid_orders", "lifetime_value")
 CUSTOMERS_PER_TASK = 500_000
+MIN_TASKS = 4
 # k-means can settle in a poor optimum, so it is started from each of these and the best is kept.
 SEEDS = (1, 2, 3)
 
@@ -32,8 +33,8 @@ def customer_clusters(customers: DataFrame, clusters: int = 4) -> DataFrame:
         for log, mean, spread in zip(logs, means, spreads)
     ]
     points = customers.withColumn("features", array_to_vector(F.array(coordinates)))
-    arranged = points.repartition(count // CUSTOMERS_PER_TASK + 1, "customer_id")
-    arranged = arranged.sortWithinPartitions("customer_id")
+    tasks = max(MIN_TASKS, count // CUSTOMERS_PER_TASK)
+    arranged = points.repartition(tasks, "customer_id").sortWithinPartitions("customer_id")
     models = for_each(
         customers.sparkSession,
         SEEDS,

@@ -1,7 +1,13 @@
-"""An exact self-join on edit distance that never compares all texts of a block."""
+"""A self-join on edit distance that misses no pair and never compares all texts of a block.
+
+Two edits can damage at most two of a text's five segments, so the other three reappear in the second
+text, shifted by the change in length before them (after Li, Deng, Wang and Feng, 2011). Texts meet
+only if they agree on such a remainder, which is three fifths of their letters. The number of
+signatures per text does not depend on its length.
+"""
 
 from collections.abc import Sequence
-from itertools import combinations, product
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,56 +17,58 @@ from tillhouse.operators.joins import skew_join
 MAX_EDITS = 2
 SEGMENTS = 5
 
+# How two damaged segments can change in length, seen from the text that makes these cases suffice:
+# the shorter one, or for equal lengths the one whose first segment grows.
+GROWTHS_APART = ((0, 0), (1, -1), (1, 0), (0, 1), (1, 1))
+# With nothing between the two segments, only their joint change matters.
+GROWTHS_ADJACENT = ((0, 0), (0, 1), (0, 2))
+
+# A cut leaves out segments i and j, which have grown by the last two numbers.
+Cut = tuple[int, int, int, int]
+
 
 def similar_texts(texts: DataFrame, text: str, block: Sequence[str]) -> DataFrame:
     """Pairs of different texts of one block that are at most two edits apart.
 
     ``texts`` must hold no text twice in a block. The result has the block's columns, ``<text>_a``,
-    ``<text>_b`` and ``distance``, with each pair once.
-
-    Two edits can damage at most two of a text's five segments, so the other three reappear in the
-    second text, shifted by the change in length before them (after Li, Deng, Wang and Feng, 2011).
-    Texts meet only if they agree on such a remainder, which is three fifths of their letters, and
-    the number of signatures per text does not depend on its length.
+    the greater ``<text>_b`` and their ``distance``.
     """
-    a, b = f"{text}_a", f"{text}_b"
-    # Only the shorter text is cut into segments, so the other is longer by 0, 1 or 2 in all.
-    growths = [
-        (first, second)
-        for first, second in product(range(-1, MAX_EDITS + 1), repeat=2)
-        if first + second >= 0 and abs(first) + abs(second) <= MAX_EDITS
+    segments = list(combinations(range(SEGMENTS), 2))
+    unchanged = [(i, j, 0, 0) for i, j in segments]
+    edited = [
+        (i, j, *growth)
+        for i, j in segments
+        for growth in (GROWTHS_ADJACENT if j == i + 1 else GROWTHS_APART)
     ]
-    shorter = _signatures(texts, text, block, [(0, 0)]).withColumnRenamed(text, a)
-    longer = _signatures(texts, text, block, growths).withColumnRenamed(text, b)
-    in_order = (F.length(a) < F.length(b)) | (F.col(a) < F.col(b))
+    originals = _signatures(texts, text, block, unchanged)
+    probes = _signatures(texts, text, block, edited).select("signature", F.col(text).alias("_probe"))
+    # Spark's size estimate ignores the fan-out of the signatures, so it must not broadcast them.
+    candidates = skew_join(probes, originals.hint("merge"), "signature")
     return (
-        skew_join(longer, shorter, "signature", *block)
-        .where(in_order)
-        .select(*block, a, b, F.levenshtein(a, b, MAX_EDITS).alias("distance"))
+        candidates.where(F.col(text) != F.col("_probe"))
+        .select(
+            *block,
+            F.least(text, "_probe").alias(f"{text}_a"),
+            F.greatest(text, "_probe").alias(f"{text}_b"),
+            F.levenshtein(text, "_probe", MAX_EDITS).alias("distance"),
+        )
         .where("distance > 0")
         .distinct()
     )
 
 
-def _signatures(
-    texts: DataFrame, text: str, block: Sequence[str], growths: Sequence[tuple[int, int]]
-) -> DataFrame:
-    """What remains of each text without segments i and j, had these grown by the given lengths."""
-    cuts = ", ".join(
-        f"struct({i} AS i, {j} AS j, {grown_i} AS grown_i, {grown_j} AS grown_j)"
-        for i, j in combinations(range(SEGMENTS), 2)
-        for grown_i, grown_j in growths
-    )
-    i, j, grown_i, grown_j = map(F.col, ("i", "j", "grown_i", "grown_j"))
+def _signatures(texts: DataFrame, text: str, block: Sequence[str], cuts: list[Cut]) -> DataFrame:
+    """For each text and cut, a hash of its block and of what the cut leaves of it."""
+    names = ("i", "j", "grown_i", "grown_j")
+    i, j, grown_i, grown_j = map(F.col, names)
     original_length = F.length(text) - grown_i - grown_j
 
     def start(segment: Column) -> Column:
-        return F.floor(segment * original_length / SEGMENTS).cast("int")
+        return (segment * original_length / SEGMENTS).cast("int")
 
     head = F.left(text, start(i))
     middle = F.substr(text, start(i + 1) + grown_i + 1, start(j) - start(i + 1))
     tail = F.right(text, original_length - start(j + 1))
-    signature = F.xxhash64(original_length, i, j, head, middle, tail)
-    return texts.select(*block, text, F.inline(F.expr(f"array({cuts})"))).select(
-        *block, text, signature.alias("signature")
-    )
+    signature = F.xxhash64(*block, original_length, i, j, head, middle, tail)
+    each_cut = F.inline(F.expr(f"array({', '.join(map(str, cuts))})")).alias(*names)
+    return texts.select(*block, text, each_cut).select(*block, text, signature.alias("signature"))

@@ -76,4 +76,4 @@ def _moves(statuses: DataFrame) -> DataFrame:
         .withColumn("previous", F.lag(start).over(order))
         .where("NOT settled AND previous IS NOT NULL")
     )
-    return runs.where("settled").unionByName(across_days)
+    return runs.where("settled").unionByName(across_days.drop("continues"))

@@ -1,4 +1,4 @@
-"""Checks on the clean tables and the star: broken links and implausible prices."""
+"""Checks on the clean tables and the star: broken links and implausible values."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +9,8 @@ from tillhouse.operators.ranking import exact_quantiles
 from tillhouse.operators.rows import require_keys, union_all
 from tillhouse.warehouse.model import SalesModel
 
+EMAIL_PATTERN = r"\A[^@\s]+@[^@\s]+\.[^@\s]+\z"
+
 
 def orphan_rows(model: SalesModel) -> DataFrame:
     """One row per broken link: its ``relation``, the row's id and the key that is missing."""
@@ -34,6 +36,21 @@ def orphan_rows(model: SalesModel) -> DataFrame:
     )
 
 
+def implausible_orders(orders: DataFrame) -> DataFrame:
+    """One row per clean order and ``problem`` that cleaning lets through, with the ``value``."""
+    problems = {
+        "discount_out_of_range": ("discount_pct", ~F.col("discount_pct").between(0, 100)),
+        "signup_after_order": ("signup_date", F.col("signup_date") > F.col("order_date")),
+        "malformed_email": ("email", ~F.col("email").rlike(EMAIL_PATTERN)),
+    }
+    values = {
+        problem: F.when(applies, F.col(column).cast("string"))
+        for problem, (column, applies) in problems.items()
+    }
+    listed = orders.withColumns(values).unpivot("order_id", list(problems), "problem", "value")
+    return listed.dropna(subset="value")
+
+
 def unit_price_outliers(items: DataFrame, factor: int = 3) -> DataFrame:
     """Lines priced at 0 or less, or more than ``factor`` times off their product's median price."""
     lines = require_keys(items, "product_id").select("order_item_id", "product_id", "unit_price")

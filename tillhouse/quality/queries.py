@@ -5,7 +5,15 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.feeds import ORDERS, Feed, stack_feeds
-from tillhouse.quality import cleaning_audit, deliveries, files, integrity, sampling, staging
+from tillhouse.quality import (
+    cleaning_audit,
+    counts,
+    deliveries,
+    files,
+    integrity,
+    sampling,
+    staging,
+)
 from tillhouse.sources.datasets import read_archive
 from tillhouse.sources.store import scratch_store
 from tillhouse.warehouse.model import open_model
@@ -16,6 +24,21 @@ def file_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack_feeds(lambda feed: files.audit_files(read_archive(spark, data_dir, feed), feed))
 
 
+def staging_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rows each feed has staged."""
+    return counts.staging_counts(open_model(spark, data_dir))
+
+
+def cleaning_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many staged rows survive cleaning, and how many orders got a stand-in email."""
+    return counts.cleaning_counts(open_model(spark, data_dir))
+
+
+def star_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rows each dimension and the fact have."""
+    return counts.star_counts(open_model(spark, data_dir))
+
+
 def key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The missing and repeated keys that would break each feed's primary key."""
     return _on_both_feeds(spark, data_dir, staging.key_violations)
@@ -53,6 +76,11 @@ def orphan_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return integrity.orphan_rows(open_model(spark, data_dir))
 
 
+def implausible_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean orders with an impossible discount, a later signup or a malformed email."""
+    return integrity.implausible_orders(open_model(spark, data_dir).orders)
+
+
 def unit_price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines whose price is not positive or far from usual, since cleaning checks no range."""
     return integrity.unit_price_outliers(open_model(spark, data_dir).items)

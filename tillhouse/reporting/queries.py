@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.reporting import dashboard, kpis, labels, reconciliation, slicers
+from tillhouse.reporting import dashboard, kpis, labels, measures, reconciliation, slicers
 from tillhouse.sources.datasets import read_selections
 from tillhouse.warehouse.marts import sales_per_customer, sales_per_product, with_category
 from tillhouse.warehouse.model import open_model
@@ -51,6 +51,12 @@ def executive_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.executive_cards(open_model(spark, data_dir).lines)
 
 
+def cards_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue and orders per status, which shows how much "valid" revenue is refunded or open."""
+    by_status = measures.measures(open_model(spark, data_dir).lines, "status", "is_valid_sale")
+    return by_status.drop("invalid_order_share")
+
+
 def sliced_executive_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline measures under every saved slicer setting."""
     model = open_model(spark, data_dir)

@@ -49,3 +49,9 @@ def customer_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's order count, lifespan and monthly frequency, from the order feed alone."""
     return marts.customer_activity(open_model(spark, data_dir).orders)
+
+
+def customer_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's valid net revenue, in total and per valid order."""
+    model = open_model(spark, data_dir)
+    return marts.customer_value(model.valid_lines, model.customers.select("customer_id"))
