@@ -69,13 +69,16 @@ class _Shop:
         day += timedelta(self.random.randrange(60))
         return self.mostly(str(day), [f" {day.year}-{day.month}-{day.day} "] * 8 + BAD_DATES)
 
+    def email(self) -> str | None:
+        return self.mostly(f"U{self.random.randrange(300)}@x.example", ["no@x.example"] * 9, 0.4)
+
     def order(self, count: int) -> dict:
         return {
             "order_id": self.id(count),
             "customer_id": self.id(70, hot_share=0.33),
             "first_name": self.any_of(FIRST_NAMES),
             "last_name": self.mostly("Sol", LAST_NAMES, 0.4),
-            "email": self.mostly(f"U{self.random.randrange(300)}@x.example", ["no@x.example"] * 9, 0.4),
+            "email": self.email(),
             "city": self.mostly("Villa", CITIES, 0.4),
             "country": self.any_of(COUNTRIES),
             "signup_date": self.date(),
@@ -114,10 +117,11 @@ class _Shop:
 
     def files(self, feed: Feed, record: Callable[[], dict]) -> list[dict]:
         header = ",".join(feed.columns)
+        odd_lines = [header, "\t", ","]
         texts = ["", header, f"{header}\r\n", f"{header}\r", f"{header}\n1,2\r"]
         for first_line in (header, header, f"\ufeff{header}", header.upper(), "", "  "):
             end = self.random.choice(["\n", "\r\n"])
-            lines = [self.mostly(self.csv_line(feed, record()), [header, "\t", ","]) for _ in range(30)]
+            lines = [self.mostly(self.csv_line(feed, record()), odd_lines) for _ in range(30)]
             text = end.join([first_line, *(text or "" for text in lines)])
             texts.append(text + self.random.choice(["", end]))
         return [

@@ -25,9 +25,10 @@ def defined_table(data_dir: str, name: str) -> pd.DataFrame:
     return pd.DataFrame(run_sql(data_dir, sql_definition(name)).to_pydict())
 
 
-def table_of(frame: DataFrame) -> pd.DataFrame:
+def table_of(frame: DataFrame, *index: str) -> pd.DataFrame:
     """A DataFrame in pandas, with exact decimals and 64-bit integers."""
-    return pd.DataFrame(frame.toArrow().to_pydict())
+    table = pd.DataFrame(frame.toArrow().to_pydict())
+    return table.set_index(list(index)) if index else table
 
 
 def rows_of(frame: DataFrame) -> list[dict]:

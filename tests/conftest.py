@@ -33,7 +33,7 @@ def small_dir() -> str:
 
 @pytest.fixture(scope="session")
 def medium_dir() -> str:
-    """Large enough to judge estimates and models by."""
+    """Large enough to measure the accuracy of estimates and models."""
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

@@ -7,7 +7,7 @@ import pytest
 from tests.builders import line, model_of, order
 from tillhouse.analytics.entities import resolve_entities
 
-# Account, first name, last name, city and email.
+COLUMNS = ("customer_id", "first_name", "last_name", "city", "email")
 PLANTED = [
     ("typo1", "Quirin", "Zabaleta", "Aldea", "q1@a.example"),
     ("typo2", "QUIRÍN", "Zabaelta", "aldéa", "q2@a.example"),
@@ -30,10 +30,8 @@ def accounts(spark) -> dict:
 
     people = [(f"other{n}", word(), word(), "Capital", "none@a.example") for n in range(1500)]
     people += [(f"common{n}", "Ana", "Sol", "Capital", f"{n}@a.example") for n in range(60)]
-    orders = [
-        order(account, customer_id=account, first_name=first, last_name=last, city=city, email=email)
-        for account, first, last, city, email in [*people, *PLANTED, ("", "No", "Id", "Aldea", "")]
-    ]
+    everyone = [*people, *PLANTED, ("", "No", "Id", "Aldea", "")]
+    orders = [order(str(n), **dict(zip(COLUMNS, person))) for n, person in enumerate(everyone)]
     lines = [line(row["order_id"], row["order_id"]) for row in orders]
     result = resolve_entities(model_of(spark, orders, lines)).collect()
     assert len(result) == len(people) + len(PLANTED)
@@ -41,7 +39,7 @@ def accounts(spark) -> dict:
 
 
 def test_exactly_the_planted_duplicates_are_merged(accounts):
-    merged = {account: row.entity_id for account, row in accounts.items() if row.entity_id != account}
+    merged = {own: row.entity_id for own, row in accounts.items() if row.entity_id != own}
     assert merged == {"typo2": "typo1", "typo3": "typo1", "nameless2": "nameless1"}
 
 

@@ -64,7 +64,8 @@ def test_order_value_quantiles_are_within_half_a_percentile(spark, data_dir, val
     assert len(result) == len(groups)
     for row in result:
         values = groups[row.segment, row.year]
-        assert (row.total_orders, row.min_value, row.max_value) == (len(values), values[0], values[-1])
+        assert row.total_orders == len(values)
+        assert (row.min_value, row.max_value) == (values[0], values[-1])
         assert list(row[3:]) == sorted(row[3:])
         for estimate, per_mille in ((row.p50, 500), (row.p90, 900), (row.p99, 990)):
             low, high = (math.ceil(len(values) * (per_mille + off) / 1000) - 1 for off in (-5, 5))
@@ -72,7 +73,7 @@ def test_order_value_quantiles_are_within_half_a_percentile(spark, data_dir, val
 
 
 def test_best_sellers_keep_their_bounds(spark, data_dir, valid_sales):
-    result = table_of(queries.approx_best_sellers(spark, data_dir)).set_index(["year", "product_id"])
+    result = table_of(queries.approx_best_sellers(spark, data_dir), "year", "product_id")
     units = valid_sales.groupby(["year", "product_id"]).quantity.sum()
     totals = units.groupby("year").transform("sum")
     assert set(units.index[units >= 0.005 * totals]) <= set(result.index)

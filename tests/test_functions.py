@@ -26,7 +26,8 @@ def decimals(cases: dict) -> dict:
 
 def test_percentages_allow_a_percent_sign_and_a_decimal_comma(spark):
     readable = {"15%": "15", "12,5": "12.5", " -5\r": "-5", "-2.505": "-2.51", "999.99": "999.99"}
-    check(spark, parse_percent, decimals(readable), ["10 %", "+5", ".5", "1x5", "999.995", "", None])
+    junk = ["10 %", "+5", ".5", "1x5", "999.995", "", None]
+    check(spark, parse_percent, decimals(readable), junk)
 
 
 def test_prices_need_a_decimal_point(spark):
@@ -68,5 +69,6 @@ def test_division_rounds_the_exact_quotient_half_away_from_zero(spark):
     divisor = F.col("b").cast("decimal(32,2)")
     for a, b, result in pairs.select("*", divide_to_cents(F.col("a"), divisor)).collect():
         exact = Fraction(a) / Fraction(b) * 100
-        assert Fraction(result) * 100 == math.floor(abs(exact) + Fraction(1, 2)) * (exact // abs(exact))
+        size = math.floor(abs(exact) + Fraction(1, 2))
+        assert Fraction(result) * 100 == (size if exact > 0 else -size)
     assert pairs.select(divide_to_cents(F.col("a"), F.lit(0))).first()[0] is None

@@ -67,7 +67,8 @@ def test_only_months_with_changed_rows_are_written(spark, tmp_path):
 
 
 def test_a_customer_falls_back_to_an_older_order_or_is_deleted(spark, tmp_path):
-    orders = [order("1", city="Old", order_date="2023-01-01"), order("2"), order("3", customer_id="2")]
+    older = order("1", city="Old", order_date="2023-01-01")
+    orders = [older, order("2"), order("3", customer_id="2")]
     store = store_of(spark, tmp_path, [tables.DIM_CUSTOMERS], orders)
     wiped, moved = order("2", order_date=""), order("3", customer_id="3", city="New")
     merge(store, "next", [row | {"loaded_at": LATE} for row in (wiped, moved)])
@@ -91,3 +92,14 @@ def test_a_merge_counts_once_when_it_is_stopped_resumed_and_repeated(spark, tmp_
     assert not merge(Store(spark, tmp_path), "next", lines=[line("2", "1")])
     assert merge(Store(spark, tmp_path), "sent again", lines=[line("2", "1")])
     assert revenue() == [20]
+
+
+def test_small_deliveries_are_compacted_without_losing_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tillhouse.incremental.merge.DELIVERIES_PER_COMPACTION", 3)
+    store = store_of(spark, tmp_path, [], [order("first")])
+    for name in "abcd":
+        merge(store, name, [order(name)])
+    table = tables.STAGING[ORDERS]
+    assert len(store.folders(table)) == 3
+    assert sorted(row.order_id for row in store.read(table).collect()) == [*"abcd", "first"]
+    assert not merge(store, "a", [order("a")])

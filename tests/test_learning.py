@@ -65,7 +65,7 @@ def test_statuses_of_scored_orders_change_no_risk(spark, small_dir, tmp_path):
 
 
 def test_repeat_purchases_are_ranked_and_calibrated(spark, medium_dir):
-    result = table_of(queries.repeat_purchase_propensity(spark, medium_dir)).set_index("customer_id")
+    result = table_of(queries.repeat_purchase_propensity(spark, medium_dir), "customer_id")
     sales = known_sales(medium_dir)
     past = sales[sales.order_date < CUTOFF].groupby("customer_id")
     assert result.past_orders.to_dict() == past.order_id.nunique().to_dict()
@@ -78,12 +78,13 @@ def test_repeat_purchases_are_ranked_and_calibrated(spark, medium_dir):
 
 
 def test_future_value_finds_the_best_customers(spark, medium_dir):
-    result = table_of(queries.future_customer_value(spark, medium_dir)).set_index("customer_id")
+    result = table_of(queries.future_customer_value(spark, medium_dir), "customer_id")
     sales = known_sales(medium_dir)
     spent = sales.groupby("customer_id").net_revenue.sum()
     assert (result.past_value + result.actual_value == spent[result.index]).all()
     actual = result.actual_value.astype(float)
-    assert actual[result.predicted_value.nlargest(len(result) // 5).index].sum() >= 0.6 * actual.sum()
+    top_fifth = result.predicted_value.nlargest(len(result) // 5).index
+    assert actual[top_fifth].sum() >= 0.6 * actual.sum()
     error = (actual - result.predicted_value).abs().mean()
     assert error <= 0.7 * (actual - actual.mean()).abs().mean()
 
@@ -96,12 +97,13 @@ def test_later_lines_change_no_outlook(spark, small_dir, predict):
         return {row.customer_id: row[-1] for row in predict(lines, CUTOFF).collect()}
 
     lines = open_model(spark, small_dir).valid_lines
-    assert predictions(lines.where(F.col("order_date") < CUTOFF)) == pytest.approx(predictions(lines))
+    history = lines.where(F.col("order_date") < CUTOFF)
+    assert predictions(history) == pytest.approx(predictions(lines))
 
 
 def test_clusters_are_tight_and_repeatable(spark, medium_dir):
     customers = rfm_values(open_model(spark, medium_dir).valid_lines)
-    result = table_of(customer_clusters(customers)).set_index("customer_id")
+    result = table_of(customer_clusters(customers), "customer_id")
     logs = np.log1p(result[list(MEASURES)].astype(float).clip(lower=0))
     points = (logs - logs.mean()) / logs.std(ddof=0)
     centres = points.groupby(result.cluster_id).mean()
@@ -109,7 +111,7 @@ def test_clusters_are_tight_and_repeatable(spark, medium_dir):
     assert list(centres.index) == [0, 1, 2, 3]
     assert distances[range(len(result)), result.cluster_id].sum() <= 0.4 * points.size
     assert (distances.argmin(axis=1) == result.cluster_id).mean() >= 0.98
-    again = table_of(customer_clusters(customers.repartition(5))).set_index("customer_id")
+    again = table_of(customer_clusters(customers.repartition(5)), "customer_id")
     assert again.cluster_id.to_dict() == result.cluster_id.to_dict()
 
 
@@ -122,10 +124,10 @@ def test_recommendations_beat_the_best_sellers(spark, medium_dir):
     popular = sorted(buyers.index, key=lambda product: (-buyers[product], product))
     result = table_of(queries.product_recommendations(spark, medium_dir))
     lists = result.groupby("customer_id").product_id.agg(set)
-    judged = later.index.intersection(owned.index)
-    hits = sum(bool(lists[customer] & later[customer]) for customer in judged)
+    returned = later.index.intersection(owned.index)
+    hits = sum(bool(lists[customer] & later[customer]) for customer in returned)
     plain_hits = sum(
-        bool(later[c].intersection([p for p in popular if p not in owned[c]][:10])) for c in judged
+        bool(later[c].intersection([p for p in popular if p not in owned[c]][:10])) for c in returned
     )
     assert hits > 1.2 * plain_hits
 
@@ -133,7 +135,7 @@ def test_recommendations_beat_the_best_sellers(spark, medium_dir):
 def test_recommendations_are_the_exact_best_of_all_unbought_products(spark, small_dir, monkeypatch):
     monkeypatch.setattr(recommendations, "PIECE_ROWS", 16)
     lines = open_model(spark, small_dir).valid_lines
-    history = table_of(lines).query("customer_id != '' and product_id != '' and order_date < @CUTOFF")
+    history = known_sales(small_dir).query("product_id != '' and order_date < @CUTOFF")
     owned, catalogue = history.groupby("customer_id").product_id.agg(set), set(history.product_id)
 
     def lists(source, count):

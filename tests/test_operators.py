@@ -38,13 +38,15 @@ def edit_distance(one: str, other: str) -> int:
     for row, letter in enumerate(one, 1):
         above, costs = costs, [row]
         for column, wanted in enumerate(other):
-            costs.append(min(costs[-1] + 1, above[column + 1] + 1, above[column] + (letter != wanted)))
+            replaced = above[column] + (letter != wanted)
+            costs.append(min(costs[-1] + 1, above[column + 1] + 1, replaced))
     return costs[-1]
 
 
 def test_exactly_one_row_per_key_is_marked_latest(spark, draw):
     rows = [(draw.choice(["a", "a", "b", None]), draw.choice([1, 2, None])) for _ in range(200)]
-    marked = mark_latest(frame(spark, rows, "key at").repartition(7), ["key"], ["at"], "won").collect()
+    scattered = frame(spark, rows, "key at").repartition(7)
+    marked = mark_latest(scattered, ["key"], ["at"], "won").collect()
     assert Counter(row[:2] for row in marked) == Counter(rows)
     assert Counter(row[:2] for row in marked if row.won) == {("a", 2): 1, ("b", 2): 1, (None, 2): 1}
 
@@ -151,7 +153,8 @@ def test_communities_are_the_planted_groups_in_any_row_order(spark):
     for node in sorted(found):
         members[found[node]].append(node)
     assert sorted(members.values()) == [list(group) for group in groups]
-    assert dict(modularity_communities(arcs_of(spark, edges[::-1]).repartition(5)).collect()) == found
+    reordered = arcs_of(spark, edges[::-1]).repartition(5)
+    assert dict(modularity_communities(reordered).collect()) == found
 
 
 @pytest.mark.parametrize("heavy_first", [True, False])

@@ -1,4 +1,4 @@
-"""Every query on sample, awkward and empty tables, compared with its SQL definition if it has one."""
+"""Every query on sample, awkward and empty tables, against its SQL definition if it has one."""
 
 from concurrent.futures import ThreadPoolExecutor
 

@@ -50,7 +50,7 @@ def test_only_first_lines_are_lost_however_files_are_split_or_packed(spark, tmp_
     session.conf.set("spark.sql.files.maxPartitionBytes", "700")
     session.conf.set("spark.sql.files.openCostInBytes", "0")
     session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
-    keys = {file: [f"{file}-{n}" for n in range(size)] for file, size in enumerate([0, 1, 2, 3, 150])}
+    keys = {size: [f"{size}-{n}" for n in range(size)] for size in (0, 1, 2, 3, 150)}
     for file, ids in keys.items():
         write_csv(tmp_path / f"{file}.csv", ORDER_ITEMS, [line(key, "1") for key in ids])
     found = [row.order_item_id for row in read_feed(session, str(tmp_path), ORDER_ITEMS).collect()]

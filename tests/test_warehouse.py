@@ -1,4 +1,4 @@
-"""The rules of cleaning, the star and the marts, each on rows whose answer is worked out by hand."""
+"""The rules of cleaning, the star and the marts, on rows worked out by hand."""
 
 from datetime import date
 from decimal import Decimal
@@ -71,12 +71,14 @@ def test_the_three_amounts_are_rounded_separately(spark):
     lines = [line("1", "1", unit_price="28.50"), line("2", "1", unit_price="-10.10")]
     fact = model_of(spark, [order("1", discount_pct="5")], lines).fact
     amounts = fact.select("gross_revenue", "discount_amount", "net_revenue").collect()
-    assert {" ".join(map(str, row)) for row in amounts} == {"28.50 1.43 27.08", "-10.10 -0.51 -9.60"}
+    printed = {" ".join(map(str, row)) for row in amounts}
+    assert printed == {"28.50 1.43 27.08", "-10.10 -0.51 -9.60"}
 
 
 def test_sales_without_customer_or_product_id_stay_in_the_mart(spark):
     model = model_of(spark, [order("1", customer_id=None)], [line("1", "1", product_id=None)])
-    assert model.sales.select("customer_id", "product_id", "net_revenue").collect() == [("", "", 10)]
+    (sale,) = model.sales.collect()
+    assert (sale.customer_id, sale.product_id, sale.net_revenue) == ("", "", 10)
 
 
 def test_activity_counts_all_orders_but_value_only_valid_lines(spark):

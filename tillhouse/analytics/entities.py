@@ -26,14 +26,14 @@ EMAIL_EVIDENCE = 2.0
 EDIT_PENALTY = 0.5
 # Different names outweigh a shared email, as in a household.
 DIFFERENT_NAME_PENALTY = 3.0
-# Rarity is judged as if there were this many more accounts, since in a few nothing looks rare.
+# Rarity is measured as if there were this many more accounts, since in a few nothing looks rare.
 PRIOR_ACCOUNTS = 1000
 
 NAME = ("first_name", "last_name")
 
 
 def resolve_entities(model: SalesModel) -> DataFrame:
-    """Each account with its person: their smallest id, latest name, and combined orders and value."""
+    """Each account with its person: smallest id, latest name, combined orders and value."""
     profiles = _profiles(model.orders)
     links = _email_links(profiles, model).union(_namesake_links(profiles))
     accounts = require_keys(model.customer_kpis, "customer_id")
@@ -116,4 +116,5 @@ def _namesake_links(profiles: DataFrame) -> DataFrame:
     pairs = skew_join(pairs, _side(names, "a", *PLACE, "place_evidence"), *PLACE, "name_a")
     pairs = skew_join(pairs, _side(names, "b", *PLACE), *PLACE, "name_b")
     evidence = F.col("place_evidence") + _name_evidence(F.col("distance"))
-    return equal.union(pairs.where(evidence >= MIN_EVIDENCE).select("customer_id_a", "customer_id_b"))
+    alike = pairs.where(evidence >= MIN_EVIDENCE).select("customer_id_a", "customer_id_b")
+    return equal.union(alike)

@@ -8,6 +8,7 @@ from tillhouse.functions.numbers import money_sum
 from tillhouse.operators.heavy_hitters import heavy_hitters
 from tillhouse.operators.joins import skew_join
 from tillhouse.operators.rows import require_keys
+from tillhouse.sources.scratch import materialize
 from tillhouse.sources.store import Table
 from tillhouse.warehouse.marts import with_category
 
@@ -110,7 +111,7 @@ def _trailing_distinct(days: DataFrame, span: int) -> DataFrame:
     """The estimate over the ``span`` days ending on each day, from a gapless daily ``sketch``.
 
     With the calendar cut into blocks of ``span`` days, any span is the end of one block and the
-    start of the next. Running unions in both directions give these, so the work per day is constant.
+    start of the next. Running unions in both directions give these with constant work per day.
     """
     block = Window.partitionBy(F.floor(F.unix_date("full_date") / span))
     unions = days.select(

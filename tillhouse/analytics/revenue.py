@@ -49,14 +49,14 @@ def rolling_category_revenue(
 def daily_anomalies(
     valid_lines: DataFrame, calendar: DataFrame, weeks: int = 8, spreads: int = 3
 ) -> DataFrame:
-    """Judge each day's revenue against the same weekday of the preceding weeks."""
+    """Compare each day's revenue with the same weekday of the preceding weeks."""
     sold = valid_lines.groupBy(F.col("order_date").alias("full_date"))
     days = calendar.join(sold.agg(money_sum("net_revenue").alias("sold")), "full_date", "left")
     same_weekday = Window.partitionBy("day_of_week_name").orderBy("full_date")
     baseline = same_weekday.rowsBetween(-weeks, -1)
     revenue = or_zero("sold")
     complete = F.count("*").over(baseline) == weeks
-    judged = days.select(
+    compared = days.select(
         "full_date",
         revenue.alias("net_revenue"),
         F.when(complete, F.sum(revenue).over(baseline).cast("double") / weeks).alias(
@@ -71,7 +71,7 @@ def daily_anomalies(
         .when(surprise < -spreads, "drop")
         .otherwise("normal")
     )
-    return judged.withColumn("verdict", verdict)
+    return compared.withColumn("verdict", verdict)
 
 
 def monthly_bridge(valid_lines: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@ WITH days AS (
     SELECT full_date, coalesce(sum(net_revenue), 0)::DECIMAL(32, 2) AS net_revenue
     FROM dim_date LEFT JOIN valid_lines USING (date_id)
     GROUP BY full_date
-), judged AS (
+), compared AS (
     SELECT
         today.*,
         if(count(*) = 8, avg(earlier.net_revenue::DOUBLE), NULL) AS expected_revenue,
@@ -17,4 +17,4 @@ SELECT *, CASE
     WHEN net_revenue < expected_revenue - 3 * spread THEN 'drop'
     ELSE 'normal'
 END AS verdict
-FROM judged
+FROM compared

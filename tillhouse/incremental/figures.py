@@ -1,4 +1,4 @@
-"""Live sales figures. Both are sums, so a delivery adds what it brings and takes off what it ends."""
+"""Live sales figures: sums to which a delivery adds new versions, less those they replace."""
 
 from collections.abc import Callable
 

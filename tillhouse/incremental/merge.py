@@ -19,6 +19,11 @@ from tillhouse.warehouse.tables import STAGING
 
 log = logging.getLogger(__name__)
 
+# How many names of merged deliveries a store remembers.
+REMEMBERED_DELIVERIES = 1000
+# Each delivery is staged in a folder of its own, and this many are then rewritten as one.
+DELIVERIES_PER_COMPACTION = 100
+
 # In dependency order: an update may read the tables before it.
 LIVE_TABLES = {
     live.table: live
@@ -48,22 +53,32 @@ def add_live_tables(store: Store, wanted: Iterable[Table], feeds: Iterable[Feed]
 def merge_delivery(store: Store, name: str, delivery: Mapping[Feed, DataFrame]) -> bool:
     """Append a delivery to staging, update every live table that the store holds, and commit.
 
-    Returns False, and does nothing, if a delivery of this name has been merged before.
+    Returns False, and does nothing, if a delivery of this name has been merged lately. Merging the
+    same rows under another name stages them again but changes no clean row.
     """
-    partition = f"delivery {name}"
-    feeds = [feed for feed in FEEDS if STAGING[feed] in store]
-    if any(partition in store.folders(STAGING[feed]) for feed in feeds):
+    merged = store.notes.get("deliveries", [])
+    if name in merged:
         log.warning("Skipping delivery %s, which is merged already", name)
         return False
 
+    feeds = [feed for feed in FEEDS if STAGING[feed] in store]
     earlier = {feed: store.read(STAGING[feed]) for feed in feeds}
-    for_each(
-        store.spark, delivery, lambda feed: store.append(STAGING[feed], delivery[feed], partition)
-    )
+    partition = f"delivery {store.version}"
+    for_each(store.spark, delivery, lambda feed: _stage(store, feed, delivery[feed], partition))
     staged = {feed: store.read(STAGING[feed], [partition]) for feed in feeds}
     delta = Delta(SalesModel(earlier.get, SalesModel.from_store(store).rules), staged, store.keep)
     for table, live in LIVE_TABLES.items():
         if table in store:
             live.update(store, delta)
+    store.notes["deliveries"] = [*merged, name][-REMEMBERED_DELIVERIES:]
     store.commit()
     return True
+
+
+def _stage(store: Store, feed: Feed, rows: DataFrame, partition: str) -> None:
+    table = STAGING[feed]
+    small = [name for name in store.folders(table) if name.startswith("delivery")]
+    if len(small) >= DELIVERIES_PER_COMPACTION:
+        together = store.read(table, small).hint("rebalance", "loaded_at")
+        store.append(table, together, f"up to {store.version}", instead_of=small)
+    store.append(table, rows, partition)

@@ -44,7 +44,7 @@ def _update_load_figures(store: Store, delta: Delta) -> None:
 
 
 def _update_line_alerts(store: Store, delta: Delta) -> None:
-    """Judge the new lines, and again the stored alerts of the orders that the delivery names.
+    """Check the new lines, and again the stored alerts of the orders that the delivery names.
 
     An order's first load can only move earlier, so a line without an alert never gains one.
     """
@@ -88,8 +88,8 @@ def _alerts(lines: DataFrame, orders: DataFrame) -> DataFrame:
     first_loads = orders.groupBy("order_id").agg(F.min("loaded_at").alias("order_loaded_at"))
     overdue = F.col("order_loaded_at") > F.col("loaded_at") + F.expr(PATIENCE)
     alert = F.when(F.isnull("order_loaded_at"), "missing").when(overdue, "late")
-    judged = skew_join(lines, first_loads, "order_id", how="left").withColumn("alert", alert)
-    return judged.dropna(subset="alert").distinct()
+    checked = skew_join(lines, first_loads, "order_id", how="left").withColumn("alert", alert)
+    return checked.dropna(subset="alert").distinct()
 
 
 LIVE_TABLES = (

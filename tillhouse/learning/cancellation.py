@@ -60,7 +60,7 @@ def order_features(orders: DataFrame, cutoff: date, rules: Rules = DEFAULT_RULES
 def train(features: DataFrame, model_folder: str) -> None:
     """Fit a logistic regression and store it in a new folder."""
     regression = LogisticRegression(
-        labelCol="is_invalid", family="binomial", regParam=1e-3, standardization=False, tol=1e-5
+        labelCol="is_invalid", family="binomial", regParam=1e-2, tol=1e-5
     )
     regression.fit(_vectors(features)).save(model_folder)
 

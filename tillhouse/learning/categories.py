@@ -1,7 +1,7 @@
 """A product's category, inferred from the words of its name by naive Bayes.
 
 The model is nothing but counts, so taking a product's own label out of them gives an exact
-leave-one-out prediction for every product from one pass. A misfiled product cannot vouch for itself.
+leave-one-out prediction for every product in one pass. No product can vouch for itself.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -52,8 +52,9 @@ def _scores(named: DataFrame) -> DataFrame:
     sizes = labelled.groupBy("candidate").agg(F.count("*").alias("size"))
     uses = labelled.select("candidate", F.explode("words").alias("word"))
     counts = uses.groupBy("word", "candidate").agg(F.count("*").alias("uses"))
-    largest = sizes.orderBy(F.desc("size"), "candidate").limit(2).withColumn("word", F.lit(ANY_NAME))
-    model = skew_join(counts, sizes, "candidate").unionByName(largest, allowMissingColumns=True)
+    largest = sizes.orderBy(F.desc("size"), "candidate").limit(2)
+    fallback = largest.withColumn("word", F.lit(ANY_NAME))
+    model = skew_join(counts, sizes, "candidate").unionByName(fallback, allowMissingColumns=True)
 
     own = F.equal_null("label", "candidate").cast("int")
     others = labelled.count() - F.isnotnull("label").cast("int")

@@ -39,9 +39,8 @@ def repeat_purchase_propensity(
         )
         scored = regression.fit(training).transform(current)
         probability = vector_to_array(F.col("probability"))[1]
-    return scored.select(
-        "customer_id", "past_orders", "recency_days", "bought_again", probability.alias("probability")
-    )
+    facts = "customer_id", "past_orders", "recency_days", "bought_again"
+    return scored.select(*facts, probability.alias("probability"))
 
 
 def future_customer_value(

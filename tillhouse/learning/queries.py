@@ -1,4 +1,4 @@
-"""The models as queries over a data folder, each next to the outcome that it can be judged by."""
+"""The models as queries over a data folder, with the actual outcome next to each forecast."""
 
 from datetime import date
 

@@ -42,9 +42,8 @@ def recommend(valid_lines: DataFrame, cutoff: date, count: int = 10) -> DataFram
     buyers = purchases.groupBy("customer_id").agg(F.count("*").alias("owned"))
     scores = _related(skew_join(purchases, buyers, "customer_id")).unionByName(_popular(purchases))
     entries = materialize(ordered_totals(scores, ["seed", F.desc("score"), "product_id"]))
-    lists = entries.groupBy("seed").agg(
-        F.min("position").alias("first"), F.max("position").alias("last")
-    )
+    extent = F.min("position").alias("first"), F.max("position").alias("last")
+    lists = materialize(entries.groupBy("seed").agg(*extent))
     seeds = owned.toDF("customer_id", "seed").union(buyers.select("customer_id", F.lit(EVERYONE)))
 
     def offers(reads: DataFrame) -> DataFrame:

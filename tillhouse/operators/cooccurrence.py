@@ -99,4 +99,5 @@ def _lookup(
     """A count of 1 for each basket that was withheld from ``one`` item and holds the ``other``."""
     probes = skew_join(pairs, withheld.withColumnRenamed("item", one), one)
     hits = matching(probes, members.select("basket", F.col("item").alias(other)))
-    return hits.select("item_a", "item_b", F.lit(1).alias("count"))
+    # Reading the count keeps this branch's shuffle of the pairs identical, so Spark runs it once.
+    return hits.select("item_a", "item_b", F.least("count", F.lit(1)).alias("count"))

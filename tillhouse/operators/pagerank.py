@@ -16,8 +16,8 @@ def pagerank(arcs: DataFrame, damping: float = 0.85, tolerance: float = 1e-8) ->
     when no rank moves by more than ``tolerance`` of its own value.
 
     In an undirected graph the iteration's eigenvalues are real and at most ``damping`` in size, so
-    Chebyshev acceleration (Golub and Varga, 1961) applies. At the usual damping it shrinks the error
-    to 0.56 of itself per step instead of 0.85, for the same one join and one aggregation.
+    Chebyshev acceleration (Golub and Varga, 1961) applies. At the usual damping it shrinks the
+    error to 0.56 of itself per step instead of 0.85, for the same one join and one aggregation.
     """
     strengths = arcs.groupBy("src").agg(F.sum("weight").alias("strength"))
     share = F.col("weight") / F.col("strength")
@@ -27,27 +27,24 @@ def pagerank(arcs: DataFrame, damping: float = 0.85, tolerance: float = 1e-8) ->
     links = materialize(passed_on.unionByName(loops, allowMissingColumns=True))
 
     # Ranks are kept at a mean of 1, which makes every step independent of the number of nodes.
-    ranks = links.where("share IS NULL").selectExpr("src", "1D AS rank", "1D AS previous")
-    step, momentum = 0, 1.0
+    nodes = links.where("share IS NULL")
+    ranks = nodes.selectExpr("src", "1D AS rank", "1D AS previous", "1D AS momentum")
     while True:
         for _ in range(STEPS_PER_WRITE):
-            ranks = _step(links, ranks, damping, momentum)
-            step += 1
-            momentum = 1 / (1 - damping**2 * (0.5 if step == 1 else momentum / 4))
+            ranks = _step(links, ranks, damping)
         ranks = materialize(ranks)
         if ranks.where(F.abs(1 - F.col("previous") / F.col("rank")) > tolerance).isEmpty():
             total = ranks.agg(F.sum("rank")).scalar()
             return ranks.select(F.col("src").alias("node"), (F.col("rank") / total).alias("rank"))
 
 
-def _step(links: DataFrame, ranks: DataFrame, damping: float, momentum: float) -> DataFrame:
+def _step(links: DataFrame, ranks: DataFrame, damping: float) -> DataFrame:
+    """One accelerated step. The momentum is a column so that all steps compile alike."""
+    own = [f"max({name}) FILTER (WHERE share IS NULL) AS {name}" for name in ranks.columns[1:]]
     gathered = skew_join(links, ranks, "src").groupBy("dst")
-    return gathered.agg(
-        F.expr("sum(rank * share) AS received"),
-        F.expr("max(rank) FILTER (WHERE share IS NULL) AS rank"),
-        F.expr("max(previous) FILTER (WHERE share IS NULL) AS previous"),
-    ).selectExpr(
+    return gathered.agg(*map(F.expr, ["sum(rank * share) AS received", *own])).selectExpr(
         "dst AS src",
-        f"previous + {momentum}D * ({1 - damping}D + {damping}D * received - previous) AS rank",
+        f"previous + momentum * ({1 - damping}D + {damping}D * received - previous) AS rank",
         "rank AS previous",
+        f"1 / (1 - {damping**2 / 4}D * if(momentum = 1, 2, momentum)) AS momentum",
     )

@@ -59,10 +59,9 @@ def ordered_totals(
     Chunks are sampled ranges, so they are even whatever the ties. They are written out once
     because sampling again could move their limits.
     """
-    ranged = materialize(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
-    totals = running_totals(
-        ranged.withColumn("_row", F.lit(1)), ["_row", *columns], order=order, chunk=F.col("_range")
-    )
+    ranged = rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
+    counted = materialize(ranged).withColumn("_row", F.lit(1))
+    totals = running_totals(counted, ["_row", *columns], order=order, chunk=F.col("_range"))
     return totals.withColumnRenamed("running__row", "position").drop("_range", "_row", "total__row")
 
 

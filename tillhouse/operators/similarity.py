@@ -1,9 +1,9 @@
 """A self-join on edit distance that misses no pair and never compares all texts of a block.
 
-Two edits can damage at most two of a text's five segments, so the other three reappear in the second
-text, shifted by the change in length before them (after Li, Deng, Wang and Feng, 2011). Texts meet
-only if they agree on such a remainder, which is three fifths of their letters. The number of
-signatures per text does not depend on its length.
+Two edits can damage at most two of a text's five segments, so the other three reappear in the
+second text, shifted by the change in length before them (after Li, Deng, Wang and Feng, 2011).
+Texts meet only if they agree on such a remainder, which is three fifths of their letters. The
+number of signatures per text does not depend on its length.
 """
 
 from collections.abc import Sequence
@@ -41,7 +41,7 @@ def similar_texts(texts: DataFrame, text: str, block: Sequence[str]) -> DataFram
         for growth in (GROWTHS_ADJACENT if j == i + 1 else GROWTHS_APART)
     ]
     originals = _signatures(texts, text, block, unchanged)
-    probes = _signatures(texts, text, block, edited).select("signature", F.col(text).alias("_probe"))
+    probes = _signatures(texts, text, block, edited).selectExpr("signature", f"{text} AS _probe")
     # Spark's size estimate ignores the fan-out of the signatures, so it must not broadcast them.
     candidates = skew_join(probes, originals.hint("merge"), "signature")
     return (

@@ -1,4 +1,4 @@
-"""The warehouse jobs as queries: each runs on a data folder, in a store of its own in scratch space.
+"""The warehouse jobs as queries: each runs on a data folder and stores into scratch space.
 
 Jobs that start from CSV files first unpack the folder's file archives.
 """
@@ -121,7 +121,7 @@ def fact_sales_lookup(
     first: date = date(2025, 11, 15),
     last: date = date(2025, 12, 15),
 ) -> DataFrame:
-    """Store the fact, then look up a date range and the latest line's customer, product and order."""
+    """Store the fact, then look up some dates and the latest line's customer, product and order."""
     store = _warehouse(spark, data_dir, [tables.FACT_SALES])
     found = {"date": lookups.lines_between(store, first, last)}
     if latest := lookups.latest_line(store):
@@ -135,9 +135,8 @@ def fact_sales_lookup(
 
 def _unpack(spark: SparkSession, data_dir: str, feeds: Sequence[Feed] = FEEDS) -> dict[Feed, str]:
     folders = {feed: scratch_folder(spark, feed.archive_table) for feed in feeds}
-    for_each(
-        spark, feeds, lambda feed: unpack_archive(read_archive(spark, data_dir, feed), folders[feed])
-    )
+    archives = {feed: read_archive(spark, data_dir, feed) for feed in feeds}
+    for_each(spark, feeds, lambda feed: unpack_archive(archives[feed], folders[feed]))
     return folders
 
 

@@ -14,7 +14,7 @@ WITH cells AS (
         unnest([false, price IS NULL])
     FROM line_versions
     WHERE place = 1 AND key_value IN (SELECT order_item_id FROM clean_order_items)
-), judged AS (
+), classed AS (
     SELECT *, regexp_full_match(
         coalesce(value, ''),
         if(column_name IN ('discount_pct', 'unit_price'), '[[:space:]]*', ' *')
@@ -27,5 +27,5 @@ SELECT
     count(*) AS kept_rows,
     count(*) FILTER (blank) AS blank_rows,
     count(*) FILTER (refused AND NOT blank) AS unreadable_rows
-FROM judged
+FROM classed
 GROUP BY ALL

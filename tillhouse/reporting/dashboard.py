@@ -37,13 +37,16 @@ def revenue_by_segment(sales: DataFrame) -> DataFrame:
     return net_revenue(sales, "segment")
 
 
-def category_month_matrix(sales: DataFrame) -> DataFrame:
-    """Net revenue with a row per ``category`` and a column per ``month`` of the year."""
+def category_month_matrix(sales: DataFrame, *by: str) -> DataFrame:
+    """Net revenue with a row per ``category`` and a column per ``month`` of the year.
+
+    All years are taken together unless the rows are further split ``by`` "year".
+    """
     cells = [
         money_sum(F.when(F.col("month") == month, F.col("net_revenue"))).alias(name)
         for month, name in MONTH_COLUMNS.items()
     ]
-    return sales.groupBy("category").agg(*cells)
+    return sales.groupBy("category", *by).agg(*cells)
 
 
 def product_units(sales: DataFrame) -> DataFrame:

@@ -37,7 +37,8 @@ def slicer_cube(lines: DataFrame, customers: DataFrame) -> DataFrame:
     subsets = [["category"]]
     for name in ORDER_SLICERS:
         subsets += [[*subset, name] for subset in subsets]
-    cube = cells.groupingSets(subsets, *SLICERS).agg(rolled_up.alias("rolled_up"), *summed_tallies())
+    groups = cells.groupingSets(subsets, *SLICERS)
+    cube = groups.agg(rolled_up.alias("rolled_up"), *summed_tallies())
     return measures_of(cube, "rolled_up", *SLICERS)
 
 

@@ -7,7 +7,7 @@ and restarted jobs see the previous state. One job at a time may write to a stor
 """
 
 import json
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from dataclasses import dataclass
 from uuid import uuid4
 
@@ -64,6 +64,8 @@ class Store:
 
     def read(self, table: Table, partitions: Iterable[str] | None = None) -> DataFrame:
         """The table as it is now, or only the named partitions; later writes do not change it."""
+        if table not in self:
+            raise LookupError(f"{self.root} holds no table {table.name}")
         schema = StructType.fromJson(self._tables[table.name]["schema"])
         folders = self.folders(table)
         wanted = folders.keys() if partitions is None else folders.keys() & set(partitions)
@@ -75,13 +77,15 @@ class Store:
 
     def replace_partitions(self, table: Table, rows: DataFrame, partitions: set[str]) -> None:
         """Make these rows the contents of the named partitions, leaving the others unwritten."""
-        kept = {name: path for name, path in self.folders(table).items() if name not in partitions}
+        kept = self._folders_except(table, partitions)
         self.register(table, rows.schema, kept | self._write(table, rows))
 
-    def append(self, table: Table, rows: DataFrame, partition: str) -> None:
+    def append(
+        self, table: Table, rows: DataFrame, partition: str, instead_of: Collection[str] = ()
+    ) -> None:
         """Add rows to a table without ``partition_by``, as a partition of the given name."""
         added = {partition: self._write(table, rows)[WHOLE]}
-        self.register(table, rows.schema, self.folders(table) | added)
+        self.register(table, rows.schema, self._folders_except(table, instead_of) | added)
 
     def register(self, table: Table, schema: StructType, folders: dict[str, str]) -> None:
         """Make existing folders the table's partitions, without copying them."""
@@ -116,6 +120,9 @@ class Store:
         writes = self._folder.glob("data/*/*")
         return [f"{self.root}/{write}" for write in writes if write.split("/")[-1] not in in_use]
 
+    def _folders_except(self, table: Table, partitions: Collection[str]) -> dict[str, str]:
+        return {name: path for name, path in self.folders(table).items() if name not in partitions}
+
     def _write(self, table: Table, rows: DataFrame) -> dict[str, str]:
         folder = self.new_folder(table.name)
         if table.partition_by is None:

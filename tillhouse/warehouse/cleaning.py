@@ -1,6 +1,6 @@
 """From staged text to typed tables with one row per order and per order line.
 
-The newest version of a record is chosen first and judged afterwards. If it is unusable the record
+The newest version of a record is chosen first and checked afterwards. If it is unusable the record
 is dropped; an older version never takes its place.
 """
 
