@@ -26,7 +26,7 @@ def test_a_warehouse_is_built_updated_published_and_queried(spark, tmp_path, cap
 
     assert "|30.00" in run("publish")
     assert "|20.00" in run("sql", "SELECT sum(lifetime_value) FROM vw_customer_kpis")
-    assert "|3 " in run("sql", "SELECT count(*) FROM fact_sales JOIN stg_orders USING (order_id)")
+    assert "|3 " in run("sql", "SELECT total_orders FROM daily_totals")
     run("query", "revenue_summary", f"--parquet={tmp_path / 'out'}")
     assert spark.read.parquet(str(tmp_path / "out")).collect() == [(30, 0, 30, 20)]
     assert f"{warehouse}/data/fact_sales/" in run("obsolete")

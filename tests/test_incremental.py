@@ -27,7 +27,9 @@ def merge(store, name, orders=(), lines=()) -> bool:
     return merge_delivery(store, name, delivery)
 
 
-def test_all_live_tables_end_like_a_rebuild_however_updates_are_split(spark, tmp_path):
+def test_live_tables_end_like_a_rebuild_however_updates_are_split(spark, tmp_path, monkeypatch):
+    # A sieve this small lets many unaffected records through, as a very large delivery would.
+    monkeypatch.setattr("tillhouse.operators.joins.SIEVE_ADDRESS_BITS", 2)
     data = awkward_tables(seed=11)
     orders, lines = data["stg_orders"], data["stg_order_items"]
     new_orders, new_lines = data["order_updates"], data["order_item_updates"]

@@ -127,7 +127,8 @@ def test_recommendations_beat_the_best_sellers(spark, medium_dir):
     returned = later.index.intersection(owned.index)
     hits = sum(bool(lists[customer] & later[customer]) for customer in returned)
     plain_hits = sum(
-        bool(later[c].intersection([p for p in popular if p not in owned[c]][:10])) for c in returned
+        bool(later[customer].intersection([p for p in popular if p not in owned[customer]][:10]))
+        for customer in returned
     )
     assert hits > 1.2 * plain_hits
 

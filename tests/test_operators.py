@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from tests.builders import frame
-from tillhouse.operators import constraints, ranking
+from tillhouse.operators import constraints, joins, ranking
 from tillhouse.operators.communities import modularity_communities
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.cooccurrence import frequent_pairs, frequent_sets
@@ -43,6 +43,15 @@ def edit_distance(one: str, other: str) -> int:
     return costs[-1]
 
 
+def test_a_sieve_keeps_every_match_and_few_other_rows(spark, monkeypatch):
+    monkeypatch.setattr(joins, "SIEVE_ADDRESS_BITS", 8)
+    rows, keys = spark.range(100_000), spark.range(0, 100_000, 80)
+    passed = joins.sieve(rows, keys)
+    assert keys.subtract(passed).isEmpty()
+    assert keys.count() < passed.count() < keys.count() + 2000
+    assert joins.few_matching(rows, keys).count() == keys.count()
+
+
 def test_exactly_one_row_per_key_is_marked_latest(spark, draw):
     rows = [(draw.choice(["a", "a", "b", None]), draw.choice([1, 2, None])) for _ in range(200)]
     scattered = frame(spark, rows, "key at").repartition(7)

@@ -35,7 +35,7 @@ def test_a_hot_key_is_split_where_a_plain_join_leaves_it_to_one_task(cluster_lik
     dimension = keep_latest(rows, ["key"], ["id"]).withColumnRenamed("id", "latest")
 
     def splits(joined: DataFrame) -> bool:
-        result = joined.groupBy("key").agg(F.max(F.expr("latest - id")).alias("gap")).where("gap > 0")
+        result = joined.groupBy("key").agg(F.expr("max(latest - id) AS gap")).where("gap > 0")
         assert result.collect() == [(0, 199_998)]
         return "skew=true" in plan_of(result)
 

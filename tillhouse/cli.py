@@ -79,7 +79,7 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
 def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run Spark SQL on the tables and views of a warehouse or a data folder."""
     model = open_model(spark, args.folder)
-    publishing.publish_tables(model)
+    publishing.publish_tables(model, Store(spark, args.folder))
     publishing.publish_views(model)
     _deliver(spark.sql(args.statement), args)
 

@@ -3,6 +3,9 @@
 Those records' staged versions form a small warehouse of their own. Running the ordinary batch
 definitions over it, without and with the delivery, gives every table's changes. So there are no
 separate merge rules that could drift from a rebuild, and stale or repeated rows change nothing.
+
+Staging is sieved rather than joined, so it is never shuffled. The few unaffected records that slip
+through are the same without and with the delivery, and cancel out.
 """
 
 from collections.abc import Callable, Mapping
@@ -14,10 +17,9 @@ from pyspark.sql import functions as F
 
 from tillhouse.feeds import FEEDS, ORDER_ITEMS, ORDERS, Feed
 from tillhouse.functions.numbers import AMOUNT
-from tillhouse.operators.joins import matching
+from tillhouse.operators.joins import sieve
 from tillhouse.operators.rows import require_keys, signed_changes, union_all
-from tillhouse.session import for_each
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.scratch import materialize, materialize_all
 from tillhouse.sources.store import Store, Table
 from tillhouse.warehouse.cleaning import keyed_versions, latest_versions
 from tillhouse.warehouse.model import SalesModel
@@ -43,14 +45,11 @@ class Delta:
     @cached_property
     def before(self) -> SalesModel:
         """The affected records as they were."""
-        keys = self._affected_keys()
-
-        def versions(feed: Feed) -> DataFrame:
-            history = matching(keyed_versions(self._model.staged(feed), feed), keys[feed])
-            return self._keep(latest_versions(history, feed))
-
-        spark = next(iter(keys.values())).sparkSession
-        return SalesModel(dict(zip(keys, for_each(spark, keys, versions))).get, self._model.rules)
+        versions = {
+            feed: latest_versions(sieve(keyed_versions(self._model.staged(feed), feed), keys), feed)
+            for feed, keys in self._affected_keys().items()
+        }
+        return SalesModel(materialize_all(versions, self._keep).get, self._model.rules)
 
     @cached_property
     def after(self) -> SalesModel:
@@ -69,10 +68,10 @@ class Delta:
         if len(keys) < len(FEEDS):
             return keys
         staged_lines = _ids(self._model.staged(ORDER_ITEMS), "order_item_id", "order_id")
-        former_orders = matching(staged_lines, keys[ORDER_ITEMS]).select("order_id")
+        former_orders = sieve(staged_lines, keys[ORDER_ITEMS]).select("order_id")
         named_orders = _ids(self.delivery[ORDER_ITEMS], "order_id")
         orders = self._keep(union_all([keys[ORDERS], named_orders, former_orders]).distinct())
-        their_lines = matching(staged_lines, orders).select("order_item_id")
+        their_lines = sieve(staged_lines, orders).select("order_item_id")
         return {ORDERS: orders, ORDER_ITEMS: keys[ORDER_ITEMS].union(their_lines)}
 
 

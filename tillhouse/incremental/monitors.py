@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillhouse.feeds import ORDER_ITEMS, ORDERS, stack_feeds
 from tillhouse.incremental.deltas import Delta, LiveTable
 from tillhouse.incremental.rewrites import replace_matching
-from tillhouse.operators.joins import matching, skew_join
+from tillhouse.operators.joins import matching, sieve, skew_join
 from tillhouse.operators.rows import require_keys
 from tillhouse.sources.store import Store, Table
 from tillhouse.warehouse.cleaning import keyed_versions
@@ -40,7 +40,7 @@ def _update_load_figures(store: Store, delta: Delta) -> None:
     first_day = days.agg(F.min("load_date")).first()[0]
     since = F.col("loaded_at") >= F.lit(first_day).cast("timestamp_ntz")
     staged = _loaded_keys(SalesModel.from_store(store)).where(since)
-    replace_matching(store, LOAD_FIGURES, days, _figures(matching(staged, days)))
+    replace_matching(store, LOAD_FIGURES, days, matching(_figures(sieve(staged, days)), days))
 
 
 def _update_line_alerts(store: Store, delta: Delta) -> None:
@@ -52,7 +52,7 @@ def _update_line_alerts(store: Store, delta: Delta) -> None:
     new_lines = _line_deliveries(delivered)
     named = new_lines.select("order_id").union(_order_deliveries(delivered).select("order_id"))
     alerted = matching(store.read(LINE_ALERTS), named).select(*LINE_ALERTS.key)
-    orders = matching(_order_deliveries(SalesModel.from_store(store)), named)
+    orders = sieve(_order_deliveries(SalesModel.from_store(store)), named)
     replace_matching(store, LINE_ALERTS, named, _alerts(new_lines.union(alerted), orders))
 
 
@@ -88,8 +88,8 @@ def _alerts(lines: DataFrame, orders: DataFrame) -> DataFrame:
     first_loads = orders.groupBy("order_id").agg(F.min("loaded_at").alias("order_loaded_at"))
     overdue = F.col("order_loaded_at") > F.col("loaded_at") + F.expr(PATIENCE)
     alert = F.when(F.isnull("order_loaded_at"), "missing").when(overdue, "late")
-    checked = skew_join(lines, first_loads, "order_id", how="left").withColumn("alert", alert)
-    return checked.dropna(subset="alert").distinct()
+    checked = skew_join(lines.distinct(), first_loads, "order_id", how="left")
+    return checked.withColumn("alert", alert).dropna(subset="alert")
 
 
 LIVE_TABLES = (

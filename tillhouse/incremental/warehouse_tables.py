@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from tillhouse.incremental.deltas import Delta, LiveTable
 from tillhouse.incremental.rewrites import apply_changes, replace_matching
 from tillhouse.operators.constraints import enforce, primary_key_violations
-from tillhouse.operators.joins import matching, not_matching
+from tillhouse.operators.joins import few_matching, matching, not_matching, sieve
 from tillhouse.operators.rows import union_all
 from tillhouse.sources.store import Store, Table
 from tillhouse.warehouse import marts, star, tables
@@ -19,7 +19,7 @@ def _records(table: Table) -> LiveTable:
 
     def update(store: Store, delta: Delta) -> None:
         changes = apply_changes(store, table, delta.changes(DEFINITIONS[table]))
-        merged = matching(store.read(table), changes.where("sign > 0").select(*table.key))
+        merged = sieve(store.read(table), changes.where("sign > 0").select(*table.key))
         enforce({f"{table.name} primary key": primary_key_violations(merged, table.key)})
 
     return LiveTable(table, DEFINITIONS[table], update)
@@ -42,7 +42,7 @@ def _dimension(
         candidates = [
             not_matching(current, withdrawn),
             changes.where("sign > 0"),
-            matching(rows_of(SalesModel.from_store(store)), uprooted),
+            few_matching(rows_of(SalesModel.from_store(store)), uprooted),
         ]
         latest = dimension.latest(union_all(map(dimension.mentions, candidates)))
         replace_matching(store, table, affected, latest)
@@ -62,7 +62,7 @@ def _update_customer_kpis(store: Store, delta: Delta) -> None:
     ]
     affected = store.keep(union_all(owners).distinct())
     model = SalesModel.from_store(store)
-    orders, fact = matching(model.orders, affected), matching(model.fact, affected)
+    orders, fact = few_matching(model.orders, affected), few_matching(model.fact, affected)
     rows = marts.customer_kpis(fact, star.dim_customers(orders), orders, model.rules)
     replace_matching(store, tables.CUSTOMER_KPIS, affected, rows)
 

@@ -1,8 +1,11 @@
-"""An equi-join that stays balanced when one key holds much of the data."""
+"""Joins that stay balanced when one key holds much of the data."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# A sieve has at most 2^21 words of 64 bits. With ten million keys it passes 1% of the other rows.
+SIEVE_ADDRESS_BITS = 21
+
 
 def skew_join(left: DataFrame, right: DataFrame, *keys: str, how: str = "inner") -> DataFrame:
     """Join on equal keys, in a shape that lets adaptive execution split a hot key over many tasks.
@@ -28,3 +31,22 @@ def matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
 def not_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that agree with no row of ``keys``, which should hold each key about once."""
     return skew_join(rows, keys, *keys.columns, how="left_anti")
+
+
+def sieve(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """All rows that :func:`matching` would keep, and those of a few more keys, without a shuffle.
+
+    The keys become a Bloom filter with three bits per key in one word. Its size is bounded however
+    many keys there are, so it is always safe to broadcast; too many only let more rows through.
+    """
+    digest = f"xxhash64({', '.join(keys.columns)})"
+    word = f"shiftrightunsigned({digest}, {64 - SIEVE_ADDRESS_BITS})"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright({digest}, {at}) & 63))" for at in (0, 6, 12))
+    words = keys.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
+    all_set = F.expr(f"_word = {word} AND (({bits}) & ~_bits) = 0")
+    return rows.join(F.broadcast(words), all_set, "left_semi")
+
+
+def few_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Like :func:`matching`, when the keys select few of the rows; only those are shuffled."""
+    return matching(sieve(rows, keys), keys)

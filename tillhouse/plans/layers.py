@@ -67,13 +67,18 @@ def build_clean(store: Store, before_write: BeforeWrite = proceed) -> None:
 
 def build_star(store: Store, before_write: BeforeWrite = proceed) -> None:
     """Replace the three dimensions and the fact, and check their primary and foreign keys."""
-    build_tables(store, LAYERS["star"], before_write)
+    build_tables(store, LAYERS["star"], before_write, shared=LAYERS["clean"])
     constraints.enforce(_own_violations(store, LAYERS["star"]) | _foreign_key_violations(store))
 
 
-def build_tables(store: Store, layer: Iterable[Table], before_write: BeforeWrite = proceed) -> None:
-    """Derive and replace tables that do not depend on each other, all at the same time."""
-    model = SalesModel.from_store(store)
+def build_tables(
+    store: Store,
+    layer: Iterable[Table],
+    before_write: BeforeWrite = proceed,
+    shared: Iterable[Table] = (),
+) -> None:
+    """Replace tables that do not depend on each other, at the same time, from ``shared`` inputs."""
+    model = SalesModel.from_store(store).sharing(*shared)
 
     def build(table: Table) -> None:
         before_write(table)

@@ -72,12 +72,14 @@ def publish_views(model: SalesModel) -> None:
         mart.rows(model).createOrReplaceTempView(mart.view)
 
 
-def publish_tables(model: SalesModel) -> None:
-    """Let SQL in this session select from the staging, clean and star tables by name."""
-    for feed in FEEDS:
-        model.staged(feed).createOrReplaceTempView(feed.staging_table)
-    for table in DEFINITIONS:
-        model.table(table).createOrReplaceTempView(table.name)
+def publish_tables(model: SalesModel, store: Store) -> None:
+    """Let SQL in this session select from every layer, and from the store's other tables."""
+    views = {feed.staging_table: model.staged(feed) for feed in FEEDS}
+    views |= {table.name: model.table(table) for table in DEFINITIONS}
+    others = set(store.table_names()) - set(views) - {mart.export.name for mart in MARTS}
+    views |= {name: store.read(Table(name)) for name in others}
+    for name, rows in views.items():
+        rows.createOrReplaceTempView(name)
 
 
 def deliver_kpis(model: SalesModel, store: Store) -> dict[str, DataFrame]:

@@ -62,7 +62,8 @@ def build_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_marts_and_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish both marts as views over a stored star, store the six KPIs, and sum them up."""
-    store = _warehouse(spark, data_dir, layers.LAYERS["star"])
+    store = _warehouse(spark, data_dir, [tables.CLEAN_ORDERS])
+    layers.build_tables(store, layers.LAYERS["star"], shared=layers.LAYERS["clean"])
     model = SalesModel.from_store(store)
     publishing.publish_views(model)
     results = publishing.deliver_kpis(model, store)

@@ -70,7 +70,10 @@ def rebuild(
             _record(store, sources, finished)
         log.info("%s the %s layer", "Kept" if layer in reused else "Built", layer)
     publishing.publish_views(SalesModel.from_store(store))
-    return _report(store, reused)
+    report = _report(store, reused)
+    for table in report.take(sum(map(len, layers.LAYERS.values()))):
+        log.info("%s layer: %s has %d rows", table.layer, table.table_name, table.row_count)
+    return report
 
 
 def _build_marts(store: Store) -> None:

@@ -10,6 +10,7 @@ from tillhouse.functions.dates import month_label
 from tillhouse.functions.numbers import PERCENT, TOTAL, divide_to_cents, money_sum, money_sum_if
 from tillhouse.operators.ranking import dense_rank
 from tillhouse.sources.scratch import materialize
+from tillhouse.warehouse.marts import sales_per_product
 from tillhouse.warehouse.model import SalesModel
 
 
@@ -51,20 +52,16 @@ def cancellation_rate(lines: DataFrame) -> DataFrame:
 
 def top_products(valid_lines: DataFrame, products: DataFrame, ranks: int = 5) -> DataFrame:
     """The products in the highest ranks by units sold; ties can give more rows than ranks."""
-    sold = valid_lines.groupBy("product_id").agg(
-        F.sum("quantity").alias("total_units_sold"),
-        money_sum("net_revenue").alias("total_net_revenue"),
-    )
+    sold = materialize(sales_per_product(valid_lines, products))
     return (
-        dense_rank(materialize(sold), "total_units_sold", "sales_rank", top=ranks)
-        .join(products, "product_id")
+        dense_rank(sold, "quantity", "sales_rank", top=ranks)
         .select(
             "sales_rank",
             "product_id",
             "product_name",
             "category",
-            "total_units_sold",
-            "total_net_revenue",
+            F.col("quantity").alias("total_units_sold"),
+            F.col("net_revenue").alias("total_net_revenue"),
         )
         .orderBy("sales_rank", "product_id")
     )

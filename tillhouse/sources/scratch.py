@@ -1,11 +1,16 @@
 """Working space in the cluster's shared checkpoint folder."""
 
 import tempfile
+from collections.abc import Callable, Mapping
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.session import for_each
 from tillhouse.sources.filesystem import Folder
 
+Key = TypeVar("Key")
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new folder that every executor can reach, kept until the Spark application ends."""
@@ -24,6 +29,16 @@ def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def materialize_all(
+    frames: Mapping[Key, DataFrame], keep: Callable[[DataFrame], DataFrame] = materialize
+) -> dict[Key, DataFrame]:
+    """Write several frames at the same time, and read them back under the same keys."""
+    if not frames:
+        return {}
+    spark = next(iter(frames.values())).sparkSession
+    return dict(zip(frames, for_each(spark, frames.values(), keep)))
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

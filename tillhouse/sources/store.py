@@ -58,6 +58,10 @@ class Store:
     def __contains__(self, table: Table) -> bool:
         return table.name in self._tables
 
+    def table_names(self) -> list[str]:
+        """The names of everything that is stored."""
+        return list(self._tables)
+
     def folders(self, table: Table) -> dict[str, str]:
         """Where each partition of the table lies; empty for a table that is not stored."""
         return dict(self._tables[table.name]["folders"]) if table in self else {}

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.feeds import ORDER_ITEMS, ORDERS, Feed
 from tillhouse.rules import DEFAULT_RULES, Rules
 from tillhouse.sources.datasets import read_staged
+from tillhouse.sources.scratch import materialize_all
 from tillhouse.sources.store import Store, Table
 from tillhouse.warehouse import cleaning, marts, star, tables
 
@@ -29,24 +30,33 @@ class SalesModel:
     """Lazy DataFrames for every layer above two staged feeds.
 
     ``staged`` gives the raw rows of a feed and is called only for the feeds that are needed.
-    Tables held by ``store`` are read from it instead of being derived.
+    ``stored`` gives the rows of a table that need not be derived, and None for any other.
     """
 
     def __init__(
         self,
         staged: Callable[[Feed], DataFrame],
         rules: Rules = DEFAULT_RULES,
-        store: Store | None = None,
+        stored: Callable[[Table], DataFrame | None] = lambda table: None,
     ):
         self.staged = staged
         self.rules = rules
-        self._store = store
+        self._stored = stored
 
     @classmethod
     def from_store(cls, store: Store) -> "SalesModel":
         """The model of a stored warehouse, under the rules that it was built with."""
-        rules = Rules.from_dict(store.notes.get("rules", {}))
-        return cls(lambda feed: store.read(tables.STAGING[feed]), rules, store)
+        return cls(
+            staged=lambda feed: store.read(tables.STAGING[feed]),
+            rules=Rules.from_dict(store.notes.get("rules", {})),
+            stored=lambda table: store.read(table) if table in store else None,
+        )
+
+    def sharing(self, *shared: Table) -> "SalesModel":
+        """The same model with some tables derived just once, for a job that reads them often."""
+        missing = {table: self.derive(table) for table in shared if self._stored(table) is None}
+        written = materialize_all(missing)
+        return SalesModel(self.staged, self.rules, lambda t: written.get(t, self._stored(t)))
 
     def derive(self, table: Table) -> DataFrame:
         """Compute a table from the layers below it, even if it is stored."""
@@ -54,8 +64,8 @@ class SalesModel:
 
     def table(self, table: Table) -> DataFrame:
         """Read a table if it is stored, and derive it otherwise."""
-        stored = self._store is not None and table in self._store
-        return self._store.read(table) if stored else self.derive(table)
+        stored = self._stored(table)
+        return self.derive(table) if stored is None else stored
 
     @cached_property
     def orders(self) -> DataFrame:
