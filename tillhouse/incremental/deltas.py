@@ -11,6 +11,7 @@ through are the same without and with the delivery, and cancel out.
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import cached_property
+from threading import Lock
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -41,17 +42,15 @@ class Delta:
         self.delivery = delivery
         self._model = model
         self._keep = keep
+        self._lock = Lock()
 
-    @cached_property
+    @property
     def before(self) -> SalesModel:
-        """The affected records as they were."""
-        versions = {
-            feed: latest_versions(sieve(keyed_versions(self._model.staged(feed), feed), keys), feed)
-            for feed, keys in self._affected_keys().items()
-        }
-        return SalesModel(materialize_all(versions, self._keep).get, self._model.rules)
+        """The affected records as they were, looked up once for all tables."""
+        with self._lock:
+            return SalesModel(self._earlier_versions.get, self._model.rules)
 
-    @cached_property
+    @property
     def after(self) -> SalesModel:
         """The affected records with the delivery applied."""
         before = self.before
@@ -63,6 +62,14 @@ class Delta:
         """The rows that go (``sign`` -1) and come (+1) in a table of orders or of lines."""
         return signed_changes(rows_of(self.before), rows_of(self.after))
 
+    @cached_property
+    def _earlier_versions(self) -> dict[Feed, DataFrame]:
+        versions = {
+            feed: latest_versions(sieve(keyed_versions(self._model.staged(feed), feed), keys), feed)
+            for feed, keys in self._affected_keys().items()
+        }
+        return materialize_all(versions, self._keep)
+
     def _affected_keys(self) -> dict[Feed, DataFrame]:
         keys = {feed: _ids(rows, feed.key) for feed, rows in self.delivery.items()}
         if len(keys) < len(FEEDS):
@@ -77,11 +84,15 @@ class Delta:
 
 @dataclass(frozen=True)
 class LiveTable:
-    """A stored table with its batch definition and the way in which a delivery updates it."""
+    """A stored table with its batch definition and the way in which a delivery updates it.
+
+    An update that ``reads_history`` from the clean tables or the fact runs after those are current.
+    """
 
     table: Table
     build: Callable[[SalesModel], DataFrame]
     update: Callable[[Store, Delta], None]
+    reads_history: bool = False
 
 
 def fact_changes(delta: Delta) -> DataFrame:

@@ -24,7 +24,6 @@ REMEMBERED_DELIVERIES = 1000
 # Each delivery is staged in a folder of its own, and this many are then rewritten as one.
 DELIVERIES_PER_COMPACTION = 100
 
-# In dependency order: an update may read the tables before it.
 LIVE_TABLES = {
     live.table: live
     for live in (*warehouse_tables.LIVE_TABLES, *figures.LIVE_TABLES, *monitors.LIVE_TABLES)
@@ -67,9 +66,10 @@ def merge_delivery(store: Store, name: str, delivery: Mapping[Feed, DataFrame])
     for_each(store.spark, delivery, lambda feed: _stage(store, feed, delivery[feed], partition))
     staged = {feed: store.read(STAGING[feed], [partition]) for feed in feeds}
     delta = Delta(SalesModel(earlier.get, SalesModel.from_store(store).rules), staged, store.keep)
-    for table, live in LIVE_TABLES.items():
-        if table in store:
-            live.update(store, delta)
+    held = [live for table, live in LIVE_TABLES.items() if table in store]
+    for reads_history in (False, True):
+        ready = [live for live in held if live.reads_history == reads_history]
+        for_each(store.spark, ready, lambda live: live.update(store, delta))
     store.notes["deliveries"] = [*merged, name][-REMEMBERED_DELIVERIES:]
     store.commit()
     return True

@@ -47,7 +47,11 @@ def _dimension(
         latest = dimension.latest(union_all(map(dimension.mentions, candidates)))
         replace_matching(store, table, affected, latest)
 
-    return LiveTable(table, DEFINITIONS[table], update)
+    return _summary(table, update)
+
+
+def _summary(table: Table, update: Callable[[Store, Delta], None]) -> LiveTable:
+    return LiveTable(table, DEFINITIONS[table], update, reads_history=True)
 
 
 def _update_calendar(store: Store, delta: Delta) -> None:
@@ -73,6 +77,6 @@ LIVE_TABLES = (
     _records(tables.FACT_SALES),
     _dimension(tables.DIM_CUSTOMERS, star.CUSTOMERS, lambda m: m.orders),
     _dimension(tables.DIM_PRODUCTS, star.PRODUCTS, lambda m: star.dated_items(m.items, m.orders)),
-    LiveTable(tables.DIM_DATE, DEFINITIONS[tables.DIM_DATE], _update_calendar),
-    LiveTable(tables.CUSTOMER_KPIS, DEFINITIONS[tables.CUSTOMER_KPIS], _update_customer_kpis),
+    _summary(tables.DIM_DATE, _update_calendar),
+    _summary(tables.CUSTOMER_KPIS, _update_customer_kpis),
 )

@@ -1,6 +1,6 @@
 """Behavioural customer groups, by k-means on recency, frequency and value."""
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -35,10 +35,11 @@ def customer_clusters(customers: DataFrame, clusters: int = 4) -> DataFrame:
     points = customers.withColumn("features", array_to_vector(F.array(coordinates)))
     tasks = max(MIN_TASKS, count // CUSTOMERS_PER_TASK)
     arranged = points.repartition(tasks, "customer_id").sortWithinPartitions("customer_id")
-    models = for_each(
-        customers.sparkSession,
-        SEEDS,
-        lambda seed: KMeans(k=clusters, seed=seed, maxIter=50, tol=5e-3).fit(arranged),
-    )
+
+    def fit(seed: int) -> KMeansModel:
+        # The block solver fails when there are fewer distinct points than clusters.
+        return KMeans(k=clusters, seed=seed, maxIter=50, tol=5e-3, solver="row").fit(arranged)
+
+    models = for_each(customers.sparkSession, SEEDS, fit)
     best = min(models, key=lambda model: round(model.summary.trainingCost / count, 9))
     return best.setPredictionCol("cluster_id").transform(points).drop("features")

@@ -19,12 +19,14 @@ def running_totals(
     order: Sequence[Column | str],
     chunk: Column,
     by: Sequence[str] = (),
+    as_long_as: Column | str = "true",
 ) -> DataFrame:
     """Add ``running_<column>``, through each row, and ``total_<column>`` within each group.
 
     ``chunk`` cuts the order into a bounded number of pieces and must never decrease along it.
     Chunks are summed on their own, and only their totals meet in one task to become offsets.
-    The grouping columns must not be null.
+    The grouping columns must not be null. ``as_long_as`` is an upper limit on the running totals;
+    chunks that start beyond it are dropped before they are sorted.
     """
     chunked = rows.withColumn("_chunk", chunk)
     chunks = Window.partitionBy(*by).orderBy("_chunk")
@@ -39,6 +41,7 @@ def running_totals(
             *[or_zero(F.sum(name).over(earlier)).alias(f"running_{name}") for name in columns],
             *[F.sum(name).over(whole).alias(f"total_{name}") for name in columns],
         )
+        .where(as_long_as)
     )
     so_far = (
         Window.partitionBy(*by, "_chunk")
@@ -48,7 +51,8 @@ def running_totals(
     running = {
         f"running_{name}": F.col(f"running_{name}") + F.sum(name).over(so_far) for name in columns
     }
-    return chunked.join(offsets, [*by, "_chunk"]).withColumns(running).drop("_chunk")
+    totals = chunked.join(offsets, [*by, "_chunk"]).withColumns(running)
+    return totals.where(as_long_as).drop("_chunk")
 
 
 def ordered_totals(

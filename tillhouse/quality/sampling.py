@@ -24,15 +24,16 @@ def audit_sample(orders: DataFrame, percent: int = 2, seed: int = 0) -> DataFram
         F.xxhash64(F.lit(seed), "order_id").alias("lot"),
         F.lit(1).alias("orders"),
     )
-    placed = running_totals(
+    quota = F.expr(f"(total_orders * {percent} + 99) div 100")
+    drawn = running_totals(
         lots,
         ["orders"],
         by=["order_month"],
         order=["lot", "order_id"],
         chunk=F.shiftright("lot", 64 - CHUNK_BITS),
+        as_long_as=F.col("running_orders") <= quota,
     )
-    quota = F.expr(f"(total_orders * {percent} + 99) div 100")
-    return placed.where(F.col("running_orders") <= quota).select(
+    return drawn.select(
         "order_id",
         "order_month",
         "status",

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillhouse.feeds import Feed
 from tillhouse.functions.numbers import or_zero
 from tillhouse.functions.text import trim_to_empty
-from tillhouse.operators.joins import matching
+from tillhouse.operators.joins import matching, sieve
 from tillhouse.operators.rows import keep_latest
 from tillhouse.warehouse.cleaning import keyed_versions
 
@@ -61,8 +61,7 @@ def redelivery_conflicts(staged: DataFrame, feed: Feed) -> DataFrame:
     suspects = keep_latest(loads, [feed.key], ["loaded_at"]).where("count > 1").drop("count")
     differing = [F.when(_varies(name), name) for name in feed.attributes]
     return (
-        matching(versions, suspects)
-        .distinct()
+        matching(sieve(versions, suspects).distinct(), suspects)
         .groupBy(F.col(feed.key).alias("key_value"), "loaded_at")
         .agg(
             F.count("*").alias("variants"), F.concat_ws(",", *differing).alias("differing_columns")

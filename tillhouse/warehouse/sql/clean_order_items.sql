@@ -1,3 +1,4 @@
+-- The quoted label is the stand-in for a blank category.
 SELECT
     key_value AS order_item_id,
     trim(order_id, ' ') AS order_id,

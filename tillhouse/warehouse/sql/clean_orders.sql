@@ -1,3 +1,4 @@
+-- The quoted words are the stand-ins for a blank email, segment and status.
 WITH kept AS (
     SELECT
         key_value, ordered_on, signed_up_on, discount,
