@@ -50,7 +50,7 @@ class _Shop:
         self.random = source
         self.loads = [
             datetime(2025, 11, 1) + timedelta(days=days, hours=hours, microseconds=micros)
-            for days in (0, 1, 61, 200)
+            for days in (0, 1, 61, 130)
             for hours, micros in ((0, 0), (0, 1), (23, 0))
         ]
 

@@ -73,7 +73,9 @@ class Store:
         schema = StructType.fromJson(self._tables[table.name]["schema"])
         folders = self.folders(table)
         wanted = folders.keys() if partitions is None else folders.keys() & set(partitions)
-        return self.spark.read.schema(schema).parquet(*[folders[name] for name in sorted(wanted)])
+        rows = self.spark.read.schema(schema).parquet(*[folders[name] for name in sorted(wanted)])
+        # Saying that nothing is there lets the optimiser drop the joins that depend on it.
+        return rows if wanted else rows.limit(0)
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make these rows the whole table."""

@@ -1,7 +1,7 @@
 """Replaying history through a streaming job, to backfill a store or to rehearse restarts.
 
-The history is dealt into waves regardless of load time, so that versions arrive out of order. After
-each wave has landed in the watched folders, the job is started from its checkpoint and runs dry.
+The load months are dealt into waves like cards, so that much of the history arrives out of order.
+After each wave has landed in the watched folders, the job starts from its checkpoint and runs dry.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -29,8 +29,7 @@ def replay_rows(
     """Stream staged rows into a new store."""
 
     def deal(feed: Feed, folder: str) -> None:
-        rows = staged[feed].withColumn("wave", _wave(waves, feed.key, "loaded_at"))
-        rows.write.parquet(folder, partitionBy="wave")
+        staged[feed].withColumn("wave", _wave(waves)).write.parquet(folder, partitionBy="wave")
 
     _replay(root, staged, deal, runner.watch_staged, live_tables, waves)
 
@@ -39,13 +38,13 @@ def replay_files(root: str, archives: Mapping[Feed, DataFrame], waves: int = WAV
     """Stream archived CSV files into the staging tables of a new store."""
 
     def deal(feed: Feed, folder: str) -> None:
-        unpack_archive(archives[feed].withColumn("wave", _wave(waves, "file_id")), folder, "wave")
+        unpack_archive(archives[feed].withColumn("wave", _wave(waves)), folder, "wave")
 
     _replay(root, archives, deal, watch_feed, (), waves)
 
 
-def _wave(waves: int, *columns: str) -> Column:
-    return F.pmod(F.xxhash64(*columns), F.lit(waves))
+def _wave(waves: int) -> Column:
+    return F.pmod(F.year("loaded_at") * 12 + F.month("loaded_at"), F.lit(waves))
 
 
 def _replay(
