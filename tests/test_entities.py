@@ -5,7 +5,9 @@ import random
 import pytest
 
 from tests.builders import line, model_of, order
+from tests.comparison import defined_table, table_of
 from tillhouse.analytics.entities import resolve_entities
+from tillhouse.warehouse.model import open_model
 
 COLUMNS = ("customer_id", "first_name", "last_name", "city", "email")
 PLANTED = [
@@ -51,3 +53,12 @@ def test_a_person_has_the_value_of_all_their_accounts(accounts):
 
 def test_a_person_is_named_after_an_account_that_has_a_name(accounts):
     assert (accounts["nameless2"].first_name, accounts["typo2"].last_name) == ("Ulrike", "Zabaleta")
+
+
+def test_merging_awkward_accounts_loses_no_value(spark, awkward_dir):
+    result = table_of(resolve_entities(open_model(spark, awkward_dir)))
+    mart = defined_table(awkward_dir, "customer_kpis").query("customer_id != ''")
+    assert sorted(result.customer_id) == sorted(mart.customer_id)
+    people = result[result.customer_id == result.entity_id]
+    assert people.entity_accounts.sum() == len(mart) > len(people)
+    assert people.entity_lifetime_value.sum() == mart.lifetime_value.sum()

@@ -107,3 +107,16 @@ def test_product_communities_have_real_structure(spark, medium_dir):
     share = edges.pair_orders / edges.pair_orders.sum()
     degrees = share.groupby(one).sum().add(share.groupby(other).sum(), fill_value=0) / 2
     assert share[one == other].sum() - (degrees**2).sum() >= 0.4
+
+
+def test_product_centrality_solves_its_equations(spark, awkward_dir):
+    result = table_of(queries.product_centrality(spark, awkward_dir), "product_id")
+    weights = pd.DataFrame(0, index=result.index, columns=result.index)
+    for pair in defined_table(awkward_dir, "basket_pairs").itertuples():
+        weights.loc[pair.product_a, pair.product_b] = pair.pair_orders
+    weights += weights.T
+    assert list(result.neighbours) == list((weights > 0).sum())
+    assert list(result.edge_weight) == list(weights.sum())
+    system = np.eye(len(result)) - 0.85 * weights / weights.sum()
+    expected = np.linalg.solve(system, np.full(len(result), 0.15 / len(result)))
+    assert list(result.centrality) == pytest.approx(expected, rel=1e-7)

@@ -32,7 +32,9 @@ def results(request, spark):
 @pytest.mark.parametrize("folder", ["small_dir", "awkward_dir", "empty_dir"])
 @pytest.mark.parametrize("name", [name for name in QUERIES if name in FILES])
 def test_query_matches_its_definition(request, results, name, folder):
-    assert_matches_definition(results[name, folder].result(), request.getfixturevalue(folder), name)
+    result = results[name, folder].result()
+    assert_matches_definition(result, request.getfixturevalue(folder), name)
+    assert result.num_rows > 0 or folder != "awkward_dir", "the awkward data does not reach this"
 
 
 @pytest.mark.parametrize("folder", ["empty_dir"])

@@ -81,4 +81,4 @@ def _stage(store: Store, feed: Feed, rows: DataFrame, partition: str) -> None:
     if len(small) >= DELIVERIES_PER_COMPACTION:
         together = store.read(table, small).hint("rebalance", "loaded_at")
         store.append(table, together, f"up to {store.version}", instead_of=small)
-    store.append(table, rows, partition)
+    store.append(table, rows.select(feed.staged_schema.names), partition)

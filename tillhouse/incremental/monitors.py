@@ -14,7 +14,7 @@ from tillhouse.warehouse.model import SalesModel
 
 PATIENCE = "INTERVAL 24 HOURS"
 
-LOAD_FIGURES = Table("load_figures", key=("feed", "load_date"), partition_by="feed")
+LOAD_FIGURES = Table("load_figures", key=("feed", "load_date"))
 LINE_ALERTS = Table(
     "line_alerts", key=("order_item_id", "order_id", "loaded_at"), partition_by="year(loaded_at)"
 )
@@ -31,16 +31,17 @@ def line_alerts(model: SalesModel) -> DataFrame:
 
 
 def _update_load_figures(store: Store, delta: Delta) -> None:
-    """Recount the days that the delivery adds rows to.
+    """Recount the days that the delivery adds rows to, of which the calendar allows only so many.
 
     Staged files are in rough load order, so the lower bound skips most of them unread.
     """
-    delivered = _loaded_keys(SalesModel(delta.delivery.get))
-    days = store.keep(delivered.select(*LOAD_FIGURES.key).distinct())
-    first_day = days.agg(F.min("load_date")).first()[0]
-    since = F.col("loaded_at") >= F.lit(first_day).cast("timestamp_ntz")
-    staged = _loaded_keys(SalesModel.from_store(store)).where(since)
-    replace_matching(store, LOAD_FIGURES, days, matching(_figures(sieve(staged, days)), days))
+    delivered = _loaded_keys(SalesModel(delta.delivery.get)).select("load_date").distinct()
+    if days := [day for (day,) in delivered.collect()]:
+        listed = ", ".join(f"DATE '{day}'" for day in days)
+        affected = F.expr(f"load_date IN ({listed})")
+        since = F.col("loaded_at") >= F.lit(min(days)).cast("timestamp_ntz")
+        recounted = _figures(_loaded_keys(SalesModel.from_store(store)).where(since & affected))
+        store.replace(LOAD_FIGURES, store.read(LOAD_FIGURES).where(~affected).union(recounted))
 
 
 def _update_line_alerts(store: Store, delta: Delta) -> None:

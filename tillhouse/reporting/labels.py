@@ -1,6 +1,6 @@
 """Revenue by labels compared without regard to case or accents."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import money_sum
@@ -8,6 +8,7 @@ from tillhouse.functions.text import fold
 from tillhouse.operators.joins import skew_join
 
 CUSTOMER_LABELS = ("segment", "country", "city")
+SUMS = ("lines", "orders", "net_revenue")
 
 
 def revenue_by_folded_labels(
@@ -34,7 +35,6 @@ def revenue_by_folded_labels(
 
 def _customer_spellings(lines: DataFrame, customers: DataFrame) -> DataFrame:
     """An order has one customer, so its labels can be folded after everything is summed."""
-    sums = ["lines", "orders", "net_revenue"]
     per_customer = lines.groupBy("customer_id").agg(
         F.count("*").alias("lines"),
         F.count_distinct("order_id").alias("orders"),
@@ -42,10 +42,10 @@ def _customer_spellings(lines: DataFrame, customers: DataFrame) -> DataFrame:
     )
     return (
         per_customer.join(customers, "customer_id")
-        .unpivot(sums, CUSTOMER_LABELS, "attribute", "spelling")
+        .unpivot(SUMS, CUSTOMER_LABELS, "attribute", "spelling")
         .fillna("", "spelling")
         .groupBy("attribute", "spelling")
-        .agg(*[F.sum(name).alias(name) for name in sums])
+        .agg(*[F.sum(name).alias(name) for name in SUMS])
         .withColumn("folded", fold("spelling"))
     )
 
@@ -55,22 +55,12 @@ def _category_spellings(lines: DataFrame, products: DataFrame) -> DataFrame:
     labels = products.select(
         "product_id", F.col("category").alias("spelling"), fold("category").alias("folded")
     )
-    labelled = skew_join(lines, labels, "product_id")
-    per_spelling = F.isnull("order_id")
-    partial = labelled.withColumn("first_spelling", F.col("spelling")).groupingSets(
-        [["folded", "spelling"], ["folded", "order_id"]], "folded", "spelling", "order_id"
-    )
+    same_label = Window.partitionBy("order_id", "folded").orderBy("spelling")
     return (
-        partial.agg(
-            F.min("first_spelling").alias("first_spelling"),
-            F.count("*").alias("lines"),
-            F.sum("net_revenue").alias("net_revenue"),
-        )
-        .groupBy("folded", F.col("first_spelling").alias("spelling"))
-        .agg(
-            F.lit("category").alias("attribute"),
-            F.sum(F.when(per_spelling, F.col("lines"))).alias("lines"),
-            F.count("order_id").alias("orders"),
-            F.sum(F.when(per_spelling, F.col("net_revenue"))).alias("net_revenue"),
-        )
+        skew_join(lines, labels, "product_id")
+        .groupBy("order_id", "folded", "spelling")
+        .agg(F.count("*").alias("lines"), F.sum("net_revenue").alias("net_revenue"))
+        .withColumn("orders", (F.row_number().over(same_label) == 1).cast("int"))
+        .groupBy("folded", "spelling")
+        .agg(F.lit("category").alias("attribute"), *[F.sum(name).alias(name) for name in SUMS])
     )

@@ -43,10 +43,7 @@ def start(
     add_live_tables(Store(spark, root), live_tables, streams)
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        delivery = {
-            feed: batch.where(F.col("feed") == feed.name).select(feed.staged_schema.names)
-            for feed in streams
-        }
+        delivery = {feed: batch.where(F.col("feed") == feed.name) for feed in streams}
         merge_delivery(Store(spark, root), f"{name} {batch_id}", delivery)
 
     tagged, *others = [rows.withColumn("feed", F.lit(feed.name)) for feed, rows in streams.items()]
