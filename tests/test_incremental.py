@@ -105,3 +105,8 @@ def test_small_deliveries_are_compacted_without_losing_rows(spark, tmp_path, mon
     assert len(store.folders(table)) == 3
     assert sorted(row.order_id for row in store.read(table).collect()) == [*"abcd", "first"]
     assert not merge(store, "a", [order("a")])
+
+
+def test_a_delivery_is_refused_by_a_store_without_staging(spark, tmp_path):
+    with pytest.raises(LookupError, match="stg_orders"):
+        merge(Store(spark, tmp_path), "first", [order("1")])

@@ -101,6 +101,14 @@ def test_partitions_are_replaced_emptied_or_left_alone(spark, tmp_path):
     assert store.folders(NUMBERS)["2"] == untouched
 
 
+def test_a_store_can_be_moved(spark, tmp_path):
+    store = Store(spark, tmp_path / "here")
+    store.replace(NUMBERS, spark.range(25))
+    store.commit()
+    moved = (tmp_path / "here").rename(tmp_path / "over there")
+    assert Store(spark, moved).read(NUMBERS).count() == 25
+
+
 def test_a_second_writer_cannot_overwrite_a_commit(spark, tmp_path):
     first, second = Store(spark, tmp_path), Store(spark, tmp_path)
     first.commit()

@@ -97,7 +97,7 @@ def _feed_paths(args: argparse.Namespace) -> dict[Feed, str]:
 
 def _existing_store(spark: SparkSession, args: argparse.Namespace) -> Store:
     store = Store(spark, args.folder)
-    if not store.version:
+    if not store.table_names():
         raise SystemExit(f"There is no warehouse in {args.folder}; run rebuild first.")
     return store
 

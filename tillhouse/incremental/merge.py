@@ -60,7 +60,7 @@ def merge_delivery(store: Store, name: str, delivery: Mapping[Feed, DataFrame])
         log.warning("Skipping delivery %s, which is merged already", name)
         return False
 
-    feeds = [feed for feed in FEEDS if STAGING[feed] in store]
+    feeds = [feed for feed in FEEDS if STAGING[feed] in store or feed in delivery]
     earlier = {feed: store.read(STAGING[feed]) for feed in feeds}
     partition = f"delivery {store.version}"
     for_each(store.spark, delivery, lambda feed: _stage(store, feed, delivery[feed], partition))

@@ -15,6 +15,7 @@ from tillhouse.rules import DEFAULT_RULES, Rules
 from tillhouse.session import for_each
 from tillhouse.sources.csv_feeds import read_feed
 from tillhouse.sources.datasets import table_path
+from tillhouse.sources.filesystem import Folder
 from tillhouse.sources.store import WHOLE, Store, Table
 from tillhouse.warehouse import tables
 from tillhouse.warehouse.model import SalesModel
@@ -55,8 +56,8 @@ def link_staging(
     """Start the warehouse afresh from the staging tables of a data folder, without copying them."""
     _start_afresh(store, rules)
     for feed in feeds:
-        location = {WHOLE: table_path(data_dir, feed.staging_table)}
-        store.register(tables.STAGING[feed], feed.staged_schema, location)
+        source = Folder(store.spark, table_path(data_dir, feed.staging_table))
+        store.register(tables.STAGING[feed], feed.staged_schema, {WHOLE: source.absolute_path})
 
 
 def build_clean(store: Store, before_write: BeforeWrite = proceed) -> None:

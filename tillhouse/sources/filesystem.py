@@ -14,6 +14,11 @@ class Folder:
         self._root = self._path_of(self.path)
         self._files = self._root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
+    @property
+    def absolute_path(self) -> str:
+        """The path with its scheme, which means the same from any working directory."""
+        return self._files.makeQualified(self._root).toString()
+
     def glob(self, pattern: str) -> list[str]:
         """The sorted paths that match a pattern, relative to this folder."""
         return [self._relative(status, pattern) for status in self._matches(pattern)]

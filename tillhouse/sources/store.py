@@ -18,7 +18,10 @@ from pyspark.sql.types import StructType
 from tillhouse.sources.filesystem import Folder
 from tillhouse.sources.scratch import materialize, scratch_folder
 
+# The only partition of a table without ``partition_by``.
 WHOLE = "all"
+# Stands for the store's root in a manifest, so that the store can be moved or opened by any path.
+HERE = "./"
 
 
 @dataclass(frozen=True)
@@ -64,7 +67,8 @@ class Store:
 
     def folders(self, table: Table) -> dict[str, str]:
         """Where each partition of the table lies; empty for a table that is not stored."""
-        return dict(self._tables[table.name]["folders"]) if table in self else {}
+        recorded = self._tables[table.name]["folders"] if table in self else {}
+        return _rebased(recorded, HERE, f"{self.root}/")
 
     def read(self, table: Table, partitions: Iterable[str] | None = None) -> DataFrame:
         """The table as it is now, or only the named partitions; later writes do not change it."""
@@ -95,7 +99,8 @@ class Store:
 
     def register(self, table: Table, schema: StructType, folders: dict[str, str]) -> None:
         """Make existing folders the table's partitions, without copying them."""
-        self._tables[table.name] = {"schema": schema.jsonValue(), "folders": folders}
+        recorded = _rebased(folders, f"{self.root}/", HERE)
+        self._tables[table.name] = {"schema": schema.jsonValue(), "folders": recorded}
 
     def clear(self) -> None:
         """Unpublish all tables and notes. Their files stay, for readers that are still running."""
@@ -151,3 +156,10 @@ class Store:
 def scratch_store(spark: SparkSession, purpose: str) -> Store:
     """An empty store in the shared scratch space."""
     return Store(spark, scratch_folder(spark, purpose))
+
+
+def _rebased(folders: dict[str, str], old: str, new: str) -> dict[str, str]:
+    return {
+        name: new + path.removeprefix(old) if path.startswith(old) else path
+        for name, path in folders.items()
+    }
