@@ -1,5 +1,7 @@
 """Streams across restarts: nothing is lost, doubled or brought back."""
 
+import shutil
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -46,3 +48,17 @@ def test_an_older_version_does_not_bring_a_removed_order_back(spark, tmp_path):
     assert arrive(order("1")) == ["1"]
     assert arrive(order("1", order_date="n/a", loaded_at=LATE)) == []
     assert arrive(order("1", loaded_at=EARLY), order("2", loaded_at=EARLY)) == ["2"]
+
+
+def test_new_files_are_not_mistaken_for_old_batches_after_a_lost_checkpoint(spark, tmp_path):
+    def run(root: str) -> set[str]:
+        files = watch_feed(spark, str(tmp_path / "in"), ORDERS)
+        runner.start(spark, root, {ORDERS: files}).awaitTermination()
+        return {row.order_id for row in Store(spark, root).read(STAGING[ORDERS]).collect()}
+
+    write_csv(tmp_path / "in" / "a.csv", ORDERS, [order("a")])
+    run(str(tmp_path / "store"))
+    without_checkpoint = shutil.ignore_patterns("checkpoints")
+    restored = shutil.copytree(tmp_path / "store", tmp_path / "restored", ignore=without_checkpoint)
+    write_csv(tmp_path / "in" / "b.csv", ORDERS, [order("b")])
+    assert run(str(restored)) == {"a", "b"}

@@ -44,7 +44,9 @@ def start(
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
         delivery = {feed: batch.where(F.col("feed") == feed.name) for feed in streams}
-        merge_delivery(Store(spark, root), f"{name} {batch_id}", delivery)
+        # Batch ids restart if the checkpoint is lost, but then the query's id changes too.
+        query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        merge_delivery(Store(spark, root), f"{name} {query_id} {batch_id}", delivery)
 
     tagged, *others = [rows.withColumn("feed", F.lit(feed.name)) for feed, rows in streams.items()]
     for other in others:
