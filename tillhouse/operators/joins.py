@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A sieve has at most 2^21 words of 64 bits. With ten million keys it passes 1% of the other rows.
+# A sieve has at most 2^21 words of 64 bits. With ten million keys it passes about 1% of other rows.
 SIEVE_ADDRESS_BITS = 21
 
 

@@ -17,7 +17,7 @@ SETTINGS = {
     # Joins on customers, products and orders rely on these two to split hot keys.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Recording the Python call site of every expression slows down plan building severalfold.
+    # Recording the Python call site of every expression slows down plan building.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
