@@ -1,7 +1,8 @@
 """Working space in the cluster's shared checkpoint folder."""
 
 import tempfile
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,8 @@ from tillhouse.sources.filesystem import Folder
 
 Key = TypeVar("Key")
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new folder that every executor can reach, kept until the Spark application ends."""
@@ -39,6 +42,20 @@ def materialize_all(
     return dict(zip(frames, for_each(spark, frames.values(), keep)))
 
 
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free each action's shuffle files when it ends, for steps that store their result.
+
+    Otherwise the files of all steps pile up until the next garbage collection.
+    """
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
