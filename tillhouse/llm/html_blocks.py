@@ -35,6 +35,8 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# Eight digits already exceed every code point, and Python refuses to read thousands.
+_DECIMAL_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 _RAW_END = {tag: re.compile(rf"</{tag}(?:[\s/][^>]*)?>", re.IGNORECASE) for tag in RAW_TEXT}
 
 
@@ -45,6 +47,7 @@ class TagPath:
     parent: "TagPath | None"
     tag: str
     names: str = ""
+    classes: str = ""
     elements: int = 0
 
 
@@ -115,7 +118,7 @@ class _Reader:
 
     def text(self, raw: str) -> None:
         if not self._stack[-1].hidden:
-            text = unescape(raw)
+            text = unescape(_DECIMAL_REFERENCE.sub(r"&#\1", raw)) if "&" in raw else raw
             self._parts.append(text)
             self._after_break &= text.isspace()
             if self._depths["a"]:
@@ -138,10 +141,9 @@ class _Reader:
             opened = _Open(tag, outer.path, outer.branch, outer.block_depth, hidden)
         else:
             self.end_block()
-            names = " ".join(values[name] for name in ("class", "id", "role") if name in values)
-            path = branch = self._path(outer.branch, tag, names)
-            if tag in LAYOUT and not names:
-                branch = self._path(outer.branch, tag, names, path.elements)
+            path = branch = self._path(outer.branch, tag, values)
+            if tag in LAYOUT and not path.names:
+                branch = self._path(outer.branch, tag, values, path.elements)
             opened = _Open(tag, path, branch, len(self._stack), hidden)
         self._depths[tag].append(len(self._stack))
         self._stack.append(opened)
@@ -181,19 +183,16 @@ class _Reader:
             if tag := self._stack.pop().tag:
                 self._depths[tag].pop()
 
-    def _path(self, parent: TagPath, tag: str, names: str, position: int = 0) -> TagPath:
+    def _path(self, parent: TagPath, tag: str, values: dict, position: int = 0) -> TagPath:
+        names = " ".join(values[name] for name in ("class", "id", "role") if name in values)
         key = (parent, tag, names, position)
         if key not in self._known:
-            self._known[key] = TagPath(parent, tag, names)
+            self._known[key] = TagPath(parent, tag, names, values.get("class", ""))
             self.page.paths.append(self._known[key])
         self._known[key].elements += 1
         return self._known[key]
 
 
-def _is_hidden(attributes: dict[str, str]) -> bool:
-    return (
-        "hidden" in attributes
-        or attributes.get("aria-hidden") == "true"
-        or "style" in attributes
-        and bool(_INVISIBLE.search(attributes["style"]))
-    )
+def _is_hidden(values: dict[str, str]) -> bool:
+    styled_away = bool(_INVISIBLE.search(values.get("style", "")))
+    return styled_away or "hidden" in values or values.get("aria-hidden") == "true"

@@ -35,6 +35,12 @@ LANDMARKS = frozenset(("article", "main"))
 MIN_UNLINKED_SHARE = 0.4
 # What is left of a measure when it spreads to a path that is only loosely related.
 DAMPING = 0.2
+# For text in total and per block, and for punctuation in total and per block.
+FUSION_WEIGHTS = (0.45, 0.2, 0.25, 0.1)
+# Declared furniture with less text than this is never taken for a wrapper of the whole page.
+MIN_WRAPPER_CHARS = 300
+# How many blocks before the first selected one the headline may stand.
+HEADLINE_REACH = 3
 
 _PUNCTUATION = re.compile("[.,;:!?。，、；：！？،؟।]")
 _NAME_WORDS = re.compile("[A-Z]?[a-z]+|[A-Z]+")
@@ -73,7 +79,7 @@ def main_text(html: str, threshold: float = 0.6) -> str:
     chosen = [scores[block.path] >= bar for block in blocks]
     # The headline and the lead often stand just outside the element that holds the paragraphs.
     first = chosen.index(True)
-    for place in range(first - 1, max(first - 4, -1), -1):
+    for place in range(first - 1, max(first - HEADLINE_REACH, 0) - 1, -1):
         if blocks[place].path.tag == "h1":
             chosen[place:first] = [block.path.tag in PROSE_TAGS for block in blocks[place:first]]
             break
@@ -81,8 +87,8 @@ def main_text(html: str, threshold: float = 0.6) -> str:
 
 
 def _fused(measures: Measures) -> float:
-    """A weighted geometric mean, in which totals count more than ratios and text more than marks."""
-    return math.prod(value**power for value, power in zip(measures, (0.45, 0.2, 0.25, 0.1)))
+    """The weighted geometric mean."""
+    return math.prod(value**weight for value, weight in zip(measures, FUSION_WEIGHTS))
 
 
 def _totals(paths: list[TagPath], amounts: Iterator[tuple[TagPath, int]]) -> Counter:
@@ -97,30 +103,35 @@ def _totals(paths: list[TagPath], amounts: Iterator[tuple[TagPath, int]]) -> Cou
 
 def _candidate_blocks(page: Page) -> list[Block]:
     """The blocks whose paths are neither declared furniture nor mostly links."""
-    paths, blocks = page.paths, page.blocks
-    prose = _totals(paths, ((block.path, block.unlinked) for block in blocks))
-    headlines = _totals(paths, ((path, path.tag in ("h1", "main")) for path in paths))
+    surplus = Counter()
+    for block in page.blocks:
+        surplus[block.path] += block.unlinked - MIN_UNLINKED_SHARE * len(block.text)
+    candidates = {path for path, amount in surplus.items() if amount >= 0} - _furniture(page)
+    return [block for block in page.blocks if block.path in candidates]
+
+
+def _furniture(page: Page) -> set[TagPath]:
+    """The paths within declared furniture, except for the headings in an article's own header."""
+    root, *paths = page.paths
+    prose = _totals(page.paths, ((block.path, block.unlinked) for block in page.blocks))
+    anchors = _totals(page.paths, ((path, path.tag in ("h1", "main")) for path in paths))
+
+    def wraps_page(path: TagPath) -> bool:
+        """Some sites put everything in a form, or name the outermost element after its sidebar."""
+        share = prose[path] / prose[root] if prose[path] >= MIN_WRAPPER_CHARS else 0
+        return share > 0.5 if anchors[path] else share > 0.9 and path.tag == "form"
+
     furniture, in_landmark, title_areas = set(), set(), set()
-    for path in paths[1:]:
-        if path.tag in LANDMARKS or path.parent in in_landmark:
-            in_landmark.add(path)
+    for path in paths:
         words = {word.lower() for word in _NAME_WORDS.findall(_MODIFIERS.sub("", path.names))}
         marks = (words & FURNITURE_WORDS) | ({path.tag} & FURNITURE_TAGS)
-        # Some sites wrap everything in a form, or name the outermost element after its sidebar.
-        wraps_page = prose[path] > max(prose[paths[0]] / 2, 200) and headlines[path]
-        wraps_page = wraps_page or path.tag == "form" and prose[path] > max(0.9 * prose[paths[0]], 500)
-        if path.parent in title_areas or (
-            marks == {"header"} and path.parent in in_landmark and path.parent not in furniture
-        ):
+        if path.parent in title_areas or (marks == {"header"} and path.parent in in_landmark):
             title_areas.add(path)
-            if path.tag not in HEADINGS:
-                furniture.add(path)
-        elif path.parent in furniture or marks and not wraps_page:
+        elif path.parent in furniture or (marks and not wraps_page(path)):
             furniture.add(path)
-    surplus = Counter()
-    for block in blocks:
-        surplus[block.path] += block.unlinked - MIN_UNLINKED_SHARE * len(block.text)
-    return [block for block in blocks if block.path not in furniture and surplus[block.path] >= 0]
+        elif path.tag in LANDMARKS or path.parent in in_landmark:
+            in_landmark.add(path)
+    return furniture | {path for path in title_areas if path.tag not in HEADINGS}
 
 
 class _PathTree:
@@ -139,6 +150,9 @@ class _PathTree:
                 self.first[path], path = place, path.parent
         self.count = _totals(paths, ((block.path, 1) for block in blocks))
         self.prose = _totals(paths, ((block.path, block.unlinked) for block in blocks))
+        self.sections = Counter()
+        for path in paths:
+            self.sections[path.parent, path.classes] += path.elements * (path.tag == "section")
         self.scope = self._scope()
         self.containers = self._containers()
 
@@ -173,23 +187,29 @@ class _PathTree:
         """Running text belongs with its neighbours; a layout box only if they surround it."""
         if path.tag in PROSE_TAGS or path.tag in GROUPING_TAGS:
             return True
+        if self._is_chapter(path) and self._is_chapter(donor.parent or donor):
+            return True
         in_article = self.containers[donor].tag == "article" and path.tag != "article"
         return in_article or self.first[donor] <= self.first[path] <= self.last[donor]
 
+    def _is_chapter(self, path: TagPath) -> bool:
+        return path.tag == "section" and self.sections[path.parent, path.classes] > 1
+
+    def _is_mere_wrapper(self, path: TagPath) -> bool:
+        """Whether an element only groups running text, or only holds a single block."""
+        if path.tag in LANDMARKS:
+            return False
+        if self.count[path] <= path.elements and (path.elements > 1 or not path.names):
+            return True
+        return path.tag in GROUPING_TAGS - {"li", "tr"} or self._is_chapter(path)
+
     def _containers(self) -> dict[TagPath, TagPath]:
         """For each path, the element whose other text is likely to be of a piece with it."""
         enclosing = {self.paths[0]: self.paths[0]}
         for path in self.paths[1:]:
             outer = enclosing[path.parent]
-            wraps_one_block = self.count[path] <= path.elements
-            see_through = (
-                path.tag in GROUPING_TAGS - {"li", "tr"}
-                or path.tag != "article" and outer.tag == "article"
-                or path.tag == "section" and path.elements > 1
-                or wraps_one_block and path.tag not in LANDMARKS and outer.parent is not None
-                and (path.elements > 1 or not path.names)
-            )
-            enclosing[path] = outer if see_through else path
+            in_article = outer.tag == "article" and path.tag != "article"
+            enclosing[path] = outer if in_article or self._is_mere_wrapper(path) else path
         return {
             path: enclosing[path if len(blocks) > path.elements else path.parent or path]
             for path, blocks in self.blocks_at.items()
