@@ -80,7 +80,7 @@ def label_preferences(
     size = max(len(winners), len(losers)) if len(winners) and len(losers) else 0
     random = np.random.default_rng(0)
     pairs = {
-        name: np.concatenate([np.resize(random.permutation(ids), size) for _ in range(rounds)])
+        name: np.concatenate([np.resize(random.permuted(ids), size) for _ in range(rounds)])
         for name, ids in (("winner_id", winners), ("loser_id", losers))
     }
     return labels.sparkSession.createDataFrame(pa.table(pairs))
