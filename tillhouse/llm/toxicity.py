@@ -2,7 +2,7 @@
 
 One weighted sum of hashed words and word stems places a text on a latent scale, and ordered
 thresholds cut that scale into grades: P(grade > k) = sigmoid(sum - threshold[k]). The weights are
-sparse and never negative, so harmless text cannot make up for abuse, however much there is of it.
+sparse and never negative, so no choice of harmless words can cancel out abusive ones.
 """
 
 from collections.abc import Iterator
@@ -14,14 +14,18 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.batches import annotate, lists, slices, text_of
+from tillhouse.llm.batches import annotate, lists, offsets_of, ranges, slices, text_of
 from tillhouse.llm.training import bounded_sample, sigmoid
 from tillhouse.llm.words import ALPHANUMERIC, Words, fold
 from tillhouse.sources.scratch import materialize
 
 FEATURE_BITS = 22
 # Words also count through their first bytes, so that unseen inflections are recognised.
-STEM_BYTES = (5, 7)
+STEM_BYTES = (4, 5, 6)
+# The length at which counts are taken as they are. Otherwise they are scaled by the square root of
+# the ratio of lengths, with a margin: plain counts would condemn long texts, densities tiny ones.
+PASSAGE_WORDS = 150
+MARGIN_WORDS = 30
 MAX_STEPS = 2000
 TOLERANCE = 1e-4
 
@@ -43,7 +47,7 @@ def fit_severity(
     text: str = "text",
     max_examples: int = 40_000,
     max_features: int = 2048,
-    sparsity: float = 1.0,
+    sparsity: float = 0.5,
 ) -> SeverityModel:
     """Fit on up to ``max_examples`` documents that have an integer ``grade`` in ``labels``.
 
@@ -64,9 +68,9 @@ def fit_severity(
 
     def count(batches: Iterator[pa.Array]):
         columns = _columns_of(features)
-        for texts in batches:
-            rows, present, values = _feature_values(texts, columns)
-            lengths = np.bincount(rows, minlength=len(texts))
+        for words in map(_words, batches):
+            rows, present, values = next(_feature_values(words, columns, words.counts))
+            lengths = np.bincount(rows, minlength=len(words.counts))
             yield lists(lengths, present), lists(lengths, values)
 
     counted = annotate(examples, F.col("text"), "present array<int>, value array<float>", count)
@@ -89,18 +93,17 @@ def fit_severity(
 def grade_severity(docs: DataFrame, model: SeverityModel, text: str = "text") -> DataFrame:
     """Add the median ``grade``, the ``expected_severity`` and all ``grade_probabilities``.
 
-    Where two grades are equally good medians the lower is given. Null or empty text has no
-    features and gets the grade of a text without evidence. Each row is read whole and on its own,
-    so repeated rows give repeated results and an empty table an empty one. Other columns pass
-    through, except that those named like the new ones are replaced.
+    A text of any length is read whole, and is graded no lower than its worst passage, so padding
+    cannot hide abuse. Where two grades are equally good medians the lower is given. Null or empty
+    text gets the grade of a text without evidence. Repeated rows give repeated results and an empty
+    table an empty one. Other columns pass through, except that those named like the new ones are
+    replaced.
     """
 
     def compute(batches: Iterator[pa.Array]):
         columns = _columns_of(model.features)
         for texts in batches:
-            rows, present, values = _feature_values(texts, columns)
-            latent = np.bincount(rows, model.weights[present] * values, len(texts))
-            above = latent[:, None] - model.thresholds
+            above = _latent(_words(texts), columns, model.weights)[:, None] - model.thresholds
             chances = -np.diff(sigmoid(above), axis=1, prepend=1.0, append=0.0)
             yield (
                 model.grades[(above > 0).sum(axis=1)],
@@ -168,14 +171,16 @@ def fit_cumulative_link(
     return point[:width], point[width:]
 
 
-def _occurrences(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The text and the hashed feature of every word and stem."""
-    words = Words(fold(texts), ALPHANUMERIC)
-    owners = words.owners()
+def _words(texts: pa.Array) -> Words:
+    return Words(fold(texts), ALPHANUMERIC)
+
+
+def _occurrences(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """The word number and the hashed feature of every word and stem."""
     stems = [words.stem_hashes(length) for length in STEM_BYTES]
-    rows = np.concatenate([owners, *(owners[chosen] for chosen, _ in stems)])
+    positions = np.concatenate([np.arange(len(words)), *(chosen for chosen, _ in stems)])
     hashes = np.concatenate([words.hashes(), *(hashes for _, hashes in stems)])
-    return rows, (hashes >> np.uint64(64 - FEATURE_BITS)).view(np.int64)
+    return positions, (hashes >> np.uint64(64 - FEATURE_BITS)).view(np.int64)
 
 
 def _columns_of(features: np.ndarray) -> np.ndarray:
@@ -185,34 +190,59 @@ def _columns_of(features: np.ndarray) -> np.ndarray:
     return columns
 
 
-def _feature_values(texts: pa.Array, columns: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The rows, columns and values of the texts' sparse matrix; values are log(1 + count)."""
-    rows, features = _occurrences(texts)
+def _feature_values(
+    words: Words, columns: np.ndarray, *divisions: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For each division of the words into rows of given lengths, a sparse matrix.
+
+    It comes as rows, columns and values, and a value is log(1 + scaled count).
+    """
+    positions, features = _occurrences(words)
     places = columns[features]
     known = np.flatnonzero(places >= 0)
-    cells, counts = np.unique(rows[known] << FEATURE_BITS | places[known], return_counts=True)
-    return cells >> FEATURE_BITS, cells & ((1 << FEATURE_BITS) - 1), np.log1p(counts)
+    for lengths in divisions:
+        rows = np.searchsorted(np.cumsum(lengths), positions[known], side="right")
+        cells, counts = np.unique(rows << FEATURE_BITS | places[known], return_counts=True)
+        rows, present = np.divmod(cells, 1 << FEATURE_BITS)
+        scales = np.sqrt((PASSAGE_WORDS + MARGIN_WORDS) / (lengths + MARGIN_WORDS))
+        yield rows, present, np.log1p(counts * scales[rows])
+
+
+def _latent(words: Words, columns: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Each text's place on the scale: that of the whole or of its worst passage, if higher."""
+    pieces = np.maximum(words.counts // PASSAGE_WORDS, 1)
+    total, parts = words.counts.repeat(pieces), pieces.repeat(pieces)
+    divisions = words.counts, (total + ranges(np.zeros_like(pieces), pieces)) // parts
+    matrices = _feature_values(words, columns, *divisions)
+    whole, passages = (
+        np.bincount(rows, weights[present] * values, len(lengths))
+        for lengths, (rows, present, values) in zip(divisions, matrices)
+    )
+    return np.maximum(whole, np.maximum.reduceat(passages, offsets_of(pieces)[:-1]))
 
 
 def _promising_features(examples: DataFrame, count: int) -> np.ndarray:
-    """The features whose texts lie the most standard errors above the mean grade."""
-    mean = examples.agg(F.avg("grade")).first()[0]
+    """The features whose texts are above the lowest grade most often, in standard errors."""
+    sizes = dict(examples.groupBy("grade").count().collect()) or {0: 1}
+    lowest = min(sizes)
+    usual_share = 1 - sizes[lowest] / sum(sizes.values())
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        holders, total = np.zeros((2, 1 << FEATURE_BITS), np.int64)
+        texts = np.zeros((1 << FEATURE_BITS, 2), np.int32)
         for batch in batches:
             for part in slices(batch["text"]):
-                rows, features = _occurrences(batch["text"][part])
-                cells = np.sort(features << 32 | rows)
+                words = _words(batch["text"][part])
+                positions, features = _occurrences(words)
+                cells = np.sort(features << 32 | words.owners()[positions])
                 cells = cells[np.diff(cells, prepend=-1) > 0]
-                grades = batch["grade"][part].to_numpy().astype(np.int64)
-                np.add.at(holders, cells >> 32, 1)
-                np.add.at(total, cells >> 32, grades[cells & 0xFFFFFFFF])
-        seen = np.flatnonzero(holders)
-        yield pa.record_batch({"feature": seen, "holders": holders[seen], "total": total[seen]})
-
-    tallies = examples.mapInArrow(tally, "feature long, holders long, total long")
-    excess = (F.sum("total") - F.sum("holders") * F.lit(mean)) / F.sqrt(F.sum("holders"))
+                raised = (batch["grade"][part].to_numpy() > lowest)[cells & 0xFFFFFFFF]
+                np.add.at(texts.ravel(), 2 * (cells >> 32) + raised, np.int32(1))
+        seen = np.flatnonzero(texts[:, 0] | texts[:, 1])
+        yield pa.record_batch({"feature": seen, "plain": texts[seen, 0], "raised": texts[seen, 1]})
+
+    tallies = examples.mapInArrow(tally, "feature long, plain int, raised int")
+    holders = F.sum("plain") + F.sum("raised")
+    excess = (F.sum("raised") - usual_share * holders) / F.sqrt(holders)
     ranked = tallies.groupBy("feature").agg(excess.alias("excess")).where("excess > 0")
     best = ranked.orderBy(F.desc("excess"), "feature").limit(count)
     return np.array([row.feature for row in best.collect()], np.int64)
