@@ -3,10 +3,8 @@
 1. A screen sets aside the documents with too many shingles of their own (``shingles``).
 2. Documents with equal sets are collapsed, so exact copies cost nothing further.
 3. Shingles are counted over the distinct sets, and each set gets its prefix ``signatures``.
-4. Sets are packed into blocks of bounded size, near their likely partners. Blocks that share a
-   signature are verified against each other, which yields link counts and a spanning forest.
-   No pair of documents is ever a row, and a large group of near copies spreads over many tasks.
-5. The forests are merged into connected components.
+4. Sets that share a signature are compared in blocks of bounded size (``verification``).
+5. The links are merged into connected components.
 
 Shingles are compared by 64-bit hashes.
 """
@@ -16,24 +14,17 @@ from hashlib import blake2b
 from itertools import pairwise
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.batches import annotate, lists, offsets_of, slices, text_of
 from tillhouse.llm.shingles import screen_documents, shingle_sets
 from tillhouse.llm.signatures import prefix_signatures
+from tillhouse.llm.verification import Verifier
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.joins import sieve, skew_join
-from tillhouse.sources.scratch import materialize, releasing_shuffles
-
-# A block holds about this many shingles, and no set counts as fewer than the second number.
-BLOCK_SHINGLES = 1 << 17
-MIN_SET_WEIGHT = 1 << 9
-# The most cells of a membership matrix that a task holds at once.
-MATRIX_CELLS = 1 << 22
+from tillhouse.sources.scratch import Workspace, releasing_shuffles
 
 
 def similarity_classes(
@@ -41,7 +32,8 @@ def similarity_classes(
     width: int = 5,
     percent: int = 75,
     class_limits: Sequence[int] = (16, 1024),
-    block_shingles: int = BLOCK_SHINGLES,
+    block_shingles: int = 1 << 17,
+    count_links: bool = True,
     text: str = "text",
 ) -> DataFrame:
     """Per document: ``doc_id``, ``n_shingles``, ``component_id`` and ``n_links``.
@@ -49,7 +41,8 @@ def similarity_classes(
     Two documents are linked if 100 * intersection >= ``percent`` * union for their sets of
     ``width``-word shingles. ``n_links`` counts a document's linked documents, exact copies
     included, and ``component_id`` is the smallest id that links lead to. ``class_limits`` and
-    ``block_shingles`` affect only the cost.
+    ``block_shingles`` affect only the cost. Counting every link among many differing near copies
+    takes quadratic work; without ``count_links`` that is avoided and ``n_links`` is left out.
 
     A text that is null or has no word has no shingles and no links. Texts of any length are used
     whole. Rows without an id are left out, and rows that repeat an id are one document with the
@@ -60,32 +53,17 @@ def similarity_classes(
         raise ValueError("percent must be between 50 and 100")
     texts = docs.select(F.col("doc_id").cast("long"), text_of(text).alias("text"))
     texts = texts.where("doc_id IS NOT NULL")
+    work = Workspace(docs.sparkSession)
     with releasing_shuffles(docs.sparkSession):
-        screened = materialize(screen_documents(texts, width, percent))
-        members = materialize(_shingled(texts, screened.where("contender").select("doc_id"), width))
-        sets = materialize(_distinct_sets(members))
-        signed = materialize(_signed(sets, percent, class_limits))
-        homes = materialize(_home_blocks(signed, block_shingles))
-        links = materialize(_verified(signed, homes, _block_pairs(signed, homes), percent))
-    components = connected_components(links.selectExpr("set_id AS src", "root AS dst"))
-    partners = links.groupBy("set_id").agg(F.sum("partners").alias("partners"))
-    classes = (
-        sets.join(partners, "set_id", "left")
-        .join(components.withColumnRenamed("node", "set_id"), "set_id", "left")
-        .selectExpr(
-            "digest",
-            "coalesce(component, set_id) AS component_id",
-            "copies - 1 + coalesce(partners, 0) AS n_links",
-        )
-    )
-    compared = skew_join(members, classes, "digest", how="left").selectExpr(
-        "doc_id",
-        "n_shingles",
-        "coalesce(component_id, doc_id) AS component_id",
-        "coalesce(n_links, 0) AS n_links",
-    )
-    alone = screened.where("NOT contender").selectExpr("doc_id", "n_shingles", "doc_id", "0L")
-    return compared.union(alone)
+        screened = work.keep(screen_documents(texts, width, percent))
+        members = work.keep(_shingled(texts, screened.where("contender").select("doc_id"), width))
+        sets = work.keep(_distinct_sets(members))
+        signed = work.keep(_signed(sets, percent, class_limits))
+        verifier = Verifier(signed, percent, block_shingles, work.keep)
+        links = verifier.all_links() if count_links else verifier.spanning_links()
+        alone = screened.where("NOT contender").selectExpr("doc_id", "n_shingles", "doc_id", "0L")
+        classes = _classes(members, sets, links).union(alone)
+        return work.advance(classes if count_links else classes.drop("n_links"))
 
 
 def drop_near_duplicates(
@@ -96,7 +74,7 @@ def drop_near_duplicates(
     Of rows that repeat an id, the one with the greatest text stays. Rows without an id are
     compared with nothing and all stay. The columns are unchanged.
     """
-    classes = similarity_classes(docs, width, percent, text=text)
+    classes = similarity_classes(docs, width, percent, count_links=False, text=text)
     surplus = classes.where("doc_id != component_id").select("doc_id")
     rows = docs.select("doc_id", text_of(text).alias("text"), F.struct("*").alias("row"))
     by_id = rows.where("doc_id IS NOT NULL").groupBy("doc_id")
@@ -162,92 +140,22 @@ def _signed(sets: DataFrame, percent: int, class_limits: Sequence[int]) -> DataF
     return ranked.mapInArrow(sign, layout)
 
 
-def _home_blocks(signed: DataFrame, block_shingles: int) -> DataFrame:
-    """Each set's ``block``, unless it shares no signature.
-
-    Sets gather around the first holder of their most widely held signature. Any assignment would
-    give the same links; this one keeps the number of block pairs low.
-    """
-    weight = F.greatest(F.size("tokens"), F.lit(MIN_SET_WEIGHT)).alias("weight")
-    postings = signed.select("set_id", weight, F.explode("signatures").alias("signature"))
-    buckets = postings.groupBy("signature").agg(
-        F.count("*").alias("held"), F.min("set_id").alias("first")
-    )
-    anchored = (
-        skew_join(postings, buckets.where("held > 1"), "signature")
-        .groupBy("set_id", "weight")
-        .agg(F.expr("min(struct(-held, first)).first AS anchor"))
-    )
-    loads = anchored.groupBy("anchor").agg(F.ceil(F.sum("weight") / block_shingles).alias("pieces"))
-    block = F.xxhash64("anchor", F.pmod(F.xxhash64("set_id"), "pieces"))
-    return skew_join(anchored, loads, "anchor").select("set_id", block.alias("block"))
-
-
-def _block_pairs(signed: DataFrame, homes: DataFrame) -> DataFrame:
-    """Each ``block`` with itself and with every greater ``other`` block that shares a signature."""
-    held = signed.select("set_id", "signatures").join(homes, "set_id")
-    held = held.select("block", F.explode("signatures").alias("signature")).distinct()
-    # Signatures that span the same blocks give the same pairs, so one of them is enough.
-    spans = held.groupBy("signature").agg(
-        F.count("*").alias("blocks"),
-        F.bit_xor("block").alias("checksum"),
-        F.bit_xor(F.xxhash64("block")).alias("second_checksum"),
+def _classes(members: DataFrame, sets: DataFrame, links: DataFrame) -> DataFrame:
+    """Hand each set's component and number of links to the documents that have that set."""
+    components = connected_components(links.selectExpr("set_id AS src", "root AS dst"))
+    partners = links.groupBy("set_id").agg(F.sum("partners").alias("partners"))
+    classes = (
+        sets.join(partners, "set_id", "left")
+        .join(components.withColumnRenamed("node", "set_id"), "set_id", "left")
+        .selectExpr(
+            "digest",
+            "coalesce(component, set_id) AS component_id",
+            "copies - 1 + coalesce(partners, 0) AS n_links",
+        )
     )
-    telling = (
-        spans.where("blocks > 1")
-        .groupBy("blocks", "checksum", "second_checksum")
-        .agg(F.min("signature").alias("signature"))
+    return skew_join(members, classes, "digest", how="left").selectExpr(
+        "doc_id",
+        "n_shingles",
+        "coalesce(component_id, doc_id) AS component_id",
+        "coalesce(n_links, 0) AS n_links",
     )
-    bridges = materialize(skew_join(held, telling, "signature"))
-    across = skew_join(bridges, bridges.withColumnRenamed("block", "other"), "signature")
-    across = across.where("block < other").select("block", "other")
-    return across.union(homes.select("block", "block")).distinct()
-
-
-def _verified(signed: DataFrame, homes: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
-    """Per pair of blocks and linked set: its ``partners`` there, and the ``root`` they lead to."""
-    sets = F.collect_list(F.struct("set_id", "n_shingles", "copies", "tokens")).alias("sets")
-    blocks = materialize(signed.join(homes, "set_id").groupBy("block").agg(sets))
-    pairs = pairs.withColumn("other", F.nullif(F.col("other"), F.col("block")))
-    halves = skew_join(pairs, blocks.toDF("other", "other_sets"), "other", how="left")
-    tiles = skew_join(halves, blocks, "block").select("sets", "other_sets")
-
-    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for sides in (batch.columns for batch in batches):
-            found = [_links(one.values, other.values, percent) for one, other in zip(*sides)]
-            yield pa.record_batch(list(np.hstack(found)), names=["set_id", "partners", "root"])
-
-    return tiles.mapInArrow(verify, "set_id long, partners long, root long")
-
-
-def _links(block: pa.StructArray, other: pa.StructArray | None, percent: int) -> np.ndarray:
-    """Rows of set ids, partner counts and roots, for links within a block or between two."""
-    sets = block if other is None else pa.concat_arrays([block, other])
-    *numbers, tokens = sets.flatten()
-    ids, sizes, copies = (column.to_numpy() for column in numbers)
-    left, right = slice(0, len(block)), slice(0 if other is None else len(block), len(sets))
-    common = _intersections(tokens, left, right)
-    linked = np.zeros((len(sets), len(sets)), bool)
-    linked[left, right] = 100 * common >= percent * (sizes[left, None] + sizes[right] - common)
-    linked = linked | linked.T
-    np.fill_diagonal(linked, False)
-    roots = np.arange(len(sets))
-    while ((lower := np.where(linked, roots, roots[:, None]).min(axis=1)) != roots).any():
-        roots = lower[lower]
-    return np.stack([ids, linked @ copies, ids[roots]])[:, linked.any(axis=1)]
-
-
-def _intersections(sets: pa.ListArray, left: slice, right: slice) -> np.ndarray:
-    """How many tokens each left set shares with each right one, by products of 0/1 matrices."""
-    rows = pc.list_parent_indices(sets).to_numpy()
-    columns, _ = pd.factorize(sets.flatten().to_numpy())
-    repeated = np.bincount(columns) > 1
-    rows, columns = rows[repeated[columns]], (np.cumsum(repeated) - 1)[columns[repeated[columns]]]
-    common = np.zeros((left.stop - left.start, right.stop - right.start), np.int64)
-    width, step = int(repeated.sum()), max(MATRIX_CELLS // len(sets), 1)
-    for start in range(0, width, step):
-        chosen = (columns >= start) & (columns < start + step)
-        members = np.zeros((len(sets), min(step, width - start)), np.float32)
-        members[rows[chosen], columns[chosen] - start] = 1
-        common += (members[left] @ members[right].T).astype(np.int64)
-    return common
