@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import skew_join
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.scratch import Workspace
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -14,9 +14,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     (Kiveris et al., 2014) take a number of passes that grows with the logarithm of a chain's
     length, and never add edges. A hub's neighbours are reduced to their minimum before any shuffle.
     """
-    links = materialize(_downward(edges, "src", "dst").distinct())
+    passes = Workspace(edges.sparkSession)
+    links = passes.keep(_downward(edges, "src", "dst").distinct())
     while not _is_star_forest(links):
-        links = materialize(_small_star(_large_star(links)))
+        links = passes.advance(_small_star(_large_star(links)))
     return links.toDF("node", "component")
 
 

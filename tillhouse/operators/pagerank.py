@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import skew_join
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.scratch import Workspace, materialize
 
 STEPS_PER_WRITE = 8
 
@@ -29,10 +29,11 @@ def pagerank(arcs: DataFrame, damping: float = 0.85, tolerance: float = 1e-8) ->
     # Ranks are kept at a mean of 1, which makes every step independent of the number of nodes.
     nodes = links.where("share IS NULL")
     ranks = nodes.selectExpr("src", "1D AS rank", "1D AS previous", "1D AS momentum")
+    passes = Workspace(arcs.sparkSession)
     while True:
         for _ in range(STEPS_PER_WRITE):
             ranks = _step(links, ranks, damping)
-        ranks = materialize(ranks)
+        ranks = passes.advance(ranks)
         if ranks.where(F.abs(1 - F.col("previous") / F.col("rank")) > tolerance).isEmpty():
             total = ranks.agg(F.sum("rank")).scalar()
             return ranks.select(F.col("src").alias("node"), (F.col("rank") / total).alias("rank"))

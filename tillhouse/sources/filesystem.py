@@ -13,12 +13,16 @@ class Folder:
         self._path_of = spark._jvm.org.apache.hadoop.fs.Path
         self._root = self._path_of(self.path)
         self._files = self._root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._temporaries: dict[str, str] = {}
 
     @property
     def absolute_path(self) -> str:
         """The path with its scheme, which means the same from any working directory."""
         return self._files.makeQualified(self._root).toString()
 
+    def __contains__(self, name: str) -> bool:
+        return self._files.exists(self._child(name))
+
     def glob(self, pattern: str) -> list[str]:
         """The sorted paths that match a pattern, relative to this folder."""
         return [self._relative(status, pattern) for status in self._matches(pattern)]
@@ -62,8 +66,15 @@ class Folder:
         name = f"{prefix}-{uuid4().hex}"
         path = self.create_folder(name)
         self._files.deleteOnExit(self._child(name))
+        self._temporaries[path] = name
         return path
 
+    def remove_temporary(self, path: str) -> None:
+        """Remove early a subfolder that this very object made; any other path is refused."""
+        child = self._child(self._temporaries.pop(path))
+        self._files.delete(child, True)
+        self._files.cancelDeleteOnExit(child)
+
     def _child(self, name: str):
         return self._path_of(self._root, name)
 

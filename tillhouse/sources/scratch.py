@@ -42,6 +42,33 @@ def materialize_all(
     return dict(zip(frames, for_each(spark, frames.values(), keep)))
 
 
+class Workspace:
+    """The intermediate results of one job, which can be removed as soon as they are superseded."""
+
+    def __init__(self, spark: SparkSession, parent: str | None = None):
+        self._folder = Folder(spark, parent or _shared_root(spark))
+        self._results: dict[str, DataFrame] = {}
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """Like :func:`materialize`, until :meth:`release` or the end of the application."""
+        path = self._folder.create_temporary("tillhouse-step")
+        kept = self._results[path] = materialize(rows, f"{path}/rows")
+        return kept
+
+    def release(self, *still_needed: DataFrame) -> None:
+        """Remove everything that was kept, except for the given results."""
+        for path, rows in list(self._results.items()):
+            if not any(rows is needed for needed in still_needed):
+                self._folder.remove_temporary(path)
+                del self._results[path]
+
+    def advance(self, rows: DataFrame) -> DataFrame:
+        """Keep the next pass of an iteration, and remove those before it."""
+        kept = self.keep(rows)
+        self.release(kept)
+        return kept
+
+
 @contextmanager
 def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Have Spark free each action's shuffle files when it ends, for steps that store their result.
