@@ -106,7 +106,15 @@ def test_product_communities_have_real_structure(spark, medium_dir):
     one, other = edges.product_a.map(community), edges.product_b.map(community)
     share = edges.pair_orders / edges.pair_orders.sum()
     degrees = share.groupby(one).sum().add(share.groupby(other).sum(), fill_value=0) / 2
-    assert share[one == other].sum() - (degrees**2).sum() >= 0.4
+    assert share[one == other].sum() - (degrees**2).sum() >= 0.45
+
+    ends = {"node": [*edges.product_a, *edges.product_b], "option": [*other, *one]}
+    ties = pd.DataFrame(ends | {"share": [*share / 2] * 2}).groupby(list(ends)).share.sum()
+    for node, options in ties.groupby("node"):
+        own, strength = community[node], options.sum()
+        fit = options.get((node, own), 0) - strength * (degrees[own] - strength)
+        moves = [tie - strength * degrees[to] for (_, to), tie in options.items() if to != own]
+        assert max(moves, default=fit) <= fit + 1e-12, f"moving {node} raises modularity"
 
 
 def test_product_centrality_solves_its_equations(spark, awkward_dir):

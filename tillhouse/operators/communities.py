@@ -3,83 +3,98 @@
 ``arcs`` holds every edge in both directions, as ``src``, ``dst`` and a whole ``weight``.
 """
 
-from pyspark.sql import DataFrame
+from itertools import count
+
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import skew_join
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.scratch import Workspace, materialize
 
-# All nodes move at once, so two neighbours could swap places forever. A sweep therefore allows
-# moves only to heavier communities, or only to lighter ones. The second kind breaks up the crowd
-# that the first gathers around a hub.
-SWEEPS_TO_HEAVIER = (True, False, True)
+# If all nodes moved at once, neighbours would keep swapping places. So only this share of them do.
+MOVING_SHARE = 0.6
 
 
-def modularity_communities(arcs: DataFrame, min_gain: float = 0.02) -> DataFrame:
+def modularity_communities(arcs: DataFrame) -> DataFrame:
     """Give each ``node`` a ``community``; the same graph always gives the same grouping.
 
     Nodes join the neighbouring community that raises modularity most, communities are contracted
-    into nodes, and this repeats until a level gains less than ``min_gain``.
+    into nodes, and this repeats until no two communities gain by merging. The original nodes then
+    settle once more, so that in the result no single move raises modularity.
     """
     total = arcs.agg(F.sum("weight")).first()[0]
-    members = arcs.selectExpr("src AS node", "src AS community").distinct()
+    members, contracted = _singletons(arcs), arcs
     if total is None:
         return members
-    quality = _modularity(arcs, total)
     while True:
-        moved = _move_nodes(arcs, total)
-        arcs = materialize(_contract(arcs, moved))
-        gain = _modularity(arcs, total) - quality
-        if gain > 0:
-            members = _relabel(members, "community", moved)
-            quality += gain
-        if gain < min_gain:
-            return members
-
-
-def _modularity(arcs: DataFrame, total: int) -> float:
-    """The modularity with each node as a community; a loop holds a community's inner weight."""
-    weight = F.col("weight").cast("decimal(19,0)")
-    inner = F.when(F.col("src") == F.col("dst"), weight).otherwise(0)
-    surplus = F.sum(inner) * total - F.sum(weight) * F.sum(weight)
-    nodes = arcs.groupBy("src").agg(surplus.alias("surplus"))
-    return int(nodes.agg(F.sum("surplus")).first()[0]) / total**2
-
-
-def _move_nodes(arcs: DataFrame, total: int) -> DataFrame:
-    strengths = arcs.groupBy("src").agg(F.sum("weight").alias("strength"))
-    nodes = strengths.withColumn("community", F.col("src"))
-    for to_heavier in SWEEPS_TO_HEAVIER:
-        nodes = materialize(_sweep(arcs, nodes, total, to_heavier))
-    return nodes.selectExpr("src AS node", "community")
+        moved, improved = _settle(contracted, _singletons(contracted), total)
+        if not improved:
+            return _settle(arcs, members, total)[0]
+        members = _relabel(members, "community", moved)
+        contracted = materialize(_contract(contracted, moved))
+
+
+def _singletons(arcs: DataFrame) -> DataFrame:
+    return arcs.selectExpr("src AS node", "src AS community").distinct()
+
 
+def _settle(arcs: DataFrame, members: DataFrame, total: int) -> tuple[DataFrame, bool]:
+    """Move nodes until none gains by it; also say whether any moved.
 
-def _sweep(arcs: DataFrame, nodes: DataFrame, total: int, to_heavier: bool) -> DataFrame:
-    """Move every node to its best allowed community, or leave it where it is on a tie."""
+    Simultaneous moves can cancel out. A sweep that does not raise modularity is discarded and tried
+    with half as many nodes. The best move is always among them, and on its own it must succeed.
+    """
+    sweeps = Workspace(arcs.sparkSession)
+    strengths = arcs.groupBy("src").agg(F.sum("weight").alias("strength"))
+    start = sweeps.keep(strengths.join(members.withColumnRenamed("node", "src"), "src"))
+    nodes = sweeps.keep(_assess(arcs, start, total))
+    first = state = _summary(nodes)
+    share = MOVING_SHARE
+    for sweep in count():
+        sweeps.release(nodes)
+        if state.best.gain == 0:
+            return nodes.selectExpr("src AS node", "community"), state.fit > first.fit
+        draw = F.xxhash64("src", F.lit(sweep)) / 2.0**64 + 0.5
+        moves = (draw < share) | (F.col("src") == state.best.src)
+        community = F.when(moves, F.col("wanted")).otherwise(F.col("community")).alias("community")
+        trial = sweeps.keep(_assess(arcs, nodes.select("src", "strength", community), total))
+        if (outcome := _summary(trial)).fit > state.fit:
+            nodes, state, share = trial, outcome, MOVING_SHARE
+        else:
+            share /= 2
+
+
+def _assess(arcs: DataFrame, nodes: DataFrame, total: int) -> DataFrame:
+    """Each node's ``fit`` in its community, its ``wanted`` one, and the ``gain`` of going there.
+
+    The fits are whole numbers. But for a constant, they add up to modularity times total squared.
+    """
     masses = nodes.groupBy("community").agg(F.sum("strength").alias("mass"))
     placed = skew_join(nodes, masses, "community")
-    neighbours = skew_join(arcs.where("src != dst"), placed.withColumnRenamed("src", "dst"), "dst")
-    staying = placed.selectExpr("src", "community", "mass", "0 AS weight")
+    offered = placed.selectExpr("src AS dst", "community AS option", "mass")
+    staying = nodes.selectExpr("src", "src AS dst", "0 AS weight")
     options = (
-        neighbours.select(staying.columns)
-        .union(staying)
-        .groupBy("src", "community", "mass")
-        .agg(F.sum("weight").alias("weight"))
+        skew_join(arcs.where("src != dst").unionByName(staying), offered, "dst")
+        .groupBy("src", "option", "mass")
+        .agg(F.sum("weight").cast("decimal(19,0)").alias("weight"))
     )
-    homes = placed.selectExpr("src", "strength", "struct(mass, community) AS home")
-    option = F.struct("mass", "community")
-    allowed = option >= F.col("home") if to_heavier else option <= F.col("home")
-    stays = option == F.col("home")
-    others = F.col("mass") - F.when(stays, F.col("strength")).otherwise(0)
-    gain = F.col("weight") - F.col("strength") / total * others
+    others = "CAST(mass - if(option = community, strength, 0) AS decimal(19,0))"
     return (
-        skew_join(options, homes, "src")
-        .where(allowed)
-        .groupBy("src", "strength")
-        .agg(F.max_by("community", F.struct(gain, stays, "community")).alias("community"))
+        skew_join(options, nodes, "src")
+        .withColumn("fit", F.expr(f"weight * {total} - strength * {others}"))
+        .groupBy("src", "strength", "community")
+        .agg(
+            F.expr("max(fit) FILTER (WHERE option = community) AS fit"),
+            F.expr("max(struct(fit, option = community, option)) AS best"),
+        )
+        .selectExpr("* EXCEPT (best)", "best.option AS wanted", "best.fit - fit AS gain")
     )
 
 
+def _summary(nodes: DataFrame) -> Row:
+    return nodes.selectExpr("sum(fit) AS fit", "max(struct(gain, src)) AS best").first()
+
+
 def _contract(arcs: DataFrame, moved: DataFrame) -> DataFrame:
     relabelled = _relabel(_relabel(arcs, "src", moved), "dst", moved)
     return relabelled.groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
