@@ -17,7 +17,7 @@ from tillhouse.sources.scratch import materialize
 TILE_ITEMS = 64
 
 
-def frequent_pairs(members: DataFrame, min_baskets: int) -> DataFrame:
+def frequent_pairs(members: DataFrame, min_baskets: int, *within: str) -> DataFrame:
     """The pairs ``item_a`` < ``item_b`` that share at least ``min_baskets``, with ``baskets``.
 
     A large basket holds quadratically many pairs, nearly all of them rare. So, as in the prefix
@@ -25,19 +25,28 @@ def frequent_pairs(members: DataFrame, min_baskets: int) -> DataFrame:
     ``min_baskets - 1`` largest baskets. A frequent pair still meets in its smallest common basket,
     and only pairs that met are then looked up in the baskets they were withheld from.
 
-    ``members`` is read several times, so it should be stored.
+    Each value of the columns ``within`` is mined on its own. ``members`` is read several times, so
+    it should be stored.
     """
-    sized = materialize(_with_sizes(_of_frequent_items(members, min_baskets), ["basket"]))
+    basket, pair = [*within, "basket"], [*within, "item_a", "item_b"]
+    sized = materialize(_with_sizes(_of_frequent_items(members, min_baskets, within), basket))
     large = sized.where(F.col("size") > TILE_ITEMS)
-    largest = keep_latest(large, ["item"], ["size", "basket"], count=min_baskets - 1)
-    withheld = materialize(largest.select("basket", "item"))
-
-    met = _pairs(not_matching(sized, withheld), ["basket"]).groupBy("item_a", "item_b").count()
-    withheld_a = _lookup(met, withheld, "item_a", large, "item_b")
-    only_withheld_b = _lookup(met, withheld, "item_b", not_matching(large, withheld), "item_a")
+    largest = keep_latest(large, [*within, "item"], ["size", "basket"], count=min_baskets - 1)
+    withheld = materialize(largest.select(*basket, "item"))
+
+    def lookup(one: str, members: DataFrame, other: str) -> DataFrame:
+        """A count of 1 for each basket that was withheld from one item and holds the other."""
+        probes = skew_join(met, withheld.withColumnRenamed("item", one), *within, one)
+        hits = matching(probes, members.select(*basket, F.col("item").alias(other)))
+        # Reading the count keeps this branch's shuffle of the pairs identical, so it runs once.
+        return hits.select(*pair, F.least("count", F.lit(1)).alias("count"))
+
+    met = _pairs(not_matching(sized, withheld), basket).groupBy(*pair).count()
+    withheld_a = lookup("item_a", large, "item_b")
+    only_withheld_b = lookup("item_b", not_matching(large, withheld), "item_a")
     return (
         union_all([met, withheld_a, only_withheld_b])
-        .groupBy("item_a", "item_b")
+        .groupBy(*pair)
         .agg(F.sum("count").alias("baskets"))
         .where(F.col("baskets") >= min_baskets)
     )
@@ -47,33 +56,38 @@ def frequent_sets(members: DataFrame, min_baskets: int) -> DataFrame:
     """All sorted ``items`` of two or more that share at least ``min_baskets``, with ``baskets``.
 
     Sets grow one item at a time, as in Eclat (Zaki, 2000): among the baskets that hold a frequent
-    prefix, two items that each extend it frequently form a candidate.
+    prefix, the frequent pairs of items that extend it are the next level's sets. Each level pairs
+    its baskets once; those of a new set are then found from its rarer item.
 
     ``members`` is read several times, so it should be stored.
     """
     found = []
-    group = ["basket", "prefix"]
-    occurrences = materialize(_of_frequent_items(members, min_baskets)).withColumn(
-        "prefix", F.slice(F.array("item"), 1, 0)
-    )
+    occurrences = members.withColumn("prefix", F.slice(F.array("item"), 1, 0))
     while True:
-        grown = _pairs(_with_sizes(occurrences, group), group).select(
-            "basket",
-            F.array_append("prefix", F.col("item_a")).alias("prefix"),
-            F.col("item_b").alias("item"),
-        )
-        counts = grown.groupBy("prefix", "item").agg(F.count("*").alias("baskets"))
-        frequent = materialize(counts.where(F.col("baskets") >= min_baskets))
-        found.append(frequent)
-        if frequent.groupBy("prefix").count().where("count > 1").isEmpty():
-            items = F.array_append("prefix", F.col("item"))
-            return union_all(found).select(items.alias("items"), "baskets")
-        occurrences = materialize(matching(grown, frequent.drop("baskets")))
+        pairs = materialize(frequent_pairs(occurrences, min_baskets, "prefix"))
+        found.append(pairs.selectExpr("prefix || array(item_a, item_b) AS items", "baskets"))
+        forks = pairs.groupBy("prefix", "item_a").count().where("count > 1").drop("count")
+        if forks.isEmpty():
+            return union_all(found)
+        occurrences = materialize(_holding_both(matching(pairs, forks), occurrences))
+
 
+def _holding_both(pairs: DataFrame, occurrences: DataFrame) -> DataFrame:
+    """The baskets of each pair, with ``item_a`` added to the prefix and ``item_b`` as the item."""
+    counts = occurrences.groupBy("prefix", "item").count()
+    for side in "ab":
+        renamed = counts.toDF("prefix", f"item_{side}", f"count_{side}")
+        pairs = skew_join(pairs, renamed, "prefix", f"item_{side}")
+    rarer = pairs.withColumn("item", F.expr("if(count_a <= count_b, item_a, item_b)"))
+    probes = skew_join(rarer, occurrences, "prefix", "item")
+    probes = probes.withColumn("item", F.expr("if(item = item_a, item_b, item_a)"))
+    hits = skew_join(probes, occurrences, "prefix", "basket", "item", how="left_semi")
+    return hits.selectExpr("basket", "item_b AS item", "array_append(prefix, item_a) AS prefix")
 
-def _of_frequent_items(members: DataFrame, min_baskets: int) -> DataFrame:
-    frequent = members.groupBy("item").count().where(F.col("count") >= min_baskets)
-    return matching(members, frequent.select("item"))
+
+def _of_frequent_items(members: DataFrame, min_baskets: int, within: Sequence[str]) -> DataFrame:
+    frequent = members.groupBy(*within, "item").count().where(F.col("count") >= min_baskets)
+    return matching(members, frequent.drop("count"))
 
 
 def _with_sizes(members: DataFrame, group: Sequence[str]) -> DataFrame:
@@ -91,13 +105,3 @@ def _pairs(sized: DataFrame, group: Sequence[str]) -> DataFrame:
     # A broadcast would keep all tiles of a basket in the task that read them.
     paired = left.join(right.hint("merge"), [*group, "tile_a", "tile_b"])
     return paired.where("item_a < item_b")
-
-
-def _lookup(
-    pairs: DataFrame, withheld: DataFrame, one: str, members: DataFrame, other: str
-) -> DataFrame:
-    """A count of 1 for each basket that was withheld from ``one`` item and holds the ``other``."""
-    probes = skew_join(pairs, withheld.withColumnRenamed("item", one), one)
-    hits = matching(probes, members.select("basket", F.col("item").alias(other)))
-    # Reading the count keeps this branch's shuffle of the pairs identical, so Spark runs it once.
-    return hits.select("item_a", "item_b", F.least("count", F.lit(1)).alias("count"))
