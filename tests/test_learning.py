@@ -1,5 +1,7 @@
 """The models on held-out data, and proof that what they predict never reaches them."""
 
+from datetime import timedelta
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -12,6 +14,7 @@ from tillhouse.catalog import queries_of
 from tillhouse.learning import cancellation, customer_outlook, queries, recommendations
 from tillhouse.learning.categories import infer_categories
 from tillhouse.learning.clusters import MEASURES, customer_clusters
+from tillhouse.learning.demand import category_demand_forecast
 from tillhouse.learning.queries import CUTOFF, FORECAST_START
 from tillhouse.warehouse.model import open_model
 
@@ -101,6 +104,12 @@ def test_later_lines_change_no_outlook(spark, small_dir, predict):
     assert predictions(history) == pytest.approx(predictions(lines))
 
 
+def test_training_outcomes_span_the_whole_history(spark, small_dir):
+    snapshots = customer_outlook.snapshots(open_model(spark, small_dir).valid_lines, CUTOFF, 91)
+    span = (CUTOFF - known_sales(small_dir).order_date.min()).days
+    assert set(table_of(snapshots).as_of) == {CUTOFF - timedelta(n) for n in range(0, span, 91)}
+
+
 def test_clusters_are_tight_and_repeatable(spark, medium_dir):
     customers = rfm_values(open_model(spark, medium_dir).valid_lines)
     result = table_of(customer_clusters(customers), "customer_id")
@@ -153,6 +162,23 @@ def test_recommendations_are_the_exact_best_of_all_unbought_products(spark, smal
         assert owned[customer].isdisjoint(offered.product_id)
 
 
+def test_recommendations_do_not_depend_on_how_the_work_is_cut(spark, small_dir, monkeypatch):
+    whole = sorted(queries.product_recommendations(spark, small_dir).collect())
+    monkeypatch.setattr(recommendations, "PIECE_ROWS", 3)
+    monkeypatch.setattr("tillhouse.operators.cooccurrence.TILE_ITEMS", 4)
+    assert sorted(queries.product_recommendations(spark, small_dir).collect()) == whole
+
+
+def test_later_sales_change_no_forecast(spark, small_dir):
+    def forecast(lines):
+        result = category_demand_forecast(lines, model.products, FORECAST_START)
+        return {row[:2]: row.forecast_units for row in result.collect()}
+
+    model = open_model(spark, small_dir)
+    history = model.valid_lines.where(F.col("order_date") < FORECAST_START)
+    assert forecast(history) == pytest.approx(forecast(model.valid_lines))
+
+
 def test_forecast_beats_repeating_the_last_week(spark, medium_dir):
     result = table_of(queries.category_demand_forecast(spark, medium_dir))
     sales = defined_table(medium_dir, "sales_analysis").query("is_valid_sale == 1")

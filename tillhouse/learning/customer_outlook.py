@@ -1,7 +1,7 @@
 """Whether each customer will buy again, and how much they will spend.
 
-Both models learn from earlier snapshots: customers as they looked one, two, three and four horizons
-before the cutoff, next to what they did in the horizon that followed.
+Both models learn from earlier snapshots: customers as they looked one, two and more horizons before
+the cutoff, back to the first sale, next to what they did in the horizon that followed.
 """
 
 from datetime import date, timedelta
@@ -18,7 +18,6 @@ from tillhouse.operators.rows import require_keys
 from tillhouse.sources.scratch import materialize
 
 QUARTER_DAYS = 91
-TRAINING_SNAPSHOTS = 4
 # A customer's mean order value is pulled towards the shop's as if by this many more orders.
 PRIOR_ORDERS = 3
 UNINFORMED_PROBABILITY = 0.5
@@ -74,12 +73,15 @@ def future_customer_value(
 
 def snapshots(valid_lines: DataFrame, cutoff: date, horizon_days: int) -> DataFrame:
     """Per customer and ``as_of`` date, their orders before it and in the horizon from it on."""
-    moments = [cutoff - timedelta(horizon_days * back) for back in range(TRAINING_SNAPSHOTS + 1)]
+    # A day is an outcome of the snapshot whose horizon holds it, and history for all later ones.
+    oldest = F.ceil(F.datediff(F.lit(cutoff), "order_date") / horizon_days).cast("int")
     days = (
         require_keys(valid_lines, "customer_id")
+        .where(F.col("order_date") < cutoff + timedelta(horizon_days))
         .groupBy("customer_id", "order_date")
         .agg(F.count_distinct("order_id").alias("orders"), F.sum("net_revenue").alias("value"))
-        .withColumn("as_of", F.explode(F.lit(moments)))
+        .withColumn("back", F.explode(F.sequence(F.lit(0), oldest)))
+        .withColumn("as_of", F.date_sub(F.lit(cutoff), F.col("back") * horizon_days))
         .withColumn("age", F.datediff("as_of", "order_date"))
     )
     age, orders = F.col("age"), F.col("orders")

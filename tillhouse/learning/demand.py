@@ -9,18 +9,20 @@ from tillhouse.functions.numbers import or_zero
 from tillhouse.sources.scratch import materialize
 from tillhouse.warehouse.marts import sales_per_product
 
-LEVEL_WEEKS = 4
-RHYTHM_WEEKS = 52
-
 
 def category_demand_forecast(
-    valid_lines: DataFrame, products: DataFrame, start: date, days: int = 28
+    valid_lines: DataFrame,
+    products: DataFrame,
+    start: date,
+    days: int = 28,
+    level_weeks: int = 4,
+    rhythm_weeks: int = 52,
 ) -> DataFrame:
     """Forecast units from ``start`` on, next to the actual ones and those of the last known week.
 
-    The level is the median of the last four weeks with the weekday effect taken out, so that a
-    promotion day or a bulk order does not carry over. All categories share one weekly rhythm,
-    which a small one could not supply on its own.
+    The level is the median of the last ``level_weeks`` with the weekday effect taken out, so that a
+    promotion day or a bulk order does not carry over. All categories share the weekly rhythm of the
+    last ``rhythm_weeks``, which a small one could not supply on its own.
     """
     daily = materialize(
         sales_per_product(valid_lines, products, F.col("order_date").alias("full_date"))
@@ -36,9 +38,9 @@ def category_demand_forecast(
     weekday = F.weekday("full_date")
     sold = [or_zero(F.sum(F.when(weekday == day, F.col("units")))) + 1 for day in range(7)]
     factors = F.array([7 * units / sum(sold) for units in sold])
-    rhythm = daily.where(in_last(RHYTHM_WEEKS)).agg(factors).scalar()
+    rhythm = daily.where(in_last(rhythm_weeks)).agg(factors).scalar()
 
-    first, last = start - timedelta(weeks=LEVEL_WEEKS), start + timedelta(days - 1)
+    first, last = start - timedelta(weeks=level_weeks), start + timedelta(days - 1)
     grid = (
         daily.where(past)
         .select("category")

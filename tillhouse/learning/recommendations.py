@@ -1,7 +1,7 @@
-"""Products to offer each customer next, learned from what other customers went on to buy.
+"""Products to offer each customer next, learned from what other customers bought.
 
-Every product has a list of the products that its buyers took up at about the same time, scored by
-how often that happened. One more list ranks all products by their buyers. A customer's score for a
+Every product has a list of the other products that its buyers bought, at any time, scored by the
+share of them who did. One more list ranks all products by their buyers. A customer's score for a
 product is its best score on the lists of what they bought and on that general list.
 """
 
@@ -10,37 +10,39 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.operators.cooccurrence import frequent_pairs
 from tillhouse.operators.joins import not_matching, skew_join
 from tillhouse.operators.ranking import ordered_totals
 from tillhouse.operators.rows import keep_latest, require_keys
 from tillhouse.sources.scratch import materialize
 
-# Two first purchases of a customer are related if they are at most this many steps apart.
-CONTEXT = 5
-# Added to a product's count of relations, so that a few chance ones do not score high.
-SHRINKAGE = 50
-# Long purchase histories and long lists are handled in pieces of about this many rows.
+# Two products are related if at least this many customers bought both.
+MIN_COMMON_BUYERS = 3
+# Added to a product's count of buyers, so that the tastes of a few do not score high.
+SHRINKAGE = 10
+# Long lists are read in pieces of this many rows, which spreads the work and changes no result.
 PIECE_ROWS = 1000
 # The seed of the general list, which is no product's id.
 EVERYONE = ""
 
 
-def recommend(valid_lines: DataFrame, cutoff: date, count: int = 10) -> DataFrame:
+def recommend(
+    valid_lines: DataFrame,
+    cutoff: date,
+    count: int = 10,
+    min_common_buyers: int = MIN_COMMON_BUYERS,
+) -> DataFrame:
     """The ``count`` best-scored products that each customer had not bought before the cutoff.
 
     The best are found exactly without scoring every product (Fagin, Lotem and Naor, 2001). Only the
     head of each list is read at first. A list is read on only if its next entry could still make a
     customer's top, and then far enough to get past everything that they already own.
     """
-    purchases = materialize(
-        require_keys(valid_lines, "customer_id", "product_id")
-        .where(F.col("order_date") < cutoff)
-        .groupBy("customer_id", "product_id")
-        .agg(F.min("order_date").alias("first_bought"))
-    )
-    owned = purchases.drop("first_bought")
-    buyers = purchases.groupBy("customer_id").agg(F.count("*").alias("owned"))
-    scores = _related(skew_join(purchases, buyers, "customer_id")).unionByName(_popular(purchases))
+    history = require_keys(valid_lines, "customer_id", "product_id")
+    history = history.where(F.col("order_date") < cutoff)
+    owned = materialize(history.select("customer_id", "product_id").distinct())
+    buyers = owned.groupBy("customer_id").agg(F.count("*").alias("owned"))
+    scores = _related(owned, min_common_buyers).unionByName(_popular(owned))
     entries = materialize(ordered_totals(scores, ["seed", F.desc("score"), "product_id"]))
     extent = F.min("position").alias("first"), F.max("position").alias("last")
     lists = materialize(entries.groupBy("seed").agg(*extent))
@@ -64,29 +66,20 @@ def recommend(valid_lines: DataFrame, cutoff: date, count: int = 10) -> DataFram
     return best.select("customer_id", position, "product_id", "score")
 
 
-def _related(purchases: DataFrame) -> DataFrame:
-    """For each ``seed`` product, the share of its relations that lead to each other product."""
-    piece = F.pmod(F.xxhash64("product_id"), F.ceil(F.col("owned") / PIECE_ROWS))
-    shuffled = F.xxhash64("customer_id", "product_id")
-    in_order = Window.partitionBy("customer_id", piece).orderBy("first_bought", shuffled)
-    earlier = F.array([F.lag("product_id", step + 1).over(in_order) for step in range(CONTEXT)])
-    relations = materialize(
-        purchases.select(F.col("product_id").alias("one"), earlier.alias("earlier"))
-        .select("one", F.explode("earlier").alias("other"))
-        .dropna()
-        .selectExpr("stack(2, one, other, other, one) AS (seed, product_id)")
-        .groupBy("seed", "product_id")
-        .count()
-    )
-    totals = relations.groupBy("seed").agg(F.sum("count").alias("total"))
-    score = F.col("count") / (F.col("total") + SHRINKAGE)
-    return skew_join(relations, totals, "seed").select("seed", "product_id", score.alias("score"))
+def _related(owned: DataFrame, min_common_buyers: int) -> DataFrame:
+    """For each ``seed`` product, the share of its buyers who bought each related product."""
+    pairs = materialize(frequent_pairs(owned.toDF("basket", "item"), min_common_buyers))
+    both_ways = "stack(2, item_a, item_b, item_b, item_a) AS (seed, product_id)"
+    seeds = owned.groupBy(F.col("product_id").alias("seed")).count()
+    score = F.col("baskets") / (F.col("count") + SHRINKAGE)
+    related = skew_join(pairs.selectExpr(both_ways, "baskets"), seeds, "seed")
+    return related.select("seed", "product_id", score.alias("score"))
 
 
-def _popular(purchases: DataFrame) -> DataFrame:
-    """The general list: each product's share of all purchases."""
-    share = F.col("count") / purchases.agg(F.count("*")).scalar()
-    buyers = purchases.groupBy("product_id").count()
+def _popular(owned: DataFrame) -> DataFrame:
+    """The general list: the share of all customers who bought each product."""
+    share = F.col("count") / owned.agg(F.count_distinct("customer_id")).scalar()
+    buyers = owned.groupBy("product_id").count()
     return buyers.select(F.lit(EVERYONE).alias("seed"), "product_id", share.alias("score"))
 
 
