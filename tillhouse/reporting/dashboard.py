@@ -4,7 +4,7 @@
 datasets but the cards merely add up, so they also accept sales that are partly summed already.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import money_sum
@@ -12,6 +12,7 @@ from tillhouse.operators.ranking import dense_rank
 from tillhouse.reporting.measures import measures, net_revenue
 from tillhouse.sources.scratch import materialize
 
+GRAINS = ("year", "quarter", "month", "day")
 MONTH_COLUMNS = {month: f"month_{month:02d}" for month in range(1, 13)}
 
 
@@ -20,14 +21,15 @@ def executive_cards(sales: DataFrame) -> DataFrame:
     return measures(sales)
 
 
+def period_start(grain: str) -> Column:
+    """The first day of the year, quarter, month or day of ``order_date``."""
+    start = F.col("order_date") if grain == "day" else F.trunc("order_date", grain)
+    return start.alias("period_start")
+
+
 def revenue_trend(sales: DataFrame) -> DataFrame:
     """Net revenue per year, quarter, month and day of ``order_date``."""
-    starts = {grain: F.trunc("order_date", grain) for grain in ("year", "quarter", "month")}
-    starts["day"] = F.col("order_date")
-    periods = [
-        F.struct(F.lit(grain).alias("grain"), start.alias("period_start"))
-        for grain, start in starts.items()
-    ]
+    periods = [F.struct(F.lit(grain).alias("grain"), period_start(grain)) for grain in GRAINS]
     days = net_revenue(sales, "order_date").select(F.inline(F.array(periods)), "net_revenue")
     return net_revenue(days, "grain", "period_start")
 

@@ -65,6 +65,13 @@ def sliced_executive_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     return slicers.sliced_cards(lines, model.customers, read_selections(spark, data_dir))
 
 
+def sliced_report_charts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The revenue trend, segment columns and category matrix under every saved slicer setting."""
+    model = open_model(spark, data_dir)
+    lines = with_category(model.fact, model.products)
+    return slicers.sliced_charts(lines, model.customers, read_selections(spark, data_dir))
+
+
 def slicer_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline measures for any choice of segment, country, category, year and status."""
     model = open_model(spark, data_dir)
@@ -89,6 +96,14 @@ def category_month_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.category_month_matrix(sales_per_product(model.fact, model.products, month))
 
 
+def category_month_matrix_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Net revenue of each category in each month, with a row for every year."""
+    model = open_model(spark, data_dir)
+    periods = F.year("order_date").alias("year"), F.month("order_date").alias("month")
+    sales = sales_per_product(model.fact, model.products, *periods)
+    return dashboard.category_month_matrix(sales, "year")
+
+
 def product_units(spark: SparkSession, data_dir: str) -> DataFrame:
     """All products ranked by the units ordered."""
     model = open_model(spark, data_dir)

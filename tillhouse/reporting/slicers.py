@@ -1,4 +1,4 @@
-"""The four measures under many slicer settings at once.
+"""The four measures and the revenue charts under many slicer settings at once.
 
 Segment, country, year and status belong to a whole order, so order counts add up across them. Only
 the category can differ within an order. Orders are therefore counted once per category setting,
@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import skew_join
-from tillhouse.reporting.measures import measures_of, order_tallies, summed_tallies
+from tillhouse.reporting.dashboard import GRAINS, period_start
+from tillhouse.reporting.measures import measures_of, net_revenue, order_tallies, summed_tallies
 
 # Each slicer's column, and the list of a saved selection that holds its chosen values.
 SLICERS = {
@@ -44,23 +45,53 @@ def slicer_cube(lines: DataFrame, customers: DataFrame) -> DataFrame:
 
 def sliced_cards(lines: DataFrame, customers: DataFrame, selections: DataFrame) -> DataFrame:
     """The measures under each saved selection. A null or empty list passes every line."""
-    # From here on a null element stands for all categories, as it does among the lines.
-    chosen = F.array_sort(F.array_distinct(F.array_compact("categories")))
-    scope = F.when(_is_set("categories"), chosen).otherwise(F.array(F.lit(None)))
-    scoped = selections.withColumn("scope", scope)
+    scoped = selections.withColumn("scope", _category_scope())
     scopes = scoped.groupBy("scope").agg(F.min("selection_id").alias("scope_id"))
     members = scopes.select("scope_id", F.explode("scope").alias("member"))
 
     in_scope = _also_in_all_categories(lines).join(members, F.equal_null("category", "member"))
     cells = _cells(in_scope, customers, "scope_id")
-    selected = skew_join(cells, skew_join(scoped, scopes, "scope"), "scope_id")
-    for name in ORDER_SLICERS:
-        values = SLICERS[name]
-        selected = selected.where(~_is_set(values) | F.array_contains(values, F.col(name)))
+    selected = _passing(skew_join(cells, skew_join(scoped, scopes, "scope"), "scope_id"))
     tallies = selected.groupBy("selection_id").agg(*summed_tallies())
     return measures_of(selections.join(tallies, "selection_id", "left"), "selection_id")
 
 
+def sliced_charts(lines: DataFrame, customers: DataFrame, selections: DataFrame) -> DataFrame:
+    """Under each saved selection, net revenue over time, by segment, and by category and month.
+
+    Revenue adds up, so the lines are summed per day and slicer values before they meet a selection.
+    """
+    per_customer = net_revenue(lines, "customer_id", "category", "status", "order_date")
+    located = skew_join(per_customer, customers, "customer_id")
+    cells = net_revenue(located.withColumn("year", F.year("order_date")), *SLICERS, "order_date")
+    scoped = cells.withColumn("scope", F.explode(F.array("category", F.lit(None))))
+    members = selections.withColumn("member", F.explode(_category_scope()))
+    selected = _passing(scoped.join(members, F.equal_null("scope", "member")))
+    no_label, no_period = F.lit(None).cast("string"), F.lit(None).cast("date")
+    axes = {grain: (no_label, period_start(grain)) for grain in GRAINS}
+    axes["segment"] = F.col("segment"), no_period
+    axes["matrix"] = F.col("category"), period_start("month")
+    points = [
+        F.struct(F.lit(chart).alias("chart"), label.alias("label"), start.alias("period_start"))
+        for chart, (label, start) in axes.items()
+    ]
+    plotted = selected.select("selection_id", F.inline(F.array(points)), "net_revenue")
+    return net_revenue(plotted, "selection_id", "chart", "label", "period_start")
+
+
+def _category_scope() -> Column:
+    """A selection's distinct categories; a null element stands for all, as among the lines."""
+    chosen = F.array_sort(F.array_distinct(F.array_compact("categories")))
+    return F.when(_is_set("categories"), chosen).otherwise(F.array(F.lit(None)))
+
+
+def _passing(cells: DataFrame) -> DataFrame:
+    """The cells that pass the order slicers of the selection that they are joined to."""
+    for name in ORDER_SLICERS:
+        cells = cells.where(~_is_set(SLICERS[name]) | F.array_contains(SLICERS[name], F.col(name)))
+    return cells
+
+
 def _is_set(values: str) -> Column:
     return F.coalesce(F.array_size(values), F.lit(0)) > 0
 
