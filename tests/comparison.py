@@ -1,5 +1,6 @@
 """Comparing query results with each other and with their SQL definitions."""
 
+import csv
 import math
 from pathlib import Path
 
@@ -36,6 +37,15 @@ def rows_of(frame: DataFrame) -> list[dict]:
     return frame.toArrow().to_pylist()
 
 
+def exported(warehouse: str | Path, view: str, column: str) -> list[str]:
+    """The sorted values that a plain CSV reader finds in a mart's export folder."""
+    values = []
+    for path in (Path(warehouse) / "exports" / view).rglob("*.csv"):
+        with path.open(encoding="utf-8", newline="") as file:
+            values += [row[column] for row in csv.DictReader(file)]
+    return sorted(values)
+
+
 def assert_same_rows(actual: list[dict], expected: list[dict]) -> None:
     """Equal as multisets, exactly except for doubles, which may differ in their last digits."""
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"

@@ -21,10 +21,13 @@ def test_a_warehouse_is_built_updated_published_and_queried(spark, tmp_path, cap
 
     (tmp_path / "rules.json").write_text('{"invalid_statuses": ["refunded"]}')
     run("rebuild", *delivery("first", "delivered"), f"--rules={tmp_path / 'rules.json'}")
-    run("merge", "monday", *delivery("second", "refunded"))
+    second = delivery("second", "refunded")
+    run("merge", "monday", second[0])
+    assert "20.00|" in run("refresh", "tuesday", *second)
     run("watch", *delivery("third", "cancelled"), "--add", "daily_totals")
 
     assert "|30.00" in run("publish")
+    assert "30.00|" in run("withdraw", "2020-01-01", "2020-01-08")
     assert "|20.00" in run("sql", "SELECT sum(lifetime_value) FROM vw_customer_kpis")
     assert "|3 " in run("sql", "SELECT total_orders FROM daily_totals")
     run("query", "revenue_summary", f"--parquet={tmp_path / 'out'}")

@@ -6,11 +6,13 @@ from tests.awkward_data import awkward_tables
 from tests.builders import EARLY, LATE, line, model_of, order, staged
 from tests.comparison import assert_same_rows, rows_of
 from tillhouse.feeds import FEEDS, ORDER_ITEMS, ORDERS
+from tillhouse.incremental.deltas import Delta
 from tillhouse.incremental.figures import DAILY_TOTALS
 from tillhouse.incremental.merge import LIVE_TABLES, add_live_tables, merge_delivery
 from tillhouse.session import for_each
 from tillhouse.sources.store import Store
 from tillhouse.warehouse import tables
+from tillhouse.warehouse.staging import Staging
 
 
 def store_of(spark, root, live_tables, orders, lines=()) -> Store:
@@ -97,16 +99,57 @@ def test_a_merge_counts_once_when_it_is_stopped_resumed_and_repeated(spark, tmp_
 
 
 def test_small_deliveries_are_compacted_without_losing_rows(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("tillhouse.incremental.merge.DELIVERIES_PER_COMPACTION", 3)
-    store = store_of(spark, tmp_path, [], [order("first")])
-    for name in "abcd":
-        merge(store, name, [order(name)])
-    table = tables.STAGING[ORDERS]
-    assert len(store.folders(table)) == 3
-    assert sorted(row.order_id for row in store.read(table).collect()) == [*"abcd", "first"]
+    monkeypatch.setattr("tillhouse.warehouse.staging.COMPACTION_FAN_IN", 2)
+    store = store_of(spark, tmp_path, [], [], [line("first", "1")])
+    for name in "abcde":
+        merge(store, name, lines=[line(name, " 1")])
+    assert len(store.folders(tables.STAGING[ORDER_ITEMS])) == 3
+    staging = Staging(store)
+    rows = staging.rows(ORDER_ITEMS)
+    ids = rows.select("order_item_id"), rows.selectExpr("trim(order_id) AS order_id")
+    for found in (rows, *(staging.lookup(ORDER_ITEMS, wanted) for wanted in ids)):
+        assert sorted(row.order_item_id for row in found.collect()) == [*"abcde", "first"]
     assert not merge(store, "a", [order("a")])
 
 
+def test_a_replay_is_refused_after_any_number_of_other_deliveries(spark, tmp_path):
+    store = store_of(spark, tmp_path, [], [])
+    assert merge(store, "first", [order("1")])
+    store.notes["merged"] |= {f"other {number}": 0 for number in range(5000)}
+    assert merge(store, "last", [order("2")])
+    assert not merge(Store(spark, tmp_path), "first", [order("1")])
+
+
+def test_only_affected_records_are_reworked_even_if_sieves_saturate(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tillhouse.operators.joins.sieve", lambda rows, keys: rows)
+    lines = [line(str(key), str(key // 2)) for key in range(200)]
+    store = store_of(spark, tmp_path, [], [order(str(key)) for key in range(100)], lines)
+    delivery = {ORDERS: [order(" 1")], ORDER_ITEMS: [line("10", "7", loaded_at=LATE)]}
+    delta = Delta(store, Staging(store), {f: staged(spark, f, delivery[f]) for f in FEEDS})
+    affected = [sorted(int(row[0]) for row in delta.before.staged(f).collect()) for f in FEEDS]
+    assert affected == [[1, 5, 7], [2, 3, 10, 11, 14, 15]]
+
+
+@pytest.mark.parametrize("history", [300, 3000])
+def test_a_lookup_reads_no_more_from_a_longer_history(spark, tmp_path, monkeypatch, history):
+    monkeypatch.setattr("tillhouse.sources.sorted_files.ROWS_PER_FILE", 50)
+    lines = [line(str(key), str(history - key)) for key in range(history)]
+    staging = Staging(store_of(spark, tmp_path, [], [], lines))
+    wanted = staged(spark, ORDER_ITEMS, [lines[7], lines[-1], line("unknown", "unknown")])
+    for column in ("order_item_id", "order_id"):
+        found = staging.lookup(ORDER_ITEMS, wanted.select(column))
+        assert_same_rows(rows_of(found), [lines[7], lines[-1]])
+        assert len(found.inputFiles()) == 2
+
+
+def test_merges_never_read_all_of_staging(spark, tmp_path, monkeypatch):
+    live = [table for table in LIVE_TABLES if table.name != "load_figures"]
+    store = store_of(spark, tmp_path, live, [order("1")], [line("1", "1")])
+    rows = Staging.rows
+    monkeypatch.setattr(Staging, "rows", lambda self, feed, partitions: rows(self, feed, partitions))
+    assert merge(store, "next", [order("1", order_date="", loaded_at=LATE)], [line("2", "2")])
+
+
 def test_a_delivery_is_refused_by_a_store_without_staging(spark, tmp_path):
     with pytest.raises(LookupError, match="stg_orders"):
         merge(Store(spark, tmp_path), "first", [order("1")])

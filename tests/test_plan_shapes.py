@@ -67,3 +67,32 @@ def test_a_stored_fact_is_read_with_pruned_columns_and_pushed_filters(spark, sma
     assert "Join" not in plan
     assert "ReadSchema: struct<order_date:date,net_revenue:decimal(22,2),status:string>" in plan
     assert "EqualTo(customer_id,7)" in plan_of(lookups.lines_with(store, "customer_id", "7"))
+
+
+@pytest.mark.parametrize(
+    ("name", "shuffles"),
+    [("revenue_by_segment", 7), ("category_month_matrix", 10), ("customer_detail", 7)],
+)
+def test_summed_sides_are_joined_without_further_shuffles(cluster_like, small_dir, name, shuffles):
+    result = queries_of("reporting")[name](cluster_like, small_dir)
+    result.collect()
+    final_plan = plan_of(result).partition("== Initial Plan ==")[0]
+    assert final_plan.count("- Exchange hashpartitioning") == shuffles
+
+
+def test_saved_selections_are_broadcast_to_the_lines(spark, small_dir):
+    result = queries.sliced_executive_cards(spark, small_dir)
+    result.collect()
+    assert re.search(r"BroadcastHashJoin \[coalesce\(category", plan_of(result))
+
+
+def test_the_dashboard_parses_each_export_once(spark, small_dir, monkeypatch):
+    replace, plans = Store.replace, []
+
+    def record(store: Store, table, rows: DataFrame) -> None:
+        plans.append(plan_of(rows))
+        replace(store, table, rows)
+
+    monkeypatch.setattr(Store, "replace", record)
+    queries_of("plans")["refresh_dashboard"](spark, small_dir)
+    assert len(plans) == 8 and not any("FileScan csv" in plan for plan in plans)

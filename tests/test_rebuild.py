@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.builders import line, order, write_csv
-from tests.comparison import assert_same_rows, rows_of
+from tests.comparison import assert_same_rows, exported, rows_of
 from tillhouse.feeds import ORDER_ITEMS, ORDERS
 from tillhouse.operators.constraints import ConstraintViolation
 from tillhouse.plans import lookups, publishing
@@ -43,6 +43,8 @@ def test_nothing_of_an_earlier_run_survives_a_rebuild(spark, tmp_path, feeds, ta
     write_csv(tmp_path / "items" / "a.csv", ORDER_ITEMS, [line("9", "9", product_id="9")])
     assert {row.row_count for row in rebuild(spark, *feeds, target).collect()} == {1}
     assert {len(rows) for rows in contents(Store(spark, target)).values()} == {1}
+    assert exported(target, "vw_sales_analysis", "order_id") == ["9"]
+    assert exported(target, "vw_customer_kpis", "customer_id") == ["9"]
     assert spark.sql("SELECT product_id FROM vw_sales_analysis").collect() == [("9",)]
     assert spark.sql("SELECT customer_id FROM vw_customer_kpis").collect() == [("9",)]
 
@@ -52,6 +54,8 @@ def test_resuming_keeps_finished_layers_and_ends_like_one_run(spark, tmp_path, f
     with pytest.raises(RebuildStopped, match="star layer before fact_sales"):
         rebuild(spark, *feeds, target, should_stop=lambda table: table == tables.FACT_SALES)
     stopped = Store(spark, target)
+    assert stopped.table_names() == []
+    stopped.resume_draft()
     assert tables.DIM_CUSTOMERS not in stopped
     assert any("dim_customers" in folder for folder in stopped.obsolete_folders())
 
@@ -74,13 +78,15 @@ def test_layers_built_under_other_rules_are_not_resumed(spark, feeds, target):
     assert open_model(spark, target).valid_lines.isEmpty()
 
 
-def test_a_star_with_broken_keys_is_not_published(spark, feeds, target, monkeypatch):
+def test_broken_keys_leave_the_last_good_warehouse(spark, feeds, target, monkeypatch):
     sound_fact = star.fact_sales
 
     def broken_fact(items, orders):
         fact = sound_fact(items, orders)
         return fact.union(fact.replace("1", "unknown", "product_id"))
 
+    rebuild(spark, *feeds, target)
+    good = contents(Store(spark, target))
     monkeypatch.setattr(star, "fact_sales", broken_fact)
     with pytest.raises(ConstraintViolation) as raised:
         rebuild(spark, *feeds, target)
@@ -88,7 +94,8 @@ def test_a_star_with_broken_keys_is_not_published(spark, feeds, target, monkeypa
         "fact_sales primary key": 3,
         "fact_sales keys missing from dim_products": 1,
     }
-    assert tables.FACT_SALES not in Store(spark, target)
+    for name, rows in contents(Store(spark, target)).items():
+        assert_same_rows(rows, good[name])
 
 
 def test_lookups_read_only_what_they_need(spark, feeds, target):

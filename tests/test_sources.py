@@ -13,7 +13,7 @@ from tests.comparison import assert_same_rows, rows_of
 from tillhouse.feeds import ORDER_ITEMS
 from tillhouse.sources.csv_exports import read_export, write_export
 from tillhouse.sources.csv_feeds import read_feed
-from tillhouse.sources.scratch import scratch_folder
+from tillhouse.sources.scratch import Workspace, scratch_folder
 from tillhouse.sources.store import Store, Table
 
 NUMBERS = Table("numbers", key=("id",), partition_by="id div 10")
@@ -125,6 +125,28 @@ def test_replaced_folders_are_listed_but_not_removed(spark, tmp_path):
     assert store.obsolete_folders() == [str(replaced)] and replaced.exists()
 
 
+def test_a_draft_is_durable_but_invisible_and_not_obsolete(spark, tmp_path):
+    store = Store(spark, tmp_path)
+    store.replace(NUMBERS, spark.range(3))
+    store.commit()
+    store.replace(NUMBERS, store.keep(spark.range(5)))
+    store.save_draft()
+    reopened = Store(spark, tmp_path)
+    assert reopened.read(NUMBERS).count() == 3 and reopened.obsolete_folders() == []
+    reopened.resume_draft()
+    assert reopened.read(NUMBERS).count() == 5 and not any((tmp_path / "work").iterdir())
+
+
+def test_a_workspace_removes_only_its_own_superseded_results(spark, tmp_path):
+    (tmp_path / "foreign").mkdir()
+    passes = Workspace(spark, str(tmp_path))
+    rows = passes.keep(spark.range(3))
+    rows = passes.advance(rows.union(rows))
+    assert rows.count() == 6 and len(list(tmp_path.iterdir())) == 2
+    passes.release()
+    assert [path.name for path in tmp_path.iterdir()] == ["foreign"]
+
+
 def test_scratch_space_lies_in_the_checkpoint_folder(spark):
     folder = scratch_folder(spark, "test")
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()

@@ -7,6 +7,7 @@ from pyspark.errors import StreamingQueryException
 
 from tests.builders import EARLY, LATE, order, staged, write_csv
 from tillhouse.feeds import ORDERS
+from tillhouse.plans.layers import load_staging
 from tillhouse.sources.csv_feeds import watch_feed
 from tillhouse.sources.store import Store
 from tillhouse.streaming import runner
@@ -50,15 +51,27 @@ def test_an_older_version_does_not_bring_a_removed_order_back(spark, tmp_path):
     assert arrive(order("1", loaded_at=EARLY), order("2", loaded_at=EARLY)) == ["2"]
 
 
-def test_new_files_are_not_mistaken_for_old_batches_after_a_lost_checkpoint(spark, tmp_path):
-    def run(root: str) -> set[str]:
+def test_each_file_is_staged_exactly_once_after_a_lost_checkpoint(spark, tmp_path):
+    def run(root: str) -> list[str]:
         files = watch_feed(spark, str(tmp_path / "in"), ORDERS)
         runner.start(spark, root, {ORDERS: files}).awaitTermination()
-        return {row.order_id for row in Store(spark, root).read(STAGING[ORDERS]).collect()}
+        return sorted(row.order_id for row in Store(spark, root).read(STAGING[ORDERS]).collect())
 
     write_csv(tmp_path / "in" / "a.csv", ORDERS, [order("a")])
     run(str(tmp_path / "store"))
     without_checkpoint = shutil.ignore_patterns("checkpoints")
     restored = shutil.copytree(tmp_path / "store", tmp_path / "restored", ignore=without_checkpoint)
     write_csv(tmp_path / "in" / "b.csv", ORDERS, [order("b")])
-    assert run(str(restored)) == {"a", "b"}
+    assert run(str(restored)) == ["a", "b"]
+
+
+def test_watching_a_folder_that_was_loaded_adds_only_its_new_files(spark, tmp_path):
+    folder, store = tmp_path / "in box", Store(spark, tmp_path / "store")
+    write_csv(folder / "a.csv", ORDERS, [order("a"), order("b")])
+    load_staging(store, {ORDERS: str(folder)})
+    store.commit()
+    write_csv(folder / "sent_again.csv", ORDERS, [order("b")])
+    files = watch_feed(spark, str(folder), ORDERS)
+    runner.start(spark, store.root, {ORDERS: files}).awaitTermination()
+    rows = Store(spark, store.root).read(STAGING[ORDERS]).collect()
+    assert sorted(row.order_id for row in rows) == ["a", "b", "b"]

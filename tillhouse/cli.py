@@ -4,15 +4,18 @@ import argparse
 import json
 import logging
 from collections.abc import Callable, Sequence
+from datetime import datetime
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.catalog import all_queries
 from tillhouse.feeds import ORDER_ITEMS, ORDERS, Feed
+from tillhouse.incremental import upkeep
 from tillhouse.incremental.merge import LIVE_TABLES, merge_delivery
 from tillhouse.plans import publishing
 from tillhouse.plans.rebuild import rebuild
+from tillhouse.plans.views import publish_live_views
 from tillhouse.rules import Rules
 from tillhouse.session import create_session
 from tillhouse.sources.csv_exports import write_export
@@ -46,10 +49,22 @@ def _rebuild(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge a delivery of CSV files into a warehouse."""
-    delivery = {feed: read_feed(spark, path, feed) for feed, path in _feed_paths(args).items()}
-    if not delivery:
-        raise SystemExit("Give --orders, --items or both.")
-    merge_delivery(_existing_store(spark, args), args.name, delivery)
+    merge_delivery(_existing_store(spark, args), args.name, _delivery(spark, args))
+
+
+def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge a delivery, check all keys and replace the CSV exports, all or nothing."""
+    upkeep.refresh(_existing_store(spark, args), args.name, _delivery(spark, args)).show()
+
+
+def _withdraw(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Take the loads of a period back out of a warehouse."""
+    upkeep.withdraw(_existing_store(spark, args), args.start, args.end).show()
+
+
+def _views(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Publish both marts as catalog views that follow the warehouse."""
+    publish_live_views(_existing_store(spark, args), args.database)
 
 
 def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -65,6 +80,7 @@ def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
     model = SalesModel.from_store(store)
     publishing.deliver_kpis(model, store)
     publishing.export_marts(model, store)
+    publishing.commit(store)
     datasets = publishing.refresh_dashboard(store)
     store.commit()
     datasets.show(truncate=False)
@@ -95,6 +111,13 @@ def _feed_paths(args: argparse.Namespace) -> dict[Feed, str]:
     return {feed: path for feed, path in paths.items() if path}
 
 
+def _delivery(spark: SparkSession, args: argparse.Namespace) -> dict[Feed, DataFrame]:
+    paths = _feed_paths(args)
+    if not paths:
+        raise SystemExit("Give --orders, --items or both.")
+    return {feed: read_feed(spark, path, feed, with_source=True) for feed, path in paths.items()}
+
+
 def _existing_store(spark: SparkSession, args: argparse.Namespace) -> Store:
     store = Store(spark, args.folder)
     if not store.table_names():
@@ -143,8 +166,13 @@ def _arguments() -> argparse.ArgumentParser:
     rebuilding = with_feeds(add(_rebuild), required=True)
     rebuilding.add_argument("--resume", action="store_true", help="keep the finished layers")
     rebuilding.add_argument("--rules", type=Path, help="a JSON file of business rules")
-    merging = with_feeds(add(_merge), required=False)
-    merging.add_argument("name", help="the delivery's name; each name is merged once")
+    for run in (_merge, _refresh):
+        merging = with_feeds(add(run), required=False)
+        merging.add_argument("name", help="the delivery's name; each name is merged once")
+    withdrawing = add(_withdraw)
+    withdrawing.add_argument("start", type=datetime.fromisoformat, help="the first load time to go")
+    withdrawing.add_argument("end", type=datetime.fromisoformat, help="the first load time to stay")
+    add(_views).add_argument("database", help="the catalog database that gets the views")
     watching = with_feeds(add(_watch), required=True)
     watching.add_argument("--every", help='keep running and look this often, such as "1 minute"')
     names = [table.name for table in LIVE_TABLES]

@@ -4,8 +4,8 @@ Those records' staged versions form a small warehouse of their own. Running the
 definitions over it, without and with the delivery, gives every table's changes. So there are no
 separate merge rules that could drift from a rebuild, and stale or repeated rows change nothing.
 
-Staging is sieved rather than joined, so it is never shuffled. The few unaffected records that slip
-through are the same without and with the delivery, and cancel out.
+The versions are looked up by id, so the cost follows the delivery and not the history. Withdrawing
+rows is the same comparison read backwards.
 """
 
 from collections.abc import Callable, Mapping
@@ -18,81 +18,83 @@ from pyspark.sql import functions as F
 
 from tillhouse.feeds import FEEDS, ORDER_ITEMS, ORDERS, Feed
 from tillhouse.functions.numbers import AMOUNT
-from tillhouse.operators.joins import sieve
 from tillhouse.operators.rows import require_keys, signed_changes, union_all
-from tillhouse.sources.scratch import materialize, materialize_all
+from tillhouse.sources.scratch import materialize_all
 from tillhouse.sources.store import Store, Table
-from tillhouse.warehouse.cleaning import keyed_versions, latest_versions
 from tillhouse.warehouse.model import SalesModel
+from tillhouse.warehouse.staging import Staging
 
 
 class Delta:
-    """A delivery of staged rows, set against the model of everything delivered before.
+    """A delivery of staged rows, set against the ``other`` rows that a store has staged.
 
     With both feeds it covers the affected orders with all their lines, so that figures per order
-    can be compared too. ``keep`` stores an intermediate result.
+    can be compared too. In a ``withdrawal`` the delivered rows go instead of coming.
     """
 
     def __init__(
         self,
-        model: SalesModel,
+        store: Store,
+        other: Staging,
         delivery: Mapping[Feed, DataFrame],
-        keep: Callable[[DataFrame], DataFrame] = materialize,
+        withdrawal: bool = False,
     ):
         self.delivery = delivery
-        self._model = model
-        self._keep = keep
+        self.rules = SalesModel.from_store(store).rules
+        self._other = other
+        self._withdrawal = withdrawal
+        self._keep = store.keep
         self._lock = Lock()
 
     @property
     def before(self) -> SalesModel:
-        """The affected records as they were, looked up once for all tables."""
-        with self._lock:
-            return SalesModel(self._earlier_versions.get, self._model.rules)
+        """The affected records as they were."""
+        return self._affected(with_delivery=self._withdrawal)
 
     @property
     def after(self) -> SalesModel:
-        """The affected records with the delivery applied."""
-        before = self.before
-        return SalesModel(
-            lambda feed: before.staged(feed).unionByName(self.delivery[feed]), before.rules
-        )
+        """The affected records as they will be."""
+        return self._affected(with_delivery=not self._withdrawal)
 
     def changes(self, rows_of: Callable[[SalesModel], DataFrame]) -> DataFrame:
         """The rows that go (``sign`` -1) and come (+1) in a table of orders or of lines."""
         return signed_changes(rows_of(self.before), rows_of(self.after))
 
+    def _affected(self, with_delivery: bool) -> SalesModel:
+        with self._lock:
+            versions = self._other_versions
+        if with_delivery:
+            versions = {feed: versions[feed].unionByName(self.delivery[feed]) for feed in versions}
+        return SalesModel(versions.get, self.rules)
+
     @cached_property
-    def _earlier_versions(self) -> dict[Feed, DataFrame]:
-        versions = {
-            feed: latest_versions(sieve(keyed_versions(self._model.staged(feed), feed), keys), feed)
-            for feed, keys in self._affected_keys().items()
-        }
-        return materialize_all(versions, self._keep)
-
-    def _affected_keys(self) -> dict[Feed, DataFrame]:
-        keys = {feed: _ids(rows, feed.key) for feed, rows in self.delivery.items()}
-        if len(keys) < len(FEEDS):
-            return keys
-        staged_lines = _ids(self._model.staged(ORDER_ITEMS), "order_item_id", "order_id")
-        former_orders = sieve(staged_lines, keys[ORDER_ITEMS]).select("order_id")
-        named_orders = _ids(self.delivery[ORDER_ITEMS], "order_id")
-        orders = self._keep(union_all([keys[ORDERS], named_orders, former_orders]).distinct())
-        their_lines = sieve(staged_lines, orders).select("order_item_id")
-        return {ORDERS: orders, ORDER_ITEMS: keys[ORDER_ITEMS].union(their_lines)}
+    def _other_versions(self) -> dict[Feed, DataFrame]:
+        """All other versions of the affected records, looked up once for all tables."""
+        found = {feed: self._other.lookup(feed, ids) for feed, ids in self._affected_ids().items()}
+        return materialize_all(found, self._keep)
+
+    def _affected_ids(self) -> dict[Feed, DataFrame]:
+        ids = {feed: _ids(rows, feed.key) for feed, rows in self.delivery.items()}
+        if len(ids) < len(FEEDS):
+            return ids
+        naming_orders = [*self.delivery.values(), self._other.lookup(ORDER_ITEMS, ids[ORDER_ITEMS])]
+        orders = self._keep(union_all(_ids(rows, "order_id") for rows in naming_orders).distinct())
+        their_lines = _ids(self._other.lookup(ORDER_ITEMS, orders), ORDER_ITEMS.key)
+        lines = self._keep(ids[ORDER_ITEMS].union(their_lines).distinct())
+        return {ORDERS: orders, ORDER_ITEMS: lines}
 
 
 @dataclass(frozen=True)
 class LiveTable:
     """A stored table with its batch definition and the way in which a delivery updates it.
 
-    An update that ``reads_history`` from the clean tables or the fact runs after those are current.
+    ``history`` names the stored tables that the update reads; it runs after those are current.
     """
 
     table: Table
     build: Callable[[SalesModel], DataFrame]
     update: Callable[[Store, Delta], None]
-    reads_history: bool = False
+    history: tuple[Table, ...] = ()
 
 
 def fact_changes(delta: Delta) -> DataFrame:
@@ -113,6 +115,5 @@ def fact_changes(delta: Delta) -> DataFrame:
     )
 
 
-def _ids(staged: DataFrame, *columns: str) -> DataFrame:
-    trimmed = staged.select([F.trim(column).alias(column) for column in columns])
-    return require_keys(trimmed, *columns)
+def _ids(staged: DataFrame, column: str) -> DataFrame:
+    return require_keys(staged.select(F.trim(column).alias(column)), column)

@@ -5,25 +5,22 @@ and the result is the same however the rows are split into deliveries and in wha
 """
 
 import logging
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import DataFrame
 
 from tillhouse.feeds import FEEDS, Feed
 from tillhouse.incremental import figures, monitors, warehouse_tables
 from tillhouse.incremental.deltas import Delta
+from tillhouse.plans import publishing
 from tillhouse.session import for_each
 from tillhouse.sources.store import Store, Table
 from tillhouse.warehouse.model import SalesModel
-from tillhouse.warehouse.tables import STAGING
+from tillhouse.warehouse.staging import Staging, append_staged, compact_staged
+from tillhouse.warehouse.tables import CLEAN, FACT_SALES, STAGING
 
 log = logging.getLogger(__name__)
 
-# How many names of merged deliveries a store remembers.
-REMEMBERED_DELIVERIES = 1000
-# Each delivery is staged in a folder of its own, and this many are then rewritten as one.
-DELIVERIES_PER_COMPACTION = 100
-
 LIVE_TABLES = {
     live.table: live
     for live in (*warehouse_tables.LIVE_TABLES, *figures.LIVE_TABLES, *monitors.LIVE_TABLES)
@@ -31,54 +28,61 @@ LIVE_TABLES = {
 
 
 def add_live_tables(store: Store, wanted: Iterable[Table], feeds: Iterable[Feed] = FEEDS) -> None:
-    """Build the wanted tables that the store lacks from what is staged; merges then keep them."""
+    """Ready a store for merges: sort its staging, and build the wanted tables that it lacks.
+
+    The tables whose history these need are built as well. Merges then keep them all current.
+    """
     for feed in feeds:
         if STAGING[feed] not in store:
             store.register(STAGING[feed], feed.staged_schema, {})
+    for_each(store.spark, feeds, lambda feed: compact_staged(store, feed))
     anything_staged = any(store.folders(table) for table in STAGING.values())
-    model = SalesModel.from_store(store)
 
     def build(table: Table) -> None:
-        rows = LIVE_TABLES[table].build(model)
+        rows = LIVE_TABLES[table].build(SalesModel.from_store(store))
         if anything_staged:
             store.replace(table, rows)
         else:
             store.register(table, rows.schema, {})
 
-    for_each(store.spark, [table for table in wanted if table not in store], build)
+    needed = {table for one in wanted for table in (one, *LIVE_TABLES[one].history)}
+    for layer in (CLEAN.values(), [FACT_SALES], needed):
+        for_each(store.spark, [t for t in layer if t in needed and t not in store], build)
     store.commit()
 
 
-def merge_delivery(store: Store, name: str, delivery: Mapping[Feed, DataFrame]) -> bool:
+def merge_delivery(
+    store: Store,
+    name: str,
+    delivery: Mapping[Feed, DataFrame],
+    sequence: int = 0,
+    before_commit: Callable[[Store], None] = lambda store: None,
+) -> bool:
     """Append a delivery to staging, update every live table that the store holds, and commit.
 
-    Returns False, and does nothing, if a delivery of this name has been merged lately. Merging the
-    same rows under another name stages them again but changes no clean row.
+    The store remembers every name for good, with the highest ``sequence`` merged under it; a
+    stream numbers its batches that way. A delivery that is not new by these is skipped, and the
+    result is False. Merging the same rows under another name changes no clean row.
     """
-    merged = store.notes.get("deliveries", [])
-    if name in merged:
+    merged = store.notes.get("merged", {})
+    if sequence <= merged.get(name, -1):
         log.warning("Skipping delivery %s, which is merged already", name)
+        publishing.catch_up_readers(store)
         return False
 
-    feeds = [feed for feed in FEEDS if STAGING[feed] in store or feed in delivery]
-    earlier = {feed: store.read(STAGING[feed]) for feed in feeds}
-    partition = f"delivery {store.version}"
-    for_each(store.spark, delivery, lambda feed: _stage(store, feed, delivery[feed], partition))
-    staged = {feed: store.read(STAGING[feed], [partition]) for feed in feeds}
-    delta = Delta(SalesModel(earlier.get, SalesModel.from_store(store).rules), staged, store.keep)
-    held = [live for table, live in LIVE_TABLES.items() if table in store]
-    for reads_history in (False, True):
-        ready = [live for live in held if live.reads_history == reads_history]
-        for_each(store.spark, ready, lambda live: live.update(store, delta))
-    store.notes["deliveries"] = [*merged, name][-REMEMBERED_DELIVERIES:]
-    store.commit()
+    earlier = Staging(store)
+    staged = {feed: earlier.rows(feed, partitions=[]) for feed in earlier.feeds}
+    added = for_each(store.spark, delivery, lambda feed: append_staged(store, feed, delivery[feed]))
+    update_live_tables(store, Delta(store, earlier, staged | dict(zip(delivery, added))))
+    store.notes["merged"] = merged | {name: sequence}
+    before_commit(store)
+    publishing.commit(store)
     return True
 
 
-def _stage(store: Store, feed: Feed, rows: DataFrame, partition: str) -> None:
-    table = STAGING[feed]
-    small = [name for name in store.folders(table) if name.startswith("delivery")]
-    if len(small) >= DELIVERIES_PER_COMPACTION:
-        together = store.read(table, small).hint("rebalance", "loaded_at")
-        store.append(table, together, f"up to {store.version}", instead_of=small)
-    store.append(table, rows.select(feed.staged_schema.names), partition)
+def update_live_tables(store: Store, delta: Delta) -> None:
+    """Apply a change of staging to every live table that the store holds, without committing."""
+    held = [live for table, live in LIVE_TABLES.items() if table in store]
+    for reads_history in (False, True):
+        ready = [live for live in held if bool(live.history) == reads_history]
+        for_each(store.spark, ready, lambda live: live.update(store, delta))

@@ -5,18 +5,21 @@ from pyspark.sql import functions as F
 
 from tillhouse.feeds import ORDER_ITEMS, ORDERS, stack_feeds
 from tillhouse.incremental.deltas import Delta, LiveTable
-from tillhouse.incremental.rewrites import replace_matching
-from tillhouse.operators.joins import matching, sieve, skew_join
+from tillhouse.incremental.rewrites import apply_changes
+from tillhouse.operators.joins import skew_join
 from tillhouse.operators.rows import require_keys
 from tillhouse.sources.store import Store, Table
 from tillhouse.warehouse.cleaning import keyed_versions
 from tillhouse.warehouse.model import SalesModel
+from tillhouse.warehouse.tables import by_month
 
 PATIENCE = "INTERVAL 24 HOURS"
 
 LOAD_FIGURES = Table("load_figures", key=("feed", "load_date"))
 LINE_ALERTS = Table(
-    "line_alerts", key=("order_item_id", "order_id", "loaded_at"), partition_by="year(loaded_at)"
+    "line_alerts",
+    key=("order_item_id", "order_id", "loaded_at"),
+    partition_by=by_month("loaded_at"),
 )
 
 
@@ -45,16 +48,7 @@ def _update_load_figures(store: Store, delta: Delta) -> None:
 
 
 def _update_line_alerts(store: Store, delta: Delta) -> None:
-    """Check the new lines, and again the stored alerts of the orders that the delivery names.
-
-    An order's first load can only move earlier, so a line without an alert never gains one.
-    """
-    delivered = SalesModel(delta.delivery.get)
-    new_lines = _line_deliveries(delivered)
-    named = new_lines.select("order_id").union(_order_deliveries(delivered).select("order_id"))
-    alerted = matching(store.read(LINE_ALERTS), named).select(*LINE_ALERTS.key)
-    orders = sieve(_order_deliveries(SalesModel.from_store(store)), named)
-    replace_matching(store, LINE_ALERTS, named, _alerts(new_lines.union(alerted), orders))
+    apply_changes(store, LINE_ALERTS, delta.changes(line_alerts))
 
 
 def _loaded_keys(model: SalesModel) -> DataFrame:

@@ -1,17 +1,25 @@
-"""The merges as queries: each stores a table built from a data folder and applies its updates."""
+"""The merges as queries: each stores tables built from a data folder and then changes them."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from datetime import datetime
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.feeds import FEEDS, ORDER_ITEMS, ORDERS, Feed
+from tillhouse.functions.numbers import money_sum, or_zero
+from tillhouse.incremental import upkeep
 from tillhouse.incremental.deltas import Delta, fact_changes
 from tillhouse.incremental.merge import add_live_tables, merge_delivery
+from tillhouse.plans import publishing, views
 from tillhouse.plans.layers import link_staging
 from tillhouse.sources.datasets import read_updates
-from tillhouse.sources.store import Table, scratch_store
+from tillhouse.sources.scratch import materialize, scratch_folder
+from tillhouse.sources.store import Store, Table, scratch_store
 from tillhouse.warehouse import tables
-from tillhouse.warehouse.model import SalesModel, open_model
+from tillhouse.warehouse.model import DEFINITIONS, SalesModel
+from tillhouse.warehouse.staging import Staging
 
 
 def upsert_clean_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,15 +54,76 @@ def refresh_customer_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_sales_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preview the fact rows that the next delivery inserts, changes or deletes."""
-    delivery = {feed: read_updates(spark, data_dir, feed) for feed in FEEDS}
-    return fact_changes(Delta(open_model(spark, data_dir), delivery))
+    store = _stored(spark, data_dir, [])
+    return fact_changes(Delta(store, Staging(store), _updates(spark, data_dir)))
+
+
+def refresh_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store and export a warehouse, carry the next delivery through it, and count the changes."""
+    store = _stored(spark, data_dir, DEFINITIONS)
+    publishing.export_marts(SalesModel.from_store(store), store)
+    publishing.commit(store)
+    return upkeep.refresh(store, "updates", _updates(spark, data_dir))
+
+
+def withdraw_loads(
+    spark: SparkSession,
+    data_dir: str,
+    start: datetime = datetime(2026, 6, 8),
+    end: datetime = datetime(2026, 6, 15),
+) -> DataFrame:
+    """Store a warehouse, take a period's loads back out of it, and return the sales mart."""
+    store = _stored(spark, data_dir, [*tables.DIMENSIONS, tables.FACT_SALES])
+    upkeep.withdraw(store, start, end)
+    return SalesModel.from_store(store).sales
+
+
+def publish_live_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What other sessions see per customer in the catalog views, before and after a merge."""
+    store, database = _stored(spark, data_dir, DEFINITIONS), f"shop_{uuid4().hex}"
+    views.publish_live_views(store, database)
+    folder = scratch_folder(spark, "readings")
+    before = materialize(_read_views(spark.newSession(), database, "before"), f"{folder}/before")
+    merge_delivery(store, "updates", _updates(spark, data_dir))
+    materialize(_read_views(spark.newSession(), database, "after"), f"{folder}/after")
+    return spark.read.schema(before.schema).parquet(f"{folder}/before", f"{folder}/after")
+
+
+def _stored(
+    spark: SparkSession, data_dir: str, wanted: Iterable[Table], feeds: Sequence[Feed] = FEEDS
+) -> Store:
+    store = scratch_store(spark, "warehouse")
+    link_staging(store, data_dir, feeds)
+    add_live_tables(store, wanted, feeds)
+    return store
+
+
+def _updates(
+    spark: SparkSession, data_dir: str, feeds: Sequence[Feed] = FEEDS
+) -> dict[Feed, DataFrame]:
+    return {feed: read_updates(spark, data_dir, feed) for feed in feeds}
 
 
 def _merged(
-    spark: SparkSession, data_dir: str, stored: Sequence[Table], feeds: Sequence[Feed] = FEEDS
+    spark: SparkSession, data_dir: str, wanted: Sequence[Table], feeds: Sequence[Feed] = FEEDS
 ) -> SalesModel:
-    store = scratch_store(spark, "warehouse")
-    link_staging(store, data_dir, feeds)
-    add_live_tables(store, stored, feeds)
-    merge_delivery(store, "updates", {feed: read_updates(spark, data_dir, feed) for feed in feeds})
+    store = _stored(spark, data_dir, wanted, feeds)
+    merge_delivery(store, "updates", _updates(spark, data_dir, feeds))
     return SalesModel.from_store(store)
+
+
+def _read_views(session: SparkSession, database: str, phase: str) -> DataFrame:
+    """Figures per customer from both views, for a session that knows only their names."""
+    figures = {
+        "sales_lines": F.count("*"),
+        "categories": F.count_distinct("category"),
+        "net_revenue": money_sum("net_revenue"),
+    }
+    sales = session.table(f"{database}.{views.SALES_VIEW}").groupBy("customer_id")
+    sales = sales.agg(*(figure.alias(name) for name, figure in figures.items()))
+    customers = session.table(f"{database}.{views.CUSTOMER_VIEW}")
+    return customers.join(sales, "customer_id", "left").select(
+        F.lit(phase).alias("phase"),
+        *("customer_id", "segment", "total_orders", "lifetime_value"),
+        *(or_zero(name).alias(name) for name in figures),
+    )

@@ -3,25 +3,25 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import matching, not_matching
+from tillhouse.operators.joins import few_matching, not_matching
 from tillhouse.operators.rows import signed_changes
 from tillhouse.sources.store import Store, Table
 
 
-def apply_changes(store: Store, table: Table, changes: DataFrame) -> DataFrame:
-    """Take out the rows with ``sign`` -1 and put in those with +1; return the changes as stored."""
+def apply_changes(store: Store, table: Table, changes: DataFrame) -> set[str]:
+    """Take out the rows with ``sign`` -1 and put in those with +1; name their partitions."""
     changes = store.keep(changes)
     if touched := _partitions(table, changes):
         gone = changes.where("sign < 0").select(*table.key)
         kept = not_matching(store.read(table, touched), gone)
         rows = kept.unionByName(changes.where("sign > 0").drop("sign"))
         store.replace_partitions(table, rows, touched)
-    return changes
+    return touched
 
 
-def replace_matching(store: Store, table: Table, scope: DataFrame, rows: DataFrame) -> DataFrame:
-    """Put ``rows`` in the place of the stored rows that match ``scope``; return the changes."""
-    return apply_changes(store, table, signed_changes(matching(store.read(table), scope), rows))
+def replace_matching(store: Store, table: Table, scope: DataFrame, rows: DataFrame) -> None:
+    """Put ``rows`` in the place of the stored rows that match ``scope``."""
+    apply_changes(store, table, signed_changes(few_matching(store.read(table), scope), rows))
 
 
 def add_to_totals(store: Store, table: Table, increments: DataFrame, count: str) -> None:

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 from tillhouse.incremental.deltas import Delta, LiveTable
 from tillhouse.incremental.rewrites import apply_changes, replace_matching
 from tillhouse.operators.constraints import enforce, primary_key_violations
-from tillhouse.operators.joins import few_matching, matching, not_matching, sieve
-from tillhouse.operators.rows import union_all
+from tillhouse.operators.joins import few_matching, matching, not_matching
+from tillhouse.operators.rows import signed_changes, union_all
 from tillhouse.sources.store import Store, Table
 from tillhouse.warehouse import marts, star, tables
 from tillhouse.warehouse.model import DEFINITIONS, SalesModel
@@ -18,44 +18,56 @@ def _records(table: Table) -> LiveTable:
     """A table with a row per order or line: its changes follow from the affected records alone."""
 
     def update(store: Store, delta: Delta) -> None:
-        changes = apply_changes(store, table, delta.changes(DEFINITIONS[table]))
-        merged = sieve(store.read(table), changes.where("sign > 0").select(*table.key))
-        enforce({f"{table.name} primary key": primary_key_violations(merged, table.key)})
+        touched = apply_changes(store, table, delta.changes(DEFINITIONS[table]))
+        violations = primary_key_violations(store.read(table, touched), table.key)
+        enforce({f"{table.name} primary key": violations})
 
-    return LiveTable(table, DEFINITIONS[table], update)
+    return _live(table, update)
 
 
-def _dimension(
-    table: Table, dimension: star.Dimension, rows_of: Callable[[SalesModel], DataFrame]
-) -> LiveTable:
-    """A dimension, in which new mentions of a key compete with its stored row.
+def _dimension_update(
+    table: Table,
+    dimension: star.Dimension,
+    rows_of: Callable[[SalesModel], DataFrame],
+    history_of: Callable[[Store, DataFrame], DataFrame],
+) -> Callable[[Store, Delta], None]:
+    """The update of a dimension, in which new mentions of a key compete with its stored row.
 
-    A key's whole history is searched only when the very row that it came from has changed.
+    A key's history is searched only if the row that it came from is gone, and no mention in the
+    delivery is as recent.
     """
 
     def update(store: Store, delta: Delta) -> None:
         changes = store.keep(delta.changes(lambda model: dimension.mentions(rows_of(model))))
-        affected = changes.select(dimension.key)
-        withdrawn = changes.where("sign < 0").select(*dimension.source)
-        current = matching(store.read(table), affected)
-        uprooted = matching(current, withdrawn).select(dimension.key)
-        candidates = [
-            not_matching(current, withdrawn),
-            changes.where("sign > 0"),
-            few_matching(rows_of(SalesModel.from_store(store)), uprooted),
-        ]
-        latest = dimension.latest(union_all(map(dimension.mentions, candidates)))
-        replace_matching(store, table, affected, latest)
+        current = store.keep(few_matching(store.read(table), changes.select(dimension.key)))
+        added = dimension.mentions(changes.where("sign > 0"))
+        place = [dimension.key, *dimension.source]
+        candidates = not_matching(current, changes.where("sign < 0").select(place)).union(added)
+        vacated = not_matching(changes.where("sign < 0").select(place), added.select(place))
+        uprooted = store.keep(matching(dimension.latest(current.union(added)), vacated))
+        if not uprooted.isEmpty():
+            earlier = history_of(store, uprooted.select(dimension.key))
+            candidates = candidates.union(dimension.mentions(earlier))
+        apply_changes(store, table, signed_changes(current, dimension.latest(candidates)))
 
-    return _summary(table, update)
+    return update
 
 
-def _summary(table: Table, update: Callable[[Store, Delta], None]) -> LiveTable:
-    return LiveTable(table, DEFINITIONS[table], update, reads_history=True)
+def _orders_of(store: Store, customers: DataFrame) -> DataFrame:
+    return few_matching(store.read(tables.CLEAN_ORDERS), customers)
+
+
+def _dated_items_of(store: Store, products: DataFrame) -> DataFrame:
+    items = store.keep(few_matching(store.read(tables.CLEAN_ORDER_ITEMS), products))
+    orders = few_matching(store.read(tables.CLEAN_ORDERS), items.select("order_id"))
+    return star.dated_items(items, orders)
 
 
 def _update_calendar(store: Store, delta: Delta) -> None:
-    store.replace(tables.DIM_DATE, SalesModel.from_store(store).derive(tables.DIM_DATE))
+    """The calendar's ends lie in the first and the last stored month of orders."""
+    months = sorted(store.folders(tables.CLEAN_ORDERS))
+    outermost = store.read(tables.CLEAN_ORDERS, months[:1] + months[-1:])
+    store.replace(tables.DIM_DATE, star.dim_date(outermost))
 
 
 def _update_customer_kpis(store: Store, delta: Delta) -> None:
@@ -65,18 +77,31 @@ def _update_customer_kpis(store: Store, delta: Delta) -> None:
         delta.changes(lambda model: model.fact).select("customer_id"),
     ]
     affected = store.keep(union_all(owners).distinct())
-    model = SalesModel.from_store(store)
-    orders, fact = few_matching(model.orders, affected), few_matching(model.fact, affected)
-    rows = marts.customer_kpis(fact, star.dim_customers(orders), orders, model.rules)
+    fact = few_matching(store.read(tables.FACT_SALES), affected)
+    rows = marts.customer_kpis(fact, _orders_of(store, affected), delta.rules)
     replace_matching(store, tables.CUSTOMER_KPIS, affected, rows)
 
 
+def _live(table: Table, update: Callable[[Store, Delta], None], *history: Table) -> LiveTable:
+    return LiveTable(table, DEFINITIONS[table], update, history)
+
+
+_update_customers = _dimension_update(
+    tables.DIM_CUSTOMERS, star.CUSTOMERS, lambda model: model.orders, _orders_of
+)
+_update_products = _dimension_update(
+    tables.DIM_PRODUCTS,
+    star.PRODUCTS,
+    lambda model: star.dated_items(model.items, model.orders),
+    _dated_items_of,
+)
+
 LIVE_TABLES = (
     _records(tables.CLEAN_ORDERS),
     _records(tables.CLEAN_ORDER_ITEMS),
     _records(tables.FACT_SALES),
-    _dimension(tables.DIM_CUSTOMERS, star.CUSTOMERS, lambda m: m.orders),
-    _dimension(tables.DIM_PRODUCTS, star.PRODUCTS, lambda m: star.dated_items(m.items, m.orders)),
-    _summary(tables.DIM_DATE, _update_calendar),
-    _summary(tables.CUSTOMER_KPIS, _update_customer_kpis),
+    _live(tables.DIM_CUSTOMERS, _update_customers, tables.CLEAN_ORDERS),
+    _live(tables.DIM_PRODUCTS, _update_products, *tables.CLEAN.values()),
+    _live(tables.DIM_DATE, _update_calendar, tables.CLEAN_ORDERS),
+    _live(tables.CUSTOMER_KPIS, _update_customer_kpis, tables.CLEAN_ORDERS, tables.FACT_SALES),
 )

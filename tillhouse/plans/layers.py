@@ -8,9 +8,12 @@ from collections.abc import Callable, Iterable, Mapping
 from dataclasses import asdict
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillhouse.feeds import FEEDS, Feed
+from tillhouse.functions.numbers import TOTAL
 from tillhouse.operators import constraints
+from tillhouse.operators.rows import union_all
 from tillhouse.rules import DEFAULT_RULES, Rules
 from tillhouse.session import for_each
 from tillhouse.sources.csv_feeds import read_feed
@@ -19,6 +22,7 @@ from tillhouse.sources.filesystem import Folder
 from tillhouse.sources.store import WHOLE, Store, Table
 from tillhouse.warehouse import tables
 from tillhouse.warehouse.model import SalesModel
+from tillhouse.warehouse.staging import replace_staged
 
 LAYERS = {
     "staging": tuple(tables.STAGING.values()),
@@ -44,7 +48,7 @@ def load_staging(
 
     def load(feed: Feed) -> None:
         before_write(tables.STAGING[feed])
-        store.replace(tables.STAGING[feed], read_feed(store.spark, folders[feed], feed))
+        replace_staged(store, feed, read_feed(store.spark, folders[feed], feed, with_source=True))
 
     _start_afresh(store, rules)
     for_each(store.spark, folders, load)
@@ -63,13 +67,13 @@ def link_staging(
 def build_clean(store: Store, before_write: BeforeWrite = proceed) -> None:
     """Replace both clean tables, and check their keys and required columns."""
     build_tables(store, LAYERS["clean"], before_write)
-    constraints.enforce(_own_violations(store, LAYERS["clean"]))
+    check_keys(store, "clean")
 
 
 def build_star(store: Store, before_write: BeforeWrite = proceed) -> None:
     """Replace the three dimensions and the fact, and check their primary and foreign keys."""
     build_tables(store, LAYERS["star"], before_write, shared=LAYERS["clean"])
-    constraints.enforce(_own_violations(store, LAYERS["star"]) | _foreign_key_violations(store))
+    check_keys(store, "star")
 
 
 def build_tables(
@@ -88,8 +92,30 @@ def build_tables(
     for_each(store.spark, layer, build)
 
 
+def check_keys(store: Store, *layers: str) -> None:
+    """Raise unless the named layers keep their primary keys, required columns and foreign keys."""
+    violations = _own_violations(store, [table for layer in layers for table in LAYERS[layer]])
+    constraints.enforce(violations | (_foreign_key_violations(store) if "star" in layers else {}))
+
+
+def table_totals(store: Store) -> DataFrame:
+    """Each table's layer and rows, with net revenue as the fact's checksum."""
+
+    def totals(layer: str, table: Table) -> DataFrame:
+        revenue = F.sum("net_revenue") if table == tables.FACT_SALES else F.lit(None)
+        return store.read(table).select(
+            F.lit(table.name).alias("table_name"),
+            F.lit(layer).alias("layer"),
+            F.count("*").alias("row_count"),
+            revenue.cast(TOTAL).alias("net_revenue"),
+        )
+
+    return union_all(totals(layer, table) for layer, members in LAYERS.items() for table in members)
+
+
 def _start_afresh(store: Store, rules: Rules) -> None:
-    store.clear()
+    """Forget everything but the withdrawn loads and where the catalog views are."""
+    store.clear(lasting_notes=("withdrawn", "database"))
     store.notes["rules"] = asdict(rules)
 
 

@@ -1,6 +1,6 @@
-"""Looking rows up in the stored sales fact.
+"""Looking rows up in the stored sales fact and in staging.
 
-Its month partitions, sorted files and Bloom filters take the place of secondary indexes.
+Month partitions, sorted files and Bloom filters take the place of secondary indexes.
 """
 
 from datetime import date
@@ -8,7 +8,10 @@ from datetime import date
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from tillhouse.feeds import FEEDS, Feed, stack_feeds
+from tillhouse.operators.rows import require_keys
 from tillhouse.sources.store import Store
+from tillhouse.warehouse.staging import Staging
 from tillhouse.warehouse.tables import FACT_SALES
 
 
@@ -27,3 +30,26 @@ def latest_line(store: Store) -> Row | None:
     """The line with the latest date and then the greatest id, read from the last month alone."""
     last_month = store.read(FACT_SALES, sorted(store.folders(FACT_SALES))[-1:])
     return last_month.orderBy(F.desc("order_date"), F.desc("order_item_id")).first()
+
+
+def newest_orders(staging: Staging) -> DataFrame:
+    """Each trimmed ``order_id`` that the newest load of either feed names."""
+
+    def named(feed: Feed) -> DataFrame:
+        rows = staging.rows(feed)
+        newest = rows.where(F.col("loaded_at") == rows.agg(F.max("loaded_at")).scalar())
+        return newest.select(F.trim("order_id").alias("order_id"))
+
+    return require_keys(stack_feeds(named).select("order_id"), "order_id").distinct()
+
+
+def delivery_history(staging: Staging, orders: DataFrame) -> DataFrame:
+    """Every staged row of either feed that names one of the orders, with its raw values."""
+    columns = dict.fromkeys(name for feed in FEEDS for name in feed.columns)
+
+    def history(feed: Feed) -> DataFrame:
+        raw = [name if name in feed.columns else f"string(NULL) AS {name}" for name in columns]
+        found = staging.lookup(feed, orders)
+        return found.selectExpr("trim(order_id) AS order_key", *raw, "loaded_at")
+
+    return stack_feeds(history)

@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 from tillhouse.feeds import FEEDS
 from tillhouse.functions.numbers import money_sum
 from tillhouse.operators.rows import union_all
+from tillhouse.plans.views import CUSTOMER_VIEW, SALES_VIEW, repoint_views
 from tillhouse.reporting import dashboard
 from tillhouse.reporting.kpis import all_kpis
 from tillhouse.session import for_each
 from tillhouse.sources.csv_exports import read_export, write_export
+from tillhouse.sources.scratch import materialize_all
 from tillhouse.sources.store import WHOLE, Store, Table
 from tillhouse.warehouse.marts import CUSTOMER_KPIS_COLUMNS, SALES_ANALYSIS_COLUMNS
 from tillhouse.warehouse.model import DEFINITIONS, SalesModel
@@ -29,12 +31,17 @@ class Mart:
 
     @property
     def export(self) -> Table:
-        """The entry under which the store publishes the mart's CSV folder."""
+        """The entry under which the store commits a new CSV export of the mart."""
         return Table(f"{self.view}_csv")
 
+    @property
+    def export_place(self) -> str:
+        """Where the committed CSV files lie, below the store's root."""
+        return f"exports/{self.view}"
+
 
-SALES_MART = Mart("vw_sales_analysis", SALES_ANALYSIS_COLUMNS, attrgetter("sales"))
-CUSTOMER_MART = Mart("vw_customer_kpis", CUSTOMER_KPIS_COLUMNS, attrgetter("customer_kpis"))
+SALES_MART = Mart(SALES_VIEW, SALES_ANALYSIS_COLUMNS, attrgetter("sales"))
+CUSTOMER_MART = Mart(CUSTOMER_VIEW, CUSTOMER_KPIS_COLUMNS, attrgetter("customer_kpis"))
 MARTS = (SALES_MART, CUSTOMER_MART)
 
 
@@ -64,6 +71,26 @@ DATASETS = (
     Dataset(3, dashboard.customer_value_frequency, CUSTOMER_MART, "lifetime_value"),
     Dataset(3, dashboard.customer_detail, CUSTOMER_MART, "lifetime_value"),
 )
+# The columns that the datasets use of each mart.
+IMPORTED_COLUMNS = {
+    SALES_MART: """order_id order_date month city country segment product_id product_name category
+        quantity net_revenue is_valid_sale""".split(),
+    CUSTOMER_MART: list(CUSTOMER_KPIS_COLUMNS),
+}
+
+
+def commit(store: Store) -> None:
+    """Commit, and bring the new state to the readers of the exports and the catalog views."""
+    store.commit()
+    catch_up_readers(store)
+
+
+def catch_up_readers(store: Store) -> None:
+    """Put committed exports in their places and repoint the views; this is safe to repeat."""
+    for mart in MARTS:
+        if mart.export in store:
+            store.install(mart.export, mart.export_place)
+    repoint_views(store)
 
 
 def publish_views(model: SalesModel) -> None:
@@ -90,7 +117,7 @@ def deliver_kpis(model: SalesModel, store: Store) -> dict[str, DataFrame]:
 
 
 def export_marts(model: SalesModel, store: Store) -> None:
-    """Replace the CSV export of both marts."""
+    """Write both marts as CSV; the next :func:`commit` puts them in the place of the last."""
 
     def export(mart: Mart) -> None:
         rows, folder = mart.rows(model), store.new_folder(mart.export.name)
@@ -101,8 +128,8 @@ def export_marts(model: SalesModel, store: Store) -> None:
 
 
 def export_folder(store: Store, mart: Mart) -> str:
-    """Where the mart's current CSV files lie."""
-    return store.folders(mart.export)[WHOLE]
+    """Where the mart's current CSV files lie; the path never changes."""
+    return f"{store.root}/{mart.export_place}"
 
 
 def import_mart(store: Store, mart: Mart) -> DataFrame:
@@ -113,7 +140,8 @@ def import_mart(store: Store, mart: Mart) -> DataFrame:
 
 def refresh_dashboard(store: Store) -> DataFrame:
     """Replace the dashboard's datasets from the CSV exports alone; list each with its totals."""
-    marts = {mart: import_mart(store, mart) for mart in MARTS}
+    imports = {mart: import_mart(store, mart).select(IMPORTED_COLUMNS[mart]) for mart in MARTS}
+    marts = materialize_all(imports, store.keep)
 
     def refresh(dataset: Dataset) -> DataFrame:
         store.replace(dataset.table, dataset.build(marts[dataset.mart]))

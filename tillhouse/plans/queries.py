@@ -18,10 +18,11 @@ from tillhouse.quality import counts
 from tillhouse.session import for_each
 from tillhouse.sources.csv_feeds import unpack_archive
 from tillhouse.sources.datasets import read_archive
-from tillhouse.sources.scratch import scratch_folder
+from tillhouse.sources.scratch import materialize, scratch_folder
 from tillhouse.sources.store import Store, Table, scratch_store
 from tillhouse.warehouse import tables
 from tillhouse.warehouse.model import SalesModel, open_model
+from tillhouse.warehouse.staging import Staging, compact_staged
 
 log = logging.getLogger(__name__)
 
@@ -134,6 +135,15 @@ def fact_sales_lookup(
     )
 
 
+def staging_order_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store staging sorted by order, and fetch all that was delivered about the newest orders."""
+    store = _warehouse(spark, data_dir)
+    for_each(spark, FEEDS, lambda feed: compact_staged(store, feed))
+    store.commit()
+    staging = Staging(store)
+    return lookups.delivery_history(staging, materialize(lookups.newest_orders(staging)))
+
+
 def _unpack(spark: SparkSession, data_dir: str, feeds: Sequence[Feed] = FEEDS) -> dict[Feed, str]:
     folders = {feed: scratch_folder(spark, feed.archive_table) for feed in feeds}
     archives = {feed: read_archive(spark, data_dir, feed) for feed in feeds}
@@ -160,5 +170,5 @@ def _warehouse(spark: SparkSession, data_dir: str, stored: Sequence[Table] = ())
 def _exported(spark: SparkSession, data_dir: str) -> Store:
     store = scratch_store(spark, "exports")
     publishing.export_marts(open_model(spark, data_dir), store)
-    store.commit()
+    publishing.commit(store)
     return store

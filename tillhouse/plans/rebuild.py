@@ -1,7 +1,8 @@
 """Rebuilding the whole warehouse from the two CSV feeds, and resuming a rebuild that stopped.
 
-A layer's tables and the note that it is finished are published by the same commit. Whatever stops
-the job, a layer is therefore either complete and known to be, or invisible.
+A finished layer is saved in a draft, together with the note that it is finished, and only the last
+step commits. Whatever stops the job, readers keep the last good warehouse, and a restart finds each
+layer either complete or not at all.
 """
 
 import logging
@@ -11,8 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.feeds import ORDER_ITEMS, ORDERS
-from tillhouse.functions.numbers import TOTAL
-from tillhouse.operators.rows import union_all
 from tillhouse.plans import layers, publishing
 from tillhouse.rules import DEFAULT_RULES, Rules
 from tillhouse.sources.store import Store, Table
@@ -47,6 +46,7 @@ def rebuild(
     """
     store = Store(spark, target)
     sources = [str(orders_folder), str(items_folder)]
+    store.resume_draft()
     reused = _finished_layers(store, sources, rules) if resume else []
 
     def before_write(table: Table) -> None:
@@ -69,6 +69,7 @@ def rebuild(
             finished.append(layer)
             _record(store, sources, finished)
         log.info("%s the %s layer", "Kept" if layer in reused else "Built", layer)
+    publishing.commit(store)
     publishing.publish_views(SalesModel.from_store(store))
     report = _report(store, reused)
     for table in report.take(sum(map(len, layers.LAYERS.values()))):
@@ -89,22 +90,10 @@ def _finished_layers(store: Store, sources: list[str], rules: Rules) -> list[str
 
 def _record(store: Store, sources: list[str], finished: list[str]) -> None:
     store.notes["rebuild"] = {"sources": sources, "finished": finished}
-    store.commit()
+    store.save_draft()
 
 
 def _report(store: Store, reused: list[str]) -> DataFrame:
-    """Each stored table's rows and whether it was kept, with net revenue as the fact's checksum."""
-
-    def summary(layer: str, table: Table) -> DataFrame:
-        revenue = F.sum("net_revenue") if table == tables.FACT_SALES else F.lit(None)
-        return store.read(table).select(
-            F.lit(table.name).alias("table_name"),
-            F.lit(layer).alias("layer"),
-            F.count("*").alias("row_count"),
-            F.lit(layer in reused).alias("reused"),
-            revenue.cast(TOTAL).alias("net_revenue"),
-        )
-
-    return union_all(
-        summary(layer, table) for layer, members in layers.LAYERS.items() for table in members
-    )
+    kept = F.col("layer").isin(reused).alias("reused")
+    totals = layers.table_totals(store)
+    return totals.select("table_name", "layer", "row_count", kept, "net_revenue")

@@ -5,7 +5,8 @@ gives one row: missing fields are empty, surplus fields are ignored and nothing
 end in LF or CRLF and no field spans lines, so a large file is split over many tasks.
 
 A file below a folder named like ``loaded_at=2024-01-31T17_05_00`` was loaded at that time. Any
-other file was loaded when it was last modified, in UTC.
+other file was loaded when it was last modified, in UTC. A file is identified by its path and its
+load time, and ``source_file`` is a hash of the two.
 """
 
 from collections.abc import Iterator
@@ -19,23 +20,30 @@ from pyspark.sql import functions as F
 from tillhouse.feeds import Feed
 from tillhouse.functions.text import is_white_space
 
+SOURCE_FILE = "source_file"
 # By default a stream ignores files whose modification time is a week behind the newest.
 WATCH_OPTIONS = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
 FIELD_OPTIONS = {"quote": '"', "escape": '"', "mode": "PERMISSIVE", "maxColumns": "1000000"}
 
 
 def read_feed(
-    spark: SparkSession, folder: str, feed: Feed, loaded_at: datetime | None = None
+    spark: SparkSession,
+    folder: str,
+    feed: Feed,
+    loaded_at: datetime | None = None,
+    *,
+    with_source: bool = False,
 ) -> DataFrame:
     """Read all files below a folder; ``loaded_at`` overrides the files' own load times."""
     rows = _parse(spark.read.text(folder, lineSep="\n", recursiveFileLookup=True), feed)
+    rows = rows if with_source else rows.drop(SOURCE_FILE)
     return rows if loaded_at is None else stamp_load(rows, loaded_at)
 
 
 def watch_feed(
     spark: SparkSession, folder: str, feed: Feed, files_per_batch: int = 1000
 ) -> DataFrame:
-    """Stream the files that appear below a folder, however old their modification times are."""
+    """Stream the files that appear below a folder, however old they are, with ``source_file``."""
     reader = spark.readStream.options(**WATCH_OPTIONS, maxFilesPerTrigger=files_per_batch)
     return _parse(reader.text(folder, lineSep="\n"), feed)
 
@@ -63,19 +71,21 @@ def unpack_archive(archive: DataFrame, folder: str, *subfolders: str) -> None:
 
 
 def _parse(text: DataFrame, feed: Feed) -> DataFrame:
-    starts_file = F.col("_metadata.file_block_start") == 0
+    # Batch and streaming readers differ in the number of slashes after the scheme.
+    path = F.replace("_metadata.file_path", F.lit(":///"), F.lit(":/"))
     lines = text.select(
         F.col("value").alias("line"),
         _load_time().alias("loaded_at"),
-        F.when(starts_file, F.xxhash64("_metadata.file_path")).alias("head_of"),
-    )
+        F.xxhash64(path).alias("path"),
+        (F.col("_metadata.file_block_start") == 0).alias("starts_file"),
+    ).selectExpr("line", "loaded_at", "path", "if(starts_file, path, NULL) AS head_of")
     schema = ", ".join(f"{name} string" for name in feed.columns)
     fields = F.from_csv(F.regexp_replace("line", r"\r\z", ""), schema, FIELD_OPTIONS)
     return (
         _drop_first_lines(lines)
         .where(~is_white_space("line"))
-        .select(fields.alias("fields"), "loaded_at")
-        .select("fields.*", "loaded_at")
+        .withColumn("fields", fields)
+        .select("fields.*", "loaded_at", F.xxhash64("path", "loaded_at").alias(SOURCE_FILE))
         .fillna("")
     )
 

@@ -6,8 +6,9 @@ writes, checks what it wrote, and then commits one manifest for all its tables.
 and restarted jobs see the previous state. One job at a time may write to a store.
 """
 
+import copy
 import json
-from collections.abc import Collection, Iterable
+from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass
 from uuid import uuid4
 
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.sources.filesystem import Folder
-from tillhouse.sources.scratch import materialize, scratch_folder
+from tillhouse.sources.scratch import Workspace, scratch_folder
 
 # The only partition of a table without ``partition_by``.
 WHOLE = "all"
@@ -53,10 +54,14 @@ class Store:
         self._folder = Folder(spark, root)
         self.root = self._folder.path
         latest = self._folder.last("manifests/*.json")
-        manifest = json.loads(self._folder.read_text(latest)) if latest else {}
-        self.version: int = manifest.get("version", 0)
-        self.notes: dict = manifest.get("notes", {})
-        self._tables: dict = manifest.get("tables", {})
+        self._manifest = json.loads(self._folder.read_text(latest)) if latest else {}
+        self._work = Workspace(spark, f"{self.root}/work")
+        self._start_from(self._manifest)
+
+    @property
+    def version(self) -> int:
+        """The number of the last manifest, or 0 if there is none."""
+        return self._manifest.get("version", 0)
 
     def __contains__(self, table: Table) -> bool:
         return table.name in self._tables
@@ -77,9 +82,19 @@ class Store:
         schema = StructType.fromJson(self._tables[table.name]["schema"])
         folders = self.folders(table)
         wanted = folders.keys() if partitions is None else folders.keys() & set(partitions)
-        rows = self.spark.read.schema(schema).parquet(*[folders[name] for name in sorted(wanted)])
+        return self.read_paths(schema, [folders[name] for name in sorted(wanted)])
+
+    def read_paths(self, schema: StructType, paths: Sequence[str]) -> DataFrame:
+        """The rows of any number of folders and files."""
+        rows = self.spark.read.schema(schema).parquet(*paths)
         # Saying that nothing is there lets the optimiser drop the joins that depend on it.
-        return rows if wanted else rows.limit(0)
+        return rows if paths else rows.limit(0)
+
+    def snapshot(self) -> "Store":
+        """The present state, committed or not, for reading while this object moves on."""
+        frozen = copy.copy(self)
+        frozen._start_from(self._state())
+        return frozen
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make these rows the whole table."""
@@ -90,47 +105,85 @@ class Store:
         kept = self._folders_except(table, partitions)
         self.register(table, rows.schema, kept | self._write(table, rows))
 
-    def append(
-        self, table: Table, rows: DataFrame, partition: str, instead_of: Collection[str] = ()
+    def add_partition(
+        self,
+        table: Table,
+        schema: StructType,
+        partition: str,
+        folder: str,
+        instead_of: Collection[str] = (),
     ) -> None:
-        """Add rows to a table without ``partition_by``, as a partition of the given name."""
-        added = {partition: self._write(table, rows)[WHOLE]}
-        self.register(table, rows.schema, self._folders_except(table, instead_of) | added)
+        """Make an existing folder a partition of a table without ``partition_by``."""
+        self.register(table, schema, self._folders_except(table, instead_of) | {partition: folder})
 
     def register(self, table: Table, schema: StructType, folders: dict[str, str]) -> None:
         """Make existing folders the table's partitions, without copying them."""
         recorded = _rebased(folders, f"{self.root}/", HERE)
         self._tables[table.name] = {"schema": schema.jsonValue(), "folders": recorded}
 
-    def clear(self) -> None:
-        """Unpublish all tables and notes. Their files stay, for readers that are still running."""
-        self._tables, self.notes = {}, {}
+    def clear(self, lasting_notes: Collection[str] = ()) -> None:
+        """Drop all tables and the other notes. Files stay, for readers that are still running."""
+        self._tables = {}
+        self.notes = {name: note for name, note in self.notes.items() if name in lasting_notes}
 
     def new_folder(self, name: str) -> str:
         """An unused path for one write."""
         return f"{self.root}/data/{name}/{uuid4().hex}"
 
     def keep(self, rows: DataFrame) -> DataFrame:
-        """Write an intermediate result beside the tables, unpublished, and read it back."""
-        return materialize(rows, self.new_folder("work"))
+        """Write an intermediate result and read it back. The next commit or draft removes it."""
+        return self._work.keep(rows)
 
     def commit(self) -> None:
         """Publish all writes and notes at once; fail if another job has committed meanwhile."""
-        manifest = {"version": self.version + 1, "notes": self.notes, "tables": self._tables}
-        self._folder.create_text(f"manifests/{self.version + 1:012d}.json", json.dumps(manifest))
-        self.version += 1
+        self._write_manifest(self._state())
+
+    def save_draft(self) -> None:
+        """Record all writes and notes durably, while readers go on seeing the last commit."""
+        self._write_manifest(self._manifest | {"draft": self._state()})
+
+    def resume_draft(self) -> None:
+        """Go on from the saved draft, unless there is none or a commit has superseded it."""
+        self._start_from(self._manifest.get("draft", self._manifest))
+
+    def install(self, table: Table, place: str) -> None:
+        """Move a committed, unpartitioned write to a fixed place below the root, if it is not yet.
+
+        Whatever lay there joins the obsolete folders.
+        """
+        written = self._tables[table.name]["folders"][WHOLE].removeprefix(HERE)
+        if written in self._folder:
+            if place in self._folder:
+                self._folder.move(place, f"data/{table.name}/{uuid4().hex}")
+            self._folder.create_folder(place.rpartition("/")[0])
+            self._folder.move(written, place)
 
     def obsolete_folders(self) -> list[str]:
         """The writes that no table uses any more. Removing them is left to a retention job."""
+        states = self._state(), self._manifest, self._manifest.get("draft", {})
         in_use = {
             segment
-            for table in self._tables.values()
+            for state in states
+            for table in state.get("tables", {}).values()
             for folder in table["folders"].values()
             for segment in folder.split("/")
         }
         writes = self._folder.glob("data/*/*")
         return [f"{self.root}/{write}" for write in writes if write.split("/")[-1] not in in_use]
 
+    def _state(self) -> dict:
+        return {"notes": copy.deepcopy(self.notes), "tables": dict(self._tables)}
+
+    def _start_from(self, state: dict) -> None:
+        self.notes: dict = copy.deepcopy(state.get("notes", {}))
+        self._tables: dict = dict(state.get("tables", {}))
+
+    def _write_manifest(self, contents: dict) -> None:
+        manifest = contents | {"version": self.version + 1}
+        self._folder.create_text(f"manifests/{self.version + 1:012d}.json", json.dumps(manifest))
+        self._manifest = manifest
+        self._work.release()
+
     def _folders_except(self, table: Table, partitions: Collection[str]) -> dict[str, str]:
         return {name: path for name, path in self.folders(table).items() if name not in partitions}
 

@@ -1,8 +1,9 @@
 """Running streams of staged rows into a store.
 
-Each micro-batch is merged as one delivery, named after its batch id. Its staged rows and all its
+Each micro-batch is merged as one delivery, numbered by its batch id. Its staged rows and all its
 effects are published by one commit, so a batch that Spark repeats after a restart is recognised and
-skipped. The state is the stored tables themselves: there is no watermark and no row is too late.
+skipped. Staging also knows which CSV files it holds, so none is staged twice after a rebuild or a
+lost checkpoint. The state is the stored tables: there is no watermark and no row is too late.
 """
 
 from collections.abc import Iterable, Mapping
@@ -46,7 +47,11 @@ def start(
         delivery = {feed: batch.where(F.col("feed") == feed.name) for feed in streams}
         # Batch ids restart if the checkpoint is lost, but then the query's id changes too.
         query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        merge_delivery(Store(spark, root), f"{name} {query_id} {batch_id}", delivery)
+        batch.persist()
+        try:
+            merge_delivery(Store(spark, root), f"{name} {query_id}", delivery, batch_id)
+        finally:
+            batch.unpersist()
 
     tagged, *others = [rows.withColumn("feed", F.lit(feed.name)) for feed, rows in streams.items()]
     for other in others:

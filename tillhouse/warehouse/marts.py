@@ -15,6 +15,7 @@ from tillhouse.functions.numbers import (
 )
 from tillhouse.operators.joins import skew_join
 from tillhouse.rules import DEFAULT_RULES, Rules
+from tillhouse.warehouse.star import CUSTOMERS
 
 DAYS_PER_MONTH = 30
 
@@ -83,13 +84,13 @@ def sales_analysis(
 
 def sales_per_customer(lines: DataFrame, customers: DataFrame) -> DataFrame:
     """Each customer's ``quantity`` and ``net_revenue``, summed before their attributes join."""
-    return skew_join(_additive_sums(lines, "customer_id"), customers, "customer_id")
+    return _additive_sums(lines, "customer_id").join(customers, "customer_id")
 
 
 def sales_per_product(lines: DataFrame, products: DataFrame, *by: Column | str) -> DataFrame:
     """``quantity`` and ``net_revenue`` per product and ``by``, summed before its labels join."""
     sums = _additive_sums(lines, "product_id", *by)
-    return skew_join(sums, products.drop("unit_price"), "product_id")
+    return sums.join(products.drop("unit_price"), "product_id")
 
 
 def with_category(rows: DataFrame, products: DataFrame) -> DataFrame:
@@ -97,15 +98,17 @@ def with_category(rows: DataFrame, products: DataFrame) -> DataFrame:
     return skew_join(rows, products.select("product_id", "category"), "product_id")
 
 
-def customer_activity(orders: DataFrame) -> DataFrame:
+def customer_activity(orders: DataFrame, *aggregates: Column) -> DataFrame:
     """How often and for how long each customer has ordered, cancelled or empty orders included.
 
-    The monthly frequency is null for a customer whose orders all fall on one day.
+    The monthly frequency is null for a customer whose orders all fall on one day. Further
+    ``aggregates`` of the orders share the same shuffle.
     """
     activity = orders.groupBy("customer_id").agg(
         F.count("*").alias("total_orders"),
         F.min("order_date").alias("first_order_date"),
         F.max("order_date").alias("last_order_date"),
+        *aggregates,
     )
     lifespan = F.datediff("last_order_date", "first_order_date")
     frequency = divide_to_cents(F.col("total_orders") * DAYS_PER_MONTH, lifespan, AMOUNT)
@@ -126,12 +129,12 @@ def customer_value(valid_lines: DataFrame, customers: DataFrame) -> DataFrame:
     )
 
 
-def customer_kpis(
-    fact: DataFrame, customers: DataFrame, orders: DataFrame, rules: Rules = DEFAULT_RULES
-) -> DataFrame:
+def customer_kpis(fact: DataFrame, orders: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """One row per customer: activity over all their orders, and value over their valid lines."""
     valid_lines = flag_valid_sale(fact, rules).where("is_valid_sale = 1")
-    active = customers.join(customer_activity(orders), "customer_id")
+    shown = [name for name in CUSTOMERS.attributes if name in CUSTOMER_KPIS_COLUMNS]
+    latest = F.max_by(F.struct(*shown), F.struct(*CUSTOMERS.source)).alias("latest")
+    active = customer_activity(orders, latest).select("*", "latest.*")
     return customer_value(valid_lines, active).select(*CUSTOMER_KPIS_COLUMNS)
 
 

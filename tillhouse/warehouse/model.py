@@ -11,6 +11,7 @@ from tillhouse.sources.datasets import read_staged
 from tillhouse.sources.scratch import materialize_all
 from tillhouse.sources.store import Store, Table
 from tillhouse.warehouse import cleaning, marts, star, tables
+from tillhouse.warehouse.staging import Staging
 
 # How each table follows from the layers below it, in build order.
 DEFINITIONS: dict[Table, Callable[["SalesModel"], DataFrame]] = {
@@ -22,7 +23,7 @@ DEFINITIONS: dict[Table, Callable[["SalesModel"], DataFrame]] = {
     tables.DIM_PRODUCTS: lambda m: star.PRODUCTS.latest(star.dated_items(m.items, m.orders)),
     tables.DIM_DATE: lambda m: star.dim_date(m.orders),
     tables.FACT_SALES: lambda m: star.fact_sales(m.items, m.orders),
-    tables.CUSTOMER_KPIS: lambda m: marts.customer_kpis(m.fact, m.customers, m.orders, m.rules),
+    tables.CUSTOMER_KPIS: lambda m: marts.customer_kpis(m.fact, m.orders, m.rules),
 }
 
 
@@ -47,7 +48,7 @@ class SalesModel:
     def from_store(cls, store: Store) -> "SalesModel":
         """The model of a stored warehouse, under the rules that it was built with."""
         return cls(
-            staged=lambda feed: store.read(tables.STAGING[feed]),
+            staged=lambda feed: Staging(store).rows(feed),
             rules=Rules.from_dict(store.notes.get("rules", {})),
             stored=lambda table: store.read(table) if table in store else None,
         )

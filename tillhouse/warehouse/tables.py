@@ -13,7 +13,10 @@ def by_month(column: str) -> str:
     return f"date_format({column}, 'yyyy-MM')"
 
 
+# The module ``staging`` lays these out itself, in runs sorted by id.
 STAGING = {feed: Table(feed.staging_table) for feed in FEEDS}
+STAGED_LINES_BY_ID = Table(f"{ORDER_ITEMS.staging_table}_by_id")
+STAGED_FILES = {feed: Table(f"{feed.staging_table}_files") for feed in FEEDS}
 
 CLEAN_ORDERS = Table(
     "clean_orders",
