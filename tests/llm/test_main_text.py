@@ -30,6 +30,14 @@ LAYOUTS = {
         </div><div class=k4>{comments}</div></div><div class=k5><p>{medium}</p></div>""",
     "comments inside": """<div class=k1>{menu}</div><div class=k2><h1>{title}</h1>{body}
         <div class=k4><h3>{short}</h3>{comments}</div></div><div class=k5>{medium}</div>""",
+    "bare comments": """<div class=k2><h1><a href=/here>{title}</a></h1><div class=k3>{body}</div>
+        <div class=k4>{remarks}</div></div><div class=k5>{menu}</div>""",
+    "teasers": """<main><article><h1>{title}</h1>{body}</article><article><p>{medium}</p></article>
+        <article><h2><a href=/next>{short}</a></h2><p>{long}</p></article></main>""",
+    "sections": """<section>{menu}</section><section><h1>{title}</h1>{body}</section>
+        <section><h3>{short}</h3><p>{long}</p></section>""",
+    "site name first": """<div class=k1><h1>{short}</h1><p>{medium}</p><p>{long}</p></div>
+        <div class=k2><h2>{title}</h2>{body}</div><div class=k3><p>{long}</p></div>""",
     "table": """<table><tr><td colspan=3>{medium}<tr><td>{menu}<td><h1>{title}</h1>{body}
         <td><p>{medium}</p><tr><td colspan=3><p>{medium}</table>""",
     "flat": "<div>{menu}</div><div>{medium}</div><h1>{title}</h1>{body}<div><p>{medium}</p></div>",
@@ -40,7 +48,7 @@ LAYOUTS = {
 BLOCK_MARKUP = {
     "paragraphs": ["<p>{}</p>"],
     "unclosed": ["<P>{}"],
-    "mixed": ["<p>{}</p>", "<p>{}</p>", "<ul><li>{}</li></ul>", "<blockquote><p>{}</p></blockquote>"],
+    "mixed": ["<p>{}</p>", "<p>{}</p>", "<ul><li>{}</ul>", "<blockquote><p>{}</p></blockquote>"],
     "divs": ["<div class=t9>{}</div>"],
     "wrapped": ["<div class=t8><p>{}</p></div>"],
 }
@@ -60,6 +68,7 @@ def made_up_page(seed: int, layout: str, markup: list[str]) -> tuple[str, str]:
     )
     sizes = {"short": 4, "medium": 25, "long": 200}
     others = {name: prose(draw, size) for name, size in sizes.items()}
+    others["remarks"] = comments.replace("<div class=u2>", "<p><b>").replace("</div><p>", "</b> ")
     body = layout.format(
         title=title, body="".join(marked), menu=f"<ul>{links}</ul>", comments=comments, **others
     )
@@ -81,14 +90,15 @@ def test_exactly_the_article_is_extracted(layout, markup):
         ("<p> one\n\ttwo<br>three <b>fo</b><i>ur</i> </p>", "one two three four"),
         ("<div>First, this.<br> <br>Then, that.</div>", "First, this.\n\nThen, that."),
         ('<script>s = "</p><p>no"</script><p title="a>b">Yes.<!-- <p>no --></p>', "Yes."),
-        ("<p>Seen.<span hidden>No.</span><button>No.</button><p style='display: none'>No.", "Seen."),
-        ("<p>See <a href=x>this link</a> for 1 < 2, please.<p>And", "See this link for 1 < 2, please.\n\nAnd"),
+        ("<p>Seen.<i hidden>No.</i><button>No.</button><p style='display: none'>No.", "Seen."),
+        ("<p>Mid<span class=text-ad>Buy <span>now</span>!</span>way.", "Midway."),
+        ("<p>See <a href=x>this</a> for 1 < 2, ok.<p>And", "See this for 1 < 2, ok.\n\nAnd"),
         ("<p>Cut off in a tag.<a href='", "Cut off in a tag."),
         ("<p>Before.</p><script>never closed <p>No.", "Before."),
         ("No markup at all.", "No markup at all."),
         ("<nav><a href=/>Home</a></nav><footer>All rights reserved.</footer>", ""),
         ("<ul><li><a href=a>One</a><li><a href=b>Two</a></ul>", ""),
-        ("<div class=a><p>Tie, one.</p></div><div class=b><p>Tie, two.</p></div>", "Tie, one.\n\nTie, two."),
+        ("<div class=a><p>Tie, 1.</div><div class=b><p>Tie, 2.</div>", "Tie, 1.\n\nTie, 2."),
         ("<p>Huge &#" + "9" * 5000 + "; number.", "Huge \N{REPLACEMENT CHARACTER} number."),
     ],
     ids=lambda value: value[:20],

@@ -26,7 +26,9 @@ ENDS_OPEN = {
     **dict.fromkeys(HEADINGS, HEADINGS),
 }
 # Without a class or id, only their position tells these layout elements apart.
-LAYOUT = frozenset("div tr td".split())
+LAYOUT = frozenset("article div section td tr".split())
+# Words in classes and ids that mark an advert, which may stand in the middle of a sentence.
+ADVERT_WORDS = frozenset("ad ads advert adverts advertisement advertising sponsored".split())
 
 _MARKUP = re.compile(
     r"""<(?: !--(?:-?>|.*?(?:-->|\Z)) | [!?][^>]*>?
@@ -34,6 +36,9 @@ _MARKUP = re.compile(
     re.DOTALL | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+_NAME_WORDS = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+# Classes such as "has-sidebar" or "tag-social" do not say what the element itself is.
+_MODIFIERS = re.compile(r"(?<![a-z])(?:has|with|no|and|tag|category)[-_]\S*")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Eight digits already exceed every code point, and Python refuses to read thousands.
 _DECIMAL_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
@@ -42,12 +47,17 @@ _RAW_END = {tag: re.compile(rf"</{tag}(?:[\s/][^>]*)?>", re.IGNORECASE) for tag
 
 @dataclass(eq=False)
 class TagPath:
-    """A path of block elements from the root; ``names`` are its last one's classes, id and role."""
+    """A path of block elements from the root, described by its last one.
+
+    ``names`` are the classes, id and role. ``position`` counts nameless siblings from 1, and is 0
+    on a path that stands for all of its ``elements``.
+    """
 
     parent: "TagPath | None"
     tag: str
     names: str = ""
     classes: str = ""
+    position: int = 0
     elements: int = 0
 
 
@@ -62,10 +72,16 @@ class Block:
 
 @dataclass
 class Page:
-    """The blocks in page order, and all tag paths, each after its parent."""
+    """The blocks in page order, all tag paths, each after its parent, and the first title."""
 
     blocks: list[Block] = field(default_factory=list)
     paths: list[TagPath] = field(default_factory=list)
+    title: str = ""
+
+
+def name_words(names: str) -> set[str]:
+    """The lower-case words in an element's classes, id and role."""
+    return {word.lower() for word in _NAME_WORDS.findall(_MODIFIERS.sub("", names))}
 
 
 def read_page(html: str) -> Page:
@@ -88,6 +104,8 @@ def read_page(html: str) -> Page:
             continue
         elif tag in RAW_TEXT:
             end = _RAW_END[tag].search(html, position)
+            if end and tag == "title" and not reader.page.title:
+                reader.page.title = " ".join(_decoded(html[position : end.start()]).split())
             position = end.end() if end else len(html)
         else:
             reader.start(tag, attributes)
@@ -118,7 +136,7 @@ class _Reader:
 
     def text(self, raw: str) -> None:
         if not self._stack[-1].hidden:
-            text = unescape(_DECIMAL_REFERENCE.sub(r"&#\1", raw)) if "&" in raw else raw
+            text = _decoded(raw)
             self._parts.append(text)
             self._after_break &= text.isspace()
             if self._depths["a"]:
@@ -131,13 +149,14 @@ class _Reader:
         values = {name.lower(): a or b or c for name, a, b, c in _ATTRIBUTE.findall(attributes)}
         if tag == "a":
             self.end("a")
-            if "href" not in values:
+            if not self._leads_away(values.get("href")):
                 return
         while tag in BLOCKS and self._ended_by(tag):
             self._close(self._stack[-1].block_depth)
         outer = self._stack[-1]
         hidden = outer.hidden or tag in UNREAD or _is_hidden(values)
         if tag not in BLOCKS:
+            hidden = hidden or not ADVERT_WORDS.isdisjoint(name_words(_names(values)))
             opened = _Open(tag, outer.path, outer.branch, outer.block_depth, hidden)
         else:
             self.end_block()
@@ -172,6 +191,13 @@ class _Reader:
             self._parts.append(" ")
             self._after_break = True
 
+    def _leads_away(self, target: str | None) -> bool:
+        """Headlines link to their own page, and headings to their own place in it."""
+        block = self._stack[-1].path.tag
+        if target is None or block == "h1":
+            return False
+        return block not in HEADINGS or not target.startswith("#")
+
     def _ended_by(self, tag: str) -> bool:
         innermost = self._stack[self._stack[-1].block_depth].tag
         return innermost == "p" or innermost in ENDS_OPEN.get(tag, ())
@@ -184,15 +210,23 @@ class _Reader:
                 self._depths[tag].pop()
 
     def _path(self, parent: TagPath, tag: str, values: dict, position: int = 0) -> TagPath:
-        names = " ".join(values[name] for name in ("class", "id", "role") if name in values)
+        names = _names(values)
         key = (parent, tag, names, position)
         if key not in self._known:
-            self._known[key] = TagPath(parent, tag, names, values.get("class", ""))
+            self._known[key] = TagPath(parent, tag, names, values.get("class", ""), position)
             self.page.paths.append(self._known[key])
         self._known[key].elements += 1
         return self._known[key]
 
 
+def _decoded(raw: str) -> str:
+    return unescape(_DECIMAL_REFERENCE.sub(r"&#\1", raw)) if "&" in raw else raw
+
+
+def _names(values: dict[str, str]) -> str:
+    return " ".join(values[name] for name in ("class", "id", "role") if name in values)
+
+
 def _is_hidden(values: dict[str, str]) -> bool:
     styled_away = bool(_INVISIBLE.search(values.get("style", "")))
     return styled_away or "hidden" in values or values.get("aria-hidden") == "true"

@@ -9,22 +9,30 @@ compared with the best path of the page.
 import math
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tillhouse.llm.batches import annotate, text_of
-from tillhouse.llm.html_blocks import HEADINGS, Block, Page, TagPath, read_page
+from tillhouse.llm.html_blocks import (
+    ADVERT_WORDS,
+    HEADINGS,
+    Block,
+    Page,
+    TagPath,
+    name_words,
+    read_page,
+)
 
 # Tags, and words in classes, ids and roles, by which pages declare what is not the article.
 FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav search".split())
-FURNITURE_WORDS = frozenset(
-    """ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs byline
-    comment comments complementary consent contentinfo cookie cookies copyright dialog disclaimer
-    discussion foot footer gdpr header login masthead menu modal nav navbar navigation newsletter
-    notice pager pagination popup promo recommended related replies reply respond share sharing
-    side sidebar signup social sponsor sponsored subscribe toolbar topbar widget""".split()
+FURNITURE_WORDS = ADVERT_WORDS | frozenset(
+    """alert aside banner breadcrumb breadcrumbs byline comment comments complementary consent
+    contentinfo cookie cookies copyright cta dialog disclaimer discussion feedback foot footer gdpr
+    header login masthead menu meta modal nav navbar navigation newsletter notice overlay pager
+    pagination popup promo promotion rail recommended related replies reply respond responses share
+    sharing side sidebar signup social sponsor subscribe tags toolbar topbar widget""".split()
 )
 # Tags whose own text is running text, and tags that group such text inside an article.
 PROSE_TAGS = HEADINGS | frozenset("blockquote caption dd dt figcaption li p pre td th".split())
@@ -43,9 +51,6 @@ MIN_WRAPPER_CHARS = 300
 HEADLINE_REACH = 3
 
 _PUNCTUATION = re.compile("[.,;:!?。，、；：！？،؟।]")
-_NAME_WORDS = re.compile("[A-Z]?[a-z]+|[A-Z]+")
-# Classes such as "has-sidebar" or "tag-social" describe the element that holds the article.
-_MODIFIERS = re.compile(r"(?<![a-z])(?:has|with|no|and|tag|category)[-_]\S*")
 
 Measures = tuple[float, float, float, float]
 
@@ -73,14 +78,15 @@ def main_text(html: str, threshold: float = 0.6) -> str:
     blocks = _candidate_blocks(page)
     if not blocks:
         return ""
-    tree = _PathTree(page.paths, blocks)
+    headlines = _headlines(blocks, page.title)
+    tree = _PathTree(page.paths, blocks, headlines)
     scores = {path: _fused(measures) for path, measures in tree.smoothed().items()}
     bar = threshold * max(scores.values())
     chosen = [scores[block.path] >= bar for block in blocks]
     # The headline and the lead often stand just outside the element that holds the paragraphs.
     first = chosen.index(True)
     for place in range(first - 1, max(first - HEADLINE_REACH, 0) - 1, -1):
-        if blocks[place].path.tag == "h1":
+        if blocks[place].path in headlines:
             chosen[place:first] = [block.path.tag in PROSE_TAGS for block in blocks[place:first]]
             break
     return "\n\n".join(block.text for block, keep in zip(blocks, chosen) if keep)
@@ -91,7 +97,7 @@ def _fused(measures: Measures) -> float:
     return math.prod(value**weight for value, weight in zip(measures, FUSION_WEIGHTS))
 
 
-def _totals(paths: list[TagPath], amounts: Iterator[tuple[TagPath, int]]) -> Counter:
+def _totals(paths: list[TagPath], amounts: Iterable[tuple[TagPath, int]]) -> Counter:
     """The sum of the amounts at and below each path."""
     totals = Counter()
     for path, amount in amounts:
@@ -101,6 +107,16 @@ def _totals(paths: list[TagPath], amounts: Iterator[tuple[TagPath, int]]) -> Cou
     return totals
 
 
+def _first_places(places: Iterable[tuple[int, Block]]) -> dict[TagPath, int]:
+    """The first of the given places at or below each path."""
+    first = {}
+    for place, block in places:
+        path = block.path
+        while path is not None and path not in first:
+            first[path], path = place, path.parent
+    return first
+
+
 def _candidate_blocks(page: Page) -> list[Block]:
     """The blocks whose paths are neither declared furniture nor mostly links."""
     surplus = Counter()
@@ -110,24 +126,32 @@ def _candidate_blocks(page: Page) -> list[Block]:
     return [block for block in page.blocks if block.path in candidates]
 
 
+def _headlines(blocks: list[Block], title: str) -> set[TagPath]:
+    """The path of the longest heading that makes up much of the title, or else those of the h1s."""
+    headings = [block for block in blocks if block.path.tag in HEADINGS]
+    quoted = [one for one in headings if 3 * len(one.text) >= len(title) and one.text in title]
+    if quoted:
+        return {max(quoted, key=lambda block: len(block.text)).path}
+    return {block.path for block in headings if block.path.tag == "h1"}
+
+
 def _furniture(page: Page) -> set[TagPath]:
     """The paths within declared furniture, except for the headings in an article's own header."""
     root, *paths = page.paths
     prose = _totals(page.paths, ((block.path, block.unlinked) for block in page.blocks))
     anchors = _totals(page.paths, ((path, path.tag in ("h1", "main")) for path in paths))
 
-    def wraps_page(path: TagPath) -> bool:
+    def wraps_page(path: TagPath, marks: set[str]) -> bool:
         """Some sites put everything in a form, or name the outermost element after its sidebar."""
         share = prose[path] / prose[root] if prose[path] >= MIN_WRAPPER_CHARS else 0
-        return share > 0.5 if anchors[path] else share > 0.9 and path.tag == "form"
+        return share > 0.5 if anchors[path] else share > 0.9 and marks <= {"form", "widget"}
 
     furniture, in_landmark, title_areas = set(), set(), set()
     for path in paths:
-        words = {word.lower() for word in _NAME_WORDS.findall(_MODIFIERS.sub("", path.names))}
-        marks = (words & FURNITURE_WORDS) | ({path.tag} & FURNITURE_TAGS)
+        marks = (name_words(path.names) & FURNITURE_WORDS) | ({path.tag} & FURNITURE_TAGS)
         if path.parent in title_areas or (marks == {"header"} and path.parent in in_landmark):
             title_areas.add(path)
-        elif path.parent in furniture or (marks and not wraps_page(path)):
+        elif path.parent in furniture or (marks and not wraps_page(path, marks)):
             furniture.add(path)
         elif path.tag in LANDMARKS or path.parent in in_landmark:
             in_landmark.add(path)
@@ -137,23 +161,22 @@ def _furniture(page: Page) -> set[TagPath]:
 class _PathTree:
     """The text of one page by tag path."""
 
-    def __init__(self, paths: list[TagPath], blocks: list[Block]):
+    def __init__(self, paths: list[TagPath], blocks: list[Block], headlines: set[TagPath]):
         self.paths = paths
         self.blocks_at: dict[TagPath, list[Block]] = {}
-        self.first: dict[TagPath, int] = {}
-        self.last: dict[TagPath, int] = {}
-        for place, block in enumerate(blocks):
+        for block in blocks:
             self.blocks_at.setdefault(block.path, []).append(block)
-            self.last[block.path] = place
-            path = block.path
-            while path is not None and path not in self.first:
-                self.first[path], path = place, path.parent
+        places = list(enumerate(blocks))
+        self.first, self.last = _first_places(places), _first_places(reversed(places))
         self.count = _totals(paths, ((block.path, 1) for block in blocks))
         self.prose = _totals(paths, ((block.path, block.unlinked) for block in blocks))
         self.sections = Counter()
         for path in paths:
-            self.sections[path.parent, path.classes] += path.elements * (path.tag == "section")
-        self.scope = self._scope()
+            if path.tag == "section" and not path.position:
+                self.sections[path.parent, path.classes] += path.elements
+        self.scope = self._scope(headlines)
+        headline = min(map(self.first.get, headlines & self.scope), default=math.inf)
+        self.opening = headline + HEADLINE_REACH
         self.containers = self._containers()
 
     def measures(self, path: TagPath) -> Measures:
@@ -184,24 +207,29 @@ class _PathTree:
         return smoothed
 
     def _belongs_with(self, path: TagPath, donor: TagPath) -> bool:
-        """Running text belongs with its neighbours; a layout box only if they surround it."""
+        """Running text belongs with its neighbours; a layout box only if it lies among them."""
         if path.tag in PROSE_TAGS or path.tag in GROUPING_TAGS:
             return True
         if self._is_chapter(path) and self._is_chapter(donor.parent or donor):
-            return True
+            return path in self.scope
         in_article = self.containers[donor].tag == "article" and path.tag != "article"
-        return in_article or self.first[donor] <= self.first[path] <= self.last[donor]
+        among = self.first[path] <= self.last[donor] and self.first[donor] <= self.last[path]
+        return in_article or among
 
     def _is_chapter(self, path: TagPath) -> bool:
         return path.tag == "section" and self.sections[path.parent, path.classes] > 1
 
     def _is_mere_wrapper(self, path: TagPath) -> bool:
-        """Whether an element only groups running text, or only holds a single block."""
-        if path.tag in LANDMARKS:
-            return False
-        if self.count[path] <= path.elements and (path.elements > 1 or not path.names):
+        """Whether an element only groups running text, or only holds a single block.
+
+        A row of like boxes is the article's paragraphs if it opens under the headline, and separate
+        pieces such as comments if it comes later.
+        """
+        if path.tag in GROUPING_TAGS - {"li", "tr"} or self._is_chapter(path):
             return True
-        return path.tag in GROUPING_TAGS - {"li", "tr"} or self._is_chapter(path)
+        if path.tag in LANDMARKS or self.count[path] > path.elements:
+            return False
+        return self.first.get(path, 0) < self.opening if path.elements > 1 else not path.names
 
     def _containers(self) -> dict[TagPath, TagPath]:
         """For each path, the element whose other text is likely to be of a piece with it."""
@@ -215,15 +243,16 @@ class _PathTree:
             for path, blocks in self.blocks_at.items()
         }
 
-    def _scope(self) -> set[TagPath]:
+    def _scope(self, headlines: set[TagPath]) -> set[TagPath]:
         """The paths in the part of the page that its headline or its landmarks point to."""
         root = self.paths[0]
         around = {root: root}
         for path in self.paths[1:]:
             substantial = self.count[path] > 2 or self.prose[path] >= self.prose[root] / 3
             is_part = self.count[path] > 1 and (substantial or path.tag in LANDMARKS)
-            around[path] = path if is_part else around[path.parent]
-        parts = [around[path.parent] for path in self.blocks_at if path.tag == "h1"]
+            outer = around[path.parent]
+            around[path] = path if is_part and outer.tag != "article" else outer
+        parts = [around[path.parent] for path in self.blocks_at if path in headlines]
         parts = [part for part in parts if part is not root] or [
             path for path in self.paths if path.tag in LANDMARKS and path.elements == 1
         ]
