@@ -34,7 +34,7 @@ def test_exactly_the_items_within_their_budget_are_found(spark, words_per_edit,
     ]
     benchmark = table(spark, list(enumerate(map(" ".join, items))), ITEMS)
     docs = documents(spark, list(map(" ".join, texts)))
-    found = in_order(mark_leaks(docs, benchmark, words_per_edit, block_bytes=block_bytes))
+    found = in_order(mark_leaks(docs, benchmark, words_per_edit, None, block_bytes=block_bytes))
     for row, text in zip(found, texts, strict=True):
         distances = enumerate(edit_distance(item, text, anywhere=True) for item in items)
         near = [(key, far) for key, far in distances if far <= len(items[key]) // words_per_edit]
@@ -45,6 +45,15 @@ def test_exactly_the_items_within_their_budget_are_found(spark, words_per_edit,
             assert edit_distance(items[leak["item_id"]], span) == leak["edits"]
 
 
+def test_a_long_quotation_from_anywhere_in_an_item_is_a_leak_and_a_short_one_is_not(spark):
+    item = [f"w{number}" for number in range(63)]
+    quotes = [item[start : start + size] for size in (16, 15) for start in range(48)]
+    docs = documents(spark, [f"So, {' '.join(quote)}." for quote in [item, *quotes]])
+    found = in_order(mark_leaks(docs, table(spark, [(7, " ".join(item))], ITEMS)))
+    sizes = [[(leak["words"], leak["edits"]) for leak in row["leaks"]] for row in found]
+    assert sizes == [[(63, 0)], *[[(20, 4)]] * 48, *[[]] * 48]
+
+
 def test_odd_rows(spark):
     # A test question made up for this test.
     item, shouted = "Which of these five birds can't fly?", "WHICH of\nthese — five birds can’t fly"
@@ -57,10 +66,10 @@ def test_odd_rows(spark):
     found = in_order(mark_leaks(docs, benchmark))
     assert [[tuple(leak.values()) for leak in row["leaks"]] for row in found] == [
         *[[]] * 2,
-        *[[(1, 0, 0, len(shouted))]] * 2,
+        *[[(1, 8, 0, 0, len(shouted))]] * 2,
         *[[]] * 2,
-        [(None, 0, 0, 29)],
-        [(1, 0, 1_000_000, 1_000_000 + len(item) - 1)],
+        [(None, 8, 0, 0, 29)],
+        [(1, 8, 0, 1_000_000, 1_000_000 + len(item) - 1)],
     ]
     assert mark_leaks(docs, benchmark.limit(0)).where("NOT contaminated").count() == len(rows)
     assert mark_leaks(docs.limit(0), benchmark).collect() == []

@@ -17,29 +17,34 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.batches import annotate, lists, ranges, text_of
+from tillhouse.llm.batches import Compute, annotate, lists, ranges, text_of
 from tillhouse.llm.words import ALPHANUMERIC, Words, fold, run_hashes
 from tillhouse.sources.scratch import materialize
 
-LEAKS = "array<struct<item_id: long, edits: long, start: long, end: long>>"
+LEAKS = "array<struct<item_id: long, words: long, edits: long, start: long, end: long>>"
 # A piece is looked up by the hash of at most this many of its first words, then compared whole.
 KEY_WORDS = 5
+# Consecutive excerpts of an item start this many words apart.
+EXCERPT_STEP = 4
 
 
 def mark_leaks(
     docs: DataFrame,
     benchmark: DataFrame,
     words_per_edit: int = 5,
+    excerpt_words: int | None = 20,
     min_item_chars: int = 20,
-    block_bytes: int = 16 << 20,
+    block_bytes: int = 8 << 20,
     text: str = "text",
 ) -> DataFrame:
     """Add ``leaks``, the items of ``benchmark(item_id, text)`` in each text, and ``contaminated``.
 
     Words are runs of letters and digits, in any case. An item has leaked if some run of words
     differs from it by at most one inserted, deleted or replaced word per ``words_per_edit`` of its
-    words. Each leak gives the item's fewest ``edits`` and the ``start`` and ``end`` of that match
-    in code points; of equally close matches, the one that ends first.
+    words. To catch partial quotations too, overlapping excerpts of ``excerpt_words`` of a longer
+    item are searched in the same way. A leak gives the ``words`` of the whole item or else of its
+    first excerpt found, their fewest ``edits``, and the ``start`` and ``end`` of that match in code
+    points; of equally close matches, the one that ends first.
 
     The documents are never shuffled. The benchmark is sent to them in blocks of about
     ``block_bytes``, with one pass over the documents per block.
@@ -59,7 +64,7 @@ def mark_leaks(
     marked = docs.withColumn("leaks", F.array().cast(LEAKS))
     for block in range(blocks):
         chosen = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
-        search = _searcher(chosen.toArrow(), words_per_edit)
+        search = _searcher(chosen.toArrow(), words_per_edit, excerpt_words)
         marked = annotate(marked, text_of(text), f"{found} {LEAKS}", search)
         marked = marked.withColumn("leaks", F.sort_array(F.concat("leaks", found))).drop(found)
         if block < blocks - 1:
@@ -91,73 +96,94 @@ def closest_end(pattern: Sequence[Hashable], text: Sequence[Hashable]) -> tuple[
     return best
 
 
-def _searcher(items: pa.Table, words_per_edit: int):
+def _searcher(items: pa.Table, words_per_edit: int, excerpt_words: int | None) -> Compute:
     def search(batches: Iterator[pa.Array]):
-        index = _PieceIndex(items, words_per_edit)
+        index = _PieceIndex(items, words_per_edit, excerpt_words)
         return ([index.leaks(texts)] for texts in batches)
 
     return search
 
 
 class _PieceIndex:
-    """The pieces of a block of items, by the hash of their first words."""
+    """The pieces of a block's patterns, which are its items and their excerpts, by first words."""
 
-    def __init__(self, items: pa.Table, words_per_edit: int):
+    def __init__(self, items: pa.Table, words_per_edit: int, excerpt_words: int | None):
         words = Words(fold(items["text"].combine_chunks()), ALPHANUMERIC)
-        self.ids = items["item_id"].combine_chunks()
-        self.hashes, self.firsts = words.hashes(), words.firsts
-        self.budgets = words.counts // words_per_edit
-        pieces = np.where(words.counts > 0, self.budgets + 1, 0)
-        self.item = np.repeat(np.arange(len(pieces)), pieces)
-        number, size = ranges(np.zeros_like(pieces), pieces), words.counts[self.item]
-        self.offset = size * number // pieces[self.item]
-        self.length = size * (number + 1) // pieces[self.item] - self.offset
+        self.ids, self.hashes = items["item_id"].combine_chunks(), words.hashes()
+        self.items, self.firsts, self.sizes = _patterns(words, excerpt_words)
+        self.budgets = self.sizes // words_per_edit
+        pieces = self.budgets + 1
+        self.pattern = np.repeat(np.arange(len(pieces)), pieces)
+        number, size = ranges(np.zeros_like(pieces), pieces), self.sizes[self.pattern]
+        self.offset = size * number // pieces[self.pattern]
+        self.length = size * (number + 1) // pieces[self.pattern] - self.offset
+        self.start = self.firsts[self.pattern] + self.offset
         self.lookups = {}
         key_words = np.minimum(self.length, KEY_WORDS)
         for length in np.unique(key_words).tolist():
             chosen = np.flatnonzero(key_words == length)
-            starts = self.firsts[self.item[chosen]] + self.offset[chosen]
-            keys = run_hashes(self.hashes, length)[starts]
+            keys = run_hashes(self.hashes, length)[self.start[chosen]]
             order = np.argsort(keys)
             distinct, firsts, counts = np.unique(keys[order], return_index=True, return_counts=True)
             self.lookups[length] = pd.Index(distinct), firsts, counts, chosen[order]
 
     def leaks(self, texts: pa.Array) -> pa.ListArray:
-        """Each text's closest match of every item that it holds."""
+        """Each text's match of every item that it holds."""
         words = Words(fold(texts), ALPHANUMERIC)
         hashes = words.hashes()
-        found = []
-        for (row, item), starts in sorted(self._candidates(words, hashes).items()):
-            pattern = self.hashes[self.firsts[item] : self.firsts[item + 1]].tolist()
-            budget = int(self.budgets[item])
-            matches = []
-            for low, high in _windows(starts, len(pattern), budget):
-                low, high = max(low, words.firsts[row]), min(high, words.firsts[row + 1])
-                edits, length = closest_end(pattern, hashes[low:high].tolist())
-                matches.append((edits, low + length, low))
-            edits, end, low = min(matches)
-            if edits <= budget:
-                _, length = closest_end(pattern[::-1], hashes[low:end][::-1].tolist())
-                found.append((row, item, edits, end - length, end - 1))
-        rows, items, edits, first, last = np.array(found, np.int64).reshape(-1, 5).T
-        columns = [self.ids.take(items), edits, *words.spans(first, last)]
-        leaks = pa.StructArray.from_arrays(columns, ["item_id", "edits", "start", "end"])
+        found = {}
+        for (row, pattern), starts in sorted(self._candidates(words, hashes).items()):
+            if (row, self.items[pattern]) not in found:
+                if match := self._verify(pattern, starts, hashes, *words.firsts[row : row + 2]):
+                    found[row, self.items[pattern]] = (self.sizes[pattern], *match)
+        table = np.array([(*key, *found[key]) for key in sorted(found)], np.int64)
+        rows, items, sizes, edits, first, last = table.reshape(-1, 6).T
+        columns = [self.ids.take(items), sizes, edits, *words.spans(first, last)]
+        leaks = pa.StructArray.from_arrays(columns, ["item_id", "words", "edits", "start", "end"])
         return lists(np.bincount(rows, minlength=len(texts)), leaks)
 
     def _candidates(self, words: Words, hashes: np.ndarray) -> dict[tuple[int, int], set[int]]:
-        """By text and item, the words at which exact hits of pieces would have the item start."""
+        """By text and pattern, the words at which exact hits of pieces would have it start."""
         candidates, owners = defaultdict(set), words.owners()
         for key_words, (keys, firsts, counts, pieces) in self.lookups.items():
             slots = keys.get_indexer(run_hashes(hashes, key_words))
-            for position in np.flatnonzero(slots >= 0).tolist():
-                slot = slots[position]
-                for piece in pieces[firsts[slot] : firsts[slot] + counts[slot]]:
-                    item, offset, length = self.item[piece], self.offset[piece], self.length[piece]
-                    wanted = self.hashes[self.firsts[item] + offset :][:length]
-                    if length == key_words or np.array_equal(wanted, hashes[position:][:length]):
-                        candidates[owners[position], item].add(position - offset)
+            for hit in np.flatnonzero(slots >= 0).tolist():
+                for piece in pieces[firsts[slots[hit]] :][: counts[slots[hit]]]:
+                    length = self.length[piece]
+                    wanted = self.hashes[self.start[piece] :][:length]
+                    if length == key_words or np.array_equal(wanted, hashes[hit:][:length]):
+                        candidates[owners[hit], self.pattern[piece]].add(hit - self.offset[piece])
         return candidates
 
+    def _verify(
+        self, number: int, starts: set[int], hashes: np.ndarray, text_start: int, text_end: int
+    ) -> tuple[int, int, int] | None:
+        """The edits and the first and last word of a pattern's closest match within its budget."""
+        pattern = self.hashes[self.firsts[number] :][: self.sizes[number]].tolist()
+        matches = []
+        for low, high in _windows(starts, len(pattern), self.budgets[number]):
+            low, high = max(low, text_start), min(high, text_end)
+            edits, length = closest_end(pattern, hashes[low:high].tolist())
+            matches.append((edits, low + length, low))
+        edits, end, low = min(matches)
+        if edits > self.budgets[number]:
+            return None
+        _, length = closest_end(pattern[::-1], hashes[low:end][::-1].tolist())
+        return edits, end - length, end - 1
+
+
+def _patterns(words: Words, excerpt_words: int | None) -> np.ndarray:
+    """Rows of item numbers, first words and sizes: all whole items, then the excerpts of each."""
+    whole = np.stack([np.arange(len(words.counts)), words.firsts[:-1], words.counts])
+    whole = whole[:, words.counts > 0]
+    if excerpt_words is None:
+        return whole
+    items, firsts, sizes = whole[:, whole[2] > excerpt_words]
+    counts = (sizes - excerpt_words + EXCERPT_STEP - 1) // EXCERPT_STEP + 1
+    steps = ranges(np.zeros_like(counts), counts) * EXCERPT_STEP
+    starts = firsts.repeat(counts) + np.minimum(steps, sizes.repeat(counts) - excerpt_words)
+    return np.hstack([whole, [items.repeat(counts), starts, np.full_like(starts, excerpt_words)]])
+
 
 def _windows(starts: set[int], length: int, budget: int) -> Iterator[tuple[int, int]]:
     """The stretches in which matches near these starts can lie; overlapping ones are merged."""
