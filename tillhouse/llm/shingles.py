@@ -65,8 +65,10 @@ def screen_documents(texts: DataFrame, width: int, percent: int) -> DataFrame:
                 yield _parcels(rows["doc_id"].to_numpy(), rows["text"], width, buckets)
 
     layout = "bucket long, prints binary, holders binary, repeated binary, documents binary"
+    # Sorted, a task that is lost and runs again cuts the same slices and sends the same parcels.
     tallies = (
-        texts.mapInArrow(pack, layout)
+        texts.sortWithinPartitions("doc_id", "text")
+        .mapInArrow(pack, layout)
         .groupBy("bucket")
         .applyInArrow(_tally, "doc_id long, versions long, n_shingles long, shared long")
     )
