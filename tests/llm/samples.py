@@ -23,7 +23,8 @@ def words(draw: random.Random, count: int, lang: str = "aa") -> list[str]:
 
 def prose(draw: random.Random, count: int, lang: str = "aa") -> str:
     """Random sentences with that many words in all."""
-    marked = [word + draw.choices(("", ",", "."), (12, 1, 1))[0] for word in words(draw, count, lang)]
+    plain = words(draw, count, lang)
+    marked = [word + draw.choices(("", ",", "."), (12, 1, 1))[0] for word in plain]
     return " ".join(marked).rstrip(",.").capitalize() + "."
 
 

@@ -28,12 +28,12 @@ FRAGMENTS = [
 
 @pytest.fixture(scope="module")
 def vocabulary():
-    return queries.standard_vocabulary()
+    return bpe.standard_vocabulary()
 
 
 @pytest.fixture(scope="module")
 def library():
-    return Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], queries.TOKENIZER_FILE))
+    return Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], bpe.TOKENIZER_FILE))
 
 
 def chunks(draw: random.Random, whole, longest: int):
@@ -115,7 +115,8 @@ def test_odd_rows_survive_a_round_trip(spark, vocabulary, library):
     for row in in_order(bpe.decode(bpe.encode(docs, vocabulary), vocabulary)):
         text = row["text"] or ""
         assert (row["token_ids"], row["decoded"]) == (library.encode(text).ids, text)
-    ids = table(spark, [(0, None), (1, [None, -1, 64, 10**12])], "doc_id long, token_ids array<long>")
+    strange = [(0, None), (1, [None, -1, 64, 10**12])]
+    ids = table(spark, strange, "doc_id long, token_ids array<long>")
     assert [row["decoded"] for row in in_order(bpe.decode(ids, vocabulary))] == ["", "a"]
     assert bpe.round_trip(docs.limit(0), vocabulary).collect() == []
 

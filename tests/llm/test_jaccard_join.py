@@ -43,8 +43,8 @@ def tangled_corpus(seed: int) -> list[str | None]:
     spare, boilerplate = words(draw, 500), words(draw, 60)
     texts = [boilerplate + words(draw, draw.randrange(25)) for _ in range(40)]
     for length, copies in ((12, 10), (60, 30), (150, 60), (700, 4)):
-        base = words(draw, length)
-        texts += [edited(draw, base, draw.randint(0, length // 25 + 1), spare) for _ in range(copies)]
+        base, most = words(draw, length), length // 25 + 1
+        texts += [edited(draw, base, draw.randint(0, most), spare) for _ in range(copies)]
     chain = words(draw, 400)
     texts += [chain[start : start + 100] for start in range(0, 300, 10)]
     texts = [" ".join(text) for text in texts]

@@ -6,7 +6,7 @@ import pytest
 
 import corpus_pipeline
 from tests.llm.samples import in_order, prose, table
-from tillhouse.llm import bpe, queries
+from tillhouse.llm import bpe
 from tillhouse.sources.scratch import materialize
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -19,7 +19,7 @@ def corpus_dir(spark, tmp_path_factory) -> str:
     draw = random.Random(0)
     item, original = prose(draw, 30), prose(draw, 200)
     cases = [(prose(draw, 80, lang), lang, "none") for lang in ["aa", "bb"] * 40]
-    cases += [(f"{prose(draw, 60)} You zornax, you blargwort!", "aa", "toxicity") for _ in range(30)]
+    cases += [(f"{prose(draw, 60)} You zornax blargwort!", "aa", "toxicity") for _ in range(30)]
     cases += [(text, None, "language_id") for text in (None, "", "12 + 34", "漢字 漢字 漢字")]
     cases += [(original, "aa", "none"), (prose(draw, 50_000), None, "none")]
     cases += [(original + more, "aa", "near_duplicates") for more in ("", " One more.")]
@@ -51,7 +51,7 @@ def test_each_filter_drops_its_own_faults_and_changes_no_column(spark, corpus_di
 
 
 def test_the_tokens_spell_exactly_the_clean_documents(spark, corpus_dir):
-    decoded = bpe.decode(corpus_pipeline.run(spark, corpus_dir), queries.standard_vocabulary())
+    decoded = bpe.decode(corpus_pipeline.run(spark, corpus_dir), bpe.standard_vocabulary())
     clean = spark.read.parquet(f"{corpus_dir}/documents.parquet").where("source = 'none'")
     assert in_order(decoded.selectExpr("doc_id", "decoded AS text")) == in_order(
         clean.select("doc_id", "text").distinct()

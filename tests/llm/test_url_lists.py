@@ -20,7 +20,8 @@ def test_changes_become_periods(spark):
     changes += [("remove", 9), ("add", 9), ("rename", 11), (None, 12)]
     rows = [("spam", "block", "*.Bad.example/", action, day(on)) for action, on in changes]
     rows += [("spam", "block", pattern, "add", day(1)) for pattern in (None, "", "/path")]
-    rows += [("spam", None, "a.example", "add", day(1)), ("spam", "block", "b.example", "add", None)]
+    rows += [("spam", None, "a.example", "add", day(1))]
+    rows += [("spam", "block", "b.example", "add", None)]
     assert sorted(validity_intervals(table(spark, rows, ENTRIES)).collect()) == [
         ("spam", "block", "bad.example", day(2), day(6)),
         ("spam", "block", "bad.example", day(9), None),

@@ -1,11 +1,12 @@
 """Encoding a column of texts into BPE token ids, and decoding them again.
 
 Each task runs one streaming encoder or decoder over its rows, a bounded chunk at a time; nothing is
-shuffled. All three functions treat null as empty, process texts of any length whole, give repeated
+shuffled. The three operators treat null as empty, process texts of any length whole, give repeated
 results for repeated rows and pass other columns through, except that those named like the new ones
 are replaced.
 """
 
+import os
 from array import array
 from collections.abc import Iterator, Sequence
 from itertools import pairwise
@@ -16,11 +17,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.batches import annotate, lists, text_of
-from tillhouse.llm.bpe_stream import StreamDecoder, StreamEncoder, Vocabulary
+from tillhouse.llm.bpe_stream import StreamDecoder, StreamEncoder, Vocabulary, load_vocabulary
 
+TOKENIZER_FILE = "byte_bpe_50k.json"
+# How many characters or ids are fed at once.
 CHUNK = 1 << 14
 
 
+def standard_vocabulary(folder: str | None = None) -> Vocabulary:
+    """The 50,000-token byte-level vocabulary, by default from the folder in ``TOKENIZER_DIR``."""
+    folder = folder or os.environ.get("TOKENIZER_DIR")
+    if not folder:
+        raise RuntimeError(f"Set TOKENIZER_DIR to the folder that holds {TOKENIZER_FILE}.")
+    return load_vocabulary(os.path.join(folder, TOKENIZER_FILE))
+
+
 def encode(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") -> DataFrame:
     """Add ``token_ids``. No special token is added, but one spelled in a text gets its id."""
 

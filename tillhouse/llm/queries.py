@@ -1,12 +1,9 @@
 """The corpus operators applied to the whole tables of a data folder."""
 
-import os
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.llm import bpe, neighbours
-from tillhouse.llm.bpe_stream import Vocabulary, load_vocabulary
 from tillhouse.llm.corpus import read_table
 from tillhouse.llm.decontamination import mark_leaks
 from tillhouse.llm.jaccard_join import similarity_classes
@@ -17,19 +14,10 @@ from tillhouse.llm.quality import classify_quality
 from tillhouse.llm.toxicity import fit_severity, grade_severity
 from tillhouse.llm.training import held_out
 
-TOKENIZER_FILE = "byte_bpe_50k.json"
 QUERY_EVERY = 20
 NEIGHBOURS = 20
 
 
-def standard_vocabulary(folder: str | None = None) -> Vocabulary:
-    """The 50,000-token byte-level vocabulary, by default from the folder in ``TOKENIZER_DIR``."""
-    folder = folder or os.environ.get("TOKENIZER_DIR")
-    if not folder:
-        raise RuntimeError(f"Set TOKENIZER_DIR to the folder that holds {TOKENIZER_FILE}.")
-    return load_vocabulary(os.path.join(folder, TOKENIZER_FILE))
-
-
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of every page, and its length in code points."""
     extracted = extract_main_text(read_table(spark, data_dir, "pages"))
@@ -57,7 +45,7 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's number of tokens, with checksums of the ids and of their decoded text."""
-    coded = bpe.round_trip(read_table(spark, data_dir, "documents"), standard_vocabulary())
+    coded = bpe.round_trip(read_table(spark, data_dir, "documents"), bpe.standard_vocabulary())
     return coded.selectExpr(
         "doc_id",
         "bigint(size(token_ids)) AS n_tokens",
