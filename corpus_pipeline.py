@@ -13,7 +13,6 @@ from tillhouse.llm.corpus import read_table
 from tillhouse.llm.decontamination import mark_leaks
 from tillhouse.llm.jaccard_join import drop_near_duplicates
 from tillhouse.llm.language import fit_languages, label_languages
-from tillhouse.llm.queries import standard_vocabulary
 from tillhouse.llm.toxicity import fit_severity, grade_severity
 from tillhouse.sources.scratch import materialize
 
@@ -55,7 +54,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Replace the text by ``token_ids`` and ``n_tokens``; a null or empty text has no tokens."""
-    encoded = bpe.encode(docs, standard_vocabulary())
+    encoded = bpe.encode(docs, bpe.standard_vocabulary())
     return encoded.withColumn("n_tokens", F.size("token_ids").cast("long")).drop("text")
 
 
