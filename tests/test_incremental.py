@@ -146,7 +146,12 @@ def test_merges_never_read_all_of_staging(spark, tmp_path, monkeypatch):
     live = [table for table in LIVE_TABLES if table.name != "load_figures"]
     store = store_of(spark, tmp_path, live, [order("1")], [line("1", "1")])
     rows = Staging.rows
-    monkeypatch.setattr(Staging, "rows", lambda self, feed, partitions: rows(self, feed, partitions))
+
+    def named_partitions_only(self, feed, partitions=None):
+        assert partitions is not None
+        return rows(self, feed, partitions)
+
+    monkeypatch.setattr(Staging, "rows", named_partitions_only)
     assert merge(store, "next", [order("1", order_date="", loaded_at=LATE)], [line("2", "2")])
 
 

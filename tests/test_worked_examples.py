@@ -119,7 +119,10 @@ def test_the_quarantine_holds_every_raw_column(spark, tmp_path):
         "superseded": order("1 ", email=None, loaded_at=EARLY),
         "bad_order_date": order("1", order_date="2024-02-30"),
     }
-    lines = {"missing_order_id": line("1", "", quantity="0"), "bad_quantity": line("2", "1", quantity="0")}
+    lines = {
+        "missing_order_id": line("1", "", quantity="0"),
+        "bad_quantity": line("2", "1", quantity="0"),
+    }
     model = model_of(spark, [*orders.values(), order("2")], [*lines.values(), line("3", "2")])
     quarantine(model, Store(spark, tmp_path))
     for feed, rejected in ((ORDERS, orders), (ORDER_ITEMS, lines)):

@@ -48,7 +48,7 @@ def files_holding(folders: Iterable[str], ids: DataFrame) -> list[str]:
     def slot(positions: pd.Series) -> pd.Series:
         return pd.Series(slots(positions.to_numpy()))
 
-    hit = np.sort([row[0] for row in ids.select(slot(_position(*ids.columns))).distinct().collect()])
+    hit = np.sort(ids.select(slot(_position(*ids.columns))).distinct().toArrow()[0])
     first, last = slots(bounds).T
     wanted = hit.searchsorted(last, "right") > hit.searchsorted(first, "left")
     return [path for path, is_wanted in zip(files, wanted) if is_wanted]
