@@ -10,6 +10,7 @@ from tillhouse.incremental.deltas import Delta
 from tillhouse.incremental.figures import DAILY_TOTALS
 from tillhouse.incremental.merge import LIVE_TABLES, add_live_tables, merge_delivery
 from tillhouse.session import for_each
+from tillhouse.sources.sorted_files import read_near, write_sorted
 from tillhouse.sources.store import Store
 from tillhouse.warehouse import tables
 from tillhouse.warehouse.staging import Staging
@@ -142,6 +143,15 @@ def test_a_lookup_reads_no_more_from_a_longer_history(spark, tmp_path, monkeypat
         assert len(found.inputFiles()) == 2
 
 
+def test_a_lookup_skips_most_pages_of_a_large_file(spark, tmp_path):
+    rows = spark.range(0, 800_000, 1, 2).selectExpr("string(id) AS order_id")
+    write_sorted(rows, "order_id", str(tmp_path / "run"))
+    found = read_near([str(tmp_path / "run")], rows.schema, rows.where("order_id = '654321'"))
+    assert found.collect() == [("654321",)]
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() <= 20_000
+
+
 def test_merges_never_read_all_of_staging(spark, tmp_path, monkeypatch):
     live = [table for table in LIVE_TABLES if table.name != "load_figures"]
     store = store_of(spark, tmp_path, live, [order("1")], [line("1", "1")])

@@ -1,57 +1,73 @@
-"""Folders of Parquet files that each hold a range of ids, so that a lookup opens few of them."""
+"""Folders of Parquet files that each hold a range of ids, so that a lookup reads little of them."""
 
 import json
 from collections.abc import Iterable
+from functools import reduce
+from operator import or_
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillhouse.functions.text import trim_to_empty
 from tillhouse.sources.filesystem import Folder
 
-ROWS_PER_FILE = 1_000_000
+ROWS_PER_FILE = 4_000_000
+# The column that the rows are sorted by. Parquet's own statistics of it let a reader skip pages.
+POSITION = "_position"
 # Beside the files, and hidden from Spark's readers: each file's lowest and highest position.
 BOUNDS = "_bounds.json"
+# A lookup with more separate ranges than this merges neighbouring ones.
+PUSHED_RANGES = 64
 
 
 def write_sorted(rows: DataFrame, id_column: str, folder: str) -> None:
-    """Write the rows unchanged to a new folder, in the order of their trimmed ids."""
+    """Write the rows with unchanged values to a new folder, in the order of their trimmed ids."""
     spark = rows.sparkSession
+    placed = rows.withColumn(POSITION, _position(id_column))
     # The second key spreads a hot id over many tasks.
-    order = {"_position": _position(id_column), "_origin": F.spark_partition_id()}
-    ranged = rows.withColumns(order).repartitionByRange(*order).sortWithinPartitions("_position")
-    ranged.drop(*order).write.option("maxRecordsPerFile", ROWS_PER_FILE).parquet(folder)
-    files = spark.read.schema(rows.schema).parquet(folder).groupBy("_metadata.file_name")
-    bounds = files.agg(F.min(order["_position"]), F.max(order["_position"])).collect()
+    spread = placed.withColumn("_origin", F.spark_partition_id())
+    ranged = spread.repartitionByRange(POSITION, "_origin").sortWithinPartitions(POSITION)
+    ranged.drop("_origin").write.option("maxRecordsPerFile", ROWS_PER_FILE).parquet(folder)
+    files = spark.read.schema(placed.schema).parquet(folder).groupBy("_metadata.file_name")
+    bounds = files.agg(F.min(POSITION), F.max(POSITION)).collect()
     Folder(spark, folder).create_text(BOUNDS, json.dumps(bounds))
 
 
-def files_holding(folders: Iterable[str], ids: DataFrame) -> list[str]:
-    """The files whose range holds any of the ids. Only the ranges that were hit are collected."""
+def read_near(folders: Iterable[str], schema: StructType, ids: DataFrame) -> DataFrame:
+    """All rows that have one of the ids, and some of their neighbours."""
+    spark = ids.sparkSession
     files = {
         f"{folder}/{name}": bounds
         for folder in folders
-        for name, *bounds in json.loads(Folder(ids.sparkSession, folder).read_text(BOUNDS))
+        for name, *bounds in json.loads(Folder(spark, folder).read_text(BOUNDS))
     }
-    if not files:
-        return []
-    bounds = np.array(list(files.values()), object)
-    edges = np.unique(bounds)
+    bounds = np.array(list(files.values()), object).reshape(-1, 2)
+    wanted = _occupied_ranges(ids, np.unique(bounds)) if files else bounds
+    begun = wanted[:, 0].searchsorted(bounds[:, 1], "right")
+    ended = wanted[:, 1].searchsorted(bounds[:, 0], "left")
+    paths = [path for path, overlaps in zip(files, begun > ended) if overlaps]
+    rows = spark.read.schema(StructType(list(schema)).add(POSITION, "string")).parquet(*paths)
+    groups = np.array_split(wanted, PUSHED_RANGES) if paths else []
+    near = [F.col(POSITION).between(group[0, 0], group[-1, 1]) for group in groups if len(group)]
+    return rows.where(reduce(or_, near, F.lit(False))).drop(POSITION)
 
-    def slots(positions: np.ndarray) -> np.ndarray:
-        """Odd numbers for positions on an edge, and even ones for those between edges."""
-        return edges.searchsorted(positions, "left") + edges.searchsorted(positions, "right")
+
+def _occupied_ranges(ids: DataFrame, edges: np.ndarray) -> np.ndarray:
+    """The ids' lowest and highest position on each edge and between each two, in order.
+
+    So what is collected is bounded by the number of files, however many ids there are.
+    """
 
     @F.pandas_udf("long")
     def slot(positions: pd.Series) -> pd.Series:
-        return pd.Series(slots(positions.to_numpy()))
+        return pd.Series(sum(edges.searchsorted(positions, side) for side in ("left", "right")))
 
-    hit = np.sort(ids.select(slot(_position(*ids.columns))).distinct().toArrow()[0])
-    first, last = slots(bounds).T
-    wanted = hit.searchsorted(last, "right") > hit.searchsorted(first, "left")
-    return [path for path, is_wanted in zip(files, wanted) if is_wanted]
+    slots = ids.select(_position(*ids.columns).alias(POSITION)).groupBy(slot(POSITION))
+    ranges = slots.agg(F.min(POSITION), F.max(POSITION)).collect()
+    return np.array([row[1:] for row in sorted(ranges)], object).reshape(-1, 2)
 
 
 def _position(id_column: str) -> Column:

@@ -3,7 +3,7 @@
 A new delivery stays in a folder of its own. Once there are enough of them they are sorted into one
 run, and enough runs of one level into a run of the next. Runs are sorted by order id, and those of
 the lines have a second copy sorted by line id. A lookup therefore reads the latest deliveries and
-only those files of each run that its ids fall into, however long the history is.
+only those parts of each run that its ids fall into, however long the history is.
 """
 
 from collections.abc import Sequence
@@ -16,7 +16,7 @@ from tillhouse.feeds import FEEDS, ORDER_ITEMS, Feed
 from tillhouse.operators.joins import few_matching, not_matching
 from tillhouse.session import for_each
 from tillhouse.sources.csv_feeds import SOURCE_FILE
-from tillhouse.sources.sorted_files import files_holding, write_sorted
+from tillhouse.sources.sorted_files import read_near, write_sorted
 from tillhouse.sources.store import WHOLE, Store, Table
 from tillhouse.warehouse.tables import STAGED_FILES, STAGED_LINES_BY_ID, STAGING
 
@@ -51,9 +51,9 @@ class Staging:
         (column,) = ids.columns
         folders = self._store.folders(STAGING[feed])
         ordered = folders if column == "order_id" else self._store.folders(STAGED_LINES_BY_ID)
-        paths = [path for name, path in folders.items() if not name.startswith(_RUN)]
-        paths += files_holding((ordered[name] for name in folders if name.startswith(_RUN)), ids)
-        rows = self._store.read_paths(feed.staged_schema, paths).where(~self._withdrawn)
+        runs = [name for name in folders if name.startswith(_RUN)]
+        near = read_near(map(ordered.get, runs), feed.staged_schema, ids).where(~self._withdrawn)
+        rows = near.union(self.rows(feed, [name for name in folders if name not in runs]))
         return few_matching(rows.withColumn("_id", F.trim(column)), ids.toDF("_id")).drop("_id")
 
 
