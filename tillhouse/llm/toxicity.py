@@ -6,7 +6,7 @@ sparse and never negative, so no choice of harmless words can cancel out abusive
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +26,7 @@ STEM_BYTES = (4, 5, 6)
 # the ratio of lengths, with a margin: plain counts would condemn long texts, densities tiny ones.
 PASSAGE_WORDS = 150
 MARGIN_WORDS = 30
+WORKING_SET_GROWTH = 64
 MAX_STEPS = 2000
 TOLERANCE = 1e-4
 
@@ -126,49 +127,79 @@ def fit_cumulative_link(
     """Non-negative weights and ordered thresholds of greatest L1-penalised likelihood.
 
     The first three arguments are a sparse matrix of ``width`` columns. ``levels`` numbers each
-    row's grade from 0, without gaps. The method is accelerated projected gradient descent, with a
-    step that is scaled per parameter and halved until it is safe.
+    row's grade from 0, without gaps. Most weights end at zero, so only a working set is optimised,
+    which grows until no other weight would help.
     """
-    sizes = np.bincount(levels)
-    below = np.cumsum(sizes)[:-1] / len(levels)
+    below = np.cumsum(np.bincount(levels))[:-1] / len(levels)
+    point = np.concatenate([np.zeros(width), np.log(below / (1 - below))])
+    whole = _Objective(rows, columns, values, levels, width, sparsity)
+    working = np.zeros(width, bool)
+    while True:
+        promise = np.where(working, 0, -whole.at(point)[1][:width])
+        joining = np.argsort(-promise, kind="stable")[:WORKING_SET_GROWTH]
+        if not (promise > 0).any():
+            return point[:width], point[width:]
+        working[joining[promise[joining] > 0]] = True
+        used = working[columns]
+        part = replace(whole, rows=rows[used], columns=columns[used], values=values[used])
+        point = part.minimum_from(point)
 
-    def evaluate(point: np.ndarray) -> tuple[float, np.ndarray | None]:
-        if np.any(np.diff(point[width:]) <= 0):
+
+@dataclass(frozen=True)
+class _Objective:
+    """The penalised negative log-likelihood at a point, which is weights and then thresholds."""
+
+    rows: np.ndarray
+    columns: np.ndarray
+    values: np.ndarray
+    levels: np.ndarray
+    width: int
+    sparsity: float
+
+    def at(self, point: np.ndarray) -> tuple[float, np.ndarray | None]:
+        """The loss and its gradient; thresholds out of order give an infinite loss."""
+        weights, thresholds = np.split(point, [self.width])
+        if np.any(np.diff(thresholds) <= 0):
             return np.inf, None
-        cuts = np.concatenate([[-np.inf], point[width:], [np.inf]])
-        latent = np.bincount(rows, point[columns] * values, len(levels))
-        under, over = latent - cuts[levels + 1], cuts[levels] - latent
-        # P(level) = sigmoid(-under) * sigmoid(-over) * room, a form that cannot cancel to zero.
+        levels, sizes = self.levels, np.bincount(self.levels)
+        cuts = np.concatenate([[-np.inf], thresholds, [np.inf]])
+        latent = np.bincount(self.rows, weights[self.columns] * self.values, len(levels))
+        # P(level) = P(under its ceiling) * P(over its floor) * room, which cannot cancel to zero.
+        costs = np.logaddexp(0, [latent - cuts[levels + 1], cuts[levels] - latent])
         room = -np.expm1(-np.diff(cuts))
-        loss = (np.logaddexp(0, under) + np.logaddexp(0, over)).sum() - sizes @ np.log(room)
-        too_high, too_low, squeeze = sigmoid(under), sigmoid(over), sizes * (1 - room) / room
-        by_weight = np.bincount(columns, (too_high - too_low)[rows] * values, width) + sparsity
+        (too_high, too_low), squeeze = -np.expm1(-costs), sizes * (1 - room) / room
+        pulls = np.bincount(self.columns, (too_high - too_low)[self.rows] * self.values, self.width)
         as_floor = np.bincount(levels, too_low) + squeeze
         as_ceiling = np.bincount(levels, too_high) + squeeze
-        gradient = np.concatenate([by_weight, as_floor[1:] - as_ceiling[:-1]])
-        return loss + sparsity * point[:width].sum(), gradient
-
-    curvature = np.concatenate([np.bincount(columns, values**2, width) + 1, sizes[1:] + sizes[:-1]])
-    floor = np.concatenate([np.zeros(width), np.full(len(below), -np.inf)])
-    point = previous = np.concatenate([np.zeros(width), np.log(below / (1 - below))])
-    best, step, streak = np.inf, 1.0, 0
-    for _ in range(MAX_STEPS):
-        ahead = point + streak / (streak + 3) * (point - previous)
-        loss, gradient = evaluate(ahead)
-        if gradient is None:
-            streak = 0
-            continue
-        while True:
-            move = np.maximum(ahead - step * gradient / curvature, floor) - ahead
-            reached, _ = evaluate(ahead + move)
-            if reached <= loss + gradient @ move + curvature @ move**2 / (2 * step) + 1e-9:
+        return (
+            costs.sum() - sizes @ np.log(room) + self.sparsity * weights.sum(),
+            np.concatenate([pulls + self.sparsity, as_floor[1:] - as_ceiling[:-1]]),
+        )
+
+    def minimum_from(self, point: np.ndarray) -> np.ndarray:
+        """Accelerated projected gradient descent; a step is halved until it is safe."""
+        sizes = np.bincount(self.levels)
+        squares = np.bincount(self.columns, self.values**2, self.width)
+        scale = np.concatenate([squares + 1, sizes[1:] + sizes[:-1]])
+        floor = np.where(np.arange(len(point)) < self.width, 0, -np.inf)
+        previous, last_loss, step, streak = point, np.inf, 1.0, 0
+        for _ in range(MAX_STEPS):
+            ahead = point + streak / (streak + 3) * (point - previous)
+            loss, gradient = self.at(ahead)
+            if gradient is None:
+                streak = 0
+                continue
+            while True:
+                move = np.maximum(ahead - step * gradient / scale, floor) - ahead
+                reached, _ = self.at(ahead + move)
+                if reached <= loss + gradient @ move + scale @ move**2 / (2 * step) + 1e-9:
+                    break
+                step /= 2
+            previous, point = point, ahead + move
+            if np.abs(move).max() < TOLERANCE:
                 break
-            step /= 2
-        previous, point = point, ahead + move
-        if np.abs(move).max(initial=0) < TOLERANCE:
-            break
-        best, step, streak = reached, 1.2 * step, streak + 1 if reached < best else 0
-    return point[:width], point[width:]
+            last_loss, step, streak = reached, 1.2 * step, streak + 1 if reached < last_loss else 0
+        return point
 
 
 def _words(texts: pa.Array) -> Words:
