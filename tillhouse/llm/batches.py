@@ -1,6 +1,10 @@
 """Running array code over a column in slices of bounded size."""
 
+import ctypes
+import gc
+import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import wraps
 from itertools import pairwise
 from uuid import uuid4
 
@@ -31,6 +35,24 @@ def slices(values: pa.Array, size: int = SLICE_SIZE) -> Iterator[slice]:
     return (slice(start, end) for start, end in pairwise([*starts.tolist(), len(values)]))
 
 
+def frugal(task: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
+    """Make a task function hand its memory back to the system when it has run.
+
+    Spark keeps idle Python workers of every kind, and their allocators would each hold on to the
+    most that any task has needed.
+    """
+
+    @wraps(task)
+    def run(batches: Iterator) -> Iterator:
+        yield from task(batches)
+        gc.collect()
+        pa.default_memory_pool().release_unused()
+        if sys.platform == "linux" and hasattr(libc := ctypes.CDLL(None), "malloc_trim"):
+            libc.malloc_trim(0)
+
+    return run
+
+
 def annotate(
     rows: DataFrame, source: Column, fields: str, compute: Compute, size: int = SLICE_SIZE
 ) -> DataFrame:
@@ -43,6 +65,7 @@ def annotate(
     layout = to_arrow_schema(schema)
 
     @F.arrow_udf(schema)
+    @frugal
     def computed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for columns in compute(batch[part] for batch in batches for part in slices(batch, size)):
             yield pa.record_batch(list(columns), schema=layout).to_struct_array()

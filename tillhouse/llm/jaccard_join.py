@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.batches import annotate, lists, offsets_of, slices, text_of
+from tillhouse.llm.batches import annotate, frugal, lists, offsets_of, slices, text_of
 from tillhouse.llm.shingles import screen_documents, shingle_sets
 from tillhouse.llm.signatures import prefix_signatures
 from tillhouse.llm.verification import Verifier
@@ -128,6 +128,7 @@ def _signed(sets: DataFrame, percent: int, class_limits: Sequence[int]) -> DataF
         order = np.lexsort((tokens, frequencies))
         return prefix_signatures(tokens[order], frequencies[order], size, percent, class_limits)
 
+    @frugal
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in (batch[part] for batch in batches for part in slices(batch["ranked"])):
             sizes, ranked = rows["n_shingles"].to_pylist(), rows["ranked"]

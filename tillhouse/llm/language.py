@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.batches import annotate, lists, offsets_of, ranges, slices, text_of
+from tillhouse.llm.batches import annotate, frugal, lists, offsets_of, ranges, slices, text_of
 from tillhouse.llm.words import ALPHABETIC, GOLDEN, Words, fold
 
 UNDETERMINED = "und"
@@ -54,7 +54,7 @@ GRAMS = 1 << GRAM_BITS
 # The most that one word can count against a language, in nats: names and loans stay in their span.
 WORD_EVIDENCE = 6.0
 # Texts advance through the Viterbi recursion together, so wide slices need fewer steps.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 
 
 @dataclass(frozen=True)
@@ -83,7 +83,7 @@ def fit_languages(
     labelled = labelled.where(F.col("lang").isNotNull())
     if labelled.select("lang").distinct().count() > max_languages:
         raise ValueError(f"{lang} has more than {max_languages} values")
-    partial = labelled.mapInArrow(_count_features, "lang string, feature long, n double")
+    partial = labelled.mapInArrow(frugal(_count_features), "lang string, feature long, n double")
     totals = partial.groupBy("lang", "feature").agg(F.sum("n").alias("n")).toArrow()
     labels = totals["lang"].combine_chunks().dictionary_encode()
     names = labels.dictionary.to_pylist()

@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.batches import offsets_of, ranges, slices
+from tillhouse.llm.batches import frugal, offsets_of, ranges, slices
 from tillhouse.llm.words import NON_BLANK, Words, mix, run_hashes
 
 SLICE_BYTES = 4 << 20
@@ -59,6 +59,7 @@ def screen_documents(texts: DataFrame, width: int, percent: int) -> DataFrame:
     """
     buckets = _bucket_count(texts)
 
+    @frugal
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in (batch[part] for part in slices(batch["text"], SLICE_BYTES)):

@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.batches import annotate, lists, offsets_of, ranges, slices, text_of
+from tillhouse.llm.batches import annotate, frugal, lists, offsets_of, ranges, slices, text_of
 from tillhouse.llm.training import bounded_sample, sigmoid
 from tillhouse.llm.words import ALPHANUMERIC, Words, fold
 from tillhouse.sources.scratch import materialize
@@ -258,6 +258,7 @@ def _promising_features(examples: DataFrame, count: int) -> np.ndarray:
     lowest = min(sizes)
     usual_share = 1 - sizes[lowest] / sum(sizes.values())
 
+    @frugal
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts = np.zeros((1 << FEATURE_BITS, 2), np.int32)
         for batch in batches:

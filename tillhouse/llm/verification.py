@@ -17,6 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.llm.batches import frugal
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.joins import skew_join
 
@@ -121,6 +122,7 @@ class Verifier:
         tiles = skew_join(halves, blocks, "block").select("sets", "other_sets")
         percent = self.percent
 
+        @frugal
         def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for sides in (batch.columns for batch in batches):
                 found = [_links(one.values, other.values, percent) for one, other in zip(*sides)]
