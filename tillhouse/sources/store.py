@@ -31,7 +31,7 @@ class Table:
 
     ``partition_by`` is a SQL expression with a bounded number of plain values, such as a month.
     ``sort_by`` orders each file, and ``lookup_columns`` get Bloom filters, so that lookups skip
-    most row groups.
+    most row groups. ``lineage`` columns only serve merges, and are not shown to readers.
     """
 
     name: str
@@ -40,6 +40,7 @@ class Table:
     partition_by: str | None = None
     sort_by: tuple[str, ...] = ()
     lookup_columns: tuple[str, ...] = ()
+    lineage: tuple[str, ...] = ()
 
 
 class Store:

@@ -76,17 +76,17 @@ class SalesModel:
     @cached_property
     def items(self) -> DataFrame:
         """The clean order lines, with or without a known order."""
-        return self.table(tables.CLEAN_ORDER_ITEMS).drop("loaded_at")
+        return self._shown(tables.CLEAN_ORDER_ITEMS)
 
     @cached_property
     def customers(self) -> DataFrame:
         """The customer dimension."""
-        return self.table(tables.DIM_CUSTOMERS).drop(*star.CUSTOMERS.source)
+        return self._shown(tables.DIM_CUSTOMERS)
 
     @cached_property
     def products(self) -> DataFrame:
         """The product dimension."""
-        return self.table(tables.DIM_PRODUCTS).drop(*star.PRODUCTS.source)
+        return self._shown(tables.DIM_PRODUCTS)
 
     @cached_property
     def calendar(self) -> DataFrame:
@@ -118,6 +118,9 @@ class SalesModel:
         """The customer-level mart."""
         return self.table(tables.CUSTOMER_KPIS)
 
+    def _shown(self, table: Table) -> DataFrame:
+        return self.table(table).drop(*table.lineage)
+
 
 def open_model(spark: SparkSession, data_dir: str) -> SalesModel:
     """The model of a folder that holds either a built warehouse or the two staging tables."""

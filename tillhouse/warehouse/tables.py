@@ -6,6 +6,7 @@ and those with a row per customer or product by the year of its last order.
 
 from tillhouse.feeds import FEEDS, ORDER_ITEMS, ORDERS
 from tillhouse.sources.store import Table
+from tillhouse.warehouse.star import CUSTOMERS, PRODUCTS
 
 
 def by_month(column: str) -> str:
@@ -32,6 +33,7 @@ CLEAN_ORDER_ITEMS = Table(
     required=("order_id",),
     partition_by=by_month("loaded_at"),
     sort_by=("order_id",),
+    lineage=("loaded_at",),
 )
 CLEAN = {ORDERS: CLEAN_ORDERS, ORDER_ITEMS: CLEAN_ORDER_ITEMS}
 
@@ -41,12 +43,14 @@ DIM_CUSTOMERS = Table(
     key=("customer_id",),
     partition_by="year(order_date)",
     sort_by=("customer_id",),
+    lineage=CUSTOMERS.source,
 )
 DIM_PRODUCTS = Table(
     "dim_products",
     key=("product_id",),
     partition_by="year(order_date)",
     sort_by=("product_id",),
+    lineage=PRODUCTS.source,
 )
 DIM_DATE = Table("dim_date", key=("date_id",))
 DIMENSIONS = (DIM_CUSTOMERS, DIM_PRODUCTS, DIM_DATE)
