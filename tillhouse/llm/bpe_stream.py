@@ -26,8 +26,9 @@ WHITE_SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 
 CACHED_PIECES = 400_000
-CACHED_PIECE_CHARS = 40
+CACHED_PIECE_BYTES = 48
 _ID_BITS = 24
+_ID_MASK = (1 << _ID_BITS) - 1
 _NO_MERGE = 1 << 2 * _ID_BITS
 
 
@@ -92,10 +93,14 @@ class StreamEncoder:
     def __init__(self, vocabulary: Vocabulary):
         self._vocabulary = vocabulary
         self._window = 2 * vocabulary.lookahead + 1
-        self._rules = {
-            (left, right): rank << _ID_BITS | merged
-            for rank, (left, right, merged) in enumerate(vocabulary.merges.tolist())
-        }
+        # By left and then right id, a merge's rank and result packed into one comparable number.
+        self._rules = [{} for _ in range(len(vocabulary.tokens))]
+        for rank, (left, right, merged) in enumerate(vocabulary.merges.tolist()):
+            self._rules[left][right] = rank << _ID_BITS | merged
+        self._byte_rules = [
+            [self._rules[left].get(right, _NO_MERGE) for right in vocabulary.byte_ids]
+            for left in vocabulary.byte_ids
+        ]
         self._split_basic_plane = re.compile(vocabulary.basic_plane_pieces).findall
         self._split_any = re.compile(vocabulary.pieces).findall
         specials = sorted(vocabulary.special_ids, key=len, reverse=True)
@@ -144,11 +149,12 @@ class StreamEncoder:
         return tail
 
     def _remember(self, piece: str) -> bytes:
-        ids = self._whole(piece.encode()).tobytes()
+        data = piece.encode()
+        if len(data) > CACHED_PIECE_BYTES:
+            return self._whole(data).tobytes()
         if len(self._cache) >= CACHED_PIECES:
             self._cache.clear()
-        if len(piece) <= CACHED_PIECE_CHARS:
-            self._cache[piece] = ids
+        ids = self._cache[piece] = array("i", self._merge(data)).tobytes()
         return ids
 
     def _whole(self, piece: bytes) -> array:
@@ -169,18 +175,18 @@ class StreamEncoder:
         return data[position:]
 
     def _merge(self, data: bytes) -> list[int]:
-        """Apply the merges by rank, leftmost first, to at most one window of bytes."""
-        rule_for, byte_ids = self._rules.get, self._vocabulary.byte_ids
-        symbols = [byte_ids[byte] for byte in data]
-        rules = [rule_for(pair, _NO_MERGE) for pair in pairwise(symbols)]
+        """Apply the merges by rank, leftmost first, to a short piece or one window of bytes."""
+        rules_after, byte_rules = self._rules, self._byte_rules
+        rules = [byte_rules[left][right] for left, right in pairwise(data)]
+        symbols = list(map(self._vocabulary.byte_ids.__getitem__, data))
         while rules and (best := min(rules)) != _NO_MERGE:
             at = rules.index(best)
-            merged = symbols[at] = best & ((1 << _ID_BITS) - 1)
+            merged = symbols[at] = best & _ID_MASK
             del symbols[at + 1], rules[at]
             if at:
-                rules[at - 1] = rule_for((symbols[at - 1], merged), _NO_MERGE)
+                rules[at - 1] = rules_after[symbols[at - 1]].get(merged, _NO_MERGE)
             if at < len(rules):
-                rules[at] = rule_for((merged, symbols[at + 1]), _NO_MERGE)
+                rules[at] = rules_after[merged].get(symbols[at + 1], _NO_MERGE)
         return symbols
 
 
