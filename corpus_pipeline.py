@@ -1,8 +1,10 @@
 """From raw documents to training tokens: four filters, then BPE.
 
-Each stage takes what the one before it kept. All but the last return the columns that they were
-given. How a stage treats nulls, very long texts, ties and repeated rows follows from its operator
-and is summed up in its docstring; an empty table passes through every stage.
+Each stage takes what the one before it kept, and reads every text whole, however long. The filters
+return the columns that they were given unchanged, whatever their names and null or not. Repeated
+rows share one verdict, until the third stage keeps one of them; a row without an id is judged like
+any other, but is nobody's copy. A document exactly at a filter's threshold stays, except that
+exactly the similarity or the edit budget is a match. An empty table passes through every stage.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,11 +23,11 @@ MIN_LANGUAGE_SHARE = 0.25
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop the documents graded above 0, by a model of the folder's labels.
+    """Drop the documents graded above 0, by a model of the folder's labelled documents.
 
     Null and empty texts hold no abuse and stay. Without labels everything stays.
     """
-    model = fit_severity(docs, read_table(spark, data_dir, "labels"))
+    model = fit_severity(*(read_table(spark, data_dir, name) for name in ("documents", "labels")))
     return grade_severity(_boxed(docs), model).where("grade <= 0").select("row.*")
 
 
@@ -53,7 +55,10 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Replace the text by ``token_ids`` and ``n_tokens``; a null or empty text has no tokens."""
+    """Put ``token_ids`` and ``n_tokens`` in the place of the text and of columns of those names.
+
+    A null or empty text has no tokens.
+    """
     encoded = bpe.encode(docs, bpe.standard_vocabulary())
     return encoded.withColumn("n_tokens", F.size("token_ids").cast("long")).drop("text")
 
