@@ -71,7 +71,7 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep the document with the smallest id of each class of :func:`similarity_classes`.
 
-    Of rows that repeat an id, the one with the greatest text stays. Rows without an id are
+    Of rows that repeat an id, one of those with the greatest text stays. Rows without an id are
     compared with nothing and all stay. The columns are unchanged.
     """
     classes = similarity_classes(docs, width, percent, count_links=False, text=text)
