@@ -46,17 +46,17 @@ def build_index(
     partitions: int = 256,
     sample_size: int = 16_384,
 ) -> VectorIndex:
-    """Learn the partitions from at most ``sample_size`` distinct vectors, and index every row.
+    """Learn the partitions from a sample of at most ``sample_size`` rows, and index every row.
 
     A small table gets fewer partitions than asked for, down to one.
     """
     usable = _usable(vectors, key, vector)
     width = usable.agg(F.mode(F.size("vector"), True)).first()[0] or 1
-    rows = materialize(_one_per_id(usable, width))
-    sample = bounded_sample(rows.select("vector").distinct(), sample_size, "vector").toArrow()
-    partitions = max(min(partitions, sample.num_rows // MIN_SAMPLE_PER_PARTITION), 1)
-    router = learn_router(matrix(sample["vector"], width), partitions)
-    rows = materialize(_routed(rows, router, 1))
+    drawn = bounded_sample(usable.where(F.size("vector") == width), sample_size, "vec_id")
+    sample = np.unique(matrix(drawn.toArrow()["vector"], width), axis=0)
+    partitions = max(min(partitions, len(sample) // MIN_SAMPLE_PER_PARTITION), 1)
+    router = learn_router(sample, partitions)
+    rows = materialize(_routed(_one_per_id(usable, width), router, 1))
     return VectorIndex(router, rows, _sizes(rows, partitions))
 
 
