@@ -3,9 +3,11 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from tillhouse.functions.dates import month_label
 from tillhouse.incremental.deltas import Delta, LiveTable
-from tillhouse.incremental.rewrites import apply_changes, replace_matching
+from tillhouse.incremental.rewrites import apply_changes
 from tillhouse.operators.constraints import enforce, primary_key_violations
 from tillhouse.operators.joins import few_matching, matching, not_matching
 from tillhouse.operators.rows import signed_changes, union_all
@@ -71,15 +73,22 @@ def _update_calendar(store: Store, delta: Delta) -> None:
 
 
 def _update_customer_kpis(store: Store, delta: Delta) -> None:
-    """Recompute the customers whose orders or lines really changed, old and new owners alike."""
-    owners = [
-        delta.changes(lambda model: model.orders).select("customer_id"),
-        delta.changes(lambda model: model.fact).select("customer_id"),
-    ]
-    affected = store.keep(union_all(owners).distinct())
-    fact = few_matching(store.read(tables.FACT_SALES), affected)
-    rows = marts.customer_kpis(fact, _orders_of(store, affected), delta.rules)
-    replace_matching(store, tables.CUSTOMER_KPIS, affected, rows)
+    """Recompute the customers whose orders or lines really changed, old and new owners alike.
+
+    The months before the first order of any of them are not read.
+    """
+    changed = (delta.changes(DEFINITIONS[t]) for t in (tables.CLEAN_ORDERS, tables.FACT_SALES))
+    days = store.keep(union_all(rows.select("customer_id", "order_date") for rows in changed))
+    affected = days.select("customer_id")
+    current = store.keep(few_matching(store.read(tables.CUSTOMER_KPIS), affected))
+    dates = days.select("order_date").union(current.select("first_order_date"))
+    if since := dates.select(month_label(F.min("order_date"))).first()[0]:
+        fact, orders = (
+            few_matching(store.read(t, [m for m in store.folders(t) if m >= since]), affected)
+            for t in (tables.FACT_SALES, tables.CLEAN_ORDERS)
+        )
+        rows = marts.customer_kpis(fact, orders, delta.rules)
+        apply_changes(store, tables.CUSTOMER_KPIS, signed_changes(current, rows))
 
 
 def _live(table: Table, update: Callable[[Store, Delta], None], *history: Table) -> LiveTable:
