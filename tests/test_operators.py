@@ -105,6 +105,17 @@ def test_giant_baskets_do_not_pair_up_the_whole_catalogue(spark):
     assert sorted(found) == [(*couple, 3) for couple in couples]
 
 
+def test_frequent_pairs_with_large_baskets_weighted_down(spark, draw, monkeypatch):
+    monkeypatch.setattr("tillhouse.operators.cooccurrence.TILE_ITEMS", 6)
+    sizes = [40, 38, 30, 25, 20, 12, 9, 8, *(draw.randint(1, 6) for _ in range(60))]
+    baskets = [sorted(draw.sample(range(40), size)) for size in sizes]
+    totals = Counter()
+    for basket in baskets:
+        totals.update(dict.fromkeys(combinations(basket, 2), 40 // len(basket)))
+    found = frequent_pairs(members_of(spark, baskets), 10, weight="40 div size").collect()
+    assert sorted(found) == sorted((*pair, total) for pair, total in totals.items() if total >= 10)
+
+
 def test_frequent_sets_of_every_size(spark, draw):
     baskets = [sorted(draw.sample("abcdefghijkl", draw.randint(1, 5))) for _ in range(80)]
     baskets += [list("uvwxy")] * 4

@@ -18,6 +18,9 @@ from tillhouse.sources.scratch import materialize
 
 # Two products are related if at least this many customers bought both.
 MIN_COMMON_BUYERS = 3
+# A customer counts fully up to this many products, and beyond that in inverse proportion, rounded
+# up to a hundredth. Otherwise a few resellers would relate everything that they carry.
+ORDINARY_PRODUCTS = 100
 # Added to a product's count of buyers, so that the tastes of a few do not score high.
 SHRINKAGE = 10
 # Long lists are read in pieces of this many rows, which spreads the work and changes no result.
@@ -68,10 +71,12 @@ def recommend(
 
 def _related(owned: DataFrame, min_common_buyers: int) -> DataFrame:
     """For each ``seed`` product, the share of its buyers who bought each related product."""
-    pairs = materialize(frequent_pairs(owned.toDF("basket", "item"), min_common_buyers))
+    hundredths = f"least(100, ceil(100 * {ORDINARY_PRODUCTS} / size))"
+    members = owned.toDF("basket", "item")
+    pairs = materialize(frequent_pairs(members, 100 * min_common_buyers, weight=hundredths))
     both_ways = "stack(2, item_a, item_b, item_b, item_a) AS (seed, product_id)"
     seeds = owned.groupBy(F.col("product_id").alias("seed")).count()
-    score = F.col("baskets") / (F.col("count") + SHRINKAGE)
+    score = F.col("baskets") / 100 / (F.col("count") + SHRINKAGE)
     related = skew_join(pairs.selectExpr(both_ways, "baskets"), seeds, "seed")
     return related.select("seed", "product_id", score.alias("score"))
 

@@ -6,7 +6,7 @@ into an array, and a large one is neither dropped nor left to one task.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import matching, not_matching, skew_join
@@ -17,37 +17,49 @@ from tillhouse.sources.scratch import materialize
 TILE_ITEMS = 64
 
 
-def frequent_pairs(members: DataFrame, min_baskets: int, *within: str) -> DataFrame:
+def frequent_pairs(
+    members: DataFrame, min_baskets: int, *within: str, weight: str = "1L"
+) -> DataFrame:
     """The pairs ``item_a`` < ``item_b`` that share at least ``min_baskets``, with ``baskets``.
 
     A large basket holds quadratically many pairs, nearly all of them rare. So, as in the prefix
-    filter for overlap joins (Chaudhuri, Ganti and Kaushik, 2006), every item is withheld from its
-    ``min_baskets - 1`` largest baskets. A frequent pair still meets in its smallest common basket,
-    and only pairs that met are then looked up in the baskets they were withheld from.
+    filter for overlap joins (Chaudhuri, Ganti and Kaushik, 2006), every item is withheld from as
+    many of its largest baskets as stay below ``min_baskets``. A frequent pair still meets in its
+    smallest common basket, and only pairs that met are looked up in the withheld ones.
 
-    Each value of the columns ``within`` is mined on its own. ``members`` is read several times, so
-    it should be stored.
+    A basket counts ``weight`` times, which is SQL for a positive whole number and may depend on its
+    ``size``. Each value of the columns ``within`` is mined on its own. ``members`` is read several
+    times, so it should be stored.
     """
-    basket, pair = [*within, "basket"], [*within, "item_a", "item_b"]
-    sized = materialize(_with_sizes(_of_frequent_items(members, min_baskets, within), basket))
+    basket, item, pair = [*within, "basket"], [*within, "item"], [*within, "item_a", "item_b"]
+    weighted = _with_sizes(members, basket).withColumn("weight", F.expr(weight))
+    supports = weighted.groupBy(item).agg(F.sum("weight").alias("support"))
+    frequent = supports.where(F.col("support") >= min_baskets).drop("support")
+    sized = materialize(matching(weighted, frequent))
     large = sized.where(F.col("size") > TILE_ITEMS)
-    largest = keep_latest(large, [*within, "item"], ["size", "basket"], count=min_baskets - 1)
-    withheld = materialize(largest.select(*basket, "item"))
+    largest_first = Window.partitionBy(item).orderBy(F.desc("size"), F.desc("basket"))
+    withheld = materialize(
+        keep_latest(large, item, ["size", "basket"], count=min_baskets - 1)
+        .withColumn("so_far", F.sum("weight").over(largest_first))
+        .where(F.col("so_far") < min_baskets)
+        .select(*basket, "item", "weight")
+    )
 
     def lookup(one: str, members: DataFrame, other: str) -> DataFrame:
-        """A count of 1 for each basket that was withheld from one item and holds the other."""
+        """The weight of each basket that was withheld from one item and holds the other."""
         probes = skew_join(met, withheld.withColumnRenamed("item", one), *within, one)
         hits = matching(probes, members.select(*basket, F.col("item").alias(other)))
         # Reading the count keeps this branch's shuffle of the pairs identical, so it runs once.
-        return hits.select(*pair, F.least("count", F.lit(1)).alias("count"))
+        return hits.selectExpr(*pair, "least(baskets, 1) * weight AS baskets")
 
-    met = _pairs(not_matching(sized, withheld), basket).groupBy(*pair).count()
+    met = _pairs(not_matching(sized, withheld), basket).groupBy(pair)
+    met = met.agg(F.sum("weight").alias("baskets"))
     withheld_a = lookup("item_a", large, "item_b")
     only_withheld_b = lookup("item_b", not_matching(large, withheld), "item_a")
     return (
         union_all([met, withheld_a, only_withheld_b])
-        .groupBy(*pair)
-        .agg(F.sum("count").alias("baskets"))
+        .groupBy(pair)
+        .agg(F.sum("baskets").alias("baskets"))
         .where(F.col("baskets") >= min_baskets)
     )
 
@@ -85,11 +97,6 @@ def _holding_both(pairs: DataFrame, occurrences: DataFrame) -> DataFrame:
     return hits.selectExpr("basket", "item_b AS item", "array_append(prefix, item_a) AS prefix")
 
 
-def _of_frequent_items(members: DataFrame, min_baskets: int, within: Sequence[str]) -> DataFrame:
-    frequent = members.groupBy(*within, "item").count().where(F.col("count") >= min_baskets)
-    return matching(members, frequent.drop("count"))
-
-
 def _with_sizes(members: DataFrame, group: Sequence[str]) -> DataFrame:
     """The members of groups with at least two, with the group's ``size``."""
     sizes = members.groupBy(*group).agg(F.count("*").alias("size")).where("size > 1")
@@ -100,7 +107,8 @@ def _pairs(sized: DataFrame, group: Sequence[str]) -> DataFrame:
     """Pair up each group's members tile by tile, so that no join key has more than a tile."""
     tiles = F.ceil(F.col("size") / TILE_ITEMS)
     own, each = F.pmod(F.xxhash64("item"), tiles), F.explode(F.sequence(F.lit(0), tiles - 1))
-    left = sized.select(*group, "item", own, each).toDF(*group, "item_a", "tile_a", "tile_b")
+    left = sized.select(*group, "weight", "item", own, each)
+    left = left.toDF(*group, "weight", "item_a", "tile_a", "tile_b")
     right = sized.select(*group, "item", own, each).toDF(*group, "item_b", "tile_b", "tile_a")
     # A broadcast would keep all tiles of a basket in the task that read them.
     paired = left.join(right.hint("merge"), [*group, "tile_a", "tile_b"])
