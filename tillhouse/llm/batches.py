@@ -4,6 +4,7 @@ import ctypes
 import gc
 import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from functools import wraps
 from itertools import pairwise
 from uuid import uuid4
@@ -11,13 +12,14 @@ from uuid import uuid4
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 # Bytes of text, or list elements, per slice. The working arrays are some tens of times as large.
 SLICE_SIZE = 1 << 20
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Compute = Callable[[Iterator[pa.Array]], Iterable[Sequence]]
 
@@ -35,6 +37,20 @@ def slices(values: pa.Array, size: int = SLICE_SIZE) -> Iterator[slice]:
     return (slice(start, end) for start, end in pairwise([*starts.tolist(), len(values)]))
 
 
+@contextmanager
+def small_batches(spark: SparkSession, size: int = 8 << 20) -> Iterator[None]:
+    """Limit the bytes that reach Python at once, for the actions that run inside this block.
+
+    The JVM and the worker each hold a batch several times over, outside Spark's managed memory.
+    """
+    before = spark.conf.get(_BATCH_BYTES)
+    spark.conf.set(_BATCH_BYTES, size)
+    try:
+        yield
+    finally:
+        spark.conf.set(_BATCH_BYTES, before)
+
+
 def frugal(task: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
     """Make a task function hand its memory back to the system when it has run.
 

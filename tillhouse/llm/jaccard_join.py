@@ -18,7 +18,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.batches import annotate, frugal, lists, offsets_of, slices, text_of
+from tillhouse.llm.batches import (
+    annotate,
+    frugal,
+    lists,
+    offsets_of,
+    slices,
+    small_batches,
+    text_of,
+)
 from tillhouse.llm.shingles import screen_documents, shingle_sets
 from tillhouse.llm.signatures import prefix_signatures
 from tillhouse.llm.verification import Verifier
@@ -54,7 +62,7 @@ def similarity_classes(
     texts = docs.select(F.col("doc_id").cast("long"), text_of(text).alias("text"))
     texts = texts.where("doc_id IS NOT NULL")
     work = Workspace(docs.sparkSession)
-    with releasing_shuffles(docs.sparkSession):
+    with releasing_shuffles(docs.sparkSession), small_batches(docs.sparkSession):
         screened = work.keep(screen_documents(texts, width, percent))
         members = work.keep(_shingled(texts, screened.where("contender").select("doc_id"), width))
         sets = work.keep(_distinct_sets(members))
