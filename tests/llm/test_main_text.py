@@ -3,6 +3,7 @@
 import html
 import random
 import re
+import time
 
 import pandas as pd
 import pytest
@@ -132,6 +133,14 @@ def test_random_markup_never_fails():
         assert text == text.strip() and "\n\n\n" not in text
 
 
+@pytest.mark.parametrize("unfinished", ["</script ", "</script/", "<a x='>", "<!--", "&a"])
+def test_endless_unfinished_markup_is_read_in_linear_time(unfinished):
+    started = time.process_time()
+    for opening in ("<script>", "<nav>"):
+        assert main_text(f"<p>Kept.</p>{opening}{unfinished * 30_000}") == "Kept."
+    assert time.process_time() - started < 5
+
+
 def test_odd_rows(spark):
     long = "<div>" * 20_000 + "<p>Long, very long.</p>" * 20_000
     rows = [(1, None, 7), (2, "", 7), (3, "<p>Hi.", 7), (3, "<p>Hi.", 7), (None, long, None)]

@@ -42,7 +42,7 @@ _MODIFIERS = re.compile(r"(?<![a-z])(?:has|with|no|and|tag|category)[-_]\S*")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Eight digits already exceed every code point, and Python refuses to read thousands.
 _DECIMAL_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
-_RAW_END = {tag: re.compile(rf"</{tag}(?:[\s/][^>]*)?>", re.IGNORECASE) for tag in RAW_TEXT}
+_RAW_END = {tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*>?", re.IGNORECASE) for tag in RAW_TEXT}
 
 
 @dataclass(eq=False)
