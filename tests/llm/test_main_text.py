@@ -108,6 +108,62 @@ def test_small_and_broken_pages(page, text):
     assert main_text(page) == text
 
 
+# In these, {0} is the headline and the other numbered fields are the article's blocks, in order.
+MISLEADING_MARKUP = {
+    "linked heading": "<article><h1>{0}</h1><p>{1}<h2><a href=/x>{2}</a></h2><p>{3}</article>",
+    "linked quotation": "<main><h1>{0}</h1><p>{1}<blockquote><p><a href=/x>{2}</a></blockquote>"
+    "<p>{3}</main>",
+    "headings called headers": "<div class=a><h1 class=page-header>{0}</h1><p>{1}"
+    "<h2 class=section-header>{2}</h2><p>{3}</div>",
+    "row of column names": "<article><h1>{0}</h1><p>{1}<table><tr class=header><th>{2}<tr><td>{3}"
+    "</table></article>",
+    "header of a post": "<div class=post><header><h1>{0}</h1><p>{other}</header>"
+    "<div class=b><p>{1}<p>{2}<p>{3}</div></div>",
+    "open for comments": "<article class=comments-open><h2>{0}</h2><p>{1}<p>{2}<p>{3}</article>",
+    "named after its sidebar": "<div class=sidebar-right><div class=a><h2>{0}</h2><p>{1}<p>{2}"
+    "<p>{3}</div><div class=sidebar><p>{other}</div></div>",
+    "short page in a form": "<form><div class=a><h1>{0}</h1><p>{1}<p>{2}<p>{3}</div></form>",
+    "captioned comments": "<article><h1>{0}</h1><p>{1}<p>{2}<p>{3}<section><h3>2 Comments</h3>"
+    "<p>{other}<p>{other}</section></article>",
+    "captioned advert": "<article><h1>{0}</h1><p>{1}<div class=x><b>Advertisement</b><p>{other}"
+    "</div><p>{2}<p>{3}</article>",
+    "labelled advert": "<article><h1>{0}</h1><p>{1}<div aria-label=Advertisement><p>{other}</div>"
+    "<p>{2}<p>{3}</article>",
+    "custom element": "<article><h1>{0}</h1><p>{1}<p>{2}<p>{3}</p><cookie-notice><p>{other}</p>"
+    "</cookie-notice></article>",
+    "names in one word": "<article><h1>{0}</h1><p>{1}<div class=adslot><p>{other}</div><p>{2}"
+    "<p>{3}<ol class=commentlist><li><p>{other}</ol></article>",
+}
+
+
+@pytest.mark.parametrize("markup", MISLEADING_MARKUP)
+def test_misleading_names_and_links_neither_lose_nor_add_text(markup):
+    draw = random.Random(0)
+    blocks = [prose(draw, count) for count in (5, 20, 4, 12)]
+    body = MISLEADING_MARKUP[markup].format(*blocks, other=prose(draw, 12))
+    page = f"<title>{blocks[0]}</title><div><a href=/>Home</a></div>{body}<div>All ours.</div>"
+    assert main_text(page) == "\n\n".join(blocks)
+
+
+def test_ids_that_repeat_a_heading_do_not_make_it_furniture():
+    page = """<article><section id=prices><h2 id=social-costs>Social costs</h2><p>High, we fear.
+        </section><section id=market-share><h2>Market share</h2><p>Low, we hear.</section>
+        <section id=cookie-notice><h2>Cookie notice</h2><p>No, not this.</section>
+        <section id=related-posts><h2>Related posts</h2><p>No, nor this.</section></article>"""
+    assert main_text(page) == "Social costs\n\nHigh, we fear.\n\nMarket share\n\nLow, we hear."
+
+
+def test_a_very_short_article_under_its_headline_beats_a_longer_unmarked_notice():
+    notice = prose(random.Random(0), 60)
+    page = f"<article><h1>Closed</h1><p>Back soon, all.</article><div class=a><p>{notice}</div>"
+    assert main_text(page) == "Closed\n\nBack soon, all."
+
+
+def test_a_stray_caption_does_not_take_the_article_with_it():
+    text = prose(random.Random(0), 30)
+    assert main_text(f"<div class=a><p>Advertisement<p>{text}</div>").endswith(text)
+
+
 def test_an_unmarked_advert_between_paragraphs_is_dropped():
     first, second = (prose(random.Random(seed), 60) for seed in (1, 2))
     page = f"<div class=a><p>{first}</p><div class=b>Buy now, today!</div><p>{second}</p></div>"

@@ -1,7 +1,8 @@
 """Reading HTML, however broken, as blocks of text that each know their tag path."""
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
+from collections.abc import Iterable
 from dataclasses import dataclass, field
 from html import unescape
 
@@ -27,8 +28,21 @@ ENDS_OPEN = {
 }
 # Without a class or id, only their position tells these layout elements apart.
 LAYOUT = frozenset("article div section td tr".split())
+LANDMARKS = frozenset(("article", "main"))
 # Words in classes and ids that mark an advert, which may stand in the middle of a sentence.
-ADVERT_WORDS = frozenset("ad ads advert adverts advertisement advertising sponsored".split())
+ADVERT_WORDS = frozenset(
+    """ad adbox ads adsbygoogle adslot adunit advert adverts advertisement advertising
+    sponsored""".split()
+)
+# Words in classes, ids and roles by which pages declare what is not the article.
+FURNITURE_WORDS = ADVERT_WORDS | frozenset(
+    """alert aside banner breadcrumb breadcrumbs byline comment commentlist comments complementary
+    consent contentinfo cookie cookies copyright cta dialog disclaimer discussion disqus feedback
+    foot footer gdpr header login masthead menu meta modal nav navbar navigation newsletter notice
+    overlay pager pagination popup promo promotion rail recommended related replies reply respond
+    responses share sharing side sidebar signup social sponsor subscribe tags toolbar topbar
+    widget""".split()
+)
 
 _MARKUP = re.compile(
     r"""<(?: !--(?:-?>|.*?(?:-->|\Z)) | [!?][^>]*>?
@@ -61,7 +75,7 @@ class TagPath:
     elements: int = 0
 
 
-@dataclass
+@dataclass(eq=False)
 class Block:
     """A run of inline text, with the number of its characters that are outside links."""
 
@@ -78,12 +92,37 @@ class Page:
     paths: list[TagPath] = field(default_factory=list)
     title: str = ""
 
+    def is_title(self, block: Block) -> bool:
+        """Whether a block is a heading that makes up a third or more of the page's title."""
+        quoted = 3 * len(block.text) >= len(self.title) and block.text in self.title
+        return quoted and block.path.tag in HEADINGS
+
 
 def name_words(names: str) -> set[str]:
     """The lower-case words in an element's classes, id and role."""
     return {word.lower() for word in _NAME_WORDS.findall(_MODIFIERS.sub("", names))}
 
 
+def totals_below(paths: list[TagPath], amounts: Iterable[tuple[TagPath, int]]) -> Counter:
+    """The sum of the amounts at and below each path."""
+    totals = Counter()
+    for path, amount in amounts:
+        totals[path] += amount
+    for path in paths[:0:-1]:
+        totals[path.parent] += totals[path]
+    return totals
+
+
+def first_places(places: Iterable[tuple[int, Block]]) -> dict[TagPath, int]:
+    """The first of the given places at or below each path."""
+    first = {}
+    for place, block in places:
+        path = block.path
+        while path is not None and path not in first:
+            first[path], path = place, path.parent
+    return first
+
+
 def read_page(html: str) -> Page:
     """The visible text of a page, with references decoded and white space collapsed.
 
@@ -156,7 +195,7 @@ class _Reader:
         outer = self._stack[-1]
         hidden = outer.hidden or tag in UNREAD or _is_hidden(values)
         if tag not in BLOCKS:
-            hidden = hidden or not ADVERT_WORDS.isdisjoint(name_words(_names(values)))
+            hidden = hidden or _is_inline_furniture(tag, values)
             opened = _Open(tag, outer.path, outer.branch, outer.block_depth, hidden)
         else:
             self.end_block()
@@ -224,7 +263,17 @@ def _decoded(raw: str) -> str:
 
 
 def _names(values: dict[str, str]) -> str:
-    return " ".join(values[name] for name in ("class", "id", "role") if name in values)
+    """The classes, id and role, and a label for screen readers if that is a single word."""
+    names = [values[name] for name in ("class", "id", "role") if name in values]
+    label = values.get("aria-label", "")
+    return " ".join([*names, label] if label.isalpha() else names)
+
+
+def _is_inline_furniture(tag: str, values: dict[str, str]) -> bool:
+    """Whether an element is named as an advert, or has a custom tag such as ``cookie-notice``."""
+    if "-" in tag and tag.rpartition("-")[2] in FURNITURE_WORDS:
+        return True
+    return not ADVERT_WORDS.isdisjoint(name_words(_names(values)))
 
 
 def _is_hidden(values: dict[str, str]) -> bool:

@@ -9,35 +9,27 @@ compared with the best path of the page.
 import math
 import re
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tillhouse.llm.batches import annotate, text_of
+from tillhouse.llm.furniture import furniture_paths
 from tillhouse.llm.html_blocks import (
-    ADVERT_WORDS,
     HEADINGS,
+    LANDMARKS,
     Block,
     Page,
     TagPath,
-    name_words,
+    first_places,
     read_page,
+    totals_below,
 )
 
-# Tags, and words in classes, ids and roles, by which pages declare what is not the article.
-FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav search".split())
-FURNITURE_WORDS = ADVERT_WORDS | frozenset(
-    """alert aside banner breadcrumb breadcrumbs byline comment comments complementary consent
-    contentinfo cookie cookies copyright cta dialog disclaimer discussion feedback foot footer gdpr
-    header login masthead menu meta modal nav navbar navigation newsletter notice overlay pager
-    pagination popup promo promotion rail recommended related replies reply respond responses share
-    sharing side sidebar signup social sponsor subscribe tags toolbar topbar widget""".split()
-)
 # Tags whose own text is running text, and tags that group such text inside an article.
 PROSE_TAGS = HEADINGS | frozenset("blockquote caption dd dt figcaption li p pre td th".split())
 GROUPING_TAGS = frozenset("blockquote dd dl figure hgroup li ol table tr ul".split())
-LANDMARKS = frozenset(("article", "main"))
 
 # A path with less of its text outside links than this is navigation.
 MIN_UNLINKED_SHARE = 0.4
@@ -45,8 +37,6 @@ MIN_UNLINKED_SHARE = 0.4
 DAMPING = 0.2
 # For text in total and per block, and for punctuation in total and per block.
 FUSION_WEIGHTS = (0.45, 0.2, 0.25, 0.1)
-# Declared furniture with less text than this is never taken for a wrapper of the whole page.
-MIN_WRAPPER_CHARS = 300
 # How many blocks before the first selected one the headline may stand.
 HEADLINE_REACH = 3
 
@@ -75,10 +65,12 @@ def extract_main_text(pages: DataFrame, html: str = "html", threshold: float = 0
 def main_text(html: str, threshold: float = 0.6) -> str:
     """The article of one page."""
     page = read_page(html)
-    blocks = _candidate_blocks(page)
+    furniture = furniture_paths(page)
+    content = [block for block in page.blocks if block.path not in furniture]
+    blocks = _without_navigation(content)
     if not blocks:
         return ""
-    headlines = _headlines(blocks, page.title)
+    headlines = _headlines(blocks, page)
     tree = _PathTree(page.paths, blocks, headlines)
     scores = {path: _fused(measures) for path, measures in tree.smoothed().items()}
     bar = threshold * max(scores.values())
@@ -89,7 +81,8 @@ def main_text(html: str, threshold: float = 0.6) -> str:
         if blocks[place].path in headlines:
             chosen[place:first] = [block.path.tag in PROSE_TAGS for block in blocks[place:first]]
             break
-    return "\n\n".join(block.text for block, keep in zip(blocks, chosen) if keep)
+    selected = [block for block, keep in zip(blocks, chosen) if keep]
+    return "\n\n".join(block.text for block in _with_enclosed_links(selected, content))
 
 
 def _fused(measures: Measures) -> float:
@@ -97,65 +90,37 @@ def _fused(measures: Measures) -> float:
     return math.prod(value**weight for value, weight in zip(measures, FUSION_WEIGHTS))
 
 
-def _totals(paths: list[TagPath], amounts: Iterable[tuple[TagPath, int]]) -> Counter:
-    """The sum of the amounts at and below each path."""
-    totals = Counter()
-    for path, amount in amounts:
-        totals[path] += amount
-    for path in paths[:0:-1]:
-        totals[path.parent] += totals[path]
-    return totals
-
+def _without_navigation(blocks: list[Block]) -> list[Block]:
+    """Leave out the paths that are mostly links. Nameless boxes share a path, but not a purpose."""
 
-def _first_places(places: Iterable[tuple[int, Block]]) -> dict[TagPath, int]:
-    """The first of the given places at or below each path."""
-    first = {}
-    for place, block in places:
-        path = block.path
-        while path is not None and path not in first:
-            first[path], path = place, path.parent
-    return first
+    def judged_as(block: Block) -> Block | TagPath:
+        return block if block.path.tag == "div" and not block.path.names else block.path
 
-
-def _candidate_blocks(page: Page) -> list[Block]:
-    """The blocks whose paths are neither declared furniture nor mostly links."""
     surplus = Counter()
-    for block in page.blocks:
-        surplus[block.path] += block.unlinked - MIN_UNLINKED_SHARE * len(block.text)
-    candidates = {path for path, amount in surplus.items() if amount >= 0} - _furniture(page)
-    return [block for block in page.blocks if block.path in candidates]
+    for block in blocks:
+        surplus[judged_as(block)] += block.unlinked - MIN_UNLINKED_SHARE * len(block.text)
+    return [block for block in blocks if surplus[judged_as(block)] >= 0]
 
 
-def _headlines(blocks: list[Block], title: str) -> set[TagPath]:
-    """The path of the longest heading that makes up much of the title, or else those of the h1s."""
-    headings = [block for block in blocks if block.path.tag in HEADINGS]
-    quoted = [one for one in headings if 3 * len(one.text) >= len(title) and one.text in title]
-    if quoted:
-        return {max(quoted, key=lambda block: len(block.text)).path}
-    return {block.path for block in headings if block.path.tag == "h1"}
+def _with_enclosed_links(selected: list[Block], content: list[Block]) -> list[Block]:
+    """Add the linked headings and quotations that stand among the selected paragraphs."""
+    chosen, holders = set(selected), {block.path.parent for block in selected}
 
+    def is_running_text(path: TagPath) -> bool:
+        if path.tag == "p" and path.parent.tag == "blockquote":
+            path = path.parent
+        plain = (path.tag in HEADINGS or path.tag == "blockquote") and not path.classes
+        return plain and path.parent in holders
 
-def _furniture(page: Page) -> set[TagPath]:
-    """The paths within declared furniture, except for the headings in an article's own header."""
-    root, *paths = page.paths
-    prose = _totals(page.paths, ((block.path, block.unlinked) for block in page.blocks))
-    anchors = _totals(page.paths, ((path, path.tag in ("h1", "main")) for path in paths))
+    stretch = content[content.index(selected[0]) : content.index(selected[-1]) + 1]
+    return [block for block in stretch if block in chosen or is_running_text(block.path)]
 
-    def wraps_page(path: TagPath, marks: set[str]) -> bool:
-        """Some sites put everything in a form, or name the outermost element after its sidebar."""
-        share = prose[path] / prose[root] if prose[path] >= MIN_WRAPPER_CHARS else 0
-        return share > 0.5 if anchors[path] else share > 0.9 and marks <= {"form", "widget"}
 
-    furniture, in_landmark, title_areas = set(), set(), set()
-    for path in paths:
-        marks = (name_words(path.names) & FURNITURE_WORDS) | ({path.tag} & FURNITURE_TAGS)
-        if path.parent in title_areas or (marks == {"header"} and path.parent in in_landmark):
-            title_areas.add(path)
-        elif path.parent in furniture or (marks and not wraps_page(path, marks)):
-            furniture.add(path)
-        elif path.tag in LANDMARKS or path.parent in in_landmark:
-            in_landmark.add(path)
-    return furniture | {path for path in title_areas if path.tag not in HEADINGS}
+def _headlines(blocks: list[Block], page: Page) -> set[TagPath]:
+    """The path of the longest heading that makes up much of the title, or else those of the h1s."""
+    if quoted := list(filter(page.is_title, blocks)):
+        return {max(quoted, key=lambda block: len(block.text)).path}
+    return {block.path for block in blocks if block.path.tag == "h1"}
 
 
 class _PathTree:
@@ -167,9 +132,9 @@ class _PathTree:
         for block in blocks:
             self.blocks_at.setdefault(block.path, []).append(block)
         places = list(enumerate(blocks))
-        self.first, self.last = _first_places(places), _first_places(reversed(places))
-        self.count = _totals(paths, ((block.path, 1) for block in blocks))
-        self.prose = _totals(paths, ((block.path, block.unlinked) for block in blocks))
+        self.first, self.last = first_places(places), first_places(reversed(places))
+        self.count = totals_below(paths, ((block.path, 1) for block in blocks))
+        self.prose = totals_below(paths, ((block.path, block.unlinked) for block in blocks))
         self.sections = Counter()
         for path in paths:
             if path.tag == "section" and not path.position:
@@ -253,10 +218,12 @@ class _PathTree:
             outer = around[path.parent]
             around[path] = path if is_part and outer.tag != "article" else outer
         parts = [around[path.parent] for path in self.blocks_at if path in headlines]
+        # An article element that holds the headline is the article, however little it says.
+        declared = [part for part in parts if part.tag == "article"]
         parts = [part for part in parts if part is not root] or [
             path for path in self.paths if path.tag in LANDMARKS and path.elements == 1
         ]
-        parts = [part for part in parts if self.prose[part] >= self.prose[root] / 8]
+        parts = declared or [part for part in parts if self.prose[part] >= self.prose[root] / 8]
         scope = {max(parts, key=self.prose.get, default=root)}
         for path in self.paths:
             if path.parent in scope:
