@@ -3,10 +3,11 @@
 import random
 
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from tests.llm.samples import documents, edit_distance, edited, in_order, table
-from tillhouse.llm import queries
+from tillhouse.llm import decontamination, queries
 from tillhouse.llm.decontamination import closest_end, mark_leaks
 
 ITEMS = "item_id long, text string"
@@ -54,6 +55,25 @@ def test_a_long_quotation_from_anywhere_in_an_item_is_a_leak_and_a_short_one_is_
     assert sizes == [[(63, 0)], *[[(20, 4)]] * 48, *[[]] * 48]
 
 
+def test_a_phrase_that_all_items_share_verifies_only_the_item_that_is_there(monkeypatch):
+    def counting(pattern, text):
+        verified.add(tuple(sorted(pattern)))
+        return closest_end(pattern, text)
+
+    verified, opening = set(), "which of the following is"
+    monkeypatch.setattr(decontamination, "closest_end", counting)
+    monkeypatch.setattr(decontamination, "HITS_AT_ONCE", 700)
+    endings = [[f"w{item}x{word}" for word in range(15)] for item in range(500)]
+    items = {"item_id": range(500), "text": [" ".join([opening, *words]) for words in endings]}
+    # One edit in every other piece leaves only the shared one to find the item by.
+    changed = ["other" if place % 4 == 1 else word for place, word in enumerate(endings[7])]
+    texts = [f"{opening} it? " * 50, " ".join([opening, *changed]), opening]
+    search = decontamination._searcher(pa.table(items), words_per_edit=5, excerpt_words=None)
+    [[leaks]] = search([pa.array(texts)])
+    found = [[(leak["item_id"], leak["edits"]) for leak in row] for row in leaks.to_pylist()]
+    assert found == [[], [(7, 4)], []] and len(verified) == 1
+
+
 def test_odd_rows(spark):
     # A test question made up for this test.
     item, shouted = "Which of these five birds can't fly?", "WHICH of\nthese — five birds can’t fly"

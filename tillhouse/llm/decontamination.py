@@ -8,7 +8,7 @@ with Myers' bit-parallel edit distance (1999). No match within the budget is mis
 import math
 from collections import defaultdict
 from collections.abc import Hashable, Iterator, Sequence
-from itertools import pairwise
+from itertools import count, pairwise
 from uuid import uuid4
 
 import numpy as np
@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.batches import Compute, annotate, lists, ranges, text_of
+from tillhouse.llm.batches import Compute, annotate, lists, offsets_of, ranges, text_of
 from tillhouse.llm.words import ALPHANUMERIC, Words, fold, run_hashes
 from tillhouse.sources.scratch import materialize
 
@@ -26,6 +26,8 @@ LEAKS = "array<struct<item_id: long, words: long, edits: long, start: long, end:
 KEY_WORDS = 5
 # Consecutive excerpts of an item start this many words apart.
 EXCERPT_STEP = 4
+# Hits of pieces are screened in batches of about this many.
+HITS_AT_ONCE = 1 << 16
 
 
 def mark_leaks(
@@ -112,6 +114,7 @@ class _PieceIndex:
         self.ids, self.hashes = items["item_id"].combine_chunks(), words.hashes()
         self.items, self.firsts, self.sizes = _patterns(words, excerpt_words)
         self.budgets = self.sizes // words_per_edit
+        self.rare_words = _RareWords(self.hashes, self.firsts, self.sizes, self.budgets)
         pieces = self.budgets + 1
         self.pattern = np.repeat(np.arange(len(pieces)), pieces)
         number, size = ranges(np.zeros_like(pieces), pieces), self.sizes[self.pattern]
@@ -145,15 +148,26 @@ class _PieceIndex:
     def _candidates(self, words: Words, hashes: np.ndarray) -> dict[tuple[int, int], set[int]]:
         """By text and pattern, the words at which exact hits of pieces would have it start."""
         candidates, owners = defaultdict(set), words.owners()
+        places = self.rare_words.places(hashes)
+        for hits, pieces in self._hits(hashes):
+            patterns, starts = self.pattern[pieces], hits - self.offset[pieces]
+            likely = self.rare_words.occur_near(places, patterns, starts)
+            for hit, piece in zip(hits[likely].tolist(), pieces[likely].tolist()):
+                length = self.length[piece]
+                wanted = self.hashes[self.start[piece] :][:length]
+                if length <= KEY_WORDS or np.array_equal(wanted, hashes[hit:][:length]):
+                    candidates[owners[hit], self.pattern[piece]].add(hit - self.offset[piece])
+        return candidates
+
+    def _hits(self, hashes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Batches of word positions, and of the pieces whose first words stand there."""
         for key_words, (keys, firsts, counts, pieces) in self.lookups.items():
             slots = keys.get_indexer(run_hashes(hashes, key_words))
-            for hit in np.flatnonzero(slots >= 0).tolist():
-                for piece in pieces[firsts[slots[hit]] :][: counts[slots[hit]]]:
-                    length = self.length[piece]
-                    wanted = self.hashes[self.start[piece] :][:length]
-                    if length == key_words or np.array_equal(wanted, hashes[hit:][:length]):
-                        candidates[owners[hit], self.pattern[piece]].add(hit - self.offset[piece])
-        return candidates
+            hits = np.flatnonzero(slots >= 0)
+            batches = np.cumsum(counts[slots[hits]]) // HITS_AT_ONCE
+            for batch in np.split(hits, np.flatnonzero(np.diff(batches)) + 1):
+                sharing = counts[slots[batch]]
+                yield batch.repeat(sharing), pieces[ranges(firsts[slots[batch]], sharing)]
 
     def _verify(
         self, number: int, starts: set[int], hashes: np.ndarray, text_start: int, text_end: int
@@ -172,6 +186,47 @@ class _PieceIndex:
         return edits, end - length, end - 1
 
 
+class _RareWords:
+    """The k + 1 rarest words of each pattern, of which a match with k edits must also hold one.
+
+    Items written to a template share pieces, so one stock phrase in a document hits thousands of
+    them. This test rules those out together, before any is verified on its own.
+    """
+
+    def __init__(
+        self, hashes: np.ndarray, firsts: np.ndarray, sizes: np.ndarray, budgets: np.ndarray
+    ):
+        distinct, codes, uses = np.unique(hashes, return_inverse=True, return_counts=True)
+        by_rarity = np.argsort(uses, kind="stable")
+        ranks = np.argsort(by_rarity)[codes][ranges(firsts, sizes)]
+        ranks += np.repeat(np.arange(len(sizes)) << 32, sizes)
+        ranks.sort()
+        rarest = ranks[ranges(offsets_of(sizes)[:-1], budgets + 1)] & 0xFFFFFFFF
+        self.words, vocabulary = pd.factorize(distinct[by_rarity[rarest]])
+        self.vocabulary = pd.Index(vocabulary)
+        self.firsts, self.sizes, self.budgets = offsets_of(budgets + 1), sizes, budgets
+
+    def places(self, hashes: np.ndarray) -> np.ndarray:
+        """Each rare word among these packed with its position, in order, and an end mark."""
+        words = self.vocabulary.get_indexer(hashes)
+        positions = np.flatnonzero(words >= 0)
+        return np.append(np.sort(words[positions] << 32 | positions), np.iinfo(np.int64).max)
+
+    def occur_near(
+        self, places: np.ndarray, patterns: np.ndarray, starts: np.ndarray
+    ) -> np.ndarray:
+        """Whether one of each pattern's words lies where a match from about its start could."""
+        budgets = self.budgets[patterns]
+        low, high = np.maximum(starts - budgets, 0), starts + self.sizes[patterns] + budgets
+        found, unsure = np.zeros(len(patterns), bool), np.arange(len(patterns))
+        for rank in count():
+            unsure = unsure[~found[unsure] & (rank <= budgets[unsure])]
+            if not len(unsure):
+                return found
+            word = self.words[self.firsts[patterns[unsure]] + rank] << 32
+            found[unsure] = places[places.searchsorted(word + low[unsure])] < word + high[unsure]
+
+
 def _patterns(words: Words, excerpt_words: int | None) -> np.ndarray:
     """Rows of item numbers, first words and sizes: all whole items, then the excerpts of each."""
     whole = np.stack([np.arange(len(words.counts)), words.firsts[:-1], words.counts])
