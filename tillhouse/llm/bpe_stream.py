@@ -12,6 +12,7 @@ import json
 import re
 from array import array
 from dataclasses import dataclass
+from heapq import heapify, heappop, heappush
 from itertools import pairwise
 from pathlib import Path
 
@@ -93,6 +94,7 @@ class StreamEncoder:
     def __init__(self, vocabulary: Vocabulary):
         self._vocabulary = vocabulary
         self._window = 2 * vocabulary.lookahead + 1
+        self._token_bytes = pc.binary_length(vocabulary.tokens).to_pylist()
         # By left and then right id, a merge's rank and result packed into one comparable number.
         self._rules = [{} for _ in range(len(vocabulary.tokens))]
         for rank, (left, right, merged) in enumerate(vocabulary.merges.tolist()):
@@ -159,7 +161,7 @@ class StreamEncoder:
 
     def _whole(self, piece: bytes) -> array:
         ids = array("i")
-        ids.extend(self._merge(self._advance(piece, ids)))
+        ids.extend(self._merge_window(self._advance(piece, ids)))
         return ids
 
     def _advance(self, data: bytes, ids: array) -> bytes:
@@ -167,15 +169,15 @@ class StreamEncoder:
         position = 0
         while len(data) - position > self._window:
             end = position + self._window
-            for token in self._merge(data[position:end]):
+            for token in self._merge_window(data[position:end]):
                 if position >= end - self._vocabulary.lookahead:
                     break
                 ids.append(token)
-                position += len(self._vocabulary.tokens[token].as_py())
+                position += self._token_bytes[token]
         return data[position:]
 
     def _merge(self, data: bytes) -> list[int]:
-        """Apply the merges by rank, leftmost first, to a short piece or one window of bytes."""
+        """Apply the merges by rank, leftmost first, to a short piece."""
         rules_after, byte_rules = self._rules, self._byte_rules
         rules = [byte_rules[left][right] for left, right in pairwise(data)]
         symbols = list(map(self._vocabulary.byte_ids.__getitem__, data))
@@ -189,6 +191,27 @@ class StreamEncoder:
                 rules[at] = rules_after[merged].get(symbols[at + 1], _NO_MERGE)
         return symbols
 
+    def _merge_window(self, data: bytes) -> list[int]:
+        """Like :meth:`_merge`, with a heap and a linked list, which pay off on longer input."""
+        rules_after, byte_rules, size = self._rules, self._byte_rules, len(data)
+        rules = [*(byte_rules[left][right] for left, right in pairwise(data)), _NO_MERGE]
+        symbols = [*map(self._vocabulary.byte_ids.__getitem__, data), None]
+        before, after = list(range(-1, size)), list(range(1, size + 1))
+        waiting = [rule * size + at for at, rule in enumerate(rules) if rule != _NO_MERGE]
+        heapify(waiting)
+        while waiting:
+            rule, at = divmod(heappop(waiting), size)
+            if rules[at] != rule:
+                continue
+            absorbed = after[at]
+            symbols[at], symbols[absorbed], rules[absorbed] = rule & _ID_MASK, None, _NO_MERGE
+            after[at], before[after[absorbed]] = after[absorbed], at
+            for left in (before[at], at) if at else (at,):
+                rule = rules[left] = rules_after[symbols[left]].get(symbols[after[left]], _NO_MERGE)
+                if rule != _NO_MERGE:
+                    heappush(waiting, rule * size + left)
+        return [symbol for symbol in symbols if symbol is not None]
+
 
 class StreamDecoder:
     """Turns ids, fed in chunks cut anywhere, into text.
