@@ -56,7 +56,7 @@ def build_index(
     sample = np.unique(matrix(drawn.toArrow()["vector"], width), axis=0)
     partitions = max(min(partitions, len(sample) // MIN_SAMPLE_PER_PARTITION), 1)
     router = learn_router(sample, partitions)
-    rows = materialize(_routed(_one_per_id(usable, width), router, 1))
+    rows = materialize(_visits(_routed(_one_per_id(usable, width), router, 1)))
     return VectorIndex(router, rows, _sizes(rows, partitions))
 
 
@@ -81,7 +81,7 @@ def search(
     trial = bounded_sample(asked, calibration_queries, "vec_id")
     recalls = recall_by_probes(index, trial, count, vector="vector")
     probes = int(np.searchsorted(recalls, recall)) + 1
-    visits = materialize(_routed(asked, index.router, probes, index.sizes, count + 1))
+    visits = _visits(materialize(_routed(asked, index.router, probes, index.sizes, count + 1)))
     found = _rerank(index.rows, index.sizes, visits, index.router.width, count)
     return found.select("query_id", "rank", "vec_id", "score")
 
@@ -106,7 +106,8 @@ def recall_by_probes(
         router.width,
         count,
     )
-    routes = _routed(asked, router, router.partitions).withColumnRenamed("vec_id", "query_id")
+    routes = _visits(_routed(asked, router, router.partitions))
+    routes = routes.withColumnRenamed("vec_id", "query_id")
     placed = truth.join(index.rows.select("vec_id", "part"), "vec_id")
     reached = placed.join(routes, ["query_id", "part"]).selectExpr("probe AS part")
     hits = np.cumsum(_sizes(reached, router.partitions))
@@ -132,7 +133,7 @@ def _sizes(rows: DataFrame, partitions: int) -> np.ndarray:
 def _routed(
     rows: DataFrame, router: Router, probes: int, sizes: np.ndarray | None = None, needed: int = 0
 ) -> DataFrame:
-    """One row per vector and visited ``part``: ``probes`` parts, or more for ``needed`` rows."""
+    """Add the ``parts`` that each vector visits: ``probes``, or more for ``needed`` rows."""
 
     def route(batches: Iterator[pa.Array]):
         for vectors in batches:
@@ -144,7 +145,11 @@ def _routed(
             yield [lists(visits, order[np.arange(router.partitions) < visits[:, None]])]
 
     size = router.width * max(SCORE_VALUES // max(router.partitions, router.width), 1)
-    routed = annotate(rows, F.col("vector"), "parts array<int>", route, size)
+    return annotate(rows, F.col("vector"), "parts array<int>", route, size)
+
+
+def _visits(routed: DataFrame) -> DataFrame:
+    """One row per vector and visited ``part``, with that visit's number as ``probe``."""
     return routed.select("vec_id", "vector", F.posexplode("parts").alias("probe", "part"))
 
 
