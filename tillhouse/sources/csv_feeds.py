@@ -12,6 +12,7 @@ load time, and ``source_file`` is a hash of the two.
 from collections.abc import Iterator
 from datetime import datetime
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -73,17 +74,16 @@ def unpack_archive(archive: DataFrame, folder: str, *subfolders: str) -> None:
 def _parse(text: DataFrame, feed: Feed) -> DataFrame:
     # Batch and streaming readers differ in the number of slashes after the scheme.
     path = F.replace("_metadata.file_path", F.lit(":///"), F.lit(":/"))
+    head_of = F.when(F.col("_metadata.file_block_start") == 0, F.xxhash64(path))
     lines = text.select(
-        F.col("value").alias("line"),
+        F.when(~_opens_file(head_of), F.col("value")).alias("line"),
         _load_time().alias("loaded_at"),
         F.xxhash64(path).alias("path"),
-        (F.col("_metadata.file_block_start") == 0).alias("starts_file"),
-    ).selectExpr("line", "loaded_at", "path", "if(starts_file, path, NULL) AS head_of")
+    )
     schema = ", ".join(f"{name} string" for name in feed.columns)
     fields = F.from_csv(F.regexp_replace("line", r"\r\z", ""), schema, FIELD_OPTIONS)
     return (
-        _drop_first_lines(lines)
-        .where(~is_white_space("line"))
+        lines.where(~is_white_space("line"))
         .withColumn("fields", fields)
         .select("fields.*", "loaded_at", F.xxhash64("path", "loaded_at").alias(SOURCE_FILE))
         .fillna("")
@@ -98,21 +98,23 @@ def _load_time() -> Column:
     return F.coalesce(F.translate(stamp, "_", ":").try_cast("timestamp_ntz"), modified)
 
 
-def _drop_first_lines(lines: DataFrame) -> DataFrame:
-    """Drop the line that opens each file, without a shuffle.
+def _opens_file(head_of: Column) -> Column:
+    """Whether a line is the first of its file. Nothing is shuffled, and no text leaves the JVM.
 
     The CSV reader's ``header`` option skips the first line that is not blank, which loses a row
     when a file starts with an empty line. Here ``head_of`` names the file on the lines of its first
     split and is null on later splits, so a file opens wherever it takes a new value.
     """
 
-    def drop(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @F.arrow_udf("boolean")
+    def opens(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         previous = None
-        for batch in batches:
-            runs, start = pc.run_end_encode(batch["head_of"]), 0
+        for files in batches:
+            runs, start, first = pc.run_end_encode(files), 0, np.zeros(len(files), bool)
             for file, end in zip(runs.values.to_pylist(), runs.run_ends.to_pylist()):
-                opens = file not in (None, previous)
-                yield batch[start + 1 if opens else start : end]
+                first[start] = file not in (None, previous)
                 previous, start = file, end
+            yield pa.array(first)
 
-    return lines.mapInArrow(drop, lines.schema)
+    # The result depends on the order of the lines, so no filter may be moved ahead of it.
+    return opens.asNondeterministic()(head_of)
