@@ -9,10 +9,11 @@ import pytest
 
 from tests.comparison import assert_matches_definition
 from tests.llm.samples import documents, edited, in_order, table, words
+from tests.plans import shuffled_rows
 from tillhouse.llm import queries
 from tillhouse.llm.jaccard_join import drop_near_duplicates, similarity_classes
 from tillhouse.llm.shingles import shingle_sets
-from tillhouse.llm.signatures import prefix_signatures
+from tillhouse.llm.signatures import least_shared, prefix_signatures
 from tillhouse.llm.verification import Verifier
 
 
@@ -157,3 +158,43 @@ def test_an_empty_table_has_no_classes(spark):
 def test_sample_documents_match_the_sql_definition(spark, medium_dir):
     result = queries.near_duplicate_classes(spark, medium_dir).toArrow()
     assert_matches_definition(result, medium_dir, "near_duplicate_classes")
+
+
+def test_a_common_phrase_causes_no_comparison_and_unique_texts_no_shuffle(spark, monkeypatch):
+    def counting(self, homes, pairs):
+        across.append(pairs.where("block != other").count())
+        return compare(self, homes, pairs)
+
+    compare, across = Verifier._compare, []
+    monkeypatch.setattr(Verifier, "_compare", counting)
+    draw = random.Random(0)
+    phrases, texts = [words(draw, 12) for _ in range(7)], []
+    for first, last in itertools.pairwise(phrases):
+        base = words(draw, 1000)
+        texts += [first + base + last, base, base[1:]]
+    texts += [words(draw, 20) for _ in range(200)]
+    kept = drop_near_duplicates(documents(spark, list(map(" ".join, texts))))
+    assert [row["doc_id"] for row in in_order(kept)] == [*range(0, 18, 3), *range(18, 218)]
+    assert across == [0]
+    assert shuffled_rows(kept, "valueWithExtremumOrdering") + shuffled_rows(kept, "row") <= 18
+
+
+@pytest.mark.parametrize("percent", [50, 75, 90, 100])
+def test_similar_sets_share_as_many_signatures_as_a_comparison_needs(spark, percent):
+    needed = dict(spark.range(2000).select("id", least_shared("id", percent)).collect())
+    draw = np.random.default_rng(percent)
+    for _ in range(400):
+        common = int(draw.integers(1, draw.choice([40, 1000])))
+        union = common * 100 // percent
+        split = int(draw.choice([common, union, draw.integers(common, union + 1)]))
+        tokens = draw.integers(-(2**63), 2**63, union)
+        frequencies = draw.integers(2, draw.choice([4, 9, 40]), union) + draw.choice([0, 9])
+        frequencies = np.sort(frequencies)[::-1]
+        signed, sizes = [], []
+        for members in (np.arange(split), np.r_[:common, split:union]):
+            order = members[np.lexsort((tokens[members], frequencies[members]))]
+            sizes.append(len(order))
+            signed.append(
+                prefix_signatures(tokens[order], frequencies[order], len(order), percent, (3, 8))
+            )
+        assert len(np.intersect1d(*signed)) >= needed[max(sizes)]

@@ -3,7 +3,7 @@
 1. A screen sets aside the documents with too many shingles of their own (``shingles``).
 2. Documents with equal sets are collapsed, so exact copies cost nothing further.
 3. Shingles are counted over the distinct sets, and each set gets its prefix ``signatures``.
-4. Sets that share a signature are compared in blocks of bounded size (``verification``).
+4. Sets that share enough signatures are compared in blocks of bounded size (``verification``).
 5. The links are merged into connected components.
 
 Shingles are compared by 64-bit hashes.
@@ -31,7 +31,7 @@ from tillhouse.llm.shingles import screen_documents, shingle_sets
 from tillhouse.llm.signatures import prefix_signatures
 from tillhouse.llm.verification import Verifier
 from tillhouse.operators.components import connected_components
-from tillhouse.operators.joins import sieve, skew_join
+from tillhouse.operators.joins import not_matching, sieve, sift, skew_join
 from tillhouse.sources.scratch import Workspace, releasing_shuffles
 
 
@@ -80,15 +80,20 @@ def drop_near_duplicates(
     """Keep the document with the smallest id of each class of :func:`similarity_classes`.
 
     Of rows that repeat an id, one of those with the greatest text stays. Rows without an id are
-    compared with nothing and all stay. The columns are unchanged.
+    compared with nothing and all stay. The columns are unchanged. Only the texts of documents that
+    may have to go are shuffled.
     """
     classes = similarity_classes(docs, width, percent, count_links=False, text=text)
     surplus = classes.where("doc_id != component_id").select("doc_id")
-    rows = docs.select("doc_id", text_of(text).alias("text"), F.struct("*").alias("row"))
-    by_id = rows.where("doc_id IS NOT NULL").groupBy("doc_id")
-    chosen = by_id.agg(F.max_by("row", "text").alias("row"))
-    kept = chosen.join(surplus, "doc_id", "left_anti").select("row.*")
-    return kept.union(docs.where("doc_id IS NULL"))
+    rows = docs.where("doc_id IS NOT NULL").select(
+        F.col("doc_id").cast("long"), F.struct("*").alias("row")
+    )
+    repeated = rows.groupBy("doc_id").count().where("count > 1").drop("count")
+    doubtful, certain = sift(rows, surplus.union(repeated))
+    versions = not_matching(doubtful, surplus).select("row.*")
+    versions = versions.select("doc_id", text_of(text).alias("text"), F.struct("*").alias("row"))
+    chosen = versions.groupBy("doc_id").agg(F.max_by("row", "text").alias("row"))
+    return certain.select("row.*").union(chosen.select("row.*")).union(docs.where("doc_id IS NULL"))
 
 
 def _shingled(texts: DataFrame, ids: DataFrame, width: int) -> DataFrame:

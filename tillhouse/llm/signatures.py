@@ -5,16 +5,28 @@ indexed only in combinations of k, which far fewer sets share than any one of th
 combinations few, each class is divided by hash into cells, and tokens combine within their cell.
 
 A set that shares no combination with n tokens of a class-k cell lacks at least n - k + 1 of them.
-The prefix is extended until these guaranteed misses are more than a similar set can afford.
+The prefix is extended until these guaranteed misses are more than a similar set can afford. A
+margin beyond that makes similar sets share many signatures (Wang, Li and Feng, 2012), which tells
+them from long texts that merely have a phrase in common.
 """
 
 from collections.abc import Sequence
 
 import numpy as np
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from tillhouse.llm.batches import ranges
 from tillhouse.llm.words import GOLDEN, mix
 
+# The margin is one token for this many that a similar set must share.
+TOKENS_PER_MARGIN = 16
+
+
+def least_shared(size: str, percent: int) -> Column:
+    """The fewest signatures that a set shares with a similar one, by the smaller one's margin."""
+    return F.expr(f"1 + {percent} * ({percent} * {size} div 100) div {100 * TOKENS_PER_MARGIN}")
+
 
 def prefix_signatures(
     tokens: np.ndarray,
@@ -30,6 +42,8 @@ def prefix_signatures(
     frequency ``class_limits[k - 1]``.
     """
     misses = len(tokens) - -(-percent * size // 100) + 1
+    if misses > 0:
+        misses += percent * size // (100 * TOKENS_PER_MARGIN)
     tokens = tokens.view(np.uint64)
     arities = np.searchsorted(class_limits, frequencies) + 1
     if misses <= 0 or arities[misses - 1] == 1:

@@ -1,8 +1,8 @@
 """Verifying the sets that share a signature, block against block.
 
 Sets are packed into blocks of bounded size, near their likely partners, and two blocks are compared
-if they share a signature. A comparison yields link counts and a spanning forest, so no pair of sets
-is ever a row, and a large group of near copies spreads over many tasks.
+if they share enough signatures. A comparison yields link counts and a spanning forest, so no pair
+of sets is ever a row, and a large group of near copies spreads over many tasks.
 
 ``signed`` has ``set_id``, ``n_shingles``, ``copies``, the shared ``tokens`` and ``signatures``.
 """
@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.batches import frugal
+from tillhouse.llm.signatures import least_shared
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.joins import skew_join
 
@@ -94,22 +95,35 @@ class Verifier:
         )
 
     def _links_between(self, homes: DataFrame) -> DataFrame:
-        """Compare each unsettled block with itself, and families that share a signature."""
-        held = self.signed.select("set_id", "signatures").join(homes, "set_id")
-        held = held.select(F.explode("signatures").alias("signature"), "family", "block").distinct()
-        # Signatures that span the same blocks give the same pairs, so one of them is enough.
+        """Compare each unsettled block with itself, and families that share enough signatures."""
+        needed = least_shared("n_shingles", self.percent).alias("needed")
+        held = (
+            self.signed.select("set_id", "signatures", needed)
+            .join(homes, "set_id")
+            .select(F.explode("signatures").alias("signature"), "family", "block", "needed")
+            .groupBy("signature", "family", "block")
+            .agg(F.min("needed").alias("needed"))
+        )
+        # Signatures that span the same blocks give the same pairs, so one of them stands for all.
         spans = held.groupBy("signature").agg(
             (F.min("family") < F.max("family")).alias("bridges"),
             F.bit_xor("block").alias("checksum"),
-            F.bit_xor(F.xxhash64("block")).alias("second_checksum"),
+            F.bit_xor(F.xxhash64("block", "needed")).alias("second_checksum"),
         )
         telling = spans.where("bridges").groupBy("checksum", "second_checksum")
-        telling = telling.agg(F.min("signature").alias("signature"))
-        bridges = self.keep(skew_join(held, telling, "signature", how="left_semi"))
-        others = bridges.toDF("signature", "other_family", "other")
-        facing = skew_join(bridges, others.drop("other").distinct(), "signature")
-        facing = facing.where("family < other_family")
-        across = skew_join(facing, others, "signature", "other_family").select("block", "other")
+        telling = telling.agg(F.min("signature").alias("signature"), F.count("*").alias("alike"))
+        bridges = self.keep(skew_join(held, telling.select("signature", "alike"), "signature"))
+        others = bridges.drop("alike").toDF("signature", "other_family", "other", "other_needed")
+        families = others.select("signature", "other_family").distinct()
+        facing = skew_join(bridges, families, "signature").where("family < other_family")
+        # The shares of a linked pair's signatures add up to 1, but for rounding.
+        across = (
+            skew_join(facing, others, "signature", "other_family")
+            .groupBy("block", "other")
+            .agg(F.expr("sum(alike / greatest(needed, other_needed)) > 0.999 AS enough"))
+            .where("enough")
+            .drop("enough")
+        )
         within = homes.where("family = block").select("block", "block")
         return self._compare(homes, across.union(within).distinct())
 
