@@ -3,12 +3,14 @@
 ``arcs`` holds every edge in both directions, as ``src``, ``dst`` and a whole ``weight``.
 """
 
+from collections.abc import Callable
 from itertools import count
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import skew_join
+from tillhouse.operators.sizing import tasks_for
 from tillhouse.sources.scratch import Workspace, materialize
 
 # If all nodes moved at once, neighbours would keep swapping places. So only this share of them do.
@@ -41,13 +43,29 @@ def _singletons(arcs: DataFrame) -> DataFrame:
 def _settle(arcs: DataFrame, members: DataFrame, total: int) -> tuple[DataFrame, bool]:
     """Move nodes until none gains by it; also say whether any moved.
 
+    The arcs are dealt out once and stay on the executors, where every sweep brings the nodes.
+    """
+    strengths = materialize(arcs.groupBy("src").agg(F.sum("weight").alias("strength")))
+    # A loop without weight makes each node's own community one of its options.
+    staying = strengths.selectExpr("src", "src AS dst", "0 AS weight")
+    links = skew_join(arcs.where("src != dst").unionByName(staying), _shuffled(strengths), "src")
+    tasks = tasks_for(arcs.count())
+    links = links.repartition(tasks, "dst").sortWithinPartitions("dst").persist()
+    start = strengths.join(_shuffled(members).withColumnRenamed("node", "src"), "src")
+    try:
+        return _sweep(start, lambda nodes: _assess(links, nodes, total, tasks))
+    finally:
+        links.unpersist()
+
+
+def _sweep(start: DataFrame, assess: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, bool]:
+    """The communities after all sweeps, and whether they fit better than those at the start.
+
     Simultaneous moves can cancel out. A sweep that does not raise modularity is discarded and tried
     with half as many nodes. The best move is always among them, and on its own it must succeed.
     """
-    sweeps = Workspace(arcs.sparkSession)
-    strengths = arcs.groupBy("src").agg(F.sum("weight").alias("strength"))
-    start = sweeps.keep(strengths.join(members.withColumnRenamed("node", "src"), "src"))
-    nodes = sweeps.keep(_assess(arcs, start, total))
+    sweeps = Workspace(start.sparkSession)
+    nodes = sweeps.keep(assess(sweeps.keep(start)))
     first = state = _summary(nodes)
     share = MOVING_SHARE
     for sweep in count():
@@ -57,40 +75,44 @@ def _settle(arcs: DataFrame, members: DataFrame, total: int) -> tuple[DataFrame,
         draw = F.xxhash64("src", F.lit(sweep)) / 2.0**64 + 0.5
         moves = (draw < share) | (F.col("src") == state.best.src)
         community = F.when(moves, F.col("wanted")).otherwise(F.col("community")).alias("community")
-        trial = sweeps.keep(_assess(arcs, nodes.select("src", "strength", community), total))
+        trial = sweeps.keep(assess(nodes.select("src", "strength", community)))
         if (outcome := _summary(trial)).fit > state.fit:
             nodes, state, share = trial, outcome, MOVING_SHARE
         else:
             share /= 2
 
 
-def _assess(arcs: DataFrame, nodes: DataFrame, total: int) -> DataFrame:
+def _assess(links: DataFrame, nodes: DataFrame, total: int, tasks: int) -> DataFrame:
     """Each node's ``fit`` in its community, its ``wanted`` one, and the ``gain`` of going there.
 
     The fits are whole numbers. But for a constant, they add up to modularity times total squared.
     """
     masses = nodes.groupBy("community").agg(F.sum("strength").alias("mass"))
-    placed = skew_join(nodes, masses, "community")
+    placed = skew_join(nodes, _shuffled(masses), "community")
     offered = placed.selectExpr("src AS dst", "community AS option", "mass")
-    staying = nodes.selectExpr("src", "src AS dst", "0 AS weight")
-    options = (
-        skew_join(arcs.where("src != dst").unionByName(staying), offered, "dst")
-        .groupBy("src", "option", "mass")
-        .agg(F.sum("weight").cast("decimal(19,0)").alias("weight"))
-    )
-    others = "CAST(mass - if(option = community, strength, 0) AS decimal(19,0))"
+    others = "CAST(mass - if(own, strength, 0) AS decimal(19,0))"
     return (
-        skew_join(options, nodes, "src")
+        links.join(_shuffled(offered.repartition(tasks, "dst")), "dst")
+        .selectExpr("* EXCEPT (dst)", "src = dst AS own")
+        .repartition(tasks, "src")
+        .groupBy("src", "strength", "option", "mass")
+        .agg(F.sum("weight").cast("decimal(19,0)").alias("weight"), F.bool_or("own").alias("own"))
         .withColumn("fit", F.expr(f"weight * {total} - strength * {others}"))
-        .groupBy("src", "strength", "community")
+        .groupBy("src", "strength")
         .agg(
-            F.expr("max(fit) FILTER (WHERE option = community) AS fit"),
-            F.expr("max(struct(fit, option = community, option)) AS best"),
+            F.expr("max(option) FILTER (WHERE own) AS community"),
+            F.expr("max(fit) FILTER (WHERE own) AS fit"),
+            F.expr("max(struct(fit, own, option)) AS best"),
         )
         .selectExpr("* EXCEPT (best)", "best.option AS wanted", "best.fit - fit AS gain")
     )
 
 
+def _shuffled(side: DataFrame) -> DataFrame:
+    """A join side that is never broadcast, which would take it through the driver at every pass."""
+    return side.hint("merge")
+
+
 def _summary(nodes: DataFrame) -> Row:
     return nodes.selectExpr("sum(fit) AS fit", "max(struct(gain, src)) AS best").first()
 
@@ -102,5 +124,5 @@ def _contract(arcs: DataFrame, moved: DataFrame) -> DataFrame:
 
 def _relabel(rows: DataFrame, column: str, moved: DataFrame) -> DataFrame:
     """Replace the nodes in a column with their communities."""
-    joined = skew_join(rows, moved.toDF(column, "moved_to"), column)
+    joined = skew_join(rows, _shuffled(moved).toDF(column, "moved_to"), column)
     return joined.drop(column).withColumnRenamed("moved_to", column)
