@@ -1,8 +1,12 @@
 """Work that must stay bounded per task, or out of shuffles, as the tables grow."""
 
-from tests.builders import frame
-from tests.plans import operators, watch_writes
+import pytest
+
+from tests.builders import LATE, frame, order
+from tests.plans import operators, shuffled_rows, watch_writes
+from tests.test_incremental import store_of
 from tillhouse.operators.communities import modularity_communities
+from tillhouse.warehouse import tables
 
 
 def test_sweeps_of_communities_broadcast_nothing(spark, monkeypatch):
@@ -14,3 +18,18 @@ def test_sweeps_of_communities_broadcast_nothing(spark, monkeypatch):
     found = dict(modularity_communities(arcs).collect())
     assert found[1] == found[2] != found[3] == found[4]
     assert sweeps and not any(sweeps)
+
+
+@pytest.fixture
+def large_tables(monkeypatch):
+    """Treat every stored table as a large one."""
+    monkeypatch.setattr("tillhouse.operators.sizing.LARGE_INPUT_BYTES", 1)
+
+
+def test_storing_a_history_shuffles_only_repeated_ids(spark, tmp_path, monkeypatch, large_tables):
+    shuffled = watch_writes(monkeypatch, lambda rows: shuffled_rows(rows, "email"))
+    orders = [order(str(key)) for key in range(100)] + [order(" 7", city="New", loaded_at=LATE)]
+    stored = store_of(spark, tmp_path, [tables.CLEAN_ORDERS], orders).read(tables.CLEAN_ORDERS)
+    cities = dict(stored.select("order_id", "city").collect())
+    assert stored.count() == len(cities) == 100 and cities["7"] == "New"
+    assert sum(shuffled) <= 2
