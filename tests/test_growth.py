@@ -5,7 +5,9 @@ import pytest
 from tests.builders import LATE, frame, order
 from tests.plans import operators, shuffled_rows, watch_writes
 from tests.test_incremental import store_of
+from tillhouse.incremental.rewrites import apply_changes
 from tillhouse.operators.communities import modularity_communities
+from tillhouse.sources.store import Store, Table
 from tillhouse.warehouse import tables
 
 
@@ -33,3 +35,15 @@ def test_storing_a_history_shuffles_only_repeated_ids(spark, tmp_path, monkeypat
     cities = dict(stored.select("order_id", "city").collect())
     assert stored.count() == len(cities) == 100 and cities["7"] == "New"
     assert sum(shuffled) <= 2
+
+
+def test_a_rewrite_leaves_unchanged_rows_unshuffled(spark, tmp_path, monkeypatch, large_tables):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    store, table = Store(session, tmp_path), Table("notes", key=("id",), partition_by="id % 2")
+    store.replace(table, session.range(100).selectExpr("id", "'old' AS note"))
+    changes = frame(session, [(0, "old", -1), (1, "old", -1), (1, "new", 1)], "id note sign")
+    shuffled = watch_writes(monkeypatch, lambda rows: shuffled_rows(rows, "note"))
+    apply_changes(store, table, changes)
+    assert sorted(store.read(table).collect()) == [(1, "new"), *((n, "old") for n in range(2, 100))]
+    assert sum(shuffled) <= 2

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import not_matching
+from tillhouse.operators.joins import not_matching, sift
+from tillhouse.operators.sizing import is_large
 from tillhouse.sources.store import Store, Table
 
 
@@ -12,7 +13,7 @@ def apply_changes(store: Store, table: Table, changes: DataFrame) -> set[str]:
     changes = store.keep(changes)
     if touched := _partitions(table, changes):
         gone = changes.where("sign < 0").select(*table.key)
-        kept = not_matching(store.read(table, touched), gone)
+        kept = _without(store.read(table, touched), gone)
         rows = kept.unionByName(changes.where("sign > 0").drop("sign"))
         store.replace_partitions(table, rows, touched)
     return touched
@@ -37,6 +38,14 @@ def add_to_totals(store: Store, table: Table, increments: DataFrame, count: str)
         store.replace_partitions(table, rows, touched)
 
 
+def _without(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows with none of the keys. Of a large table, only those that may have one are moved."""
+    if not is_large(rows):
+        return not_matching(rows, keys)
+    doubtful, certain = sift(rows, keys)
+    return certain.union(not_matching(doubtful, keys))
+
+
 def _partitions(table: Table, rows: DataFrame) -> set[str]:
     """The partitions that the rows fall into; a table has a bounded number of them."""
     names = rows.select(F.expr(table.partition_by).cast("string")).distinct()
