@@ -6,6 +6,7 @@ from tests.builders import LATE, frame, order
 from tests.plans import operators, shuffled_rows, watch_writes
 from tests.test_incremental import store_of
 from tillhouse.incremental.rewrites import apply_changes
+from tillhouse.learning.categories import infer_categories
 from tillhouse.operators.communities import modularity_communities
 from tillhouse.sources.store import Store, Table
 from tillhouse.warehouse import tables
@@ -47,3 +48,20 @@ def test_a_rewrite_leaves_unchanged_rows_unshuffled(spark, tmp_path, monkeypatch
     apply_changes(store, table, changes)
     assert sorted(store.read(table).collect()) == [(1, "new"), *((n, "old") for n in range(2, 100))]
     assert sum(shuffled) <= 2
+
+
+def dealt_to(rows, column: str) -> int:
+    """The most tasks that rows are expressly dealt to by a column."""
+    return max(
+        exchange.numPartitions()
+        for exchange in operators(rows, "Exchange")
+        if exchange.shuffleOrigin().toString() == "REPARTITION_BY_NUM"
+        and column in exchange.outputPartitioning().toString()
+    )
+
+
+def test_category_evidence_is_spread_by_its_own_size(spark, monkeypatch):
+    monkeypatch.setattr("tillhouse.operators.sizing.TASK_ROWS", 50)
+    products = [(str(key), "Pan", f"Shelf {key % 20}") for key in range(40)]
+    result = infer_categories(frame(spark, products, "product_id product_name category"))
+    assert dealt_to(result, "product_id") >= 40 * 20 / 50

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import skew_join
 from tillhouse.operators.rows import require_keys
+from tillhouse.operators.sizing import small_tasks, tasks_for
 from tillhouse.rules import DEFAULT_RULES, Rules
 from tillhouse.sources.scratch import materialize
 
@@ -25,14 +26,14 @@ STABLE_DIGITS = 9
 def infer_categories(products: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each named product's category next to the ``predicted_category`` and its ``confidence``."""
     words = F.array_distinct(F.regexp_extract_all(F.lower("product_name"), F.lit(WORD_PATTERN), 0))
-    named = materialize(
-        require_keys(products, "product_id", "product_name").select(
-            "product_id",
-            "category",
-            F.nullif("category", F.lit(rules.default_category)).alias("label"),
-            words.alias("words"),
-        )
+    named = require_keys(products, "product_id", "product_name").select(
+        "product_id",
+        "category",
+        F.nullif("category", F.lit(rules.default_category)).alias("label"),
+        words.alias("words"),
     )
+    with small_tasks(named):
+        named = materialize(named)
     product = Window.partitionBy("product_id")
     scored = _scores(named).withColumn("best", F.max("score").over(product))
     # The categories that share no word with the name keep their prior as their score.
@@ -47,7 +48,11 @@ def infer_categories(products: DataFrame, rules: Rules = DEFAULT_RULES) -> DataF
 
 
 def _scores(named: DataFrame) -> DataFrame:
-    """The log score of each product's candidate categories, from all labels but its own."""
+    """The log score of each product's candidate categories, from all labels but its own.
+
+    A common word brings along nearly every category, so there is far more evidence than input. It
+    is counted beforehand, and dealt by product to as many tasks as it needs.
+    """
     labelled = named.dropna(subset="label").withColumnRenamed("label", "candidate")
     sizes = labelled.groupBy("candidate").agg(F.count("*").alias("size"))
     uses = labelled.select("candidate", F.explode("words").alias("word"))
@@ -55,17 +60,20 @@ def _scores(named: DataFrame) -> DataFrame:
     largest = sizes.orderBy(F.desc("size"), "candidate").limit(2)
     fallback = largest.withColumn("word", F.lit(ANY_NAME))
     model = skew_join(counts, sizes, "candidate").unionByName(fallback, allowMissingColumns=True)
+    model = materialize(model)
 
     own = F.equal_null("label", "candidate").cast("int")
     others = labelled.count() - F.isnotnull("label").cast("int")
     mentions = named.withColumn("word", F.explode(F.array_append("words", ANY_NAME)))
     evidence = F.log1p(F.col("uses") / (SMOOTHING * F.col("prior")))
     score = F.log("prior") + F.coalesce(F.sum(evidence), F.lit(0.0))
+    reach = mentions.groupBy("word").count().join(model, "word").agg(F.sum("count")).first()[0]
     return (
         skew_join(mentions, model, "word")
         .withColumns({"size": F.col("size") - own, "uses": F.col("uses") - own})
         .where("size > 0 AND uses IS DISTINCT FROM 0")
-        .withColumn("prior", F.col("size") / others)
+        .select("product_id", "candidate", "uses", (F.col("size") / others).alias("prior"))
+        .repartition(tasks_for(reach or 0), "product_id")
         .groupBy("product_id", "candidate", "prior")
         .agg(score.alias("score"))
     )
