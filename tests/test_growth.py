@@ -1,13 +1,17 @@
 """Work that must stay bounded per task, or out of shuffles, as the tables grow."""
 
+from itertools import combinations
+
 import pytest
 
 from tests.builders import LATE, frame, order
 from tests.plans import operators, shuffled_rows, watch_writes
 from tests.test_incremental import store_of
+from tillhouse.catalog import all_queries
 from tillhouse.incremental.rewrites import apply_changes
 from tillhouse.learning.categories import infer_categories
 from tillhouse.operators.communities import modularity_communities
+from tillhouse.operators.cooccurrence import frequent_pairs
 from tillhouse.sources.store import Store, Table
 from tillhouse.warehouse import tables
 
@@ -65,3 +69,22 @@ def test_category_evidence_is_spread_by_its_own_size(spark, monkeypatch):
     products = [(str(key), "Pan", f"Shelf {key % 20}") for key in range(40)]
     result = infer_categories(frame(spark, products, "product_id product_name category"))
     assert dealt_to(result, "product_id") >= 40 * 20 / 50
+
+
+def test_pairs_that_cannot_become_frequent_are_shuffled_once(spark, monkeypatch):
+    baskets = [range(start, start + 20) for start in range(0, 100, 20)]
+    members = [(number, item) for number, items in enumerate(baskets) for item in items]
+    members += [(10 + item % 20, item) for item in range(100)] + [(99, 0), (99, 1)]
+    shuffled = watch_writes(monkeypatch, lambda rows: shuffled_rows(rows, "sum"), "item_a")
+    found = frequent_pairs(frame(spark, members, "basket item"), 2)
+    assert found.collect() == [(0, 1, 2)]
+    pairs = 5 * len([*combinations(range(20), 2)]) + 20 * len([*combinations(range(5), 2)]) + 1
+    assert sum(shuffled) + shuffled_rows(found, "sum") < 1.5 * pairs
+
+
+def test_a_draft_of_offers_is_ranked_without_shuffling_them(spark, small_dir, monkeypatch):
+    drafts = watch_writes(
+        monkeypatch, lambda rows: shuffled_rows(rows, "max"), "customer_id", "score"
+    )
+    all_queries()["product_recommendations"](spark, small_dir)
+    assert drafts == [0]

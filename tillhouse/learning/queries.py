@@ -47,7 +47,7 @@ def customer_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_recommendations(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
     """Ten products for each customer that they have not bought yet."""
-    return recommendations.recommend(open_model(spark, data_dir).valid_lines, cutoff)
+    return recommendations.recommend(open_model(spark, data_dir).sifting().valid_lines, cutoff)
 
 
 def category_demand_forecast(

@@ -14,6 +14,7 @@ from tillhouse.operators.cooccurrence import frequent_pairs
 from tillhouse.operators.joins import not_matching, skew_join
 from tillhouse.operators.ranking import ordered_totals
 from tillhouse.operators.rows import keep_latest, require_keys
+from tillhouse.operators.sizing import tasks_for
 from tillhouse.sources.scratch import materialize
 
 # Two products are related if at least this many customers bought both.
@@ -56,8 +57,8 @@ def recommend(
         read = skew_join(positions.select("customer_id", "position"), entries, "position")
         return not_matching(read.select("customer_id", "product_id", "score"), owned)
 
-    heads = lists.withColumn("last", F.least("last", F.col("first") + count - 1))
-    draft = materialize(_best(offers(skew_join(seeds, heads, "seed")), count))
+    heads = skew_join(entries, lists, "seed").where(F.col("position") < F.col("first") + count)
+    draft = materialize(_draft(seeds, heads, count, tasks_for(owned.count())))
 
     tails = lists.withColumn("first", F.col("first") + count).join(
         entries.selectExpr("seed", "position AS first", "score AS next_score"), ["seed", "first"]
@@ -73,7 +74,7 @@ def _related(owned: DataFrame, min_common_buyers: int) -> DataFrame:
     """For each ``seed`` product, the share of its buyers who bought each related product."""
     hundredths = f"least(100, ceil(100 * {ORDINARY_PRODUCTS} / size))"
     members = owned.toDF("basket", "item")
-    pairs = materialize(frequent_pairs(members, 100 * min_common_buyers, weight=hundredths))
+    pairs = frequent_pairs(members, 100 * min_common_buyers, weight=hundredths)
     both_ways = "stack(2, item_a, item_b, item_b, item_a) AS (seed, product_id)"
     seeds = owned.groupBy(F.col("product_id").alias("seed")).count()
     score = F.col("baskets") / 100 / (F.col("count") + SHRINKAGE)
@@ -88,6 +89,24 @@ def _popular(owned: DataFrame) -> DataFrame:
     return buyers.select(F.lit(EVERYONE).alias("seed"), "product_id", share.alias("score"))
 
 
+def _draft(seeds: DataFrame, heads: DataFrame, count: int, tasks: int) -> DataFrame:
+    """Each customer's best unbought products among the heads of their lists.
+
+    A head travels to its customer as one row. Their seeds are what they own, so striking those out
+    and ranking the rest needs no further shuffle.
+    """
+    packed = heads.groupBy("seed").agg(F.expr("collect_list(struct(product_id, score)) AS head"))
+    bought = "array(struct(seed AS product_id, double(NULL) AS score))"
+    offers = (
+        skew_join(seeds, packed, "seed", how="left")
+        .repartition(tasks, "customer_id")
+        .selectExpr("customer_id", f"inline(coalesce(head || {bought}, {bought}))")
+        .groupBy("customer_id", "product_id")
+        .agg(F.max("score").alias("score"), F.bool_or(F.isnull("score")).alias("bought"))
+    )
+    return _best(offers.where("NOT bought"), count)
+
+
 def _best(offers: DataFrame, count: int) -> DataFrame:
     scores = offers.groupBy("customer_id", "product_id").agg(F.max("score").alias("score"))
     return keep_latest(scores, ["customer_id"], ["score", "product_id"], count)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import matching, not_matching, skew_join
 from tillhouse.operators.rows import keep_latest, union_all
+from tillhouse.operators.sizing import small_tasks
 from tillhouse.sources.scratch import materialize
 
 # A basket with more items than this is cut into tiles of about this many.
@@ -25,18 +26,29 @@ def frequent_pairs(
     A large basket holds quadratically many pairs, nearly all of them rare. So, as in the prefix
     filter for overlap joins (Chaudhuri, Ganti and Kaushik, 2006), every item is withheld from as
     many of its largest baskets as stay below ``min_baskets``. A frequent pair still meets in its
-    smallest common basket, and only pairs that met are looked up in the withheld ones.
+    smallest common basket, and only pairs that met are looked up in the withheld ones. A pair is
+    dropped before that if all the large baskets of one of its items could not make it frequent.
 
     A basket counts ``weight`` times, which is SQL for a positive whole number and may depend on its
     ``size``. Each value of the columns ``within`` is mined on its own. ``members`` is read several
-    times, so it should be stored.
+    times, so it should be stored. The result is stored too.
     """
+    with small_tasks(members):
+        return materialize(_frequent_pairs(members, min_baskets, within, weight))
+
+
+def _frequent_pairs(
+    members: DataFrame, min_baskets: int, within: Sequence[str], weight: str
+) -> DataFrame:
     basket, item, pair = [*within, "basket"], [*within, "item"], [*within, "item_a", "item_b"]
     weighted = _with_sizes(members, basket).withColumn("weight", F.expr(weight))
-    supports = weighted.groupBy(item).agg(F.sum("weight").alias("support"))
+    in_large = F.col("size") > TILE_ITEMS
+    # The most that withheld baskets can add to any pair with this item.
+    slack = F.least(F.sum(F.when(in_large, F.col("weight")).otherwise(0)), F.lit(min_baskets - 1))
+    supports = weighted.groupBy(item).agg(F.sum("weight").alias("support"), slack.alias("slack"))
     frequent = supports.where(F.col("support") >= min_baskets).drop("support")
-    sized = materialize(matching(weighted, frequent))
-    large = sized.where(F.col("size") > TILE_ITEMS)
+    sized = materialize(skew_join(weighted, frequent, *item))
+    large = sized.where(in_large)
     largest_first = Window.partitionBy(item).orderBy(F.desc("size"), F.desc("basket"))
     withheld = materialize(
         keep_latest(large, item, ["size", "basket"], count=min_baskets - 1)
@@ -45,19 +57,27 @@ def frequent_pairs(
         .select(*basket, "item", "weight")
     )
 
-    def lookup(one: str, members: DataFrame, other: str) -> DataFrame:
+    def lookup(pairs: DataFrame, from_a: str, members: DataFrame) -> DataFrame:
         """The weight of each basket that was withheld from one item and holds the other."""
-        probes = skew_join(met, withheld.withColumnRenamed("item", one), *within, one)
-        hits = matching(probes, members.select(*basket, F.col("item").alias(other)))
-        # Reading the count keeps this branch's shuffle of the pairs identical, so it runs once.
-        return hits.selectExpr(*pair, "least(baskets, 1) * weight AS baskets")
-
-    met = _pairs(not_matching(sized, withheld), basket).groupBy(pair)
-    met = met.agg(F.sum("weight").alias("baskets"))
-    withheld_a = lookup("item_a", large, "item_b")
-    only_withheld_b = lookup("item_b", not_matching(large, withheld), "item_a")
+        one = F.expr(f"if({from_a}, item_a, item_b)")
+        other = F.expr(f"if({from_a}, item_b, item_a)")
+        probes = skew_join(pairs.withColumn("item", one), withheld, *item)
+        hits = matching(probes.withColumn("item", other), members.select(*basket, "item"))
+        return hits.selectExpr(*pair, "weight AS baskets")
+
+    a_is_rarer = F.expr("slack_a <= slack_b AS a_is_rarer")
+    met = materialize(
+        _pairs(not_matching(sized, withheld), basket)
+        .groupBy(*pair, a_is_rarer, F.least("slack_a", "slack_b").alias("slack"))
+        .agg(F.sum("weight").alias("baskets"))
+        .where(F.col("baskets") + F.col("slack") >= min_baskets)
+    )
+    from_rarer = lookup(met, "a_is_rarer", large)
+    # An item with less slack is withheld from all its large baskets, so those are all counted.
+    unsettled = met.where(F.col("slack") == min_baskets - 1)
+    only_from_other = lookup(unsettled, "NOT a_is_rarer", not_matching(large, withheld))
     return (
-        union_all([met, withheld_a, only_withheld_b])
+        union_all([met.select(*pair, "baskets"), from_rarer, only_from_other])
         .groupBy(pair)
         .agg(F.sum("baskets").alias("baskets"))
         .where(F.col("baskets") >= min_baskets)
@@ -76,7 +96,7 @@ def frequent_sets(members: DataFrame, min_baskets: int) -> DataFrame:
     found = []
     occurrences = members.withColumn("prefix", F.slice(F.array("item"), 1, 0))
     while True:
-        pairs = materialize(frequent_pairs(occurrences, min_baskets, "prefix"))
+        pairs = frequent_pairs(occurrences, min_baskets, "prefix")
         found.append(pairs.selectExpr("prefix || array(item_a, item_b) AS items", "baskets"))
         forks = pairs.groupBy("prefix", "item_a").count().where("count > 1").drop("count")
         if forks.isEmpty():
@@ -107,9 +127,10 @@ def _pairs(sized: DataFrame, group: Sequence[str]) -> DataFrame:
     """Pair up each group's members tile by tile, so that no join key has more than a tile."""
     tiles = F.ceil(F.col("size") / TILE_ITEMS)
     own, each = F.pmod(F.xxhash64("item"), tiles), F.explode(F.sequence(F.lit(0), tiles - 1))
-    left = sized.select(*group, "weight", "item", own, each)
-    left = left.toDF(*group, "weight", "item_a", "tile_a", "tile_b")
-    right = sized.select(*group, "item", own, each).toDF(*group, "item_b", "tile_b", "tile_a")
+    left = sized.select(*group, "weight", "item", "slack", own, each)
+    left = left.toDF(*group, "weight", "item_a", "slack_a", "tile_a", "tile_b")
+    right = sized.select(*group, "item", "slack", own, each)
+    right = right.toDF(*group, "item_b", "slack_b", "tile_b", "tile_a")
     # A broadcast would keep all tiles of a basket in the task that read them.
     paired = left.join(right.hint("merge"), [*group, "tile_a", "tile_b"])
     return paired.where("item_a < item_b")
