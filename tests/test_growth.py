@@ -4,9 +4,9 @@ from itertools import combinations
 
 import pytest
 
-from tests.builders import LATE, frame, order
-from tests.plans import operators, shuffled_rows, watch_writes
-from tests.test_incremental import store_of
+from tests.builders import LATE, frame, line, order
+from tests.plans import logical_plan, operators, shuffled_rows, watch_writes
+from tests.test_incremental import merge, store_of
 from tillhouse.catalog import all_queries
 from tillhouse.incremental.rewrites import apply_changes
 from tillhouse.learning.categories import infer_categories
@@ -88,3 +88,12 @@ def test_a_draft_of_offers_is_ranked_without_shuffling_them(spark, small_dir, mo
     )
     all_queries()["product_recommendations"](spark, small_dir)
     assert drafts == [0]
+
+
+def test_a_large_delivery_is_cleaned_once_for_all(spark, tmp_path, monkeypatch, large_tables):
+    store = store_of(spark, tmp_path, [tables.CUSTOMER_KPIS], [order("1")], [line("1", "1")])
+    plans = watch_writes(monkeypatch, logical_plan)
+    merge(store, "next", [order("1", discount_pct="50", loaded_at=LATE)], [line("2", "1")])
+    assert store.read(tables.CUSTOMER_KPIS).first().lifetime_value == 10
+    # Both feeds, without and with the delivery.
+    assert sum(plan.count("Window [") for plan in plans) == 4

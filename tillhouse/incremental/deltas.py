@@ -19,10 +19,12 @@ from pyspark.sql import functions as F
 from tillhouse.feeds import FEEDS, ORDER_ITEMS, ORDERS, Feed
 from tillhouse.functions.numbers import AMOUNT
 from tillhouse.operators.rows import require_keys, signed_changes, union_all
+from tillhouse.operators.sizing import is_large
 from tillhouse.sources.scratch import materialize_all
 from tillhouse.sources.store import Store, Table
 from tillhouse.warehouse.model import SalesModel
 from tillhouse.warehouse.staging import Staging
+from tillhouse.warehouse.tables import CLEAN
 
 
 class Delta:
@@ -44,6 +46,10 @@ class Delta:
         self._other = other
         self._withdrawal = withdrawal
         self._keep = store.keep
+        self._shared = [
+            CLEAN[feed] for feed in delivery if CLEAN[feed] in store and is_large(delivery[feed])
+        ]
+        self._table_changes: dict[Table, DataFrame] = {}
         self._lock = Lock()
 
     @property
@@ -60,14 +66,26 @@ class Delta:
         """The rows that go (``sign`` -1) and come (+1) in a table of orders or of lines."""
         return signed_changes(rows_of(self.before), rows_of(self.after))
 
+    def table_changes(self, table: Table) -> DataFrame:
+        """The :meth:`changes` of a warehouse table, stored once for all that depend on them."""
+        if table not in self._table_changes:
+            self._table_changes[table] = self._keep(self.changes(lambda model: model.table(table)))
+        return self._table_changes[table]
+
     def _affected(self, with_delivery: bool) -> SalesModel:
         with self._lock:
-            versions = self._other_versions
-        if with_delivery:
-            versions = {feed: versions[feed].unionByName(self.delivery[feed]) for feed in versions}
-        return SalesModel(versions.get, self.rules)
+            return self._models[with_delivery]
 
     @cached_property
+    def _models(self) -> dict[bool, SalesModel]:
+        """The affected records without and with the delivery; many are cleaned just once."""
+        others = self._other_versions()
+        together = {feed: rows.unionByName(self.delivery[feed]) for feed, rows in others.items()}
+        return {
+            delivered: SalesModel(versions.get, self.rules).sharing(*self._shared, keep=self._keep)
+            for delivered, versions in ((False, others), (True, together))
+        }
+
     def _other_versions(self) -> dict[Feed, DataFrame]:
         """All other versions of the affected records, looked up once for all tables."""
         found = {feed: self._other.lookup(feed, ids) for feed, ids in self._affected_ids().items()}

@@ -48,7 +48,7 @@ def _update_load_figures(store: Store, delta: Delta) -> None:
 
 
 def _update_line_alerts(store: Store, delta: Delta) -> None:
-    apply_changes(store, LINE_ALERTS, delta.changes(line_alerts))
+    apply_changes(store, LINE_ALERTS, store.keep(delta.changes(line_alerts)))
 
 
 def _loaded_keys(model: SalesModel) -> DataFrame:

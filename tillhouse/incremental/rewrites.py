@@ -9,8 +9,10 @@ from tillhouse.sources.store import Store, Table
 
 
 def apply_changes(store: Store, table: Table, changes: DataFrame) -> set[str]:
-    """Take out the rows with ``sign`` -1 and put in those with +1; name their partitions."""
-    changes = store.keep(changes)
+    """Take out the rows with ``sign`` -1 and put in those with +1; name their partitions.
+
+    ``changes`` is read several times, so it should be stored.
+    """
     if touched := _partitions(table, changes):
         gone = changes.where("sign < 0").select(*table.key)
         kept = _without(store.read(table, touched), gone)

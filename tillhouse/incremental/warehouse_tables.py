@@ -20,7 +20,7 @@ def _records(table: Table) -> LiveTable:
     """A table with a row per order or line: its changes follow from the affected records alone."""
 
     def update(store: Store, delta: Delta) -> None:
-        touched = apply_changes(store, table, delta.changes(DEFINITIONS[table]))
+        touched = apply_changes(store, table, delta.table_changes(table))
         violations = primary_key_violations(store.read(table, touched), table.key)
         enforce({f"{table.name} primary key": violations})
 
@@ -50,7 +50,8 @@ def _dimension_update(
         if not uprooted.isEmpty():
             earlier = history_of(store, uprooted.select(dimension.key))
             candidates = candidates.union(dimension.mentions(earlier))
-        apply_changes(store, table, signed_changes(current, dimension.latest(candidates)))
+        rows = dimension.latest(candidates)
+        apply_changes(store, table, store.keep(signed_changes(current, rows)))
 
     return update
 
@@ -77,7 +78,7 @@ def _update_customer_kpis(store: Store, delta: Delta) -> None:
 
     The months before the first order of any of them are not read.
     """
-    changed = (delta.changes(DEFINITIONS[t]) for t in (tables.CLEAN_ORDERS, tables.FACT_SALES))
+    changed = map(delta.table_changes, (tables.CLEAN_ORDERS, tables.FACT_SALES))
     days = store.keep(union_all(rows.select("customer_id", "order_date") for rows in changed))
     affected = days.select("customer_id")
     current = store.keep(few_matching(store.read(tables.CUSTOMER_KPIS), affected))
@@ -88,7 +89,7 @@ def _update_customer_kpis(store: Store, delta: Delta) -> None:
             for t in (tables.FACT_SALES, tables.CLEAN_ORDERS)
         )
         rows = marts.customer_kpis(fact, orders, delta.rules)
-        apply_changes(store, tables.CUSTOMER_KPIS, signed_changes(current, rows))
+        apply_changes(store, tables.CUSTOMER_KPIS, store.keep(signed_changes(current, rows)))
 
 
 def _live(table: Table, update: Callable[[Store, Delta], None], *history: Table) -> LiveTable:
