@@ -4,16 +4,19 @@ from itertools import combinations
 
 import pytest
 
-from tests.builders import LATE, frame, line, order
+from tests.builders import LATE, frame, line, order, staged
 from tests.plans import logical_plan, operators, shuffled_rows, watch_writes
 from tests.test_incremental import merge, store_of
 from tillhouse.catalog import all_queries
+from tillhouse.feeds import FEEDS, ORDER_ITEMS, ORDERS
+from tillhouse.incremental.deltas import Delta
 from tillhouse.incremental.rewrites import apply_changes
 from tillhouse.learning.categories import infer_categories
 from tillhouse.operators.communities import modularity_communities
 from tillhouse.operators.cooccurrence import frequent_pairs
 from tillhouse.sources.store import Store, Table
 from tillhouse.warehouse import tables
+from tillhouse.warehouse.staging import Staging
 
 
 def test_sweeps_of_communities_broadcast_nothing(spark, monkeypatch):
@@ -97,3 +100,18 @@ def test_a_large_delivery_is_cleaned_once_for_all(spark, tmp_path, monkeypatch,
     assert store.read(tables.CUSTOMER_KPIS).first().lifetime_value == 10
     # Both feeds, without and with the delivery.
     assert sum(plan.count("Window [") for plan in plans) == 4
+
+
+def test_delivered_lines_are_looked_up_once(spark, tmp_path, monkeypatch):
+    def recording(self, feed, ids):
+        if ids.columns == [ORDER_ITEMS.key]:
+            asked.extend(key for (key,) in ids.collect())
+        return lookup(self, feed, ids)
+
+    lookup, asked = Staging.lookup, []
+    monkeypatch.setattr(Staging, "lookup", recording)
+    store = store_of(spark, tmp_path, [], [order("1")], [line("a", "1"), line("b", "1")])
+    delivery = {ORDERS: [], ORDER_ITEMS: [line("b", "1", loaded_at=LATE), line("c", "1")]}
+    delta = Delta(store, Staging(store), {f: staged(spark, f, delivery[f]) for f in FEEDS})
+    assert sorted(row[0] for row in delta.before.staged(ORDER_ITEMS).collect()) == ["a", "b"]
+    assert sorted(asked) == ["a", "b", "c"]

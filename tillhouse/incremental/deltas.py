@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.feeds import FEEDS, ORDER_ITEMS, ORDERS, Feed
 from tillhouse.functions.numbers import AMOUNT
+from tillhouse.operators.joins import not_matching
 from tillhouse.operators.rows import require_keys, signed_changes, union_all
 from tillhouse.operators.sizing import is_large
 from tillhouse.sources.scratch import materialize_all
@@ -88,18 +89,18 @@ class Delta:
 
     def _other_versions(self) -> dict[Feed, DataFrame]:
         """All other versions of the affected records, looked up once for all tables."""
-        found = {feed: self._other.lookup(feed, ids) for feed, ids in self._affected_ids().items()}
-        return materialize_all(found, self._keep)
-
-    def _affected_ids(self) -> dict[Feed, DataFrame]:
+        lookup, line = self._other.lookup, ORDER_ITEMS.key
         ids = {feed: _ids(rows, feed.key) for feed, rows in self.delivery.items()}
         if len(ids) < len(FEEDS):
-            return ids
-        naming_orders = [*self.delivery.values(), self._other.lookup(ORDER_ITEMS, ids[ORDER_ITEMS])]
+            return {feed: self._keep(lookup(feed, ids[feed])) for feed in ids}
+        redelivered = self._keep(lookup(ORDER_ITEMS, ids[ORDER_ITEMS]))
+        naming_orders = [*self.delivery.values(), redelivered]
         orders = self._keep(union_all(_ids(rows, "order_id") for rows in naming_orders).distinct())
-        their_lines = _ids(self._other.lookup(ORDER_ITEMS, orders), ORDER_ITEMS.key)
-        lines = self._keep(ids[ORDER_ITEMS].union(their_lines).distinct())
-        return {ORDERS: orders, ORDER_ITEMS: lines}
+        their_lines = _ids(lookup(ORDER_ITEMS, orders), line)
+        siblings = self._keep(not_matching(their_lines, _ids(redelivered, line).distinct()))
+        found = {ORDERS: lookup(ORDERS, orders), ORDER_ITEMS: lookup(ORDER_ITEMS, siblings)}
+        found = materialize_all(found, self._keep)
+        return found | {ORDER_ITEMS: redelivered.union(found[ORDER_ITEMS])}
 
 
 @dataclass(frozen=True)
