@@ -4,7 +4,7 @@ from itertools import combinations
 
 import pytest
 
-from tests.builders import LATE, frame, line, order, staged
+from tests.builders import LATE, frame, line, order, staged, write_csv
 from tests.plans import logical_plan, operators, shuffled_rows, watch_writes
 from tests.test_incremental import merge, store_of
 from tillhouse.catalog import all_queries
@@ -14,9 +14,10 @@ from tillhouse.incremental.rewrites import apply_changes
 from tillhouse.learning.categories import infer_categories
 from tillhouse.operators.communities import modularity_communities
 from tillhouse.operators.cooccurrence import frequent_pairs
+from tillhouse.sources.csv_feeds import read_feed
 from tillhouse.sources.store import Store, Table
 from tillhouse.warehouse import tables
-from tillhouse.warehouse.staging import Staging
+from tillhouse.warehouse.staging import Staging, append_staged
 
 
 def test_sweeps_of_communities_broadcast_nothing(spark, monkeypatch):
@@ -115,3 +116,21 @@ def test_delivered_lines_are_looked_up_once(spark, tmp_path, monkeypatch):
     delta = Delta(store, Staging(store), {f: staged(spark, f, delivery[f]) for f in FEEDS})
     assert sorted(row[0] for row in delta.before.staged(ORDER_ITEMS).collect()) == ["a", "b"]
     assert sorted(asked) == ["a", "b", "c"]
+
+
+def test_a_batch_does_not_broadcast_all_files_staged_before(spark, tmp_path, monkeypatch):
+    def stage(folder: str):
+        return append_staged(store, ORDERS, read_feed(spark, folder, ORDERS, with_source=True))
+
+    def broadcast_rows(rows) -> int:
+        sent = operators(rows, "BroadcastExchange")
+        return sum(exchange.metrics().apply("numOutputRows").value() for exchange in sent)
+
+    store = store_of(spark, tmp_path / "store", [], [])
+    for name in [*(f"old/{number}" for number in range(20)), "new/0"]:
+        write_csv(tmp_path / f"{name}.csv", ORDERS, [order(name)])
+    stage(str(tmp_path / "old"))
+    store.commit()
+    broadcast = watch_writes(monkeypatch, broadcast_rows)
+    assert stage(str(tmp_path / "new")).count() == 1
+    assert sum(broadcast) <= 2

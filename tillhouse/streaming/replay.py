@@ -10,14 +10,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.feeds import Feed
-from tillhouse.session import for_each
+from tillhouse.session import configured, for_each
 from tillhouse.sources.csv_feeds import unpack_archive, watch_feed
 from tillhouse.sources.filesystem import Folder
 from tillhouse.sources.scratch import scratch_folder
-from tillhouse.sources.store import Table
+from tillhouse.sources.store import COMPRESSION, Table
 from tillhouse.streaming import runner
 
 WAVES = 3
+# By default Spark lists every file of a batch in a task of its own.
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def replay_rows(
@@ -29,7 +31,8 @@ def replay_rows(
     """Stream staged rows into a new store."""
 
     def deal(feed: Feed, folder: str) -> None:
-        staged[feed].withColumn("wave", _wave(waves)).write.parquet(folder, partitionBy="wave")
+        dealt = staged[feed].withColumn("wave", _wave(waves))
+        dealt.write.parquet(folder, partitionBy="wave", compression=COMPRESSION)
 
     _replay(root, staged, deal, runner.watch_staged, live_tables, waves)
 
@@ -64,4 +67,5 @@ def _replay(
     for wave in range(waves):
         for pending in work.glob(f"pending/*/wave={wave}"):
             work.move(pending, pending.replace("pending", "landed", 1))
-        runner.start(spark, root, streams, live_tables, name="replay").awaitTermination()
+        with configured(spark, {_LISTING_TASKS: spark.sparkContext.defaultParallelism}):
+            runner.start(spark, root, streams, live_tables, name="replay").awaitTermination()

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.feeds import FEEDS, ORDER_ITEMS, Feed
-from tillhouse.operators.joins import few_matching, not_matching
+from tillhouse.operators.joins import few_matching, matching, not_matching
 from tillhouse.operators.sizing import is_large
 from tillhouse.session import for_each
 from tillhouse.sources.csv_feeds import SOURCE_FILE
@@ -77,6 +77,8 @@ def append_staged(store: Store, feed: Feed, rows: DataFrame) -> DataFrame:
     compact_staged(store, feed)
     if SOURCE_FILE in rows.columns:
         known = _source_files(store, feed, list(store.folders(STAGING[feed])))
+        # Narrowed to this delivery's files, so that the ledger is not broadcast at every batch.
+        known = matching(known, rows.select(SOURCE_FILE))
         rows = not_matching(rows, known.distinct()).select(*feed.staged_schema.names, SOURCE_FILE)
     else:
         rows = rows.select(feed.staged_schema.names)
