@@ -5,6 +5,7 @@ from itertools import combinations
 import pytest
 
 from tests.builders import LATE, frame, line, order, staged, write_csv
+from tests.comparison import assert_matches_definition
 from tests.plans import logical_plan, operators, shuffled_rows, watch_writes
 from tests.test_incremental import merge, store_of
 from tillhouse.catalog import all_queries
@@ -134,3 +135,12 @@ def test_a_batch_does_not_broadcast_all_files_staged_before(spark, tmp_path, mon
     broadcast = watch_writes(monkeypatch, broadcast_rows)
     assert stage(str(tmp_path / "new")).count() == 1
     assert sum(broadcast) <= 2
+
+
+@pytest.mark.parametrize("name", ["refresh_customer_kpis"])
+def test_large_merges_are_right_without_rebalancing(
+    spark, awkward_dir, monkeypatch, large_tables, name
+):
+    plans = watch_writes(monkeypatch, logical_plan)
+    assert_matches_definition(all_queries()[name](spark, awkward_dir).toArrow(), awkward_dir, name)
+    assert not any("RebalancePartitions" in plan for plan in plans)
