@@ -4,7 +4,7 @@ from itertools import combinations
 
 import pytest
 
-from tests.builders import LATE, frame, line, order, staged, write_csv
+from tests.builders import LATE, frame, line, order, staged, write_csv, write_tables
 from tests.comparison import assert_matches_definition
 from tests.plans import logical_plan, operators, shuffled_rows, watch_writes
 from tests.test_incremental import merge, store_of
@@ -144,3 +144,12 @@ def test_large_merges_are_right_without_rebalancing(
     plans = watch_writes(monkeypatch, logical_plan)
     assert_matches_definition(all_queries()[name](spark, awkward_dir).toArrow(), awkward_dir, name)
     assert not any("RebalancePartitions" in plan for plan in plans)
+
+
+@pytest.mark.parametrize("name", ["refresh_dashboard"])
+def test_reports_on_both_marts_clean_each_feed_once(spark, tmp_path, monkeypatch, name):
+    folder = write_tables(tmp_path, stg_orders=[order("1")], stg_order_items=[line("1", "1")])
+    plans = watch_writes(monkeypatch, logical_plan)
+    all_queries()[name](spark, folder)
+    steps = [step for plan in plans for step in plan.splitlines()]
+    assert sum("Window [" in step and "loaded_at" in step for step in steps) == 2

@@ -169,6 +169,7 @@ def _warehouse(spark: SparkSession, data_dir: str, stored: Sequence[Table] = ())
 
 def _exported(spark: SparkSession, data_dir: str) -> Store:
     store = scratch_store(spark, "exports")
-    publishing.export_marts(open_model(spark, data_dir), store)
+    model = open_model(spark, data_dir).sifting().sharing(*tables.CLEAN.values(), keep=store.keep)
+    publishing.export_marts(model.sharing(tables.FACT_SALES, keep=store.keep), store)
     publishing.commit(store)
     return store
