@@ -13,6 +13,7 @@ from tillhouse.feeds import FEEDS, ORDER_ITEMS, ORDERS
 from tillhouse.incremental.deltas import Delta
 from tillhouse.incremental.rewrites import apply_changes
 from tillhouse.learning.categories import infer_categories
+from tillhouse.operators import sizing
 from tillhouse.operators.communities import modularity_communities
 from tillhouse.operators.cooccurrence import frequent_pairs
 from tillhouse.sources.csv_feeds import read_feed
@@ -153,3 +154,15 @@ def test_reports_on_both_marts_clean_each_feed_once(spark, tmp_path, monkeypatch
     all_queries()[name](spark, folder)
     steps = [step for plan in plans for step in plan.splitlines()]
     assert sum("Window [" in step and "loaded_at" in step for step in steps) == 2
+
+
+@pytest.mark.parametrize("name", ["product_centrality"])
+def test_pairs_are_counted_in_small_tasks(spark, tmp_path, monkeypatch, name):
+    setting = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(setting)
+    sizes = watch_writes(monkeypatch, lambda rows: spark.conf.get(setting), "item")
+    lines = [line(key + item, key, product_id=item) for key in "123" for item in "ab"]
+    folder = write_tables(tmp_path, stg_orders=list(map(order, "123")), stg_order_items=lines)
+    assert all_queries()[name](spark, folder).count() > 0
+    assert set(sizes) == {str(sizing.SHUFFLE_TASK_BYTES)}
+    assert spark.conf.get(setting) == before

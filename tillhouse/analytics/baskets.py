@@ -11,6 +11,7 @@ from tillhouse.operators.cooccurrence import frequent_pairs, frequent_sets
 from tillhouse.operators.joins import skew_join
 from tillhouse.operators.pagerank import pagerank
 from tillhouse.operators.rows import require_keys
+from tillhouse.operators.sizing import small_tasks
 from tillhouse.sources.scratch import materialize
 
 MIN_PAIR_ORDERS = 3
@@ -69,7 +70,8 @@ def product_communities(valid_lines: DataFrame, min_orders: int = MIN_PAIR_ORDER
 
 def _basket_members(valid_lines: DataFrame) -> DataFrame:
     known = require_keys(valid_lines, "product_id")
-    return materialize(known.selectExpr("order_id AS basket", "product_id AS item").distinct())
+    with small_tasks(known):
+        return materialize(known.selectExpr("order_id AS basket", "product_id AS item").distinct())
 
 
 def _purchase_graph(valid_lines: DataFrame, min_orders: int) -> DataFrame:
