@@ -11,6 +11,7 @@ from tests.test_incremental import merge, store_of
 from tillhouse.catalog import all_queries
 from tillhouse.feeds import FEEDS, ORDER_ITEMS, ORDERS
 from tillhouse.incremental.deltas import Delta
+from tillhouse.incremental.figures import WINDOW_UNITS
 from tillhouse.incremental.rewrites import apply_changes
 from tillhouse.learning.categories import infer_categories
 from tillhouse.operators import sizing
@@ -166,3 +167,13 @@ def test_pairs_are_counted_in_small_tasks(spark, tmp_path, monkeypatch, name):
     assert all_queries()[name](spark, folder).count() > 0
     assert set(sizes) == {str(sizing.SHUFFLE_TASK_BYTES)}
     assert spark.conf.get(setting) == before
+
+
+def test_units_are_spread_over_their_windows_after_the_shuffle(spark, tmp_path, monkeypatch):
+    store = store_of(spark, tmp_path, [WINDOW_UNITS], [], [line("1", "1", quantity="5")])
+    shuffled = watch_writes(
+        monkeypatch, lambda rows: shuffled_rows(rows, "window_start"), "window_start"
+    )
+    merge(store, "next", lines=[line("1", "1", quantity="2", loaded_at=LATE)])
+    assert [row.units for row in store.read(WINDOW_UNITS).collect()] == [2] * 7
+    assert shuffled[0] == 0

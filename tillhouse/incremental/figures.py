@@ -9,6 +9,7 @@ from tillhouse.functions.numbers import money_sum, money_sum_if, ratio
 from tillhouse.incremental.deltas import Delta, LiveTable
 from tillhouse.incremental.rewrites import add_to_totals
 from tillhouse.operators.ranking import dense_rank
+from tillhouse.operators.sizing import tasks_for
 from tillhouse.reporting.measures import net_revenue
 from tillhouse.sources.store import Store, Table
 from tillhouse.warehouse.model import SalesModel
@@ -40,16 +41,8 @@ def window_units(model: SalesModel) -> DataFrame:
     A line counts once, when its winning version was loaded. Lines are summed per day first, so only
     those sums are spread over their seven windows.
     """
-    days = model.table(CLEAN_ORDER_ITEMS).groupBy(
-        "product_id", F.col("loaded_at").cast("date").alias("day")
-    )
-    starts = F.explode(F.sequence(F.date_sub("day", WINDOW_DAYS - 1), "day"))
-    return (
-        days.agg(F.sum("quantity").alias("units"))
-        .withColumn("window_start", starts)
-        .groupBy("window_start", "product_id")
-        .agg(F.sum("units").alias("units"))
-    )
+    spread = _in_each_window(_daily_units(model.table(CLEAN_ORDER_ITEMS)))
+    return spread.groupBy(*WINDOW_UNITS.key).agg(F.sum("units").alias("units"))
 
 
 def daily_cards(store: Store) -> DataFrame:
@@ -64,16 +57,36 @@ def trending_products(store: Store, ranks: int = 5) -> DataFrame:
     return dense_rank(totals, "units", "units_rank", by=["window_start"], top=ranks)
 
 
-def _running_sums(table: Table, build: Callable[[SalesModel], DataFrame], count: str) -> LiveTable:
-    def update(store: Store, delta: Delta) -> None:
-        before = build(delta.before)
-        negated = {name: -F.col(name) for name in before.columns if name not in table.key}
-        add_to_totals(store, table, build(delta.after).union(before.withColumns(negated)), count)
+def _daily_units(items: DataFrame) -> DataFrame:
+    days = items.groupBy("product_id", F.col("loaded_at").cast("date").alias("day"))
+    return days.agg(F.sum("quantity").alias("units"))
+
+
+def _in_each_window(days: DataFrame) -> DataFrame:
+    starts = F.explode(F.sequence(F.date_sub("day", WINDOW_DAYS - 1), "day")).alias("window_start")
+    return days.select(starts, "product_id", "units")
+
 
-    return LiveTable(table, build, update)
+def _update_daily_totals(store: Store, delta: Delta) -> None:
+    before = daily_totals(delta.before)
+    negated = {name: -F.col(name) for name in before.columns if name not in DAILY_TOTALS.key}
+    increments = daily_totals(delta.after).union(before.withColumns(negated))
+    add_to_totals(store, DAILY_TOTALS, increments, count="total_orders")
+
+
+def _update_window_units(store: Store, delta: Delta) -> None:
+    """Old and new versions are netted per day, before they are spread over their windows.
+
+    A product's days meet in one task first, so that its increments are summed without a shuffle.
+    """
+    before, after = (model.table(CLEAN_ORDER_ITEMS) for model in (delta.before, delta.after))
+    netted = _daily_units(after.union(before.withColumn("quantity", -F.col("quantity"))))
+    days = store.keep(netted.where("units != 0"))
+    increments = _in_each_window(days.repartition(tasks_for(days.count()), "product_id"))
+    add_to_totals(store, WINDOW_UNITS, increments, count="units")
 
 
 LIVE_TABLES = (
-    _running_sums(DAILY_TOTALS, daily_totals, count="total_orders"),
-    _running_sums(WINDOW_UNITS, window_units, count="units"),
+    LiveTable(DAILY_TOTALS, daily_totals, _update_daily_totals),
+    LiveTable(WINDOW_UNITS, window_units, _update_window_units),
 )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import or_zero
 from tillhouse.operators.joins import skew_join
+from tillhouse.operators.sizing import is_large
 from tillhouse.sources.scratch import materialize
 
 CHUNKS_PER_DOUBLING = 64
@@ -113,7 +114,9 @@ def dense_rank(
     else:
         greatest_first = Window.partitionBy(*by).orderBy(F.desc(value))
         ranks = levels.withColumn(rank, F.row_number().over(greatest_first))
+        # Once stored, the ranks are known to be few, and the rows need no shuffle to meet them.
         ranks = ranks.where(F.col(rank) <= top)
+        ranks = materialize(ranks) if is_large(rows) else ranks
     return skew_join(rows, ranks, *by, value)
 
 
