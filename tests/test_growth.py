@@ -160,7 +160,7 @@ def test_reports_on_both_marts_clean_each_feed_once(spark, tmp_path, monkeypatch
     assert sum("Window [" in step and "loaded_at" in step for step in steps) == 2
 
 
-@pytest.mark.parametrize("name", ["product_centrality"])
+@pytest.mark.parametrize("name", ["product_centrality", "basket_pairs"])
 def test_pairs_are_counted_in_small_tasks(spark, tmp_path, monkeypatch, name):
     setting = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
     before = spark.conf.get(setting)
