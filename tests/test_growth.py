@@ -180,3 +180,16 @@ def test_units_are_spread_over_their_windows_after_the_shuffle(spark, tmp_path,
     merge(store, "next", lines=[line("1", "1", quantity="2", loaded_at=LATE)])
     assert [row.units for row in store.read(WINDOW_UNITS).collect()] == [2] * 7
     assert shuffled[0] == 0
+
+
+@pytest.mark.parametrize("name", ["sliced_executive_cards"])
+def test_orders_are_tallied_in_tasks_of_bounded_size(spark, tmp_path, monkeypatch, name):
+    monkeypatch.setattr("tillhouse.operators.sizing.TASK_ROWS", 20)
+    keys = [str(key) for key in range(100)]
+    folder = write_tables(
+        tmp_path,
+        stg_orders=list(map(order, keys)),
+        stg_order_items=[line(key, key) for key in keys],
+        report_selections=[{"selection_id": 1}],
+    )
+    assert dealt_to(all_queries()[name](spark, folder), "order_id") >= 2 * 100 / 20

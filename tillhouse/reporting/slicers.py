@@ -11,8 +11,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import skew_join
+from tillhouse.operators.sizing import small_tasks, tasks_for
 from tillhouse.reporting.dashboard import GRAINS, period_start
 from tillhouse.reporting.measures import measures_of, net_revenue, order_tallies, summed_tallies
+from tillhouse.sources.scratch import materialize
 
 # Each slicer's column, and the list of a saved selection that holds its chosen values.
 SLICERS = {
@@ -30,7 +32,7 @@ def slicer_cube(lines: DataFrame, customers: DataFrame) -> DataFrame:
 
     ``rolled_up`` has a bit for each slicer that is left out, from 16 for segment to 1 for status.
     """
-    cells = _cells(_also_in_all_categories(lines), customers, "category")
+    cells = order_tallies(_order_parts(lines, customers), "category", *ORDER_SLICERS)
     rolled_up = F.lit(0)
     for name in SLICERS:
         left_out = F.isnull(name) if name == "category" else F.grouping(name)
@@ -49,8 +51,8 @@ def sliced_cards(lines: DataFrame, customers: DataFrame, selections: DataFrame)
     scopes = scoped.groupBy("scope").agg(F.min("selection_id").alias("scope_id"))
     members = scopes.select("scope_id", F.explode("scope").alias("member"))
 
-    in_scope = _also_in_all_categories(lines).join(members, F.equal_null("category", "member"))
-    cells = _cells(in_scope, customers, "scope_id")
+    in_scope = _order_parts(lines, customers).join(members, F.equal_null("category", "member"))
+    cells = order_tallies(in_scope, "scope_id", *ORDER_SLICERS)
     selected = _passing(skew_join(cells, skew_join(scoped, scopes, "scope"), "scope_id"))
     tallies = selected.groupBy("selection_id").agg(*summed_tallies())
     return measures_of(selections.join(tallies, "selection_id", "left"), "selection_id")
@@ -96,14 +98,17 @@ def _is_set(values: str) -> Column:
     return F.coalesce(F.array_size(values), F.lit(0)) > 0
 
 
-def _also_in_all_categories(lines: DataFrame) -> DataFrame:
-    """Each line under its own category, and again under null for all categories together."""
-    return lines.withColumn("category", F.explode(F.array("category", F.lit(None))))
+def _order_parts(lines: DataFrame, customers: DataFrame) -> DataFrame:
+    """Each order's slicers and revenue per category, and again under null for all categories.
 
-
-def _cells(lines: DataFrame, customers: DataFrame, scope: str) -> DataFrame:
-    """Tallies per category scope and order slicers, summed per customer before that join."""
+    An order's parts lie in one task with a bounded number of others. They are multiplied by the
+    category settings and tallied right there, so only the tallies are shuffled.
+    """
+    order = ["order_id", "is_valid_sale"]
     dated = lines.withColumn("year", F.year("order_date"))
-    per_customer = order_tallies(dated, scope, "customer_id", "year", "status")
-    located = skew_join(per_customer, customers, "customer_id")
-    return located.groupBy(scope, *ORDER_SLICERS).agg(*summed_tallies())
+    sums = net_revenue(dated, *order, "customer_id", "year", "status", "category")
+    located = skew_join(sums, customers, "customer_id").select(*order, *SLICERS, "net_revenue")
+    with small_tasks(lines):
+        parts = materialize(located)
+    together = parts.repartition(tasks_for(2 * parts.count()), "order_id")
+    return together.withColumn("category", F.explode(F.array("category", F.lit(None))))
