@@ -141,7 +141,7 @@ def test_a_batch_does_not_broadcast_all_files_staged_before(spark, tmp_path, mon
 
 @pytest.mark.parametrize(
     "name",
-    ["refresh_customer_kpis", "upsert_fact_sales", "upsert_dim_products"],
+    ["refresh_customer_kpis", "upsert_fact_sales", "upsert_dim_products", "stream_daily_cards"],
 )
 def test_large_merges_are_right_without_rebalancing(
     spark, awkward_dir, monkeypatch, large_tables, name
