@@ -182,7 +182,7 @@ def test_units_are_spread_over_their_windows_after_the_shuffle(spark, tmp_path,
     assert shuffled[0] == 0
 
 
-@pytest.mark.parametrize("name", ["sliced_executive_cards"])
+@pytest.mark.parametrize("name", ["sliced_executive_cards", "slicer_cube"])
 def test_orders_are_tallied_in_tasks_of_bounded_size(spark, tmp_path, monkeypatch, name):
     monkeypatch.setattr("tillhouse.operators.sizing.TASK_ROWS", 20)
     keys = [str(key) for key in range(100)]
