@@ -151,7 +151,7 @@ def test_large_merges_are_right_without_rebalancing(
     assert not any("RebalancePartitions" in plan for plan in plans)
 
 
-@pytest.mark.parametrize("name", ["refresh_dashboard", "export_marts_csv"])
+@pytest.mark.parametrize("name", ["refresh_dashboard", "export_marts_csv", "kpi_reconciliation"])
 def test_reports_on_both_marts_clean_each_feed_once(spark, tmp_path, monkeypatch, name):
     folder = write_tables(tmp_path, stg_orders=[order("1")], stg_order_items=[line("1", "1")])
     plans = watch_writes(monkeypatch, logical_plan)

@@ -7,7 +7,7 @@ from tillhouse.reporting import dashboard, kpis, labels, measures, reconciliatio
 from tillhouse.sources.datasets import read_selections
 from tillhouse.warehouse.marts import sales_per_customer, sales_per_product, with_category
 from tillhouse.warehouse.model import open_model
-from tillhouse.warehouse.tables import CLEAN_ORDERS, DIM_PRODUCTS, FACT_SALES
+from tillhouse.warehouse.tables import CLEAN, DIM_PRODUCTS, FACT_SALES
 
 
 def revenue_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +43,8 @@ def monthly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kpi_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the dashboard's figures agree with the KPIs, and by how much they differ elsewhere."""
-    model = open_model(spark, data_dir).sharing(CLEAN_ORDERS, FACT_SALES, DIM_PRODUCTS)
+    cleaned = open_model(spark, data_dir).sifting().sharing(*CLEAN.values())
+    model = cleaned.sharing(FACT_SALES, DIM_PRODUCTS)
     return reconciliation.reconcile(model.lines, model.sales, model.customer_kpis)
 
 
