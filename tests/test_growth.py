@@ -82,11 +82,14 @@ def test_pairs_that_cannot_become_frequent_are_shuffled_once(spark, monkeypatch)
     baskets = [range(start, start + 20) for start in range(0, 100, 20)]
     members = [(number, item) for number, items in enumerate(baskets) for item in items]
     members += [(10 + item % 20, item) for item in range(100)] + [(99, 0), (99, 1)]
-    shuffled = watch_writes(monkeypatch, lambda rows: shuffled_rows(rows, "sum"), "item_a")
-    found = frequent_pairs(frame(spark, members, "basket item"), 2)
-    assert found.collect() == [(0, 1, 2)]
-    pairs = 5 * len([*combinations(range(20), 2)]) + 20 * len([*combinations(range(5), 2)]) + 1
-    assert sum(shuffled) + shuffled_rows(found, "sum") < 1.5 * pairs
+    members += [(basket, item) for item in range(1000, 1070) for basket in (100, item // 2)]
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    counted = watch_writes(monkeypatch, lambda rows: shuffled_rows(rows, "baskets"), "item_a")
+    found = frequent_pairs(frame(session, members, "basket item"), 2)
+    assert sorted(found.collect()) == [(a, a + 1, 2) for a in (0, *range(1000, 1070, 2))]
+    pairs = 5 * len([*combinations(range(20), 2)]) + 20 * len([*combinations(range(5), 2)]) + 35
+    assert sum(counted) + shuffled_rows(found, "baskets") < pairs / 10
 
 
 def test_a_draft_of_offers_is_ranked_without_shuffling_them(spark, small_dir, monkeypatch):
