@@ -196,3 +196,12 @@ def test_orders_are_tallied_in_tasks_of_bounded_size(spark, tmp_path, monkeypatc
         report_selections=[{"selection_id": 1}],
     )
     assert dealt_to(all_queries()[name](spark, folder), "order_id") >= 2 * 100 / 20
+
+
+def test_a_corrected_line_leaves_the_rest_of_its_order_unshuffled(spark, tmp_path, monkeypatch):
+    lines = [line(str(key), "1") for key in range(100)]
+    store = store_of(spark, tmp_path, [tables.CUSTOMER_KPIS], [order("1")], lines)
+    shuffled = watch_writes(monkeypatch, lambda rows: shuffled_rows(rows, "unit_price"), "sign")
+    merge(store, "next", lines=[line("7", "1", quantity="3", loaded_at=LATE)])
+    assert store.read(tables.CUSTOMER_KPIS).first().lifetime_value == 1020
+    assert 0 < sum(shuffled) < 20

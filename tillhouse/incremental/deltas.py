@@ -32,7 +32,8 @@ class Delta:
     """A delivery of staged rows, set against the ``other`` rows that a store has staged.
 
     With both feeds it covers the affected orders with all their lines, so that figures per order
-    can be compared too. In a ``withdrawal`` the delivered rows go instead of coming.
+    can be compared too. Without ``whole_orders``, an order that is not delivered itself has only
+    the lines that can change. In a ``withdrawal`` the delivered rows go instead of coming.
     """
 
     def __init__(
@@ -41,11 +42,13 @@ class Delta:
         other: Staging,
         delivery: Mapping[Feed, DataFrame],
         withdrawal: bool = False,
+        whole_orders: bool = True,
     ):
         self.delivery = delivery
         self.rules = SalesModel.from_store(store).rules
         self._other = other
         self._withdrawal = withdrawal
+        self._whole_orders = whole_orders
         self._keep = store.keep
         self._shared = [
             CLEAN[feed] for feed in delivery if CLEAN[feed] in store and is_large(delivery[feed])
@@ -82,10 +85,11 @@ class Delta:
         """The affected records without and with the delivery; many are cleaned just once."""
         others = self._other_versions()
         together = {feed: rows.unionByName(self.delivery[feed]) for feed, rows in others.items()}
-        return {
-            delivered: SalesModel(versions.get, self.rules).sharing(*self._shared, keep=self._keep)
-            for delivered, versions in ((False, others), (True, together))
-        }
+        return {False: self._model_of(others), True: self._model_of(together)}
+
+    def _model_of(self, versions: Mapping[Feed, DataFrame]) -> SalesModel:
+        model = SalesModel(versions.get, self.rules, sifted=True)
+        return model.sharing(*self._shared, keep=self._keep)
 
     def _other_versions(self) -> dict[Feed, DataFrame]:
         """All other versions of the affected records, looked up once for all tables."""
@@ -96,7 +100,8 @@ class Delta:
         redelivered = self._keep(lookup(ORDER_ITEMS, ids[ORDER_ITEMS]))
         naming_orders = [*self.delivery.values(), redelivered]
         orders = self._keep(union_all(_ids(rows, "order_id") for rows in naming_orders).distinct())
-        their_lines = _ids(lookup(ORDER_ITEMS, orders), line)
+        whole = orders if self._whole_orders else ids[ORDERS]
+        their_lines = _ids(lookup(ORDER_ITEMS, whole), line)
         siblings = self._keep(not_matching(their_lines, _ids(redelivered, line).distinct()))
         found = {ORDERS: lookup(ORDERS, orders), ORDER_ITEMS: lookup(ORDER_ITEMS, siblings)}
         found = materialize_all(found, self._keep)
@@ -108,12 +113,14 @@ class LiveTable:
     """A stored table with its batch definition and the way in which a delivery updates it.
 
     ``history`` names the stored tables that the update reads; it runs after those are current.
+    ``whole_orders`` says whether it needs the unchanged lines beside a changed one.
     """
 
     table: Table
     build: Callable[[SalesModel], DataFrame]
     update: Callable[[Store, Delta], None]
     history: tuple[Table, ...] = ()
+    whole_orders: bool = True
 
 
 def fact_changes(delta: Delta) -> DataFrame:

@@ -75,7 +75,9 @@ def merge_delivery(
     earlier = Staging(store)
     staged = {feed: earlier.rows(feed, partitions=[]) for feed in earlier.feeds}
     added = for_each(store.spark, delivery, lambda feed: append_staged(store, feed, delivery[feed]))
-    update_live_tables(store, Delta(store, earlier, staged | dict(zip(delivery, added))))
+    staged |= dict(zip(delivery, added))
+    whole_orders = any(live.whole_orders for table, live in LIVE_TABLES.items() if table in store)
+    update_live_tables(store, Delta(store, earlier, staged, whole_orders=whole_orders))
     store.notes["merged"] = merged | {name: sequence}
     before_commit(store)
     publishing.commit(store)

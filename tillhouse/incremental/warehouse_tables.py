@@ -93,7 +93,7 @@ def _update_customer_kpis(store: Store, delta: Delta) -> None:
 
 
 def _live(table: Table, update: Callable[[Store, Delta], None], *history: Table) -> LiveTable:
-    return LiveTable(table, DEFINITIONS[table], update, history)
+    return LiveTable(table, DEFINITIONS[table], update, history, whole_orders=False)
 
 
 _update_customers = _dimension_update(
