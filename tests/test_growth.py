@@ -2,6 +2,7 @@
 
 from itertools import combinations
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.builders import LATE, frame, line, order, staged, write_csv, write_tables
@@ -205,3 +206,13 @@ def test_a_corrected_line_leaves_the_rest_of_its_order_unshuffled(spark, tmp_pat
     merge(store, "next", lines=[line("7", "1", quantity="3", loaded_at=LATE)])
     assert store.read(tables.CUSTOMER_KPIS).first().lifetime_value == 1020
     assert 0 < sum(shuffled) < 20
+
+
+def test_the_working_files_of_a_merge_are_compressed_like_its_tables(spark, tmp_path):
+    store = store_of(spark, tmp_path, [tables.FACT_SALES], [order("1")], [line("1", "1")])
+    delivery = {ORDERS: [order("1", discount_pct="50", loaded_at=LATE)], ORDER_ITEMS: []}
+    delta = Delta(store, Staging(store), {f: staged(spark, f, delivery[f]) for f in FEEDS})
+    changes = delta.table_changes(tables.FACT_SALES)
+    assert dict(changes.select("sign", "net_revenue").collect()) == {-1: 10, 1: 5}
+    files = [pq.read_metadata(path) for path in (tmp_path / "work").rglob("*.parquet")]
+    assert {file.row_group(0).column(0).compression for file in files if file.num_rows} == {"ZSTD"}

@@ -18,13 +18,12 @@ from pyspark.sql.types import StructType
 
 from tillhouse.operators.sizing import is_large
 from tillhouse.sources.filesystem import Folder
-from tillhouse.sources.scratch import Workspace, scratch_folder
+from tillhouse.sources.scratch import COMPRESSION, Workspace, scratch_folder
 
 # The only partition of a table without ``partition_by``.
 WHOLE = "all"
 # Stands for the store's root in a manifest, so that the store can be moved or opened by any path.
 HERE = "./"
-COMPRESSION = "zstd"
 
 
 @dataclass(frozen=True)
