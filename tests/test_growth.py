@@ -21,6 +21,7 @@ from tillhouse.operators.cooccurrence import frequent_pairs
 from tillhouse.sources.csv_feeds import read_feed
 from tillhouse.sources.store import Store, Table
 from tillhouse.warehouse import tables
+from tillhouse.warehouse.model import open_model
 from tillhouse.warehouse.staging import Staging, append_staged
 
 
@@ -216,3 +217,15 @@ def test_the_working_files_of_a_merge_are_compressed_like_its_tables(spark, tmp_
     assert dict(changes.select("sign", "net_revenue").collect()) == {-1: 10, 1: 5}
     files = [pq.read_metadata(path) for path in (tmp_path / "work").rglob("*.parquet")]
     assert {file.row_group(0).column(0).compression for file in files if file.num_rows} == {"ZSTD"}
+
+
+def test_the_sales_mart_shuffles_no_revenues_and_each_label_once(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    lines = [line(str(key), "1", product_name=f"Kettle {key}") for key in range(100)]
+    orders = [order("1", discount_pct="5")]
+    model = open_model(session, write_tables(tmp_path, stg_orders=orders, stg_order_items=lines))
+    sales = model.sharing(*tables.CLEAN.values()).sharing(tables.FACT_SALES).sales
+    assert sales.select("product_name", "net_revenue").collect() == [("Kettle 99", 9.5)] * 100
+    assert shuffled_rows(sales, "net_revenue") == 0
+    assert shuffled_rows(sales, "product_name") <= 102

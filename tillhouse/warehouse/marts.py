@@ -15,7 +15,7 @@ from tillhouse.functions.numbers import (
 )
 from tillhouse.operators.joins import skew_join
 from tillhouse.rules import DEFAULT_RULES, Rules
-from tillhouse.warehouse.star import CUSTOMERS
+from tillhouse.warehouse.star import CUSTOMERS, line_revenue
 
 DAYS_PER_MONTH = 30
 
@@ -75,11 +75,14 @@ def sales_analysis(
 ) -> DataFrame:
     """Every fact row with its calendar fields and its customer's and product's current values.
 
-    Calendar fields follow from the date, so they are computed rather than joined.
+    Calendar fields follow from the date, so they are computed rather than joined. Likewise the
+    revenues are worked out after the joins, rather than carried through their shuffles.
     """
-    sales = skew_join(fact, products.drop("unit_price"), "product_id")
+    unpriced = fact.drop("gross_revenue", "discount_amount", "net_revenue")
+    sales = skew_join(unpriced, products.drop("unit_price"), "product_id")
     sales = skew_join(sales, customers, "customer_id").withColumns(calendar_fields("order_date"))
-    return flag_valid_sale(sales, rules).select(*SALES_ANALYSIS_COLUMNS)
+    priced = sales.select("*", *line_revenue())
+    return flag_valid_sale(priced, rules).select(*SALES_ANALYSIS_COLUMNS)
 
 
 def sales_per_customer(lines: DataFrame, customers: DataFrame) -> DataFrame:

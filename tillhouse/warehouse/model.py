@@ -99,7 +99,10 @@ class SalesModel:
 
     @cached_property
     def products(self) -> DataFrame:
-        """The product dimension."""
+        """The product dimension. A stored fact saves joining the lines to their orders again."""
+        if self._stored(tables.DIM_PRODUCTS) is None:
+            if (fact := self._stored(tables.FACT_SALES)) is not None:
+                return star.latest_products(self.items, fact).drop(*star.PRODUCTS.source)
         return self._shown(tables.DIM_PRODUCTS)
 
     @cached_property

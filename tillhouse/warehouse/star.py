@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import calendar_fields, date_key
 from tillhouse.functions.numbers import AMOUNT
-from tillhouse.operators.joins import skew_join
+from tillhouse.operators.joins import sieve, skew_join
 from tillhouse.operators.rows import keep_latest
 from tillhouse.session import reusable
 
@@ -53,6 +53,17 @@ def dated_items(items: DataFrame, orders: DataFrame) -> DataFrame:
     return skew_join(items, orders.select("order_id", "order_date"), "order_id")
 
 
+def latest_products(items: DataFrame, dated: DataFrame) -> DataFrame:
+    """Like ``PRODUCTS.latest(dated)``, but only ids and dates compete for the latest line.
+
+    The winners then fetch their attributes from the clean ``items``, which should be stored.
+    """
+    places = dated.select(PRODUCTS.key, *PRODUCTS.source)
+    winners = keep_latest(places, [PRODUCTS.key], PRODUCTS.source).drop(PRODUCTS.key)
+    candidates = sieve(items, winners.select("order_item_id"))
+    return PRODUCTS.mentions(skew_join(candidates, winners, "order_item_id"))
+
+
 def dim_customers(orders: DataFrame) -> DataFrame:
     """Each customer's attributes from their latest order, whatever its status."""
     return CUSTOMERS.latest(orders).drop(*CUSTOMERS.source)
