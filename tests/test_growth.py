@@ -229,3 +229,16 @@ def test_the_sales_mart_shuffles_no_revenues_and_each_label_once(spark, tmp_path
     assert sales.select("product_name", "net_revenue").collect() == [("Kettle 99", 9.5)] * 100
     assert shuffled_rows(sales, "net_revenue") == 0
     assert shuffled_rows(sales, "product_name") <= 102
+
+
+def test_only_a_products_latest_name_is_shuffled(spark, tmp_path, monkeypatch, large_tables):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    shuffled = watch_writes(
+        monkeypatch, lambda rows: shuffled_rows(rows, "product_name"), "product_name", "order_date"
+    )
+    lines = [line(str(key), str(key % 3), product_name=f"Kettle {key}") for key in range(100)]
+    orders = [order("1"), order("2", order_date="2023-01-01")]
+    store = store_of(session, tmp_path, [tables.DIM_PRODUCTS], orders, lines)
+    assert [row.product_name for row in store.read(tables.DIM_PRODUCTS).collect()] == ["Kettle 97"]
+    assert sum(shuffled) == 1

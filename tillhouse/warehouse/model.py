@@ -6,6 +6,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.feeds import ORDER_ITEMS, ORDERS, Feed
+from tillhouse.operators.sizing import is_large
 from tillhouse.rules import DEFAULT_RULES, Rules
 from tillhouse.sources.datasets import read_staged
 from tillhouse.sources.scratch import materialize, materialize_all
@@ -13,6 +14,14 @@ from tillhouse.sources.store import Store, Table
 from tillhouse.warehouse import cleaning, marts, star, tables
 from tillhouse.warehouse.staging import Staging
 
+
+def _latest_products(model: "SalesModel") -> DataFrame:
+    dated = star.dated_items(model.items, model.orders)
+    if model.sifted and is_large(model.items):
+        return star.latest_products(model.items, dated)
+    return star.PRODUCTS.latest(dated)
+
+
 # How each table follows from the layers below it, in build order.
 DEFINITIONS: dict[Table, Callable[["SalesModel"], DataFrame]] = {
     tables.CLEAN_ORDERS: lambda m: cleaning.clean_orders(
@@ -22,7 +31,7 @@ DEFINITIONS: dict[Table, Callable[["SalesModel"], DataFrame]] = {
         m.staged(ORDER_ITEMS), m.rules, keep_load_time=True, sifted=m.sifted
     ),
     tables.DIM_CUSTOMERS: lambda m: star.CUSTOMERS.latest(m.orders),
-    tables.DIM_PRODUCTS: lambda m: star.PRODUCTS.latest(star.dated_items(m.items, m.orders)),
+    tables.DIM_PRODUCTS: _latest_products,
     tables.DIM_DATE: lambda m: star.dim_date(m.orders),
     tables.FACT_SALES: lambda m: star.fact_sales(m.items, m.orders),
     tables.CUSTOMER_KPIS: lambda m: marts.customer_kpis(m.fact, m.orders, m.rules),
