@@ -242,3 +242,13 @@ def test_only_a_products_latest_name_is_shuffled(spark, tmp_path, monkeypatch, l
     store = store_of(session, tmp_path, [tables.DIM_PRODUCTS], orders, lines)
     assert [row.product_name for row in store.read(tables.DIM_PRODUCTS).collect()] == ["Kettle 97"]
     assert sum(shuffled) == 1
+
+
+def test_pairing_gets_tasks_for_its_pairs_rather_than_its_members(spark, monkeypatch):
+    monkeypatch.setattr("tillhouse.operators.cooccurrence.TASK_PAIRS", 500)
+    tasks = watch_writes(monkeypatch, lambda rows: dealt_to(rows, "tile_a"), "a_is_rarer")
+    members = [(basket, item) for basket in range(3) for item in range(200)]
+    found = frequent_pairs(frame(spark, members, "basket item"), 3)
+    pairs = [(*pair, 3) for pair in combinations(range(200), 2)]
+    assert sorted(found.collect()) == pairs
+    assert min(tasks) >= len(pairs) / 500

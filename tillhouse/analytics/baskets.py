@@ -26,13 +26,13 @@ def basket_pairs(valid_lines: DataFrame, min_orders: int = MIN_PAIR_ORDERS) -> D
     pairs = skew_join(pairs, popularity.toDF("product_b", "orders_b"), "product_b")
     baskets = members.agg(F.count_distinct("basket")).scalar()
     a_to_b = F.col("pair_orders") / F.col("orders_a")
-    return pairs.withColumns(
-        {
-            "confidence_a_to_b": a_to_b,
-            "confidence_b_to_a": F.col("pair_orders") / F.col("orders_b"),
-            "lift": a_to_b * baskets / F.col("orders_b"),
-        }
-    )
+    ratios = {
+        "confidence_a_to_b": a_to_b,
+        "confidence_b_to_a": F.col("pair_orders") / F.col("orders_b"),
+        "lift": a_to_b * baskets / F.col("orders_b"),
+    }
+    with small_tasks(members):
+        return materialize(pairs.withColumns(ratios))
 
 
 def frequent_bundles(

@@ -11,11 +11,13 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import matching, not_matching, skew_join
 from tillhouse.operators.rows import keep_latest, union_all
-from tillhouse.operators.sizing import small_tasks
+from tillhouse.operators.sizing import MAX_PARTITIONS, small_tasks
 from tillhouse.sources.scratch import materialize
 
 # A basket with more items than this is cut into tiles of about this many.
 TILE_ITEMS = 64
+# One task forms and counts about this many pairs.
+TASK_PAIRS = 1_000_000
 
 
 def frequent_pairs(
@@ -66,16 +68,19 @@ def _frequent_pairs(
         return hits.selectExpr(*pair, "weight AS baskets")
 
     a_is_rarer = F.expr("slack_a <= slack_b AS a_is_rarer")
-    met = materialize(
-        _pairs(not_matching(sized, withheld), basket)
-        .groupBy(*pair, a_is_rarer, F.least("slack_a", "slack_b").alias("slack"))
-        .agg(F.sum("weight").alias("baskets"))
-        .where(F.col("baskets") + F.col("slack") >= min_baskets)
-    )
+    small, remaining = sized.where(~in_large), not_matching(large, withheld)
+    tasks = _pairing_tasks(small, remaining, basket)
+    with small_tasks(sized, at_least=tasks):
+        met = materialize(
+            _pairs(small.union(remaining), basket, tasks)
+            .groupBy(*pair, a_is_rarer, F.least("slack_a", "slack_b").alias("slack"))
+            .agg(F.sum("weight").alias("baskets"))
+            .where(F.col("baskets") + F.col("slack") >= min_baskets)
+        )
     from_rarer = lookup(met, "a_is_rarer", large)
     # An item with less slack is withheld from all its large baskets, so those are all counted.
     unsettled = met.where(F.col("slack") == min_baskets - 1)
-    only_from_other = lookup(unsettled, "NOT a_is_rarer", not_matching(large, withheld))
+    only_from_other = lookup(unsettled, "NOT a_is_rarer", remaining)
     return (
         union_all([met.select(*pair, "baskets"), from_rarer, only_from_other])
         .groupBy(pair)
@@ -123,7 +128,15 @@ def _with_sizes(members: DataFrame, group: Sequence[str]) -> DataFrame:
     return skew_join(members, sizes, *group)
 
 
-def _pairs(sized: DataFrame, group: Sequence[str]) -> DataFrame:
+def _pairing_tasks(small: DataFrame, large: DataFrame, group: Sequence[str]) -> int:
+    """Enough tasks for the pairs among these members, which can far outnumber them."""
+    in_large = large.groupBy(*group).count().selectExpr("count / 2 * (count - 1) AS pairs")
+    shares = in_large.union(small.selectExpr("(size - 1) / 2"))
+    needed = int(shares.agg(F.sum("pairs")).first()[0] or 0) // TASK_PAIRS + 1
+    return max(min(needed, MAX_PARTITIONS), small.sparkSession.sparkContext.defaultParallelism)
+
+
+def _pairs(sized: DataFrame, group: Sequence[str], tasks: int) -> DataFrame:
     """Pair up each group's members tile by tile, so that no join key has more than a tile."""
     tiles = F.ceil(F.col("size") / TILE_ITEMS)
     own, each = F.pmod(F.xxhash64("item"), tiles), F.explode(F.sequence(F.lit(0), tiles - 1))
@@ -131,6 +144,7 @@ def _pairs(sized: DataFrame, group: Sequence[str]) -> DataFrame:
     left = left.toDF(*group, "weight", "item_a", "slack_a", "tile_a", "tile_b")
     right = sized.select(*group, "item", "slack", own, each)
     right = right.toDF(*group, "item_b", "slack_b", "tile_b", "tile_a")
+    tile = [*group, "tile_a", "tile_b"]
+    left, right = (side.repartition(tasks, *tile) for side in (left, right))
     # A broadcast would keep all tiles of a basket in the task that read them.
-    paired = left.join(right.hint("merge"), [*group, "tile_a", "tile_b"])
-    return paired.where("item_a < item_b")
+    return left.join(right.hint("merge"), tile).where("item_a < item_b")

@@ -47,13 +47,16 @@ def small_scans(spark: SparkSession) -> Iterator[None]:
 
 
 @contextmanager
-def small_tasks(source: DataFrame) -> Iterator[None]:
-    """Give the actions inside this block more tasks, not larger ones, as ``source`` grows."""
+def small_tasks(source: DataFrame, at_least: int = 1) -> Iterator[None]:
+    """Give the actions inside this block more tasks, not larger ones, as ``source`` grows.
+
+    A step that multiplies its rows can ask for ``at_least`` so many partitions in each shuffle.
+    """
     spark = source.sparkSession
     adaptive = "spark.sql.adaptive"
     advised = spark.conf.get(f"{adaptive}.advisoryPartitionSizeInBytes")
     advised = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(advised)
-    needed = stored_bytes(source) // SHUFFLE_TASK_BYTES
+    needed = max(stored_bytes(source) // SHUFFLE_TASK_BYTES, at_least)
     partitions = max(spark._jconf.numShufflePartitions(), min(needed, MAX_PARTITIONS))
     settings = {
         f"{adaptive}.advisoryPartitionSizeInBytes": min(advised, SHUFFLE_TASK_BYTES),
