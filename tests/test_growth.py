@@ -20,6 +20,7 @@ from tillhouse.operators.communities import modularity_communities
 from tillhouse.operators.cooccurrence import frequent_pairs
 from tillhouse.sources.csv_feeds import read_feed
 from tillhouse.sources.store import Store, Table
+from tillhouse.streaming.replay import WAVES
 from tillhouse.warehouse import tables
 from tillhouse.warehouse.model import open_model
 from tillhouse.warehouse.staging import Staging, append_staged
@@ -252,3 +253,14 @@ def test_pairing_gets_tasks_for_its_pairs_rather_than_its_members(spark, monkeyp
     pairs = [(*pair, 3) for pair in combinations(range(200), 2)]
     assert sorted(found.collect()) == pairs
     assert min(tasks) >= len(pairs) / 500
+
+
+def test_a_stream_of_rows_is_neither_sorted_nor_cached(spark, tmp_path, monkeypatch):
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(setting)
+    open_files = watch_writes(monkeypatch, lambda rows: int(spark.conf.get(setting)), "wave")
+    plans = watch_writes(monkeypatch, logical_plan)
+    folder = write_tables(tmp_path, stg_orders=[order("1")], stg_order_items=[line("1", "1")])
+    assert all_queries()["stream_daily_cards"](spark, folder).first().net_revenue == 10
+    assert not any("InMemoryRelation" in plan for plan in plans)
+    assert min(open_files) > WAVES and spark.conf.get(setting) == before

@@ -20,6 +20,8 @@ from tillhouse.streaming import runner
 WAVES = 3
 # By default Spark lists every file of a batch in a task of its own.
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+# With fewer open files than folders to write, a task sorts all its rows by folder first.
+_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 
 
 def replay_rows(
@@ -34,7 +36,7 @@ def replay_rows(
         dealt = staged[feed].withColumn("wave", _wave(waves))
         dealt.write.parquet(folder, partitionBy="wave", compression=COMPRESSION)
 
-    _replay(root, staged, deal, runner.watch_staged, live_tables, waves)
+    _replay(root, staged, deal, runner.watch_staged, live_tables, waves, {_OPEN_FILES: waves + 1})
 
 
 def replay_files(root: str, archives: Mapping[Feed, DataFrame], waves: int = WAVES) -> None:
@@ -43,7 +45,7 @@ def replay_files(root: str, archives: Mapping[Feed, DataFrame], waves: int = WAV
     def deal(feed: Feed, folder: str) -> None:
         unpack_archive(archives[feed].withColumn("wave", _wave(waves)), folder, "wave")
 
-    _replay(root, archives, deal, watch_feed, (), waves)
+    _replay(root, archives, deal, watch_feed, (), waves, {})
 
 
 def _wave(waves: int) -> Column:
@@ -57,10 +59,12 @@ def _replay(
     watch: Callable[[SparkSession, str, Feed], DataFrame],
     live_tables: Sequence[Table],
     waves: int,
+    deal_settings: Mapping[str, int],
 ) -> None:
     spark = next(iter(history.values())).sparkSession
     work = Folder(spark, scratch_folder(spark, "replay"))
-    for_each(spark, history, lambda feed: deal(feed, f"{work.path}/pending/{feed.name}"))
+    with configured(spark, deal_settings):
+        for_each(spark, history, lambda feed: deal(feed, f"{work.path}/pending/{feed.name}"))
     streams = {
         feed: watch(spark, work.create_folder(f"landed/{feed.name}"), feed) for feed in history
     }

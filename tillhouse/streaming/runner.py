@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.feeds import Feed
 from tillhouse.incremental.merge import add_live_tables, merge_delivery
-from tillhouse.sources.csv_feeds import WATCH_OPTIONS
+from tillhouse.sources.csv_feeds import SOURCE_FILE, WATCH_OPTIONS
 from tillhouse.sources.store import Store, Table
 
 
@@ -47,7 +47,9 @@ def start(
         delivery = {feed: batch.where(F.col("feed") == feed.name) for feed in streams}
         # Batch ids restart if the checkpoint is lost, but then the query's id changes too.
         query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        batch.persist()
+        # CSV is worth parsing only once. Parquet is read again faster than it is cached.
+        if SOURCE_FILE in batch.columns:
+            batch.persist()
         try:
             merge_delivery(Store(spark, root), f"{name} {query_id}", delivery, batch_id)
         finally:
