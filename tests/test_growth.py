@@ -18,10 +18,12 @@ from tillhouse.learning.categories import infer_categories
 from tillhouse.operators import sizing
 from tillhouse.operators.communities import modularity_communities
 from tillhouse.operators.cooccurrence import frequent_pairs
+from tillhouse.reporting.slicers import slicer_cube
 from tillhouse.sources.csv_feeds import read_feed
 from tillhouse.sources.store import Store, Table
 from tillhouse.streaming.replay import WAVES
 from tillhouse.warehouse import tables
+from tillhouse.warehouse.marts import with_category
 from tillhouse.warehouse.model import open_model
 from tillhouse.warehouse.staging import Staging, append_staged
 
@@ -264,3 +266,24 @@ def test_a_stream_of_rows_is_neither_sorted_nor_cached(spark, tmp_path, monkeypa
     assert all_queries()["stream_daily_cards"](spark, folder).first().net_revenue == 10
     assert not any("InMemoryRelation" in plan for plan in plans)
     assert min(open_files) > WAVES and spark.conf.get(setting) == before
+
+
+def test_the_cube_splits_the_lines_of_a_best_seller(spark, monkeypatch):
+    def splits(rows) -> bool:
+        return any(operators(rows, "SortMergeJoin(skew=true)"))
+
+    monkeypatch.setattr("tillhouse.operators.sizing.SHUFFLE_TASK_BYTES", 16 << 10)
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    lines = session.range(0, 40_000, 1, 8).selectExpr(
+        *("id AS order_id", "id AS customer_id", "if(id % 2 = 0, 0, id) AS product_id"),
+        *("DATE '2024-01-15' AS order_date", "'delivered' AS status"),
+        *("1 AS is_valid_sale", "2.50 AS net_revenue"),
+    )
+    ids = session.range(40_000)
+    products = ids.selectExpr("id AS product_id", "'Kitchen' AS category")
+    customers = ids.selectExpr("id AS customer_id", "'Plus' AS segment", "'NORTE' AS country")
+    split = watch_writes(monkeypatch, splits)
+    total = slicer_cube(with_category(lines, products), customers).where("rolled_up = 31").first()
+    assert (total.total_orders, total.net_revenue) == (40_000, 100_000)
+    assert split == [True]

@@ -16,6 +16,8 @@ LARGE_INPUT_BYTES = 16 << 20
 SCAN_TASK_BYTES = 32 << 20
 SHUFFLE_TASK_BYTES = 6 << 20
 TASK_ROWS = 200_000
+# A partition of a join is split only if it is also this many times as large as the median one.
+SKEW_FACTOR = 2
 # A source that does not know its size reports the largest possible one.
 MAX_PARTITIONS = 1 << 15
 
@@ -50,16 +52,21 @@ def small_scans(spark: SparkSession) -> Iterator[None]:
 def small_tasks(source: DataFrame, at_least: int = 1) -> Iterator[None]:
     """Give the actions inside this block more tasks, not larger ones, as ``source`` grows.
 
+    Joins split a hot key as soon as it outgrows such a task; Spark alone waits until 256 MB.
     A step that multiplies its rows can ask for ``at_least`` so many partitions in each shuffle.
     """
     spark = source.sparkSession
     adaptive = "spark.sql.adaptive"
-    advised = spark.conf.get(f"{adaptive}.advisoryPartitionSizeInBytes")
-    advised = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(advised)
+    as_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    sizes = (
+        f"{adaptive}.advisoryPartitionSizeInBytes",
+        f"{adaptive}.skewJoin.skewedPartitionThresholdInBytes",
+    )
     needed = max(stored_bytes(source) // SHUFFLE_TASK_BYTES, at_least)
     partitions = max(spark._jconf.numShufflePartitions(), min(needed, MAX_PARTITIONS))
     settings = {
-        f"{adaptive}.advisoryPartitionSizeInBytes": min(advised, SHUFFLE_TASK_BYTES),
+        **{name: min(as_bytes(spark.conf.get(name)), SHUFFLE_TASK_BYTES) for name in sizes},
+        f"{adaptive}.skewJoin.skewedPartitionFactor": SKEW_FACTOR,
         f"{adaptive}.coalescePartitions.initialPartitionNum": partitions,
     }
     with small_scans(spark), configured(spark, settings):
