@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterator
 
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, DataFrameWriter
 
 
@@ -30,6 +31,12 @@ def shuffled_rows(rows: DataFrame, column: str) -> int:
     )
 
 
+def scanned_rows(rows: DataFrame, folder: str) -> int:
+    """How many rows lie in the files that these are computed from, below a folder of that name."""
+    paths = [path for path in rows.inputFiles() if f"/{folder}/" in path]
+    return sum(pq.read_metadata(path).num_rows for path in paths)
+
+
 def logical_plan(rows: DataFrame) -> str:
     """The optimised plan as text."""
     return rows._jdf.queryExecution().optimizedPlan().toString()

@@ -97,16 +97,24 @@ class Delta:
         ids = {feed: _ids(rows, feed.key) for feed, rows in self.delivery.items()}
         if len(ids) < len(FEEDS):
             return {feed: self._keep(lookup(feed, ids[feed])) for feed in ids}
+        if not self._whole_orders:
+            # The delivery alone says which lines can change, so one lookup by id finds them all.
+            wanted = ids[ORDER_ITEMS].union(_ids(lookup(ORDER_ITEMS, ids[ORDERS]), line))
+            lines = self._keep(lookup(ORDER_ITEMS, self._keep(wanted)))
+            return {ORDERS: self._keep(lookup(ORDERS, self._order_ids(lines))), ORDER_ITEMS: lines}
         redelivered = self._keep(lookup(ORDER_ITEMS, ids[ORDER_ITEMS]))
-        naming_orders = [*self.delivery.values(), redelivered]
-        orders = self._keep(union_all(_ids(rows, "order_id") for rows in naming_orders).distinct())
-        whole = orders if self._whole_orders else ids[ORDERS]
-        their_lines = _ids(lookup(ORDER_ITEMS, whole), line)
+        orders = self._order_ids(redelivered)
+        their_lines = _ids(lookup(ORDER_ITEMS, orders), line)
         siblings = self._keep(not_matching(their_lines, _ids(redelivered, line).distinct()))
         found = {ORDERS: lookup(ORDERS, orders), ORDER_ITEMS: lookup(ORDER_ITEMS, siblings)}
         found = materialize_all(found, self._keep)
         return found | {ORDER_ITEMS: redelivered.union(found[ORDER_ITEMS])}
 
+    def _order_ids(self, lines: DataFrame) -> DataFrame:
+        """The orders that the delivery or any of these versions of lines name."""
+        naming_orders = [*self.delivery.values(), lines]
+        return self._keep(union_all(_ids(rows, "order_id") for rows in naming_orders).distinct())
+
 
 @dataclass(frozen=True)
 class LiveTable:

@@ -97,7 +97,8 @@ def _update_customer_kpis(store: Store, delta: Delta) -> None:
     The months before the first order of any of them are not read.
     """
     changed = map(delta.table_changes, (tables.CLEAN_ORDERS, tables.FACT_SALES))
-    days = store.keep(union_all(rows.select("customer_id", "order_date") for rows in changed))
+    days = union_all(rows.select("customer_id", "order_date") for rows in changed)
+    days = store.keep(days.groupBy("customer_id").agg(F.min("order_date").alias("order_date")))
     affected = days.select("customer_id")
     current = store.keep(few_matching(store.read(tables.CUSTOMER_KPIS), affected))
     dates = days.select("order_date").union(current.select("first_order_date"))

@@ -1,5 +1,6 @@
 """Small file operations on whichever file system Spark resolves a path to."""
 
+from contextlib import closing
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -11,8 +12,10 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
         self._path_of = spark._jvm.org.apache.hadoop.fs.Path
+        self._jvm = spark._jvm
         self._root = self._path_of(self.path)
-        self._files = self._root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._settings = spark._jsparkSession.sessionState().newHadoopConf()
+        self._files = self._root.getFileSystem(self._settings)
         self._temporaries: dict[str, str] = {}
 
     @property
@@ -40,6 +43,21 @@ class Folder:
         finally:
             stream.close()
 
+    def read_bounds(self, name: str, column: str) -> list[str]:
+        """A text column's lowest and highest value in a Parquet file, or nothing if it has none.
+
+        Only the footer is read, so the file must have been written with statistics.
+        """
+        parquet = self._jvm.org.apache.parquet
+        file = parquet.hadoop.util.HadoopInputFile.fromPath(self._child(name), self._settings)
+        options = parquet.HadoopReadOptions.builder(self._settings).build()
+        with closing(parquet.hadoop.ParquetFileReader.open(file, options)) as reader:
+            index = reader.getFileMetaData().getSchema().getFieldIndex(column)
+            groups = [group.getColumns()[index].getStatistics() for group in reader.getRowGroups()]
+        filled = [group for group in groups if group.hasNonNullValue()]
+        ends = [end for group in filled for end in (group.minAsString(), group.maxAsString())]
+        return [min(ends), max(ends)] if ends else []
+
     def create_text(self, name: str, text: str) -> None:
         """Make a new file appear with all its contents at once; fail if the name is taken."""
         draft = f"{name}.{uuid4().hex}.draft"

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.functions.text import trim_to_empty
+from tillhouse.session import for_each
 from tillhouse.sources.filesystem import Folder
 from tillhouse.sources.store import COMPRESSION
 
@@ -37,10 +38,13 @@ def write_sorted(rows: DataFrame, id_column: str, folder: str, across_files: boo
         spread = placed.withColumn("_origin", F.spark_partition_id())
         ranged = spread.repartitionByRange(POSITION, "_origin").drop("_origin")
     writer = ranged.sortWithinPartitions(POSITION).write.option("maxRecordsPerFile", ROWS_PER_FILE)
+    writer = writer.option("parquet.column.statistics.enabled", "true")
     writer.parquet(folder, compression=COMPRESSION)
-    files = spark.read.schema(placed.schema).parquet(folder).groupBy("_metadata.file_name")
-    bounds = files.agg(F.min(POSITION), F.max(POSITION)).collect()
-    Folder(spark, folder).create_text(BOUNDS, json.dumps(bounds))
+    written = Folder(spark, folder)
+    names = written.glob("*.parquet")
+    bounds = for_each(spark, names, lambda name: written.read_bounds(name, POSITION))
+    filled = [[name, *ends] for name, ends in zip(names, bounds) if ends]
+    written.create_text(BOUNDS, json.dumps(filled))
 
 
 def read_near(folders: Iterable[str], schema: StructType, ids: DataFrame) -> DataFrame:

@@ -143,5 +143,8 @@ def _write_run(
 def _source_files(store: Store, feed: Feed, partitions: list[str]) -> DataFrame:
     """The files behind some partitions: a run's from its ledger, a delivery's from its rows."""
     folders = store.folders(STAGING[feed]) | store.folders(STAGED_FILES[feed])
+    # A table that was staged whole may name no files, and Spark would scan it to find only nulls.
+    if WHOLE in partitions and SOURCE_FILE not in store.read(STAGING[feed], []).columns:
+        partitions = [name for name in partitions if name != WHOLE]
     schema = StructType().add(SOURCE_FILE, "long")
     return store.read_paths(schema, [folders[name] for name in partitions])
