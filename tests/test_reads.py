@@ -7,7 +7,7 @@ import pytest
 
 from tests.builders import EARLY, LATE, frame, line, model_of, order, write_csv
 from tests.comparison import assert_same_rows, rows_of
-from tests.plans import scanned_rows, watch_writes
+from tests.plans import logical_plan, scanned_rows, watch_writes
 from tests.test_incremental import merge, store_of
 from tillhouse.feeds import ORDERS
 from tillhouse.sources.csv_feeds import SOURCE_FILE, read_feed
@@ -66,3 +66,25 @@ def test_the_mart_looks_lines_up_once_and_lists_each_customer_once(spark, tmp_pa
     for table in (tables.CLEAN_ORDERS, tables.FACT_SALES, tables.CUSTOMER_KPIS):
         assert_same_rows(rows_of(store.read(table)), rows_of(rebuilt.table(table)))
     assert (sum(lookups), sum(listed)) == (1, 3)
+
+
+def test_products_learn_from_the_fact_which_lines_went(spark, tmp_path, monkeypatch):
+    # Each product has an old line, and a latest one in an order of its own that meets this fate.
+    fates = ["renamed", "voided", "swapped", "backdated", "undated", "returned", "replayed"]
+    orders = [order("old", order_date="2023-06-01"), *map(order, fates), order(None)]
+    latest = {fate: line(fate, fate, product_id=fate) for fate in fates}
+    lines = [line(f"old {fate}", "old", product_id=fate, product_name=None) for fate in fates]
+    lines += [*latest.values(), latest["voided"], line(None, "old")]
+    new_orders = [order("backdated", order_date="2022-01-01"), order("undated", order_date=None)]
+    new_orders += [order("returned", status="returned")] * 2
+    new_lines = [latest["renamed"] | {"product_name": "Pot"}, latest["voided"] | {"quantity": None}]
+    new_lines += [latest["swapped"] | {"product_id": None}, latest["replayed"]] * 2
+    delivery = [[row | {"loaded_at": LATE} for row in rows] for rows in (new_orders, new_lines)]
+    store = store_of(spark, tmp_path, [tables.DIM_PRODUCTS, tables.FACT_SALES], orders, lines)
+    plans = watch_writes(monkeypatch, logical_plan, "product_name", "order_date")
+    merge(store, "next", *delivery)
+    rebuilt = model_of(spark, orders + delivery[0], lines + delivery[1]).table(tables.DIM_PRODUCTS)
+    assert_same_rows(rows_of(store.read(tables.DIM_PRODUCTS)), rows_of(rebuilt))
+    steps = [step for plan in plans for step in plan.splitlines()]
+    # Both feeds, and only with the delivery.
+    assert sum("Window [" in step and "loaded_at" in step for step in steps) == 2

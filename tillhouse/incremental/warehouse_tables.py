@@ -31,13 +31,13 @@ def _records(table: Table) -> LiveTable:
 def _dimension_update(
     table: Table,
     dimension: star.Dimension,
-    changes_of: Callable[[Delta], DataFrame],
+    changes_of: Callable[[Store, Delta], DataFrame],
     history_of: Callable[[Store, DataFrame], DataFrame],
 ) -> Callable[[Store, Delta], None]:
     """The update of a dimension, in which a key's latest change competes with its stored row.
 
     A key's history is searched only if the row that it came from is gone, and no mention in the
-    delivery is as recent.
+    delivery is as recent. Unchanged rows do no harm as long as they are among those that come.
     """
 
     def latest(rows: DataFrame) -> DataFrame:
@@ -46,12 +46,12 @@ def _dimension_update(
 
     def update(store: Store, delta: Delta) -> None:
         stored = store.read(table)
-        changes = store.keep(latest(changes_of(delta).select(*stored.columns, "sign")))
+        changes = store.keep(latest(changes_of(store, delta).select(*stored.columns, "sign")))
         current = store.keep(few_matching(stored, changes.select(dimension.key)))
         winners = store.keep(latest(changes.unionByName(current, allowMissingColumns=True)))
         gone = F.col("sign").eqNullSafe(-1)
         rows = dimension.mentions(winners.where(~gone))
-        uprooted = winners.where(gone).select(dimension.key)
+        uprooted = store.keep(winners.where(gone).select(dimension.key))
         if not uprooted.isEmpty():
             rows = rows.union(dimension.latest(history_of(store, uprooted)))
         apply_changes(store, table, store.keep(signed_changes(current, rows)))
@@ -63,6 +63,16 @@ def _product_mentions(model: SalesModel) -> DataFrame:
     return star.PRODUCTS.mentions(star.dated_items(model.items, model.orders))
 
 
+def _product_changes(store: Store, delta: Delta) -> DataFrame:
+    """A stored fact knows which lines went, which saves cleaning and dating them again."""
+    if tables.FACT_SALES not in store:
+        return delta.changes(_product_mentions)
+    went = delta.table_changes(tables.FACT_SALES).where("sign < 0")
+    places = went.select(star.PRODUCTS.key, *star.PRODUCTS.source, "sign")
+    present = _product_mentions(delta.after).withColumn("sign", F.lit(1))
+    return present.unionByName(places, allowMissingColumns=True)
+
+
 def _orders_of(store: Store, customers: DataFrame) -> DataFrame:
     return few_matching(store.read(tables.CLEAN_ORDERS), customers)
 
@@ -124,13 +134,13 @@ def _live(
 _update_customers = _dimension_update(
     tables.DIM_CUSTOMERS,
     star.CUSTOMERS,
-    lambda delta: delta.table_changes(tables.CLEAN_ORDERS),
+    lambda store, delta: delta.table_changes(tables.CLEAN_ORDERS),
     _orders_of,
 )
 _update_products = _dimension_update(
     tables.DIM_PRODUCTS,
     star.PRODUCTS,
-    lambda delta: delta.changes(_product_mentions),
+    _product_changes,
     _dated_items_of,
 )
 
