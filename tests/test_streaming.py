@@ -4,14 +4,17 @@ import shutil
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.types import StructType
 
 from tests.builders import EARLY, LATE, order, staged, write_csv
+from tests.plans import scanned_rows, shuffled_rows, watch_writes
 from tillhouse.feeds import ORDERS
 from tillhouse.plans.layers import load_staging
-from tillhouse.sources.csv_feeds import watch_feed
+from tillhouse.sources.csv_feeds import SOURCE_FILE, watch_feed
 from tillhouse.sources.store import Store
 from tillhouse.streaming import runner
-from tillhouse.warehouse.tables import CLEAN_ORDERS, STAGING
+from tillhouse.warehouse.staging import append_staged
+from tillhouse.warehouse.tables import CLEAN_ORDERS, STAGED_FILES, STAGING
 
 
 def test_a_batch_that_spark_repeats_after_a_crash_is_staged_once(spark, tmp_path, monkeypatch):
@@ -75,3 +78,34 @@ def test_watching_a_folder_that_was_loaded_adds_only_its_new_files(spark, tmp_pa
     runner.start(spark, store.root, {ORDERS: files}).awaitTermination()
     rows = Store(spark, store.root).read(STAGING[ORDERS]).collect()
     assert sorted(row.order_id for row in rows) == ["a", "b", "b"]
+
+
+def test_a_batch_does_not_read_the_rows_staged_before(spark, tmp_path, monkeypatch):
+    def moved(rows) -> int:
+        return scanned_rows(rows, ORDERS.staging_table) + shuffled_rows(rows, "email")
+
+    files = {"a": [order("1"), order("1"), order("")], "empty": [], "again": [order("1")]}
+    for name, rows in files.items():
+        write_csv(tmp_path / "in" / f"{name}.csv", ORDERS, rows)
+    root, extra = str(tmp_path / "store"), watch_writes(monkeypatch, moved)
+    arriving = watch_feed(spark, str(tmp_path / "in"), ORDERS, files_per_batch=1)
+    runner.start(spark, root, {ORDERS: arriving}).awaitTermination()
+    keys = [row.order_id for row in Store(spark, root).read(STAGING[ORDERS]).collect()]
+    assert sorted(keys) == ["", "1", "1", "1"]
+    assert extra and sum(extra) == 0
+
+
+def test_files_stay_known_without_a_ledger_and_after_compaction(spark, tmp_path, monkeypatch):
+    def stage(*files: str | None) -> int:
+        rows = staged(spark, ORDERS, list(map(order, files)))
+        added = append_staged(store, ORDERS, rows.withColumn(SOURCE_FILE, rows[0].cast("long")))
+        store.commit()
+        return added.count()
+
+    monkeypatch.setattr("tillhouse.warehouse.staging.COMPACTION_FAN_IN", 2)
+    store = Store(spark, tmp_path)
+    store.register(STAGING[ORDERS], ORDERS.staged_schema, {})
+    assert stage("1", "1", None) == 3
+    store.register(STAGED_FILES[ORDERS], StructType(), {})
+    assert stage("1", "2", None) == 2
+    assert stage("1", "2", "3") == 1

stream_file_ingest: keep a ledger of each delivery's files

Symptom: Every batch of CSV files read the rows of all recent deliveries again, and was itself shuffled, just to skip files that were staged before.
Evidence: At ten times sf0.1, 0.8 M of the 2.3 M rows read were earlier deliveries, and each later batch took about 1,300 tasks per feed.
Fix: Commit each delivery's files as a small ledger and check new batches against the ledgers. The cached batch gets tasks by its row count, so that it still lands in few files without the shuffle.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 2267 -> 1774 s, shuffle 1.59 -> 1.15 GB, spill 0.00 -> 0.00 GB, read 6.54 -> 4.57 GB, longest task 45 -> 42 s, peak JVM execution memory of a task 201 -> 168 MB; at 6 GB of input CPU 11028 -> 9429 s, shuffle 10.93 -> 8.07 GB, spill 0.00 -> 0.00 GB, read 41.47 -> 28.58 GB, longest task 258 -> 238 s, peak JVM execution memory of a task 604 -> 436 MB; with hot keys, at 1 GB of input CPU 2156 -> 1992 s, shuffle 1.56 -> 1.14 GB, spill 0.00 -> 0.00 GB, read 6.56 -> 4.58 GB, longest task 44 -> 44 s, peak JVM execution memory of a task 201 -> 168 MB.

@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.feeds import Feed
 from tillhouse.incremental.merge import add_live_tables, merge_delivery
+from tillhouse.operators.sizing import tasks_for
 from tillhouse.sources.csv_feeds import SOURCE_FILE, WATCH_OPTIONS
 from tillhouse.sources.store import Store, Table
 
@@ -44,13 +45,12 @@ def start(
     add_live_tables(Store(spark, root), live_tables, streams)
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        delivery = {feed: batch.where(F.col("feed") == feed.name) for feed in streams}
         # Batch ids restart if the checkpoint is lost, but then the query's id changes too.
         query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        # CSV is worth parsing only once. Parquet is read again faster than it is cached.
-        if SOURCE_FILE in batch.columns:
-            batch.persist()
         try:
+            # CSV is worth parsing only once. Parquet is read again faster than it is cached.
+            rows = _cached(batch) if SOURCE_FILE in batch.columns else batch
+            delivery = {feed: rows.where(F.col("feed") == feed.name) for feed in streams}
             merge_delivery(Store(spark, root), f"{name} {query_id}", delivery, batch_id)
         finally:
             batch.unpersist()
@@ -65,3 +65,11 @@ def start(
         .trigger(**trigger)
         .start()
     )
+
+
+def _cached(batch: DataFrame) -> DataFrame:
+    """Cache a batch for all feeds, and size its tasks by its rows instead of its many files."""
+    # Counting the RDD fills the cache in the same pass; the DataFrame's own count takes two.
+    row_count = batch.persist().select()._jdf.rdd().count()
+    cores = batch.sparkSession.sparkContext.defaultParallelism
+    return batch.coalesce(max(tasks_for(row_count), cores))

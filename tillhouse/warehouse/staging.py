@@ -75,14 +75,15 @@ def append_staged(store: Store, feed: Feed, rows: DataFrame) -> DataFrame:
     if STAGING[feed] not in store:
         raise LookupError(f"{store.root} holds no table {feed.staging_table}")
     compact_staged(store, feed)
+    partition, folder = f"delivery {store.version}", store.new_folder(feed.staging_table)
     if SOURCE_FILE in rows.columns:
         known = _source_files(store, feed, list(store.folders(STAGING[feed])))
+        _write_ledger(store, feed, rows.select(SOURCE_FILE), partition)
         # Narrowed to this delivery's files, so that the ledger is not broadcast at every batch.
-        known = matching(known, rows.select(SOURCE_FILE))
-        rows = not_matching(rows, known.distinct()).select(*feed.staged_schema.names, SOURCE_FILE)
+        known = matching(known, store.read(STAGED_FILES[feed], [partition]))
+        rows = not_matching(rows, known).select(*feed.staged_schema.names, SOURCE_FILE)
     else:
         rows = rows.select(feed.staged_schema.names)
-    partition, folder = f"delivery {store.version}", store.new_folder(feed.staging_table)
     rows.write.parquet(folder, compression=COMPRESSION)
     store.add_partition(STAGING[feed], feed.staged_schema, partition, folder)
     return Staging(store).rows(feed, [partition])
@@ -129,19 +130,27 @@ def _write_run(
         sorted_by[STAGED_LINES_BY_ID] = feed.key
 
     def write(table: Table) -> None:
-        folder = store.new_folder(table.name)
         if sorted_by[table]:
+            folder = store.new_folder(table.name)
             write_sorted(rows, sorted_by[table], folder, across_files)
             store.add_partition(table, feed.staged_schema, name, folder, replaced)
         else:
-            files.dropna().distinct().write.parquet(folder)
-            store.add_partition(table, files.schema, name, folder, replaced)
+            _write_ledger(store, feed, files, name, replaced)
 
     for_each(store.spark, sorted_by, write)
 
 
+def _write_ledger(
+    store: Store, feed: Feed, files: DataFrame, partition: str, replaced: Sequence[str] = ()
+) -> None:
+    """List the files behind a partition once each, so that its rows need not be read for them."""
+    folder = store.new_folder(STAGED_FILES[feed].name)
+    files.dropna().distinct().write.parquet(folder)
+    store.add_partition(STAGED_FILES[feed], files.schema, partition, folder, replaced)
+
+
 def _source_files(store: Store, feed: Feed, partitions: list[str]) -> DataFrame:
-    """The files behind some partitions: a run's from its ledger, a delivery's from its rows."""
+    """The files behind some partitions: from the ledger of each, or its rows if it has none."""
     folders = store.folders(STAGING[feed]) | store.folders(STAGED_FILES[feed])
     # A table that was staged whole may name no files, and Spark would scan it to find only nulls.
     if WHOLE in partitions and SOURCE_FILE not in store.read(STAGING[feed], []).columns:
